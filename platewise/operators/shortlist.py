@@ -1,0 +1,76 @@
+"""Near-best matches at a cost that grows with the number of vectors, not the number of pairs.
+
+A left vector's heaviest terms are looked up in short lists of the right vectors in which each term
+weighs most ("champion lists"), and the most promising finds are scored exactly. How much to look
+at is not guessed: it is raised until an audit against the exact search passes.
+"""
+
+import math
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from platewise.functions.hashing import DEFAULT_SEED
+from platewise.operators.features import unit_vectors
+from platewise.operators.joins import keep_keys, lookup
+from platewise.operators.ranking import best_match, highest_per_group, take_keys
+from platewise.operators.similarity import score_pairs, top_matches
+from platewise.session import concurrently
+from platewise.sources.scratch import materialize
+
+AUDITED_VECTORS = 1000
+_AUDIT_STANDARD_ERRORS = 2.5
+
+
+class Effort(NamedTuple):
+    """Terms looked up per left vector, right vectors listed per term, and finds scored exactly."""
+
+    terms: int
+    champions: int
+    finalists: int
+
+
+EFFORTS = (Effort(24, 8, 8), Effort(48, 32, 24), Effort(96, 128, 72))
+
+
+def shortlisted_matches(left: DataFrame, unit_right: DataFrame, effort: Effort) -> DataFrame:
+    """Each left vector's best ``right_id`` among those that this effort finds, with its true ``score``."""
+    champions = (
+        highest_per_group(unit_right, "term", "weight", "id", effort.champions)
+        .groupBy("term")
+        .agg(F.expr("collect_list(struct(id AS right_id, weight AS other)) AS champions"))
+    )
+    champions = materialize(champions)
+    probes = highest_per_group(keep_keys(left, champions, "term"), "id", "weight", "term", effort.terms)
+    promise = (
+        lookup(probes, champions, "term", costly=True)
+        .selectExpr("id AS left_id", "weight", "inline(champions)")
+        .groupBy("left_id", "right_id")
+        .agg(F.expr("sum(weight * other) AS promise"))
+    )
+    finalists = materialize(highest_per_group(promise, "left_id", "promise", "right_id", effort.finalists))
+    return best_match(score_pairs(finalists, left, unit_right))
+
+
+def approximate_best_match(
+    left: DataFrame, right: DataFrame, closeness: float = 0.9, share: float = 0.9, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """One match per left vector, such that a ``share`` of them score within ``closeness`` of their best.
+
+    If no effort passes the audit with a margin for its sampling error, the exact search is used.
+    """
+
+    def audit_sample() -> DataFrame:
+        sample = materialize(take_keys(left.select("id").distinct(), "id", AUDITED_VECTORS, seed))
+        return materialize(top_matches(keep_keys(left, sample, "id"), right).selectExpr("left_id", "score AS best"))
+
+    truth, unit_right = concurrently(left.sparkSession, audit_sample, lambda: materialize(unit_vectors(right)))
+    for effort in EFFORTS:
+        found = materialize(shortlisted_matches(left, unit_right, effort))
+        close = F.count_if(F.col("score") >= closeness * F.col("best"))
+        audited, passed = truth.join(found, "left_id", "left").agg(F.count("*"), close).first()
+        sampling_error = math.sqrt(audited * share * (1 - share))
+        if passed >= min(audited, audited * share + _AUDIT_STANDARD_ERRORS * sampling_error):
+            return found
+    return top_matches(left, right).drop("place")
