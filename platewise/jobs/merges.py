@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.operators.documents import user_documents
 from platewise.operators.features import term_frequency
 from platewise.operators.filters import distinct_reviews
 from platewise.operators.joins import keep_keys
 from platewise.operators.ranking import top_per_group
-from platewise.operators.recommend import user_documents
 from platewise.sources.deliveries import business_records, read_delivery_folder, review_records
 from platewise.sources.scratch import materialize
 from platewise.sources.stored import KeyedTable, keep_newest

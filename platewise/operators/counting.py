@@ -24,12 +24,12 @@ def count_tokens(df: DataFrame, tokens: Column | str) -> DataFrame:
     return df.select(F.explode(tokens).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
 
 
-def size_coverage(df: DataFrame, key: str) -> DataFrame:
-    """For each key size that occurs, the keys and rows that a threshold at that size would keep.
+def size_coverage(sizes: DataFrame) -> DataFrame:
+    """For each value among the keys' sizes ``n``, the keys and rows that a threshold at that size would keep.
 
     The running sums go over distinct sizes, of which ``r`` rows allow fewer than ``sqrt(2 r)``.
     """
-    histogram = count_by_key(df, key, "size").groupBy("size").agg(F.count("*").alias("n_exact"))
+    histogram = sizes.groupBy(F.col("n").alias("size")).agg(F.count("*").alias("n_exact"))
     from_largest = Window.orderBy(F.desc("size"))
     return histogram.withColumns(
         {

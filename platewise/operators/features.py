@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from platewise.functions.hashing import feature_bucket
 from platewise.functions.text import words
+from platewise.operators.documents import Documents
 from platewise.operators.joins import lookup
-from platewise.operators.skew import key_spread, spread
+from platewise.operators.skew import spread
+from platewise.session import fits_broadcast
 from platewise.sources.scratch import materialize
 
 MIN_DOC_FREQ = 2
@@ -33,24 +35,35 @@ class TermCounts:
         return replace(self, rows=renamed.groupBy("id", "term").agg(F.sum("tf").alias("tf")))
 
 
-def term_frequency(docs: DataFrame, split: Callable[[str], Column] = words, num_features: int | None = None) -> TermCounts:
-    """Count terms over all ``text`` rows of each ``id``, or hash buckets if ``num_features`` is given.
+def _gathered(texts: DataFrame, only: DataFrame | None) -> DataFrame:
+    """Bring each chosen document's texts together in one shuffle, which also serves a join to ``only``."""
+    if only is not None and not fits_broadcast(only):
+        return texts.join(only.hint("merge"), "id", "left_semi")
+    if only is not None:
+        texts = texts.join(F.broadcast(only), "id", "left_semi")
+    return texts.repartition("id").sortWithinPartitions("id")
+
+
+def term_frequency(docs: Documents, split: Callable[[str], Column] = words, num_features: int | None = None) -> TermCounts:
+    """Count each document's terms, or their hash buckets if ``num_features`` is given.
 
     Text is far smaller than its counts, so it is the text that is shuffled, and each document is
     counted where it lands. Hot documents are counted in place instead and their counts merged.
     """
 
-    def count(rows: DataFrame) -> DataFrame:
-        terms = rows.select("id", F.explode(split("text")).alias("term"))
+    def count(texts: DataFrame) -> DataFrame:
+        terms = texts.select("id", F.explode(split("text")).alias("term"))
         if num_features is not None:
             terms = terms.withColumn("term", feature_bucket("term", num_features))
         return terms.groupBy("id", "term").agg(F.count("*").alias("tf"))
 
-    n_documents, hot = key_spread(docs, "id")
+    n_documents, hot = docs.census()
     if hot is None:
-        return TermCounts(count(docs.repartition("id")), n_documents)
-    rows = count(docs.where(~hot).repartition("id")).unionByName(count(spread(docs.where(hot))))
-    return TermCounts(rows, n_documents)
+        return TermCounts(count(_gathered(docs.texts, docs.only)), n_documents)
+    in_place = spread(docs.texts.where(hot))
+    if docs.only is not None:
+        in_place = in_place.join(F.broadcast(docs.only.where(hot)), "id", "left_semi")
+    return TermCounts(count(_gathered(docs.texts.where(~hot), docs.only)).unionByName(count(in_place)), n_documents)
 
 
 def inverse_frequency(n_documents: Column | int, min_doc_freq: int = MIN_DOC_FREQ) -> Column:

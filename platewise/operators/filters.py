@@ -44,6 +44,11 @@ def distinct_reviews(reviews: DataFrame, *columns: str) -> DataFrame:
     return reviews.select("review_id", *columns).distinct()
 
 
+def review_texts(reviews: DataFrame) -> DataFrame:
+    """One ``text`` per review, partitioned by ``review_id`` so that a join on it moves no text again."""
+    return reviews.select("review_id", "text").dropDuplicates(["review_id"])
+
+
 def project_keyed_text(df: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Narrow a table to documents: ``id`` and ``text``. Rows with one id together form one document."""
     return df.select(F.col(key).alias("id"), F.col(text).alias("text"))

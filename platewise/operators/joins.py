@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.operators.skew import key_spread
+from platewise.operators.skew import hot_keys
 from platewise.session import fits_broadcast
 from platewise.sources.scratch import materialize
 
 
+def sized(df: DataFrame) -> DataFrame:
+    """Store ``df`` to learn its true size, unless even the optimizer's guess allows a broadcast."""
+    return df if fits_broadcast(df) else materialize(df)
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, on: str, how: str = "inner", *, costly: bool = False) -> DataFrame:
     """Join ``facts`` to ``dimension``, which must have at most one row per key.
 
@@ -15,11 +20,12 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str, how: str = "inner",
     keys are, so their facts stay where they lie, and the remaining keys meet in an even shuffle.
     That reads ``facts`` more than once: pass ``costly`` to have them stored first in that case.
     """
-    if fits_broadcast(dimension) or fits_broadcast(dimension := materialize(dimension)):
+    dimension = sized(dimension)
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
     if costly:
         facts = materialize(facts)
-    hot = key_spread(facts, on).hot
+    hot = hot_keys(facts, on)
     if hot is None:
         return facts.join(dimension, on, how)
     in_place = facts.where(hot).join(F.broadcast(dimension.where(hot)), on, how)

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise import settings
+from platewise.operators.documents import Documents
 from platewise.operators.features import stack_vectors
 from platewise.operators.joins import lookup
 from platewise.operators.ranking import assign_index
 
 
-def index_profiles(user_ids: DataFrame, business_ids: DataFrame) -> DataFrame:
-    """Give each distinct ``id`` its ``side`` and ``idx``: users from 0, then businesses, each in id order."""
-    stacked = stack_vectors(user_ids.select("id").distinct(), business_ids.select("id").distinct())
-    return assign_index(stacked, [F.desc("side"), "id"])
+def index_profiles(users: Documents, businesses: Documents) -> DataFrame:
+    """Give each ``id`` its ``side`` and ``idx``: users from 0, then businesses, each in id order."""
+    return assign_index(stack_vectors(users.ids(), businesses.ids()), [F.desc("side"), "id"])
 
 
 def number_vectors(vectors: DataFrame, index: DataFrame, side: str) -> DataFrame:

@@ -14,7 +14,7 @@ from platewise.operators.filters import liked_reviews, open_restaurant_ids
 from platewise.operators.joins import keep_keys
 from platewise.operators.ranking import assign_index, take_keys
 from platewise.operators.sampling import DEFAULT_FRACTION, sample_with_replacement
-from platewise.operators.skew import fan_out, key_spread
+from platewise.operators.skew import fan_out, hot_keys
 from platewise.sources.scratch import materialize
 
 PROLIFIC_USER_REVIEWS = 100
@@ -30,15 +30,22 @@ def _joined(text: str, order_by: str) -> Column:
 
 
 def concat_in_pieces(
-    df: DataFrame, key: str, text: str = "text", order_by: str = "review_id", piece_rows: int = PIECE_ROWS
+    df: DataFrame,
+    key: str,
+    text: str = "text",
+    order_by: str = "review_id",
+    piece_rows: int = PIECE_ROWS,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """Join each key's non-null texts in order, ``piece_rows`` at a time.
+    """Join the non-null texts of each key, or of ``only`` those in that table, ``piece_rows`` at a time.
 
     Returns the key, ``piece`` from 0, ``n_reviews`` and ``reviews``. Rows that agree in the key and
     ``order_by`` must be copies. They are counted rather than shuffled, and numbering moves no text.
     """
     rows = df.select(key, F.col(order_by).alias("_order"), F.col(text).alias("_text")).dropna(subset=[key, "_text"])
     copies = rows.groupBy(key, "_order").agg(F.count("*").alias("copies"))
+    if only is not None:
+        copies = keep_keys(copies, only, key)
     runs = assign_index(copies, ["_order"], within=[key], width="copies").selectExpr(
         "*", f"idx div {piece_rows} AS first_piece", f"(idx + copies - 1) div {piece_rows} - first_piece + 1 AS pieces"
     )
@@ -68,7 +75,7 @@ def concat_by_key(df: DataFrame, key: str, text: str = "text", order_by: str = "
         return rows.groupBy(key).agg(F.count("*").alias("n_reviews"), _joined(text, order_by))
 
     keyed = df.where(F.isnotnull(key))
-    hot = key_spread(keyed, key).hot
+    hot = hot_keys(keyed, key)
     if hot is None:
         return in_one_step(keyed)
 

@@ -10,21 +10,30 @@ from platewise.operators.joins import lookup
 REPEATED = "repeated"
 
 
-def _flag_listed(reviews: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
-    return lookup(reviews, table.select(key).distinct().withColumn(flag, F.lit(True)), key, "left", costly=True)
+def _naming_unlisted(reviews: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
+    """The ``review_id`` and a true ``flag`` of the reviews whose key is missing from its table."""
+    unlisted = lookup(reviews.select("review_id", key).dropna(), table.select(key).distinct(), key, "left_anti")
+    return unlisted.select("review_id").distinct().withColumn(flag, F.lit(True))
 
 
 def review_problems(reviews: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:
-    """One copy of each review, with its number of copies ``n_rows`` and an array of its ``problems``."""
-    checked = reviews.groupBy(*reviews.columns).agg(F.count("*").alias("n_rows"))
-    checked = _flag_listed(checked, users, "user_id", "_user_listed")
-    checked = _flag_listed(checked, businesses, "business_id", "_business_listed")
+    """One copy of each review, with its number of copies ``n_rows`` and an array of its ``problems``.
+
+    Ids are checked apart from the text, which is therefore shuffled only once.
+    """
+    checked = (
+        reviews.groupBy("review_id")
+        .agg(F.any_value(F.struct(*reviews.drop("review_id").columns)).alias("review"), F.count("*").alias("n_rows"))
+        .select("review_id", "review.*", "n_rows")
+        .join(_naming_unlisted(reviews, users, "user_id", "unknown_user"), "review_id", "left")
+        .join(_naming_unlisted(reviews, businesses, "business_id", "unknown_business"), "review_id", "left")
+    )
     checks = {
         REPEATED: F.col("n_rows") > 1,
         "no_user": F.isnull("user_id"),
-        "unknown_user": F.isnotnull("user_id") & F.isnull("_user_listed"),
+        "unknown_user": F.col("unknown_user"),
         "no_business": F.isnull("business_id"),
-        "unknown_business": F.isnotnull("business_id") & F.isnull("_business_listed"),
+        "unknown_business": F.col("unknown_business"),
         "bad_stars": rating("stars").isNull(),
         "no_text": ~has_letter("text"),
     }

@@ -11,49 +11,34 @@ from pyspark.sql import functions as F
 from platewise.functions.hashing import DEFAULT_FEATURES
 from platewise.functions.text import ascii_lower, space_separated
 from platewise.operators.cleaning import cleaning_lexicon
-from platewise.operators.counting import keys_with_min_count
+from platewise.operators.documents import Documents, restaurant_documents, user_documents
 from platewise.operators.features import TermCounts, fit_idf, term_frequency, tfidf, weigh
-from platewise.operators.filters import liked_reviews, project_keyed_text, restaurant_reviews
-from platewise.operators.joins import attach_names, keep_keys, lookup
+from platewise.operators.filters import project_keyed_text
+from platewise.operators.joins import attach_names, lookup
 from platewise.operators.ranking import highest_per_group
 from platewise.operators.sampling import DEFAULT_FRACTION, sample_with_replacement
 from platewise.operators.similarity import term_contributions, top_matches
 from platewise.operators.text import listed_words
 from platewise.session import concurrently
-from platewise.sources.scratch import materialize
+from platewise.sources.scratch import materialize, materialize_measuring
 
 # Differs from the seed that samples reviews, so that the two samples are independent.
 CANDIDATE_SEED = 43
 
 
-def user_documents(reviews: DataFrame) -> DataFrame:
-    """``id`` and ``text`` of every positive review, by its writer."""
-    return project_keyed_text(liked_reviews(reviews), "user_id")
-
-
-def restaurant_documents(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
-    """``id`` and ``text`` of every review of an open restaurant, by its subject."""
-    return project_keyed_text(restaurant_reviews(reviews, businesses), "business_id")
-
-
-def with_min_reviews(docs: DataFrame, n: int) -> DataFrame:
-    """The documents made of at least ``n`` reviews."""
-    return keep_keys(docs, materialize(keys_with_min_count(docs, "id", n)), "id")
-
-
-def document_vectors(docs: DataFrame) -> DataFrame:
+def document_vectors(docs: Documents) -> DataFrame:
     """TF-IDF vectors of the documents' normalized words."""
     return weigh(term_frequency(docs))
 
 
-def side_counts(*sides: DataFrame) -> list[TermCounts]:
+def side_counts(*sides: Documents) -> list[TermCounts]:
     """The stored word counts of each side's documents."""
-    return concurrently(sides[0].sparkSession, *(lambda docs=docs: term_frequency(docs).stored() for docs in sides))
+    return concurrently(sides[0].spark, *(lambda docs=docs: term_frequency(docs).stored() for docs in sides))
 
 
-def side_vectors(*sides: DataFrame) -> list[DataFrame]:
+def side_vectors(*sides: Documents) -> list[DataFrame]:
     """``document_vectors`` of each side."""
-    return concurrently(sides[0].sparkSession, *(partial(document_vectors, docs) for docs in sides))
+    return concurrently(sides[0].spark, *(partial(document_vectors, docs) for docs in sides))
 
 
 def profile_vectors(reviews: DataFrame, businesses: DataFrame) -> list[DataFrame]:
@@ -81,15 +66,15 @@ def unvisited_restaurants(reviews: DataFrame, users: DataFrame, restaurants: Dat
     return as_recommendations(matches).select("user_id", "place", "business_id", "score")
 
 
-def sampled_vectors(docs: DataFrame, fraction: float = DEFAULT_FRACTION, seed: int = CANDIDATE_SEED, **counting) -> DataFrame:
+def sampled_vectors(docs: Documents, fraction: float = DEFAULT_FRACTION, seed: int = CANDIDATE_SEED, **counting) -> DataFrame:
     """Vectors for a sample of documents drawn with replacement. A copy counts again in the IDF model."""
     draws = partial(sample_with_replacement, key="id", fraction=fraction, seed=seed)
-    once = term_frequency(draws(docs).where("draw = 1"), **counting).stored()
-    n_draws = draws(docs.select("id").distinct()).count()
-    return tfidf(once.rows, materialize(fit_idf(TermCounts(draws(once.rows), n_draws))))
+    drawn, size = materialize_measuring(draws(docs.ids()), copies=F.count("*"))
+    once = term_frequency(Documents(docs.texts, drawn.where("draw = 1").select("id")), **counting).stored()
+    return tfidf(once.rows, materialize(fit_idf(TermCounts(draws(once.rows), size["copies"]))))
 
 
-def shared_idf_vectors(user_docs: DataFrame, restaurant_docs: DataFrame) -> list[DataFrame]:
+def shared_idf_vectors(user_docs: Documents, restaurant_docs: Documents) -> list[DataFrame]:
     """Both sides' vectors under one IDF model fitted on the two together."""
     users, restaurants = side_counts(user_docs, restaurant_docs)
     together = TermCounts(users.rows.unionByName(restaurants.rows), users.n_documents + restaurants.n_documents)
@@ -97,7 +82,7 @@ def shared_idf_vectors(user_docs: DataFrame, restaurant_docs: DataFrame) -> list
     return [tfidf(users.rows, idf), tfidf(restaurants.rows, idf)]
 
 
-def pruned_vectors(user_docs: DataFrame, restaurant_docs: DataFrame, stop_words: DataFrame, max_share: float = 0.5) -> list[DataFrame]:
+def pruned_vectors(user_docs: Documents, restaurant_docs: Documents, stop_words: DataFrame, max_share: float = 0.5) -> list[DataFrame]:
     """Both sides' vectors without stop words and words in more than ``max_share`` of the restaurants."""
     users, restaurants = side_counts(user_docs, restaurant_docs)
     common = fit_idf(restaurants).where(F.col("df") > max_share * restaurants.n_documents)
@@ -106,15 +91,15 @@ def pruned_vectors(user_docs: DataFrame, restaurant_docs: DataFrame, stop_words:
     def vectors(tf: TermCounts) -> DataFrame:
         return tfidf(tf.rows, materialize(fit_idf(tf).join(dropped, "term", "left_anti")))
 
-    return concurrently(user_docs.sparkSession, partial(vectors, users), partial(vectors, restaurants))
+    return concurrently(user_docs.spark, partial(vectors, users), partial(vectors, restaurants))
 
 
-def cleaned_vectors(user_docs: DataFrame, restaurant_docs: DataFrame, spelling: DataFrame) -> list[DataFrame]:
+def cleaned_vectors(user_docs: Documents, restaurant_docs: Documents, spelling: DataFrame) -> list[DataFrame]:
     """Both sides' vectors over corrected stems. Counts are cleaned, so no text is ever rewritten."""
     users, restaurants = side_counts(user_docs, restaurant_docs)
     vocabulary = materialize(users.rows.unionByName(restaurants.rows).selectExpr("term AS word").distinct())
     stems = materialize(cleaning_lexicon(vocabulary, spelling).selectExpr("word AS term", "stem AS replacement"))
-    return concurrently(user_docs.sparkSession, lambda: weigh(users.mapped(stems)), lambda: weigh(restaurants.mapped(stems)))
+    return concurrently(user_docs.spark, lambda: weigh(users.mapped(stems)), lambda: weigh(restaurants.mapped(stems)))
 
 
 def recommend(
@@ -130,8 +115,8 @@ def recommend(
     With a ``fraction``, only a sample of the business profiles, drawn with replacement, takes part.
     """
     counting = {"split": space_separated, "num_features": num_features}
-    user_docs = project_keyed_text(user_profiles, "user_id", "reviews")
-    business_docs = project_keyed_text(business_profiles, "business_id", "reviews")
+    user_docs = Documents(project_keyed_text(user_profiles, "user_id", "reviews"))
+    business_docs = Documents(project_keyed_text(business_profiles, "business_id", "reviews"))
 
     def business_vectors() -> DataFrame:
         if fraction is None:
@@ -147,7 +132,7 @@ def recommend_everyone(reviews: DataFrame, businesses: DataFrame, users: DataFra
     """One row for every user with a positive review, matched on fully cleaned text, or null if nothing is alike."""
     user_docs = user_documents(reviews)
     matches = best_restaurants(*cleaned_vectors(user_docs, restaurant_documents(reviews, businesses), spelling))
-    everyone = user_docs.selectExpr("id AS user_id").distinct().join(matches, "user_id", "left")
+    everyone = user_docs.ids().toDF("user_id").join(matches, "user_id", "left")
     named = attach_names(everyone, users, businesses, "left")
     return named.select("user_id", "user_name", "business_id", "business_name", "score")
 

@@ -1,7 +1,6 @@
 """Exact cosine similarity between sparse vectors given as rows of ``id``, ``term`` and ``weight``.
 
-Ids may be strings or numbers, of one type on both sides. Inputs are read more than once, so they
-should be cheap to compute, as TF-IDF weights over stored counts are.
+Ids and terms may be strings or numbers, of one type on both sides.
 """
 
 from collections.abc import Callable
@@ -18,14 +17,15 @@ from platewise.operators.features import unit_vectors, vector_length
 from platewise.operators.joins import lookup
 from platewise.operators.ranking import highest_per_group
 from platewise.operators.tile_math import LEFT, RIGHT
-from platewise.operators.tiles import both_sides, measure, multiply_in_tiles
+from platewise.operators.tiles import Operands, both_sides, multiply_in_tiles
 from platewise.sources.scratch import materialize
 
+_SCORE = {"score": "double"}
 
-def _join_on_terms(left: DataFrame, right: DataFrame, within: str | None) -> DataFrame:
-    keys = ["term", within] if within else ["term"]
-    products = left.selectExpr(*keys, "id AS left_id", "weight").join(
-        right.selectExpr(*keys, "id AS right_id", "weight AS other"), keys
+
+def _join_on_terms(left: DataFrame, right: DataFrame, cell: list[str]) -> DataFrame:
+    products = left.selectExpr("term", *cell, "id AS left_id", "weight").join(
+        right.selectExpr("term", *cell, "id AS right_id", "weight AS other"), ["term", *cell]
     )
     return products.groupBy("left_id", "right_id").agg(F.expr("sum(weight * other) AS score"), F.count("*").alias("n_shared"))
 
@@ -40,28 +40,27 @@ def _scores(
     right: DataFrame,
     pick: Callable,
     *,
-    values: str = "score double",
+    values: dict[str, str] = _SCORE,
     exclude: DataFrame | None = None,
     within: str | None = None,
     unit: bool = True,
 ) -> DataFrame:
     """The scores that ``pick`` keeps, and all positive scores of any vector too long for a tile.
 
-    There can only be a few of those, so they are never packed and can afford a join on the term.
+    There can only be a few of those, so they can afford a join on the term, which never gathers them.
     """
-    in_tiles = partial(multiply_in_tiles, pick=pick, values=values, exclude=exclude, within=within)
-    extents = measure(left, right)
+    operands = Operands.pack(left, right, within)
     longest = settings.TILE_ENTRIES.of(left.sparkSession)
-    if all(side.longest <= longest for side in extents):
-        return in_tiles(left, right, extents, unit=unit)
+    if all(side.longest <= longest for side in operands.extents):
+        return multiply_in_tiles(operands, pick, values, exclude, unit)
 
     left, right = (materialize(unit_vectors(side) if unit else side) for side in (left, right))
     short_left, long_left = _split_by_length(left, longest)
     short_right, long_right = _split_by_length(right, longest)
-    joined = _join_on_terms(long_left, right, within).unionByName(_join_on_terms(short_left, long_right, within))
+    joined = _join_on_terms(long_left, right, operands.cell).unionByName(_join_on_terms(short_left, long_right, operands.cell))
     if exclude is not None:
         joined = joined.join(exclude.select("left_id", "right_id").distinct(), ["left_id", "right_id"], "left_anti")
-    tiled = in_tiles(short_left, short_right, extents, unit=False)
+    tiled = multiply_in_tiles(Operands.pack(short_left, short_right, within), pick, values, exclude, unit=False)
     return tiled.unionByName(joined.where("score > 0").select(tiled.columns))
 
 
@@ -107,7 +106,7 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int) -> DataFr
 def cross_cosine(left: DataFrame, right: DataFrame, min_score: float = 0.0) -> DataFrame:
     """``score`` and the number of common terms ``n_shared`` for each left and right vector that have one."""
     pick = partial(tile_math.with_shared_terms, min_score=min_score, scale=SCORE_SCALE)
-    return _scores(left, right, pick, values="score double, n_shared bigint").where(reaches("score", min_score))
+    return _scores(left, right, pick, values={**_SCORE, "n_shared": "bigint"}).where(reaches("score", min_score))
 
 
 def all_pairs_cosine(vectors: DataFrame, min_score: float = 0.0) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.text import words
+from platewise.operators.documents import Documents
 from platewise.sources.scratch import materialize
 
 # 2 ** 14 registers give HyperLogLog a standard error of 0.8%.
@@ -40,21 +41,24 @@ def frequent_words(docs: DataFrame, share: float = 0.001) -> DataFrame:
     """
     tracked, reported = math.ceil(12 / share), math.ceil(2 / share)
     occurrences = docs.select((F.spark_partition_id() % _MERGE_GROUPS).alias("part"), F.explode(words("text")).alias("word"))
+    # Merging needs at least one summary, so a row without a word stands in for empty input.
+    nothing = docs.sparkSession.sql("SELECT 0, string(NULL)")
     summary = (
-        occurrences.groupBy("part")
-        .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"))
+        occurrences.union(nothing)
+        .groupBy("part")
+        .agg(F.count("word").alias("total"), F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"))
         .agg(F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
     )
     items = summary.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {reported}))")
     return items.where(F.col("count") >= 0.75 * share * F.col("total")).selectExpr("item AS word", "count AS n")
 
 
-def length_quantiles(docs: DataFrame, percents: Sequence[int]) -> DataFrame:
+def length_quantiles(docs: Documents, percents: Sequence[int]) -> DataFrame:
     """Per ``pct``, an estimate ``n_words`` of that percentile of the ``n_profiles`` document lengths.
 
     The hundredth percentile is exact. Without documents there are no rows.
     """
-    lengths = docs.groupBy("id").agg(F.sum(F.size(words("text"))).alias("length"))
+    lengths = docs.aggregate(F.sum(F.size(words("text"))).alias("length"))
     quantiles = F.percentile_approx("length", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     summary = lengths.agg(F.count("*").alias("n_profiles"), F.max("length").alias("longest"), quantiles.alias("lengths"))
     by_percent = F.map_from_arrays(F.lit(list(percents)).cast("array<bigint>"), "lengths")

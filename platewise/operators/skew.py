@@ -13,29 +13,33 @@ MAX_HOT_KEYS = 20_000
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
-class KeySpread(NamedTuple):
+class KeyCensus(NamedTuple):
     """How many keys a table has, and a condition that picks its hot ones, or None if there are none."""
 
     n_keys: int
     hot: Column | None
 
 
-def key_spread(df: DataFrame, key: str) -> KeySpread:
-    """Find the keys that would fill more than half a shuffle partition each.
+def census(sizes: DataFrame, key: str) -> KeyCensus:
+    """From each key's number of rows ``n``, find those that would fill over half a shuffle partition.
 
-    Only the key column is read. By definition there are at most ``MAX_HOT_KEYS`` such keys, whatever
-    the size of the table. The condition works on any table with that column, and null is a key too.
+    By definition there are at most ``MAX_HOT_KEYS`` such keys, whatever the size of the table. The
+    condition works on any table with that key column, and null is a key too.
     """
-    spark = df.sparkSession
+    spark = sizes.sparkSession
     fingerprint = f"xxhash64(cast(`{key}` AS string))"
-    sizes = df.groupBy(key).count()
-    n_keys, n_rows, largest = sizes.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+    n_keys, n_rows, largest = sizes.agg(F.count("*"), F.sum("n"), F.max("n")).first()
     shares = min(2 * shuffle_partitions(spark), MAX_HOT_KEYS)
     limit = max(settings.HOT_KEY_ROWS.of(spark), (n_rows or 0) // shares)
     if (largest or 0) <= limit:
-        return KeySpread(n_keys, None)
-    hot = sizes.where(F.col("count") > limit).selectExpr(fingerprint).collect()
-    return KeySpread(n_keys, F.expr(f"{fingerprint} IN ({', '.join(f'{row[0]}L' for row in hot)})"))
+        return KeyCensus(n_keys, None)
+    hot = sizes.where(F.col("n") > limit).selectExpr(fingerprint).collect()
+    return KeyCensus(n_keys, F.expr(f"{fingerprint} IN ({', '.join(f'{row[0]}L' for row in hot)})"))
+
+
+def hot_keys(df: DataFrame, key: str) -> Column | None:
+    """The ``census`` condition for a table, reading only its key column."""
+    return census(df.groupBy(key).agg(F.count("*").alias("n")), key).hot
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ import pyarrow.compute as pc
 LEFT, RIGHT, EXCLUDED = 0, 1, 2
 
 # How many products of a dense multiplication cost as much as one scattered sparse product.
-_DENSE_SPEEDUP = 200
+_DENSE_SPEEDUP = 400
 _DENSE_CELLS = 2**24
-_STRIP_CELLS = 2**20
+_STRIP_CELLS = 2**19
 
 # Left positions, right positions and their scores.
 Picks = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -20,13 +20,16 @@ Picks = tuple[np.ndarray, np.ndarray, np.ndarray]
 class Block:
     """One side's vectors in id order, as parallel arrays of entries."""
 
-    def __init__(self, rows: pa.Table, role: int):
-        vectors = rows.filter(pc.equal(rows["role"], role)).sort_by("id")
-        terms = vectors["terms"].combine_chunks()
-        self.ids = vectors["id"].combine_chunks()
-        self.row = pc.list_parent_indices(terms).to_numpy()
+    def __init__(self, rows: pa.Table, role: int, unit: bool):
+        segments = rows.filter(pc.equal(rows["role"], role)).sort_by("id")
+        ids, terms = pc.dictionary_encode(segments["id"].combine_chunks()), segments["terms"].combine_chunks()
+        self.ids = ids.dictionary
+        self.row = ids.indices.take(pc.list_parent_indices(terms)).to_numpy().astype(np.int64)
         self.term = terms.flatten()
-        self.weight = vectors["weights"].combine_chunks().flatten().to_numpy()
+        self.weight = segments["weights"].combine_chunks().flatten().to_numpy()
+        if unit:
+            lengths = np.sqrt(np.bincount(self.row, self.weight**2))
+            self.weight = self.weight / np.where(lengths > 0, lengths, 1)[self.row]
 
     def keep(self, wanted: np.ndarray, code: np.ndarray) -> None:
         """Drop the entries that are not wanted, and let codes stand for the terms of the rest."""
@@ -40,8 +43,8 @@ class Tile:
     posting lists, so the cost follows the terms that pairs really have in common.
     """
 
-    def __init__(self, rows: pa.Table):
-        self.left, self.right = left, right = Block(rows, LEFT), Block(rows, RIGHT)
+    def __init__(self, rows: pa.Table, unit: bool):
+        self.left, self.right = left, right = Block(rows, LEFT, unit), Block(rows, RIGHT, unit)
         self.height, self.width = len(left.ids), len(right.ids)
 
         encoded = pc.dictionary_encode(pa.concat_arrays([left.term, right.term]))

@@ -8,106 +8,133 @@ key, so common words cause no skew, and nothing is broadcast.
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise import settings
 from platewise.functions.hashing import block_of
-from platewise.operators.features import vector_length
 from platewise.operators.joins import lookup
 from platewise.operators.tile_math import EXCLUDED, LEFT, RIGHT, Tile
 from platewise.session import shuffle_partitions, task_slots
+from platewise.sources.scratch import materialize
 
 # Splitting a block below this size costs more in copies than it gains in parallelism.
 _SMALLEST_BLOCK_ENTRIES = 50_000
 
 
 class Extent(NamedTuple):
-    """The size of one side: its vectors, their non-zero entries, and the entries of the longest."""
+    """The size of one side: its vectors, their segments and entries, and the entries of the longest."""
 
     vectors: int = 0
+    segments: int = 0
     entries: int = 0
     longest: int = 0
 
 
 def both_sides(left: DataFrame, right: DataFrame, *columns: str) -> DataFrame:
     """The columns of both sides in one table, told apart by ``role``."""
-    return left.select(F.lit(LEFT).alias("role"), *columns).unionByName(right.select(F.lit(RIGHT).alias("role"), *columns))
-
-
-def measure(left: DataFrame, right: DataFrame) -> tuple[Extent, Extent]:
-    lengths = both_sides(left, right, "id").groupBy("role", "id").count()
-    sides = lengths.groupBy("role").agg(F.count("*"), F.sum("count"), F.max("count")).collect()
-    extents = {role: Extent(*sizes) for role, *sizes in sides}
-    return extents.get(LEFT, Extent()), extents.get(RIGHT, Extent())
-
-
-def grid_shape(spark: SparkSession, extents: tuple[Extent, Extent]) -> list[int]:
-    """Blocks per side: as few as fit a task's memory, then more while task slots would stand idle."""
-    most_entries, most_vectors = settings.TILE_ENTRIES.of(spark), settings.TILE_VECTORS.of(spark)
-    blocks = [max(1, math.ceil(side.entries / most_entries), math.ceil(side.vectors / most_vectors)) for side in extents]
-    while 2 * math.prod(blocks) <= task_slots(spark):
-        entries, role = max((extents[role].entries / blocks[role], role) for role in (LEFT, RIGHT))
-        if entries < _SMALLEST_BLOCK_ENTRIES:
-            break
-        blocks[role] *= 2
-    return blocks
-
-
-def _packed(left: DataFrame, right: DataFrame, cell: list[str], unit: bool) -> DataFrame:
-    """One row per vector, with its ``terms`` and ``weights`` as arrays."""
-    vectors = (
-        both_sides(left, right, *cell, "id", "term", "weight")
-        .groupBy("role", *cell, "id")
-        .agg(F.collect_list(F.struct("term", "weight")).alias("entries"), vector_length().alias("length"))
-    )
-    weights = "transform(entries.weight, weight -> weight / length)" if unit else "entries.weight"
-    return vectors.selectExpr("role", *cell, "id", "entries.term AS terms", f"{weights} AS weights")
+    return left.selectExpr(f"{LEFT} AS role", *columns).unionByName(right.selectExpr(f"{RIGHT} AS role", *columns))
+
+
+def _segments(vectors: DataFrame, keys: list[str]) -> DataFrame:
+    """Gather the entries that lie together anyway into arrays of ``terms`` and ``weights``, without a shuffle."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.table(batch).group_by(keys, use_threads=False).aggregate([("term", "list"), ("weight", "list")])
+            yield from grouped.rename_columns([*keys, "terms", "weights"]).to_batches()
 
+    schema = vectors.selectExpr(*keys, "array(term, NULL) AS terms", "array(0D, NULL) AS weights").schema
+    return vectors.selectExpr(*keys, "term", "double(weight)").mapInArrow(gather, schema).withColumn("n", F.size("terms"))
+
+
+@dataclass(frozen=True)
+class Operands:
+    """The vectors of both sides as stored ``segments``, and each side's extent.
+
+    ``cell`` is empty, or names the one column in which vectors must agree in order to meet.
+    """
 
-def _with_cell_grids(rows: DataFrame, left: DataFrame, right: DataFrame, cell: str, blocks: list[int], extents: tuple[Extent, Extent]) -> DataFrame:
-    """Give each cell a grid of its own, with blocks no larger than those of the whole matrix."""
+    segments: DataFrame
+    extents: tuple[Extent, Extent]
+    cell: list[str]
+
+    @classmethod
+    def pack(cls, left: DataFrame, right: DataFrame, within: str | None = None) -> "Operands":
+        cell = [within] if within else []
+        if left is right:
+            segments = materialize(_segments(left, [*cell, "id"])).withColumn("role", F.explode(F.lit([LEFT, RIGHT])))
+        else:
+            segments = materialize(_segments(both_sides(left, right, *cell, "id", "term", "weight"), ["role", *cell, "id"]))
+        sides = _vector_sizes(segments).groupBy("role").agg(F.count("*"), F.sum("segments"), F.sum("n"), F.max("n"))
+        extents = {role: Extent(*sizes) for role, *sizes in sides.collect()}
+        return cls(segments, (extents.get(LEFT, Extent()), extents.get(RIGHT, Extent())), cell)
+
+    def vector_sizes(self) -> DataFrame:
+        """Per ``role`` and ``id``, the number of entries as ``n``."""
+        return _vector_sizes(self.segments, *self.cell)
+
+    def grid(self) -> list[int]:
+        """Blocks per side: as few as fit a task's memory, then more while task slots would stand idle."""
+        spark = self.segments.sparkSession
+        most_entries, most_vectors = settings.TILE_ENTRIES.of(spark), settings.TILE_VECTORS.of(spark)
+        blocks = [math.ceil(max(1, side.entries / most_entries, side.vectors / most_vectors)) for side in self.extents]
+        while 2 * math.prod(blocks) <= task_slots(spark):
+            entries, role = max((self.extents[role].entries / blocks[role], role) for role in (LEFT, RIGHT))
+            if entries < _SMALLEST_BLOCK_ENTRIES:
+                break
+            blocks[role] *= 2
+        return blocks
+
+
+def _vector_sizes(segments: DataFrame, *cell: str) -> DataFrame:
+    return segments.groupBy("role", *cell, "id").agg(F.count("*").alias("segments"), F.sum("n").alias("n"))
+
+
+def _compact_rows(operands: Operands) -> DataFrame:
+    """Vectors in many small segments are put together first, as each row is about to be copied often."""
+    keys = ["role", *operands.cell, "id"]
+    if sum(side.segments - 2 * side.vectors for side in operands.extents) <= 0:
+        return operands.segments.drop("n")
+    parts = operands.segments.groupBy(keys).agg(F.collect_list(F.struct("terms", "weights")).alias("parts"))
+    return parts.selectExpr(*keys, "flatten(parts.terms) AS terms", "flatten(parts.weights) AS weights")
+
+
+def _with_grids(rows: DataFrame, operands: Operands, blocks: list[int]) -> DataFrame:
+    """Add the grid's ``height`` and ``width``. A cell's grid has blocks no larger than the whole matrix's."""
+    if not operands.cell:
+        return rows.selectExpr("*", f"{blocks[LEFT]}L AS height", f"{blocks[RIGHT]}L AS width")
 
     def share(role: int) -> Column:
-        of_entries = F.sum(F.when(F.col("role") == role, F.col("count"))) / max(extents[role].entries, 1)
-        of_vectors = F.count_if(F.col("role") == role) / max(extents[role].vectors, 1)
+        whole = operands.extents[role]
+        of_entries = F.sum(F.when(F.col("role") == role, F.col("n"))) / max(whole.entries, 1)
+        of_vectors = F.count_if(F.col("role") == role) / max(whole.vectors, 1)
         return F.ceil(F.greatest(of_entries, of_vectors) * blocks[role])
 
-    lengths = both_sides(left, right, cell, "id").groupBy(cell, "role", "id").count()
-    grids = lengths.groupBy(cell).agg(share(LEFT).alias("height"), share(RIGHT).alias("width"))
-    return lookup(rows, grids.where("height > 0 AND width > 0"), cell, costly=True)
+    grids = operands.vector_sizes().groupBy(operands.cell).agg(share(LEFT).alias("height"), share(RIGHT).alias("width"))
+    return lookup(rows, grids.where("height > 0 AND width > 0"), *operands.cell)
 
 
 def multiply_in_tiles(
-    left: DataFrame,
-    right: DataFrame,
-    extents: tuple[Extent, Extent],
+    operands: Operands,
     pick: Callable[[Tile], Iterator[tuple]],
-    *,
-    values: str = "score double",
+    values: dict[str, str],
     exclude: DataFrame | None = None,
-    within: str | None = None,
     unit: bool = True,
 ) -> DataFrame:
-    """``left_id``, ``right_id`` and the ``values`` that ``pick`` keeps of each tile.
+    """``left_id``, ``right_id`` and the ``values``, given by name and type, that ``pick`` keeps of each tile.
 
-    Vectors are scaled to length 1 if ``unit``. Pairs in ``exclude`` score 0. With ``within``, only
-    vectors that agree in that column meet.
+    Vectors are scaled to length 1 if ``unit``, and the pairs in ``exclude`` score 0.
     """
-    spark = left.sparkSession
-    cell = [within] if within else []
-    blocks = grid_shape(spark, extents)
-    rows = _packed(left, right, cell, unit).withColumn("other", F.lit(None).cast(right.schema["id"].dataType))
+    spark, cell, blocks = operands.segments.sparkSession, operands.cell, operands.grid()
+    rows = _compact_rows(operands).withColumn("other", F.col("id"))
     if exclude is not None:
-        pairs = exclude.selectExpr(f"{EXCLUDED} AS role", *cell, "left_id AS id", "right_id AS other").dropna().distinct()
-        rows = rows.unionByName(pairs, allowMissingColumns=True)
-    if within:
-        rows = _with_cell_grids(rows, left, right, within, blocks, extents)
-    else:
-        rows = rows.selectExpr("*", f"{blocks[LEFT]}L AS height", f"{blocks[RIGHT]}L AS width")
+        pairs = exclude.selectExpr(f"{EXCLUDED} AS role", *cell, "left_id AS id", "right_id AS other")
+        rows = rows.unionByName(pairs.dropna().distinct(), allowMissingColumns=True)
 
     # Tiles are numbered row by row. A left vector goes to one row of them, a right vector to one column.
     role, height, width = F.col("role"), F.col("height"), F.col("width")
@@ -118,16 +145,16 @@ def multiply_in_tiles(
         .otherwise(F.array(row_start + block_of("other", width)))
     )
     partitions = min(math.prod(blocks), max(task_slots(spark), shuffle_partitions(spark)))
-    task = F.pmod(F.col("tile") + (F.hash(within) if within else 0), F.lit(partitions)).cast("int")
-    placed = rows.withColumn("tile", F.explode(tiles)).withColumn("task", task).drop("height", "width")
+    task = F.pmod(F.col("tile") + (F.hash(*cell) if cell else 0), F.lit(partitions)).cast("int")
+    placed = _with_grids(rows, operands, blocks).withColumn("tile", F.explode(tiles)).withColumn("task", task)
 
-    id_type = left.schema["id"].dataType.simpleString()
-    schema = f"left_id {id_type}, right_id {id_type}, {values}"
-    names = [field.split()[0] for field in schema.split(",")]
+    id_type = rows.schema["id"].dataType.simpleString()
+    columns = {"left_id": id_type, "right_id": id_type, **values}
 
     def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = Tile(pa.Table.from_batches(list(batches)))
+        tile = Tile(pa.Table.from_batches(list(batches)), unit)
         for row, col, *picked in pick(tile):
-            yield pa.record_batch([tile.left.ids.take(row), tile.right.ids.take(col), *picked], names=names)
+            yield pa.record_batch([tile.left.ids.take(row), tile.right.ids.take(col), *picked], names=list(columns))
 
-    return placed.repartitionById(partitions, "task").groupBy("task", *cell, "tile").applyInArrow(score_tile, schema)
+    by_tile = placed.drop("height", "width").repartitionById(partitions, "task").groupBy("task", *cell, "tile")
+    return by_tile.applyInArrow(score_tile, ", ".join(f"{name} {kind}" for name, kind in columns.items()))

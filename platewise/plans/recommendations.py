@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.jobs import recommend as jobs
 from platewise.operators import evaluation, recommend
+from platewise.operators.documents import restaurant_documents
 from platewise.operators.recommend import as_recommendations, best_restaurants, profile_vectors
 from platewise.operators.shortlist import approximate_best_match
 from platewise.operators.similarity import top_matches
@@ -92,7 +93,7 @@ def explain_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
 def recommendation_concentration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many users each restaurant is recommended to, and how many of them have been there."""
     reviews, businesses = reviews_and_businesses(spark, sf_dir)
-    profiled = recommend.restaurant_documents(reviews, businesses).selectExpr("id AS business_id").distinct()
+    profiled = restaurant_documents(reviews, businesses).ids().toDF("business_id")
     return evaluation.concentration(best_restaurants(*profile_vectors(reviews, businesses)), reviews, profiled)
 
 

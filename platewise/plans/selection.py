@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from platewise.functions.hashing import DEFAULT_SEED
 from platewise.functions.numbers import plain_decimal
 from platewise.operators.counting import count_by_key, keys_with_min_count, size_coverage
+from platewise.operators.documents import restaurant_documents, user_documents
 from platewise.operators.features import stack_vectors
 from platewise.operators.filters import (
     distinct_reviews,
     filter_positive,
     liked_reviews,
     open_restaurant_ids,
-    restaurant_reviews,
+    review_texts,
 )
 from platewise.operators.joins import least_names, lookup
 from platewise.operators.profiles import (
@@ -79,9 +80,10 @@ def sample_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sample_reviews_per_restaurant(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Up to 100 reviews of every open restaurant, so that no profile dwarfs the others."""
-    reviews = distinct_reviews(restaurant_reviews(*read_tables(spark, sf_dir, "reviews", "businesses")), "business_id", "text")
-    drawn = sample_per_group(reviews, "business_id", "review_id", REVIEWS_PER_RESTAURANT)
-    return drawn.select("business_id", "place", "review_id", "text")
+    reviews, businesses = read_tables(spark, sf_dir, "reviews", "businesses")
+    drawn = sample_per_group(distinct_reviews(reviews, "business_id"), "business_id", "review_id", REVIEWS_PER_RESTAURANT)
+    of_restaurants = drawn.join(open_restaurant_ids(businesses), "business_id")
+    return of_restaurants.join(review_texts(reviews), "review_id").select("business_id", "place", "review_id", "text")
 
 
 def random_user_cohort(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -96,8 +98,8 @@ def threshold_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many users, restaurants and reviews each possible review-count threshold would keep."""
     reviews, businesses = read_tables(spark, sf_dir, "reviews", "businesses")
     return stack_vectors(
-        size_coverage(liked_reviews(reviews), "user_id"),
-        size_coverage(restaurant_reviews(reviews, businesses), "business_id"),
+        size_coverage(user_documents(reviews).sizes()),
+        size_coverage(restaurant_documents(reviews, businesses).sizes()),
     )
 
 
@@ -109,5 +111,6 @@ def user_profiles_all(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def restaurant_profile_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every open restaurant's reviews as texts of 1000 reviews each, which fit however busy it is."""
-    pieces = concat_in_pieces(restaurant_reviews(*read_tables(spark, sf_dir, "reviews", "businesses")), "business_id")
+    reviews, businesses = read_tables(spark, sf_dir, "reviews", "businesses")
+    pieces = concat_in_pieces(reviews, "business_id", only=open_restaurant_ids(businesses))
     return write_table(pieces, f"{scratch_folder(spark, 'profiles')}/pieces")

@@ -1,5 +1,6 @@
 """From profiles to term counts, TF-IDF weights and the numbered matrix of them."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from platewise.functions.hashing import DEFAULT_FEATURES
 from platewise.operators import features, matrix
+from platewise.operators.documents import Documents, restaurant_documents, user_documents
 from platewise.operators.features import BUSINESS, USER, stack_vectors, term_frequency, unit_vectors
 from platewise.operators.ranking import highest_per_group
-from platewise.operators.recommend import document_vectors, restaurant_documents, side_vectors, user_documents
+from platewise.operators.recommend import document_vectors, side_vectors
 from platewise.plans.text import review_vocabulary
 from platewise.session import concurrently
 from platewise.sources.scratch import scratch_folder
@@ -29,12 +31,12 @@ FEATURE_BITS = (10, 12, 14, 16, 18, 20)
 KEYWORDS = 10
 
 
-def profile_documents(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
+def profile_documents(spark: SparkSession, sf_dir: str) -> tuple[Documents, Documents]:
     reviews, businesses = read_tables(spark, sf_dir, "reviews", "businesses")
     return user_documents(reviews), restaurant_documents(reviews, businesses)
 
 
-def _both_sides(spark: SparkSession, sf_dir: str, build) -> DataFrame:
+def _both_sides(spark: SparkSession, sf_dir: str, build: Callable[[Documents], DataFrame]) -> DataFrame:
     return stack_vectors(*concurrently(spark, *(partial(build, docs) for docs in profile_documents(spark, sf_dir))))
 
 
@@ -52,7 +54,7 @@ def hash_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fit_idf(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each side's IDF model, with and without the floor that silences words of a single profile."""
 
-    def model(docs: DataFrame) -> DataFrame:
+    def model(docs: Documents) -> DataFrame:
         tf = term_frequency(docs)
         plain = features.inverse_frequency(tf.n_documents, min_doc_freq=0)
         size = F.lit(tf.n_documents).cast("bigint")

@@ -12,6 +12,11 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Most aggregations have a key per word, which overflows the small first-level hash map at once.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # A job has more stages than the default cache holds, and evicted code has to be compiled anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Only ASCII is ever lowercased, and loading the Unicode case tables takes seconds per JVM.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every expression quadruples the time to build a plan.
