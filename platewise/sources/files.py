@@ -22,7 +22,9 @@ def read_csv(
     Without a schema the header names the columns and all are strings. With one, each file's header
     must agree with it. Empty fields are null.
     """
-    return spark.read.csv(path, schema=schema, header=True, multiLine=multiline, escape=escape, enforceSchema=False)
+    # Left at its default, the character that escapes an escape is NUL, and those would vanish from texts.
+    reader = spark.read.options(escape=escape, charToEscapeQuoteEscaping=escape)
+    return reader.csv(path, schema=schema, header=True, multiLine=multiline, enforceSchema=False)
 
 
 def read_csv_multiline(

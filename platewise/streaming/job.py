@@ -1,6 +1,9 @@
 """The frame that all streaming jobs share."""
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +12,20 @@ from platewise.sources.scratch import materialize, scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = threading.Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """State grows with the reviews seen, so streams started here use RocksDB unless a store is named."""
+    with _starting:
+        named = spark.conf.get(_STATE_STORE, None)
+        spark.conf.set(_STATE_STORE, named or _ROCKSDB)
+        try:
+            yield
+        finally:
+            if not named:
+                spark.conf.unset(_STATE_STORE)
 
 
 def first_deliveries(reviews: DataFrame, *columns: str) -> DataFrame:
@@ -42,19 +59,11 @@ class StreamJob(ABC):
         """What the tables hold so far."""
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start the job with a trigger such as ``processingTime='1 minute'``.
-
-        State grows with the reviews seen, so it goes to RocksDB unless the session names a store.
-        """
+        """Start the job with a trigger such as ``processingTime='1 minute'``."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        if self.spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
+        with _state_on_disk(self.spark):
             return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the result."""

@@ -1,12 +1,15 @@
-"""Comparing Spark results with DuckDB's over the same tables."""
+"""Helpers for stating small tables and comparing results, also with DuckDB's."""
 
 import importlib
 import os
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from platewise.plans.catalog import QUERIES
 from platewise.sources.tables import SCHEMAS
@@ -56,6 +59,20 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     assert_same_table(result.toArrow(), run_sql(folder, sql))
 
 
+def table(spark: SparkSession, schema: str, *values: tuple) -> DataFrame:
+    """A small DataFrame that, unlike one made from a list, needs no Python worker to be read."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in values], columns))
+
+
+def physical_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def lines_in(folder: Path) -> list[str]:
+    return sorted(line for part in folder.glob("part-*") for line in part.read_text().splitlines())
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     found = [tuple(row) for row in df.select(*columns or df.columns).collect()]
