@@ -36,6 +36,23 @@ def words(text: Column | str) -> Column:
     return tokens(F.lower(F.regexp_replace(text, f"[^{LETTERS} {LINE_SPACE}]", "")))
 
 
+def normalized_text(text: Column | str) -> Column:
+    """The words of a text, separated by single spaces."""
+    return F.array_join(words(text), " ")
+
+
+def count_spaced(text: Column | str) -> Column:
+    """The number of words that single spaces separate, found without splitting."""
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    return F.when(F.octet_length(text) > 0, spaces + 1).otherwise(0).cast("bigint")
+
+
+def chunks(text: Column | str, size: int) -> Column:
+    """Cut a text between tokens into stretches of about ``size`` characters. A short one stays whole."""
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}+[^ {LINE_SPACE}]*+"), 0)
+    return F.when(F.octet_length(text) > size, cut).otherwise(F.array(text))
+
+
 def word_runs(text: Column | str, keep_empty: bool = False) -> Column:
     """The longest runs of ASCII letters, digits and underscores, with their case."""
     if keep_empty:

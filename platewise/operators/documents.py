@@ -5,6 +5,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise import settings
+from platewise.functions.text import chunks
 from platewise.operators.filters import liked_reviews, open_restaurant_ids, project_keyed_text
 from platewise.operators.joins import sized
 from platewise.operators.skew import KeyCensus, census, hot_keys
@@ -50,6 +52,12 @@ class Documents:
         return replace(self, only=materialize(self.sizes().where(F.col("n") >= n).select("id")))
 
 
+def profile_texts(profiles: DataFrame, key: str) -> Documents:
+    """Ready-made profiles, long ones cut into chunks so that none is ever split into words all at once."""
+    cut = F.explode(chunks("text", settings.CHUNK_BYTES.of(profiles.sparkSession)))
+    return Documents(project_keyed_text(profiles, key, "reviews").withColumn("text", cut))
+
+
 def user_documents(reviews: DataFrame) -> Documents:
     """Each user's positive reviews."""
     return Documents(project_keyed_text(liked_reviews(reviews), "user_id"))

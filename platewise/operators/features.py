@@ -21,10 +21,14 @@ USER, BUSINESS = "user", "business"
 
 @dataclass(frozen=True)
 class TermCounts:
-    """Rows of ``id``, ``term`` and ``tf``, and the number of documents, wordless ones included."""
+    """Rows of ``id``, ``term`` and ``tf``, the number of documents, and a condition for any hot ids.
+
+    Wordless documents have no rows but are counted.
+    """
 
     rows: DataFrame
     n_documents: int
+    hot: Column | None = None
 
     def stored(self) -> "TermCounts":
         return replace(self, rows=materialize(self.rows))
@@ -32,7 +36,10 @@ class TermCounts:
     def mapped(self, mapping: DataFrame) -> "TermCounts":
         """Rename terms by a table of ``term`` and ``replacement``, adding up those that fall together."""
         renamed = lookup(self.rows, mapping, "term").selectExpr("id", "replacement AS term", "tf")
-        return replace(self, rows=renamed.groupBy("id", "term").agg(F.sum("tf").alias("tf")))
+        # Each document stays in one piece for the steps that follow, unless it is hot.
+        parted = renamed.withColumn("part", F.lit(0) if self.hot is None else F.when(self.hot, F.hash("term")))
+        merged = parted.repartition("id", "part").groupBy("id", "part", "term").agg(F.sum("tf").alias("tf"))
+        return replace(self, rows=merged.drop("part"))
 
 
 def _gathered(texts: DataFrame, only: DataFrame | None) -> DataFrame:
@@ -63,7 +70,8 @@ def term_frequency(docs: Documents, split: Callable[[str], Column] = words, num_
     in_place = spread(docs.texts.where(hot))
     if docs.only is not None:
         in_place = in_place.join(F.broadcast(docs.only.where(hot)), "id", "left_semi")
-    return TermCounts(count(_gathered(docs.texts.where(~hot), docs.only)).unionByName(count(in_place)), n_documents)
+    gathered = _gathered(docs.texts.where(~hot), docs.only)
+    return TermCounts(count(gathered).unionByName(count(in_place)), n_documents, hot)
 
 
 def inverse_frequency(n_documents: Column | int, min_doc_freq: int = MIN_DOC_FREQ) -> Column:

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from platewise.functions.hashing import DEFAULT_FEATURES
 from platewise.functions.text import ascii_lower, space_separated
 from platewise.operators.cleaning import cleaning_lexicon
-from platewise.operators.documents import Documents, restaurant_documents, user_documents
+from platewise.operators.documents import Documents, profile_texts, restaurant_documents, user_documents
 from platewise.operators.features import TermCounts, fit_idf, term_frequency, tfidf, weigh
-from platewise.operators.filters import project_keyed_text
 from platewise.operators.joins import attach_names, lookup
 from platewise.operators.ranking import highest_per_group
 from platewise.operators.sampling import DEFAULT_FRACTION, sample_with_replacement
@@ -115,8 +114,8 @@ def recommend(
     With a ``fraction``, only a sample of the business profiles, drawn with replacement, takes part.
     """
     counting = {"split": space_separated, "num_features": num_features}
-    user_docs = Documents(project_keyed_text(user_profiles, "user_id", "reviews"))
-    business_docs = Documents(project_keyed_text(business_profiles, "business_id", "reviews"))
+    user_docs = profile_texts(user_profiles, "user_id")
+    business_docs = profile_texts(business_profiles, "business_id")
 
     def business_vectors() -> DataFrame:
         if fraction is None:

@@ -14,7 +14,7 @@ from platewise.functions.numbers import SCORE_SCALE, reaches
 from platewise.operators import tile_math
 from platewise.operators.counting import keys_with_min_count
 from platewise.operators.features import unit_vectors, vector_length
-from platewise.operators.joins import lookup
+from platewise.operators.joins import keep_keys, lookup
 from platewise.operators.ranking import highest_per_group
 from platewise.operators.tile_math import LEFT, RIGHT
 from platewise.operators.tiles import Operands, both_sides, multiply_in_tiles
@@ -121,28 +121,34 @@ def connecting_pairs(vectors: DataFrame, min_score: float) -> DataFrame:
     return _scores(vectors, vectors, pick).where("left_id != right_id").where(reaches("score", min_score))
 
 
-def term_contributions(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """For distinct, stored pairs of ``left_id`` and ``right_id``, each common ``term`` and its ``contribution``.
-
-    A pair's contributions add up to its cosine. Only its shorter vector is spelled out, so a huge
-    profile costs no more than its partners do.
-    """
-    entries = both_sides(left, right, "id", "term", "weight")
+def _shorter_ends(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each pair as the ``role`` and ``id`` of its shorter vector, its ``partner``, and their multiplied ``lengths``."""
     sizes = materialize(entries.groupBy("role", "id").agg(F.count("*").alias("n"), vector_length().alias("length")))
-    sized = pairs.select("left_id", "right_id")
-    for role, side in ((LEFT, "left"), (RIGHT, "right")):
-        own = sizes.where(F.col("role") == role).selectExpr(f"id AS {side}_id", f"n AS {side}_n", f"length AS {side}_length")
-        sized = lookup(sized, own, f"{side}_id")
-    shorter = sized.selectExpr(
+    for role, end in ((LEFT, "left"), (RIGHT, "right")):
+        own = sizes.where(F.col("role") == role).drop("role").toDF(f"{end}_id", f"{end}_n", f"{end}_length")
+        pairs = lookup(pairs, own, f"{end}_id")
+    return pairs.selectExpr(
         f"if(left_n <= right_n, {LEFT}, {RIGHT}) AS role",
         "if(left_n <= right_n, left_id, right_id) AS id",
         "if(left_n <= right_n, right_id, left_id) AS partner",
         "left_length * right_length AS lengths",
     )
-    probes = shorter.join(entries, ["role", "id"]).selectExpr(
+
+
+def term_contributions(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """For distinct, stored pairs of ``left_id`` and ``right_id``, each common ``term`` and its ``contribution``.
+
+    A pair's contributions add up to its cosine. Only its shorter vector is spelled out, so a huge
+    profile costs no more than its partners do.
+    """
+    left = keep_keys(left, pairs.selectExpr("left_id AS id"), "id")
+    right = keep_keys(right, pairs.selectExpr("right_id AS id"), "id")
+    entries = materialize(both_sides(left, right, "id", "term", "weight"))
+    probes = entries.join(materialize(_shorter_ends(pairs, entries)), ["role", "id"]).selectExpr(
         f"{LEFT + RIGHT} - role AS role", "partner AS id", "id AS partner", "term", "weight / lengths AS factor"
     )
-    return probes.join(entries, ["role", "id", "term"]).selectExpr(
+    # Entries compress so well that millions of them could pass for a table fit to broadcast.
+    return probes.join(entries.hint("merge"), ["id", "term", "role"]).selectExpr(
         f"if(role = {LEFT}, id, partner) AS left_id",
         f"if(role = {LEFT}, partner, id) AS right_id",
         "term",

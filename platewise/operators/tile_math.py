@@ -105,12 +105,11 @@ def best_per_row(tile: Tile, k: int, scale: float) -> Iterator[Picks]:
     """Each row's ``k`` highest positive scores. Among scores equal at ``scale``, the lowest id wins."""
     k = min(k, tile.width)
     for top, scores in tile.strips():
-        rank = np.rint(scores * scale).astype(np.int64) * tile.width + np.arange(tile.width)[::-1]
-        rank[scores <= 0] = -1
-        col = (rank.argmax(axis=1) if k == 1 else np.argpartition(rank, -k, axis=1)[:, -k:]).ravel()
-        row = np.repeat(np.arange(len(scores)), k)
-        positive = scores[row, col] > 0
-        yield row[positive] + top, col[positive], scores[row, col][positive]
+        kth = scores.max(axis=1) if k == 1 else np.partition(scores, -k, axis=1)[:, -k]
+        row, col = np.nonzero(scores > np.maximum(kth - 2 / scale, 0)[:, None])
+        col = col[np.lexsort((col, -np.rint(scores[row, col] * scale), row))]
+        leading = np.arange(len(row)) - np.searchsorted(row, row) < k
+        yield row[leading] + top, col[leading], scores[row[leading], col[leading]]
 
 
 def at_least(tile: Tile, min_score: float, scale: float) -> Iterator[Picks]:

@@ -19,7 +19,7 @@ from platewise import settings
 from platewise.functions.hashing import block_of
 from platewise.operators.joins import lookup
 from platewise.operators.tile_math import EXCLUDED, LEFT, RIGHT, Tile
-from platewise.session import shuffle_partitions, task_slots
+from platewise.session import task_slots, tasks_for
 from platewise.sources.scratch import materialize
 
 # Splitting a block below this size costs more in copies than it gains in parallelism.
@@ -83,12 +83,13 @@ class Operands:
         spark = self.segments.sparkSession
         most_entries, most_vectors = settings.TILE_ENTRIES.of(spark), settings.TILE_VECTORS.of(spark)
         blocks = [math.ceil(max(1, side.entries / most_entries, side.vectors / most_vectors)) for side in self.extents]
-        while 2 * math.prod(blocks) <= task_slots(spark):
-            entries, role = max((self.extents[role].entries / blocks[role], role) for role in (LEFT, RIGHT))
+        slots = task_slots(spark)
+        while True:
+            roomy = [role for role in (LEFT, RIGHT) if math.prod(blocks) + blocks[1 - role] <= slots]
+            entries, role = max(((self.extents[role].entries / blocks[role], role) for role in roomy), default=(0, 0))
             if entries < _SMALLEST_BLOCK_ENTRIES:
-                break
-            blocks[role] *= 2
-        return blocks
+                return blocks
+            blocks[role] += 1
 
 
 def _vector_sizes(segments: DataFrame, *cell: str) -> DataFrame:
@@ -144,7 +145,7 @@ def multiply_in_tiles(
         .when(role == RIGHT, F.sequence(block_of("id", width), height * width - 1, width))
         .otherwise(F.array(row_start + block_of("other", width)))
     )
-    partitions = min(math.prod(blocks), max(task_slots(spark), shuffle_partitions(spark)))
+    partitions = tasks_for(spark, math.prod(blocks))
     task = F.pmod(F.col("tile") + (F.hash(*cell) if cell else 0), F.lit(partitions)).cast("int")
     placed = _with_grids(rows, operands, blocks).withColumn("tile", F.explode(tiles)).withColumn("task", task)
 

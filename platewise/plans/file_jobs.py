@@ -1,9 +1,8 @@
 """The file-to-file jobs, run on the tables exported as CSV and text, returning what they wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from platewise.functions.text import space_separated
+from platewise.functions.text import count_spaced
 from platewise.jobs import profiles, recommend, reports
 from platewise.jobs.exports import REVIEW_CSV_SCHEMA, export_files
 from platewise.operators.cleaning import clean_text
@@ -40,7 +39,7 @@ def _busy_restaurant_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _with_word_counts(cleaned: DataFrame, key: str) -> DataFrame:
-    return cleaned.select(key, F.size(space_separated("reviews")).cast("bigint").alias("n_words"), "reviews")
+    return cleaned.select(key, count_spaced("reviews").alias("n_words"), "reviews")
 
 
 def word_count(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -38,6 +38,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, pieces: int) -> int:
+    """How many tasks to deal this many pieces of work to: one each, up to the session's usual width."""
+    return min(pieces, max(task_slots(spark), shuffle_partitions(spark)))
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size for ``df``: measured for stored tables, pessimistic after joins."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
