@@ -11,12 +11,18 @@ from platewise.jobs import exports, merges, profiles, recommend, reports
 from platewise.plans.catalog import QUERIES
 from platewise.session import start_session
 from platewise.sources.filesystem import require_absent
+from platewise.sources.outputs import keeping_outputs
 
 
-def query(spark: SparkSession, name: str, tables: str, output: str) -> None:
-    """Run a ready-made query over a folder of tables and write its result as Parquet."""
+def query(spark: SparkSession, name: str, tables: str, output: str, *, keep: str | None = None) -> None:
+    """Run a ready-made query over a folder of tables and write its result as Parquet.
+
+    With --keep, its models, reports, quarantined rows and stored tables stay in that folder, and a
+    stream or merge that is run again carries on from there.
+    """
     require_absent(spark, output)
-    QUERIES[name](spark, tables).write.parquet(output)
+    with keeping_outputs(keep):
+        QUERIES[name](spark, tables).write.parquet(output)
 
 
 JOBS = (
@@ -63,7 +69,9 @@ def _add_job(commands: argparse.Action, job: Callable) -> None:
         elif parameter.annotation is bool:
             command.add_argument(option, action="store_true")
         else:
-            command.add_argument(option, type=_converter(parameter.annotation), default=parameter.default, help="default: %(default)s")
+            command.add_argument(
+                option, type=_converter(parameter.annotation), default=parameter.default, help="default: %(default)s"
+            )
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from platewise.operators.skew import spread
-from platewise.session import concurrently
+from platewise.session import for_each
 from platewise.sources.files import write_csv, write_lines
 from platewise.sources.filesystem import require_absent
 from platewise.sources.tables import read_table
@@ -28,7 +28,7 @@ def export_files(spark: SparkSession, tables: str, output: str, *names: str) ->
         _WRITERS[name](read_table(spark, tables, name), f"{output}/{name}")
         return f"{output}/{name}"
 
-    return concurrently(spark, *(partial(export, name) for name in names))
+    return for_each(spark, export, names)
 
 
 def export_tables(spark: SparkSession, tables: str, output: str) -> None:

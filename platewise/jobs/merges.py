@@ -35,10 +35,15 @@ class DeliveredTable:
 
     def __init__(self, spark: SparkSession, folder: str, key: str, key_type: str, fields: Sequence[str]):
         self.key, self.fields = key, list(fields)
-        schema = ", ".join([f"{key} {key_type}", *(f"{name} string" for name in fields), _VERSION_SCHEMA, "at_start boolean"])
+        schema = ", ".join(
+            [f"{key} {key_type}", *(f"{name} string" for name in fields), _VERSION_SCHEMA, "at_start boolean"]
+        )
         self.table = KeyedTable(spark, f"{folder}/table", schema, [key], _latest_version)
         self.quarantine = KeyedTable(
-            spark, f"{folder}/quarantine", "file_id bigint, record_no bigint, problem string, record string", ["file_id", "record_no"]
+            spark,
+            f"{folder}/quarantine",
+            "file_id bigint, record_no bigint, problem string, record string",
+            ["file_id", "record_no"],
         )
 
     def start_from(self, rows: DataFrame) -> None:
@@ -123,7 +128,8 @@ class UserTermCounts:
         old, new = map(materialize, self._reviews.preview(records))
         writers = old.select("user_id").union(new.select("user_id"))
         untouched = keep_keys(self._reviews.table.read(), writers, "user_id").join(new, "review_id", "left_anti")
-        before = self._counts.read(only=lambda rows: keep_keys(rows, writers, "user_id")).withColumnRenamed("n", "n_before")
+        stored = self._counts.read(only=lambda rows: keep_keys(rows, writers, "user_id"))
+        before = stored.withColumnRenamed("n", "n_before")
         after = self._count(untouched.unionByName(new)).withColumnRenamed("n", "n_after")
         changed = materialize(before.join(after, ["user_id", "word"], "full").fillna(0).where("n_before != n_after"))
         self._counts.write(changed.withColumnRenamed("n_after", "n"))

@@ -32,7 +32,9 @@ def load_reviews(spark: SparkSession, path: str) -> DataFrame:
     if "review_id" not in raw.columns:
         raw = raw.withColumn("review_id", F.md5(F.to_json(F.struct("*"))))
     used = [name for name in ("review_id", "user_id", "business_id", "stars", "text") if name in raw.columns]
-    return materialize(raw.select(used)).withColumn(REVIEW_ORDER, F.expr("struct(try_cast(review_id AS bigint) AS number, review_id)"))
+    return materialize(raw.select(used)).withColumn(
+        REVIEW_ORDER, F.expr("struct(try_cast(review_id AS bigint) AS number, review_id)")
+    )
 
 
 def read_profiles(spark: SparkSession, path: str, key: str) -> DataFrame:
@@ -77,7 +79,9 @@ def group_business_reviews(
     """Write one profile for each busy open restaurant, from a sample of its reviews."""
     require_absent(spark, output)
     listed = read_csv_multiline(spark, businesses)
-    profiles = materialize(business_profiles(listed, load_reviews(spark, reviews), min_reviews, fraction, seed, REVIEW_ORDER))
+    profiles = materialize(
+        business_profiles(listed, load_reviews(spark, reviews), min_reviews, fraction, seed, REVIEW_ORDER)
+    )
     write_profiles(profiles, output, "business_id")
     return profiles
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from platewise.functions.hashing import DEFAULT_SEED
 from platewise.models.algebra import hashed_features, multiply
 from platewise.operators.features import unit_vectors
-from platewise.operators.joins import lookup
 from platewise.operators.ranking import top_k
 from platewise.sources.scratch import materialize, materialize_measuring
 
@@ -55,9 +54,15 @@ def _compare_with_centres(unit: DataFrame, members: DataFrame, k: int) -> tuple[
         **{f"length{cluster}": F.expr(f"sqrt(sum(pow(vector[{cluster}], 2)))") for cluster in range(k)},
     )
     cosines = ", ".join(f"vector[{cluster}] / {lengths[f'length{cluster}'] or 1}D" for cluster in range(k))
-    compared = members.join(multiply(unit, sums, k, on="term", by="id"), "id").selectExpr("id", "cluster", f"array({cosines}) AS cosines")
+    compared = members.join(multiply(unit, sums, k, on="term", by="id"), "id").selectExpr(
+        "id", "cluster", f"array({cosines}) AS cosines"
+    )
     return sums, compared.selectExpr(
-        "id", "cluster", "cosines[cluster] AS score", "array_max(cosines) AS best", "int(array_position(cosines, best) - 1) AS nearest"
+        "id",
+        "cluster",
+        "cosines[cluster] AS score",
+        "array_max(cosines) AS best",
+        "int(array_position(cosines, best) - 1) AS nearest",
     )
 
 

@@ -28,5 +28,5 @@ def root_mean_squared_error(scored: DataFrame, predicted: str, actual: str) -> f
 
 def report(spark: SparkSession, path: str, **measures: float | None) -> None:
     """Log the measures and write them as one line of JSON."""
-    _log.info("held-out measures for %s: %s", path, measures)
+    _log.info("measures for %s: %s", path, measures)
     single_row(spark, **measures).write.json(path, ignoreNullFields=False)

@@ -26,7 +26,9 @@ class NaiveBayes(StoredModel):
     def fit(cls, docs: DataFrame) -> "NaiveBayes":
         """Learn from ``id``, ``text`` and a boolean ``label``. Rows with one id form one document."""
         evidence = contrast_words(docs, F.col("label")).select("word", F.log("lift").alias("evidence"))
-        trues, falses = docs.select("id", "label").distinct().selectExpr("count_if(label)", "count_if(NOT label)").first()
+        trues, falses = (
+            docs.select("id", "label").distinct().selectExpr("count_if(label)", "count_if(NOT label)").first()
+        )
         return cls(evidence, math.log((trues + 1) / (falses + 1)))
 
     def log_odds(self, docs: DataFrame) -> DataFrame:

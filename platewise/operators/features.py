@@ -51,7 +51,9 @@ def _gathered(texts: DataFrame, only: DataFrame | None) -> DataFrame:
     return texts.repartition("id").sortWithinPartitions("id")
 
 
-def term_frequency(docs: Documents, split: Callable[[str], Column] = words, num_features: int | None = None) -> TermCounts:
+def term_frequency(
+    docs: Documents, split: Callable[[str], Column] = words, num_features: int | None = None
+) -> TermCounts:
     """Count each document's terms, or their hash buckets if ``num_features`` is given.
 
     Text is far smaller than its counts, so it is the text that is shuffled, and each document is
@@ -111,7 +113,8 @@ def unit_vectors(vectors: DataFrame, output: str = "weight") -> DataFrame:
 
 def stack_vectors(users: DataFrame, businesses: DataFrame) -> DataFrame:
     """Both sides' rows in one table, told apart by a leading ``side`` column."""
-    return users.select(F.lit(USER).alias("side"), "*").unionByName(businesses.select(F.lit(BUSINESS).alias("side"), "*"))
+    first = users.selectExpr(f"'{USER}' AS side", "*")
+    return first.unionByName(businesses.selectExpr(f"'{BUSINESS}' AS side", "*"))
 
 
 def hash_collisions(vocabulary: DataFrame, bits: Sequence[int]) -> DataFrame:

@@ -24,7 +24,8 @@ def number_vectors(vectors: DataFrame, index: DataFrame, side: str) -> DataFrame
 def resolve_indices(pairs: DataFrame, index: DataFrame, **positions: str) -> DataFrame:
     """Map positions back to ids: ``user_id="user_idx"`` adds the id that ``user_idx`` stands for."""
     for name, position in positions.items():
-        pairs = lookup(pairs, index.select(F.col("idx").alias(position), F.col("id").alias(name)), position, costly=True)
+        ids = index.select(F.col("idx").alias(position), F.col("id").alias(name))
+        pairs = lookup(pairs, ids, position, costly=True)
     return pairs
 
 
@@ -47,4 +48,8 @@ def row_segments(matrix: DataFrame) -> DataFrame:
 def whole_rows(segments: DataFrame) -> DataFrame:
     """Put each row's sorted segments end to end, for readers that need a row as one value."""
     parts = F.sort_array(F.collect_list(F.struct("segment", "positions", "values"))).alias("parts")
-    return segments.groupBy("row").agg(parts).selectExpr("row", "flatten(parts.positions) AS positions", "flatten(parts.values) AS values")
+    return (
+        segments.groupBy("row")
+        .agg(parts)
+        .selectExpr("row", "flatten(parts.positions) AS positions", "flatten(parts.values) AS values")
+    )

@@ -88,7 +88,9 @@ def concat_by_key(df: DataFrame, key: str, text: str = "text", order_by: str = "
     return in_one_step(keyed.where(~hot)).unionByName(large)
 
 
-def busy_restaurants(reviews: DataFrame, businesses: DataFrame, min_reviews: int = BUSY_RESTAURANT_REVIEWS) -> DataFrame:
+def busy_restaurants(
+    reviews: DataFrame, businesses: DataFrame, min_reviews: int = BUSY_RESTAURANT_REVIEWS
+) -> DataFrame:
     """The open restaurants with at least ``min_reviews`` rows, and their count as ``n``."""
     busy = keys_with_min_count(reviews, "business_id", min_reviews)
     return busy.join(open_restaurant_ids(businesses), "business_id", "left_semi")

@@ -61,7 +61,11 @@ def reconcile_review_counts(reviews: DataFrame, users: DataFrame) -> DataFrame:
         .groupBy("user_id", "review_id", is_above("stars").alias("positive"))
         .count()
         .groupBy("user_id")
-        .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_reviews"), F.count_if("positive").alias("n_positive"))
+        .agg(
+            F.sum("count").alias("n_rows"), F.count("*").alias("n_reviews"), F.count_if("positive").alias("n_positive")
+        )
+    )
+    both = declared.join(present, "user_id", "full").fillna(
+        {"listed": False, "n_rows": 0, "n_reviews": 0, "n_positive": 0}
     )
-    both = declared.join(present, "user_id", "full").fillna({"listed": False, "n_rows": 0, "n_reviews": 0, "n_positive": 0})
     return both.withColumn("n_missing", F.col("n_declared") - F.col("n_reviews"))

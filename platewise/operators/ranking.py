@@ -76,4 +76,5 @@ def assign_index(
         .select(*part, (through_range - F.col("_size") + offset).alias("_shift"))
     )
     so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranged.join(shifts, part).select(*df.columns, (F.col("_shift") + F.sum(size).over(so_far) - size).alias("idx"))
+    idx = F.col("_shift") + F.sum(size).over(so_far) - size
+    return ranged.join(shifts, part).select(*df.columns, idx.alias("idx"))

@@ -18,7 +18,7 @@ from platewise.operators.ranking import highest_per_group
 from platewise.operators.sampling import DEFAULT_FRACTION, sample_with_replacement
 from platewise.operators.similarity import term_contributions, top_matches
 from platewise.operators.text import listed_words
-from platewise.session import concurrently
+from platewise.session import concurrently, for_each
 from platewise.sources.scratch import materialize, materialize_measuring
 
 # Differs from the seed that samples reviews, so that the two samples are independent.
@@ -32,12 +32,12 @@ def document_vectors(docs: Documents) -> DataFrame:
 
 def side_counts(*sides: Documents) -> list[TermCounts]:
     """The stored word counts of each side's documents."""
-    return concurrently(sides[0].spark, *(lambda docs=docs: term_frequency(docs).stored() for docs in sides))
+    return for_each(sides[0].spark, lambda docs: term_frequency(docs).stored(), sides)
 
 
 def side_vectors(*sides: Documents) -> list[DataFrame]:
     """``document_vectors`` of each side."""
-    return concurrently(sides[0].spark, *(partial(document_vectors, docs) for docs in sides))
+    return for_each(sides[0].spark, document_vectors, sides)
 
 
 def profile_vectors(reviews: DataFrame, businesses: DataFrame) -> list[DataFrame]:
@@ -65,7 +65,9 @@ def unvisited_restaurants(reviews: DataFrame, users: DataFrame, restaurants: Dat
     return as_recommendations(matches).select("user_id", "place", "business_id", "score")
 
 
-def sampled_vectors(docs: Documents, fraction: float = DEFAULT_FRACTION, seed: int = CANDIDATE_SEED, **counting) -> DataFrame:
+def sampled_vectors(
+    docs: Documents, fraction: float = DEFAULT_FRACTION, seed: int = CANDIDATE_SEED, **counting
+) -> DataFrame:
     """Vectors for a sample of documents drawn with replacement. A copy counts again in the IDF model."""
     draws = partial(sample_with_replacement, key="id", fraction=fraction, seed=seed)
     drawn, size = materialize_measuring(draws(docs.ids()), copies=F.count("*"))
@@ -81,7 +83,9 @@ def shared_idf_vectors(user_docs: Documents, restaurant_docs: Documents) -> list
     return [tfidf(users.rows, idf), tfidf(restaurants.rows, idf)]
 
 
-def pruned_vectors(user_docs: Documents, restaurant_docs: Documents, stop_words: DataFrame, max_share: float = 0.5) -> list[DataFrame]:
+def pruned_vectors(
+    user_docs: Documents, restaurant_docs: Documents, stop_words: DataFrame, max_share: float = 0.5
+) -> list[DataFrame]:
     """Both sides' vectors without stop words and words in more than ``max_share`` of the restaurants."""
     users, restaurants = side_counts(user_docs, restaurant_docs)
     common = fit_idf(restaurants).where(F.col("df") > max_share * restaurants.n_documents)
@@ -90,7 +94,7 @@ def pruned_vectors(user_docs: Documents, restaurant_docs: Documents, stop_words:
     def vectors(tf: TermCounts) -> DataFrame:
         return tfidf(tf.rows, materialize(fit_idf(tf).join(dropped, "term", "left_anti")))
 
-    return concurrently(user_docs.spark, partial(vectors, users), partial(vectors, restaurants))
+    return for_each(user_docs.spark, vectors, [users, restaurants])
 
 
 def cleaned_vectors(user_docs: Documents, restaurant_docs: Documents, spelling: DataFrame) -> list[DataFrame]:
@@ -98,7 +102,7 @@ def cleaned_vectors(user_docs: Documents, restaurant_docs: Documents, spelling:
     users, restaurants = side_counts(user_docs, restaurant_docs)
     vocabulary = materialize(users.rows.unionByName(restaurants.rows).selectExpr("term AS word").distinct())
     stems = materialize(cleaning_lexicon(vocabulary, spelling).selectExpr("word AS term", "stem AS replacement"))
-    return concurrently(user_docs.spark, lambda: weigh(users.mapped(stems)), lambda: weigh(restaurants.mapped(stems)))
+    return for_each(user_docs.spark, lambda tf: weigh(tf.mapped(stems)), [users, restaurants])
 
 
 def recommend(
@@ -145,14 +149,21 @@ def business_cities(businesses: DataFrame) -> DataFrame:
 def home_cities(reviews: DataFrame, cities: DataFrame) -> DataFrame:
     """Each user's most reviewed ``city``; the first in order if several are level."""
     located = lookup(reviews.select("user_id", "business_id").dropna(), cities, "business_id")
-    return located.groupBy("user_id", "city").count().groupBy("user_id").agg(F.expr("min_by(city, struct(-count, city)) AS city"))
+    return (
+        located.groupBy("user_id", "city")
+        .count()
+        .groupBy("user_id")
+        .agg(F.expr("min_by(city, struct(-count, city)) AS city"))
+    )
 
 
 def recommend_in_home_city(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Each user's most similar restaurant in their home ``city``. Other cities are never scored."""
     cities = business_cities(businesses)
     homes, (users, restaurants) = concurrently(
-        reviews.sparkSession, lambda: materialize(home_cities(reviews, cities)), lambda: profile_vectors(reviews, businesses)
+        reviews.sparkSession,
+        lambda: materialize(home_cities(reviews, cities)),
+        lambda: profile_vectors(reviews, businesses),
     )
     matches = top_matches(
         lookup(users, homes.withColumnRenamed("user_id", "id"), "id"),

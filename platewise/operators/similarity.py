@@ -27,7 +27,9 @@ def _join_on_terms(left: DataFrame, right: DataFrame, cell: list[str]) -> DataFr
     products = left.selectExpr("term", *cell, "id AS left_id", "weight").join(
         right.selectExpr("term", *cell, "id AS right_id", "weight AS other"), ["term", *cell]
     )
-    return products.groupBy("left_id", "right_id").agg(F.expr("sum(weight * other) AS score"), F.count("*").alias("n_shared"))
+    return products.groupBy("left_id", "right_id").agg(
+        F.expr("sum(weight * other) AS score"), F.count("*").alias("n_shared")
+    )
 
 
 def _split_by_length(vectors: DataFrame, longest: int) -> tuple[DataFrame, DataFrame]:
@@ -57,7 +59,9 @@ def _scores(
     left, right = (materialize(unit_vectors(side) if unit else side) for side in (left, right))
     short_left, long_left = _split_by_length(left, longest)
     short_right, long_right = _split_by_length(right, longest)
-    joined = _join_on_terms(long_left, right, operands.cell).unionByName(_join_on_terms(short_left, long_right, operands.cell))
+    joined = _join_on_terms(long_left, right, operands.cell).unionByName(
+        _join_on_terms(short_left, long_right, operands.cell)
+    )
     if exclude is not None:
         joined = joined.join(exclude.select("left_id", "right_id").distinct(), ["left_id", "right_id"], "left_anti")
     tiled = multiply_in_tiles(Operands.pack(short_left, short_right, within), pick, values, exclude, unit=False)

@@ -40,7 +40,9 @@ def frequent_words(docs: DataFrame, share: float = 0.001) -> DataFrame:
     of the share, so the vocabulary is never counted or shuffled.
     """
     tracked, reported = math.ceil(12 / share), math.ceil(2 / share)
-    occurrences = docs.select((F.spark_partition_id() % _MERGE_GROUPS).alias("part"), F.explode(words("text")).alias("word"))
+    occurrences = docs.select(
+        (F.spark_partition_id() % _MERGE_GROUPS).alias("part"), F.explode(words("text")).alias("word")
+    )
     # Merging needs at least one summary, so a row without a word stands in for empty input.
     nothing = docs.sparkSession.sql("SELECT 0, string(NULL)")
     summary = (
@@ -49,7 +51,7 @@ def frequent_words(docs: DataFrame, share: float = 0.001) -> DataFrame:
         .agg(F.count("word").alias("total"), F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"))
         .agg(F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
     )
-    items = summary.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {reported}))")
+    items = summary.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {reported}))").dropna()
     return items.where(F.col("count") >= 0.75 * share * F.col("total")).selectExpr("item AS word", "count AS n")
 
 
@@ -60,7 +62,9 @@ def length_quantiles(docs: Documents, percents: Sequence[int]) -> DataFrame:
     """
     lengths = docs.aggregate(F.sum(F.size(words("text"))).alias("length"))
     quantiles = F.percentile_approx("length", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    summary = lengths.agg(F.count("*").alias("n_profiles"), F.max("length").alias("longest"), quantiles.alias("lengths"))
+    summary = lengths.agg(
+        F.count("*").alias("n_profiles"), F.max("length").alias("longest"), quantiles.alias("lengths")
+    )
     by_percent = F.map_from_arrays(F.lit(list(percents)).cast("array<bigint>"), "lengths")
     rows = summary.select("n_profiles", "longest", F.explode(by_percent).alias("pct", "length"))
     return rows.selectExpr("pct", "n_profiles", "if(pct = 100, longest, length) AS n_words")

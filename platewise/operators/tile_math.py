@@ -62,7 +62,9 @@ class Tile:
         self._postings[common] = 0
 
         excluded = rows.filter(pc.equal(rows["role"], EXCLUDED))
-        cells = pa.table({"row": pc.index_in(excluded["id"], left.ids), "col": pc.index_in(excluded["other"], right.ids)})
+        cells = pa.table(
+            {"row": pc.index_in(excluded["id"], left.ids), "col": pc.index_in(excluded["other"], right.ids)}
+        )
         self._excluded = [column.to_numpy() for column in cells.drop_null().sort_by("row").columns]
 
     def strips(self, count_terms: bool = False) -> Iterator[tuple[int, np.ndarray]]:

@@ -45,11 +45,13 @@ def _segments(vectors: DataFrame, keys: list[str]) -> DataFrame:
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grouped = pa.table(batch).group_by(keys, use_threads=False).aggregate([("term", "list"), ("weight", "list")])
-            yield from grouped.rename_columns([*keys, "terms", "weights"]).to_batches()
+            groups = pa.table(batch).group_by(keys, use_threads=False)
+            lists = groups.aggregate([("term", "list"), ("weight", "list")])
+            yield from lists.rename_columns([*keys, "terms", "weights"]).to_batches()
 
     schema = vectors.selectExpr(*keys, "array(term, NULL) AS terms", "array(0D, NULL) AS weights").schema
-    return vectors.selectExpr(*keys, "term", "double(weight)").mapInArrow(gather, schema).withColumn("n", F.size("terms"))
+    entries = vectors.selectExpr(*keys, "term", "double(weight)")
+    return entries.mapInArrow(gather, schema).withColumn("n", F.size("terms"))
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,8 @@ class Operands:
         if left is right:
             segments = materialize(_segments(left, [*cell, "id"])).withColumn("role", F.explode(F.lit([LEFT, RIGHT])))
         else:
-            segments = materialize(_segments(both_sides(left, right, *cell, "id", "term", "weight"), ["role", *cell, "id"]))
+            entries = both_sides(left, right, *cell, "id", "term", "weight")
+            segments = materialize(_segments(entries, ["role", *cell, "id"]))
         sides = _vector_sizes(segments).groupBy("role").agg(F.count("*"), F.sum("segments"), F.sum("n"), F.max("n"))
         extents = {role: Extent(*sizes) for role, *sizes in sides.collect()}
         return cls(segments, (extents.get(LEFT, Extent()), extents.get(RIGHT, Extent())), cell)

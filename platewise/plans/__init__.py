@@ -1,8 +1,8 @@
 """Ready-made queries over a folder of tables.
 
 Each takes a session and ``sf_dir``, the source folder described in ``sources.tables``, and returns
-a DataFrame. What a query writes on its way goes to a scratch folder; to keep such output, call the
-job or model behind it with a path of your own.
+a DataFrame. What a query writes on its way goes to a scratch folder, unless it runs inside
+``sources.outputs.keeping_outputs``.
 
 The ``*_sql`` module beside each topic states the same results in DuckDB SQL, for the tests.
 """

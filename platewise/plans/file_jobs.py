@@ -1,5 +1,7 @@
 """The file-to-file jobs, run on the tables exported as CSV and text, returning what they wrote."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.functions.text import count_spaced
@@ -11,6 +13,7 @@ from platewise.operators.profiles import business_profiles, concat_by_key
 from platewise.plans.text import spelling_model
 from platewise.session import concurrently
 from platewise.sources.files import read_counts_text, read_csv_multiline
+from platewise.sources.outputs import output_folder
 from platewise.sources.scratch import scratch_folder
 from platewise.sources.tables import read_table, read_tables
 
@@ -28,6 +31,11 @@ __all__ = [
 ]
 
 
+def _raw_files(spark: SparkSession, sf_dir: str, *names: str) -> list[str]:
+    """The named tables, row for row, in the formats that the file jobs read."""
+    return export_files(spark, sf_dir, scratch_folder(spark, "raw"), *names)
+
+
 def _every_user_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An empty id is left out, because CSV cannot tell it from a missing one."""
     return concat_by_key(liked_reviews(read_table(spark, sf_dir, "reviews")).where("user_id != ''"), "user_id")
@@ -38,65 +46,68 @@ def _busy_restaurant_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return business_profiles(businesses.where("business_id != ''"), reviews)
 
 
-def _with_word_counts(cleaned: DataFrame, key: str) -> DataFrame:
+def _cleaned_by(job: Callable, spark: SparkSession, sf_dir: str, group: Callable, key: str) -> DataFrame:
+    """Write the grouped profiles, run a cleaning job on them, and read its output with word counts."""
+    folder = output_folder(spark)
+    _, spelling_files = concurrently(
+        spark,
+        lambda: profiles.write_profiles(group(spark, sf_dir), f"{folder}/grouped", key),
+        lambda: _raw_files(spark, sf_dir, "corpus_lines", "word_list"),
+    )
+    job(spark, f"{folder}/grouped", *spelling_files, f"{folder}/cleaned")
+    cleaned = profiles.read_profiles(spark, f"{folder}/cleaned", key)
     return cleaned.select(key, count_spaced("reviews").alias("n_words"), "reviews")
 
 
 def word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each word of the corpus occurs, with case kept."""
-    folder = scratch_folder(spark, "word-count")
-    reports.word_count(spark, *export_files(spark, sf_dir, folder, "corpus_lines"), f"{folder}/counts")
+    folder = output_folder(spark)
+    reports.word_count(spark, *_raw_files(spark, sf_dir, "corpus_lines"), f"{folder}/counts")
     return read_counts_text(spark, f"{folder}/counts")
 
 
 def top_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten user rows with the highest declared review count."""
-    folder = scratch_folder(spark, "top-users")
-    return reports.top_users(spark, *export_files(spark, sf_dir, folder, "reviewers"), f"{folder}/top")
+    folder = output_folder(spark)
+    return reports.top_users(spark, *_raw_files(spark, sf_dir, "reviewers"), f"{folder}/top")
 
 
 def group_user_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Text profiles of ten users who have exactly 100 positive reviews."""
-    folder = scratch_folder(spark, "user-profiles")
-    profiles.group_user_reviews(spark, *export_files(spark, sf_dir, folder, "reviews"), f"{folder}/profiles")
+    folder = output_folder(spark)
+    profiles.group_user_reviews(spark, *_raw_files(spark, sf_dir, "reviews"), f"{folder}/profiles")
     return profiles.read_profiles(spark, f"{folder}/profiles", "user_id")
 
 
 def group_business_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Text profiles of the open restaurants with 1000 reviews or more, from a 10% sample of them."""
-    folder = scratch_folder(spark, "business-profiles")
-    inputs = export_files(spark, sf_dir, folder, "businesses", "reviews")
-    return profiles.group_business_reviews(spark, *inputs, f"{folder}/profiles").withColumnRenamed("n_reviews", "n_drawn")
+    folder = output_folder(spark)
+    inputs = _raw_files(spark, sf_dir, "businesses", "reviews")
+    return profiles.group_business_reviews(
+        spark, *inputs, f"{folder}/profiles"
+    ).withColumnRenamed("n_reviews", "n_drawn")
 
 
 def fit_spelling_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The known words, their frequency in the training text, and whether the word list has them."""
-    folder = scratch_folder(spark, "spelling")
-    inputs = export_files(spark, sf_dir, folder, "corpus_lines", "word_list")
+    folder = output_folder(spark)
+    inputs = _raw_files(spark, sf_dir, "corpus_lines", "word_list")
     return profiles.fit_spelling_model(spark, *inputs, f"{folder}/model")
 
 
 def clean_user_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every user's positive reviews as spell-corrected stems."""
-    folder = scratch_folder(spark, "clean-users")
-    inputs = export_files(spark, sf_dir, folder, "corpus_lines", "word_list")
-    profiles.write_profiles(_every_user_profile(spark, sf_dir), f"{folder}/grouped", "user_id")
-    profiles.clean_user_profiles(spark, f"{folder}/grouped", *inputs, f"{folder}/cleaned")
-    return _with_word_counts(profiles.read_profiles(spark, f"{folder}/cleaned", "user_id"), "user_id")
+    return _cleaned_by(profiles.clean_user_profiles, spark, sf_dir, _every_user_profile, "user_id")
 
 
 def clean_business_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The busy restaurants' sampled reviews as spell-corrected stems."""
-    folder = scratch_folder(spark, "clean-businesses")
-    inputs = export_files(spark, sf_dir, folder, "corpus_lines", "word_list")
-    profiles.write_profiles(_busy_restaurant_profiles(spark, sf_dir), f"{folder}/grouped", "business_id")
-    profiles.clean_business_profiles(spark, f"{folder}/grouped", *inputs, f"{folder}/cleaned")
-    return _with_word_counts(profiles.read_profiles(spark, f"{folder}/cleaned", "business_id"), "business_id")
+    return _cleaned_by(profiles.clean_business_profiles, spark, sf_dir, _busy_restaurant_profiles, "business_id")
 
 
 def recommend_from_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each listed user's most similar busy restaurant, matched from cleaned profile files."""
-    folder = scratch_folder(spark, "match-profiles")
+    folder = output_folder(spark)
     model = spelling_model(spark, sf_dir)
 
     def write_cleaned(grouped: DataFrame, key: str) -> str:
@@ -107,19 +118,19 @@ def recommend_from_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
         spark,
         lambda: write_cleaned(_every_user_profile(spark, sf_dir), "user_id"),
         lambda: write_cleaned(_busy_restaurant_profiles(spark, sf_dir), "business_id"),
-        lambda: export_files(spark, sf_dir, folder, "businesses", "reviewers"),
+        lambda: _raw_files(spark, sf_dir, "businesses", "reviewers"),
     )
     return recommend.recommend_from_profiles(spark, *cleaned, *names, f"{folder}/recommendations")
 
 
 def recommend_from_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Named recommendations for the ten-user cohort, through every stage from the raw files."""
-    folder = scratch_folder(spark, "workflow")
-    inputs = export_files(spark, sf_dir, folder, "reviews", "businesses", "reviewers", "corpus_lines", "word_list")
+    folder = output_folder(spark)
+    inputs = _raw_files(spark, sf_dir, "reviews", "businesses", "reviewers", "corpus_lines", "word_list")
     return recommend.recommend_from_reviews(spark, *inputs, f"{folder}/stages")
 
 
 def export_reviews_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The reviews as they come back from a CSV export: unchanged, but for empty strings becoming null."""
-    (exported,) = export_files(spark, sf_dir, scratch_folder(spark, "export"), "reviews")
+    (exported,) = export_files(spark, sf_dir, output_folder(spark), "reviews")
     return read_csv_multiline(spark, exported, REVIEW_CSV_SCHEMA)

@@ -9,7 +9,8 @@ _CSV_REVIEWS = """csv AS (
 _JOINED = "coalesce(string_agg(text, ' ' ORDER BY review_id), '') AS reviews"
 _ALL_USERS = f"user_profiles AS (SELECT user_id, {_JOINED} FROM csv WHERE {sql.IS_LIKED} GROUP BY user_id)"
 _COHORT = f"""user_profiles AS (
-    SELECT user_id, {_JOINED} FROM csv WHERE {sql.IS_LIKED} GROUP BY user_id HAVING count(*) = 100 ORDER BY user_id LIMIT 10)"""
+    SELECT user_id, {_JOINED} FROM csv WHERE {sql.IS_LIKED}
+    GROUP BY user_id HAVING count(*) = 100 ORDER BY user_id LIMIT 10)"""
 _BUSY_RESTAURANTS = f"""business_profiles AS (
     SELECT business_id, count(*) AS n_drawn, {_JOINED} FROM (
         SELECT *, unnest(range({sql.draws("review_id", 42)})) FROM (
@@ -19,7 +20,9 @@ _BUSY_RESTAURANTS = f"""business_profiles AS (
 
 def _cleaned_profiles(profiles: str, source: str, key: str) -> str:
     cleaned = sql.cleaned("cleaned", source, key, "reviews")
-    return sql.statement(_CSV_REVIEWS, profiles, sql.LEXICON, cleaned, f"SELECT {key}, n_words, stemmed AS reviews FROM cleaned")
+    return sql.statement(
+        _CSV_REVIEWS, profiles, sql.LEXICON, cleaned, f"SELECT {key}, n_words, stemmed AS reviews FROM cleaned"
+    )
 
 
 def _named_matches(user_profiles: str) -> str:
@@ -33,13 +36,15 @@ def _named_matches(user_profiles: str) -> str:
         sql.USES,
         sql.LEXICON,
         sql.hashes("lexicon", "stem"),
-        "buckets AS (SELECT side, id, hash % 1048576 AS word FROM uses JOIN lexicon USING (word) JOIN hashes ON term = stem)",
+        """buckets AS (
+            SELECT side, id, hash % 1048576 AS word FROM uses JOIN lexicon USING (word) JOIN hashes ON term = stem)""",
         sql.weights("buckets"),
         sql.SCORES,
         sql.BEST,
         """SELECT user_name, user_id, business_name, business_id, score FROM best
         JOIN (SELECT user_id, min(nullif(name, '')) AS user_name FROM reviewers GROUP BY ALL) USING (user_id)
-        JOIN (SELECT business_id, min(nullif(name, '')) AS business_name FROM businesses GROUP BY ALL) USING (business_id)""",
+        JOIN (SELECT business_id, min(nullif(name, '')) AS business_name FROM businesses GROUP BY ALL)
+        USING (business_id)""",
     )
 
 

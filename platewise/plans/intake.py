@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from platewise.jobs.merges import UserTermCounts, merge_businesses, merge_reviews
 from platewise.operators import quality
 from platewise.sources.deliveries import BUSINESS_RECORD, REVIEW_RECORD, business_records, review_records
-from platewise.sources.scratch import scratch_folder
+from platewise.sources.outputs import output_folder
 from platewise.sources.tables import read_table, read_tables, write_with_quarantine
 
 __all__ = [
@@ -24,7 +24,7 @@ __all__ = [
 def _load(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Store good records as their fields, and quarantine the others as their raw text."""
     slim = records.withColumn("record", F.when(F.isnotnull("problem"), F.col("record")))
-    return write_with_quarantine(slim, f"{scratch_folder(records.sparkSession, 'load')}/records", "problem IS NULL")
+    return write_with_quarantine(slim, f"{output_folder(records.sparkSession)}/records", "problem IS NULL")
 
 
 def load_review_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def validate_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each problem of each review. Reviews with any problem but being repeated are quarantined."""
     checked = quality.review_problems(*read_tables(spark, sf_dir, "reviews", "businesses", "reviewers"))
     usable = f"size(array_remove(problems, '{quality.REPEATED}')) = 0"
-    accepted, quarantined = write_with_quarantine(checked, f"{scratch_folder(spark, 'validate')}/reviews", usable)
+    accepted, quarantined = write_with_quarantine(checked, f"{output_folder(spark)}/reviews", usable)
     return accepted.unionByName(quarantined).select("review_id", F.explode("problems").alias("problem"), "n_rows")
 
 
@@ -61,16 +61,16 @@ def reconcile_review_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def merge_review_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The reviews after all delivered additions and edits."""
-    return merge_reviews(*read_tables(spark, sf_dir, "reviews", "review_files"), scratch_folder(spark, "reviews"))
+    return merge_reviews(*read_tables(spark, sf_dir, "reviews", "review_files"), output_folder(spark))
 
 
 def merge_business_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per business after all delivered openings, closures and changes."""
-    return merge_businesses(*read_tables(spark, sf_dir, "businesses", "business_files"), scratch_folder(spark, "businesses"))
+    return merge_businesses(*read_tables(spark, sf_dir, "businesses", "business_files"), output_folder(spark))
 
 
 def refresh_user_term_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The users' word counts that the delivered review files change, before and after."""
-    counts = UserTermCounts(spark, scratch_folder(spark, "term-counts"))
+    counts = UserTermCounts(spark, output_folder(spark))
     counts.start_from(read_table(spark, sf_dir, "reviews"))
     return counts.refresh(read_table(spark, sf_dir, "review_files"))

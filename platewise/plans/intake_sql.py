@@ -10,7 +10,8 @@ def _merged(start: str, key: str, fields: str) -> str:
         SELECT {key}, {fields}, if({key} IN (SELECT {key} FROM {start}), 'updated', 'inserted') FROM latest)"""
 
 
-_MERGED_REVIEWS = f"{sql.ONCE}, {sql.REVIEW_RECORDS}, {_merged('once', 'review_id', 'user_id, business_id, stars, text')}"
+_MERGED_REVIEWS = f"""{sql.ONCE}, {sql.REVIEW_RECORDS},
+    {_merged("once", "review_id", "user_id, business_id, stars, text")}"""
 
 LOAD_REVIEW_FILES_SQL = sql.statement(sql.REVIEW_RECORDS, "SELECT * EXCLUDE (received_at, pos) FROM delivered")
 

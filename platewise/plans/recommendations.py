@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.jobs import recommend as jobs
 from platewise.operators import evaluation, recommend
 from platewise.operators.documents import restaurant_documents
+from platewise.operators.popularity import popular_nearby
 from platewise.operators.recommend import as_recommendations, best_restaurants, profile_vectors
 from platewise.operators.shortlist import approximate_best_match
 from platewise.operators.similarity import top_matches
 from platewise.plans.vectors import profile_documents
 from platewise.session import concurrently
-from platewise.sources.scratch import scratch_folder
+from platewise.sources.outputs import output_folder
 from platewise.sources.tables import read_table, read_tables, write_table
 
 __all__ = [
@@ -20,11 +21,13 @@ __all__ = [
     "recommend_pruned_vocabulary",
     "recommend_shared_idf",
     "recommend_in_home_city",
+    "recommend_popular_nearby",
     "approx_best_match",
     "restaurant_audience",
     "explain_recommendations",
     "recommendation_concentration",
     "holdout_hit_rate",
+    "compare_recommenders",
     "similarity_by_later_rating",
 ]
 
@@ -39,20 +42,22 @@ def reviews_and_businesses(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
 
 def recommend_everyone(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One open restaurant for every user, from fully cleaned text and with no threshold, cohort or sample."""
-    return jobs.recommend_everyone(spark, sf_dir, f"{scratch_folder(spark, 'recommendations')}/everyone")
+    return jobs.recommend_everyone(spark, sf_dir, f"{output_folder(spark)}/everyone")
 
 
 def recommend_sampled_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's best match among a repeatable 10% sample of the restaurants, at a tenth of the cost."""
     users, restaurants = profile_documents(spark, sf_dir)
-    return best_restaurants(*concurrently(spark, lambda: recommend.document_vectors(users), lambda: recommend.sampled_vectors(restaurants)))
+    return best_restaurants(
+        *concurrently(spark, lambda: recommend.document_vectors(users), lambda: recommend.sampled_vectors(restaurants))
+    )
 
 
 def recommend_unvisited(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's five most similar open restaurants that they have not reviewed."""
     reviews, businesses = reviews_and_businesses(spark, sf_dir)
     lists = recommend.unvisited_restaurants(reviews, *profile_vectors(reviews, businesses), LIST_LENGTH)
-    return write_table(lists, f"{scratch_folder(spark, 'recommendations')}/unvisited")
+    return write_table(lists, f"{output_folder(spark)}/unvisited")
 
 
 def recommend_pruned_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,6 +76,11 @@ def recommend_in_home_city(spark: SparkSession, sf_dir: str) -> DataFrame:
     return recommend.recommend_in_home_city(*reviews_and_businesses(spark, sf_dir))
 
 
+def recommend_popular_nearby(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five best-liked new restaurants in each user's home city, also for users with no positive text."""
+    return popular_nearby(*reviews_and_businesses(spark, sf_dir), LIST_LENGTH)
+
+
 def approx_best_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A near-best restaurant for every user, for when scoring all pairs costs too much."""
     return as_recommendations(approximate_best_match(*profile_vectors(*reviews_and_businesses(spark, sf_dir))))
@@ -102,6 +112,12 @@ def holdout_hit_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.holdout_hits(evaluation.Holdout.split(*reviews_and_businesses(spark, sf_dir)))
 
 
+def compare_recommenders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether matching on text foresees users' later likes better than listing the best-liked restaurants."""
+    reviews, businesses = reviews_and_businesses(spark, sf_dir)
+    return evaluation.compare_with_popularity(evaluation.Holdout.split(reviews, businesses), businesses)
+
+
 def similarity_by_later_rating(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether users rate a new restaurant higher when its earlier reviews read like their own."""
     return evaluation.similarity_by_rating(evaluation.Holdout.split(*reviews_and_businesses(spark, sf_dir)))

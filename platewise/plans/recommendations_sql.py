@@ -13,6 +13,39 @@ _HOLDOUT = f"""
         AND user_id IN (SELECT id FROM docs WHERE side = 'user')
         AND business_id IN (SELECT id FROM docs WHERE side = 'business'))"""
 
+_TEXT_LISTS = f"""lists AS (
+    SELECT user_id, business_id, {sql.PLACE} FROM scores ANTI JOIN history USING (user_id, business_id)
+    {sql.first(10, "user_id", sql.BEST_BUSINESS)})"""
+
+
+def _homes(reviews: str) -> str:
+    return f"""
+    cities AS (
+        SELECT business_id,
+               min(translate(trim(city, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS city
+        FROM businesses WHERE trim(city, ' ') <> '' GROUP BY business_id),
+    homes AS (
+        SELECT user_id, city FROM {reviews} JOIN cities USING (business_id) WHERE user_id IS NOT NULL
+        GROUP BY user_id, city {sql.first(1, "user_id", "count(*) DESC, city")})"""
+
+
+def _popular_nearby(reviews: str, k: int) -> str:
+    return f"""{_homes(reviews)},
+    likes AS (
+        SELECT business_id, count(DISTINCT review_id) AS n_likes FROM {reviews}
+        WHERE {sql.IS_POSITIVE} AND {sql.IS_RESTAURANT} GROUP BY business_id),
+    nearby AS (
+        SELECT user_id, city, {sql.PLACE}, business_id, n_likes
+        FROM homes JOIN cities USING (city) JOIN likes USING (business_id)
+        ANTI JOIN {reviews} USING (user_id, business_id) {sql.first(k, "user_id", "n_likes DESC, business_id")})"""
+
+
+def _hits(lists: str) -> str:
+    return f"""SELECT user_id, count(*) AS n_targets, count(place) AS n_hits, min(place) AS first_hit
+    FROM (SELECT DISTINCT user_id, business_id FROM discoveries WHERE {sql.IS_POSITIVE})
+    LEFT JOIN {lists} USING (user_id, business_id) GROUP BY user_id"""
+
+
 RECOMMEND_EVERYONE_SQL = sql.statement(
     sql.DOCUMENTS,
     sql.USES,
@@ -57,22 +90,20 @@ RECOMMEND_PRUNED_VOCABULARY_SQL = sql.statement(
     "SELECT * FROM best",
 )
 
-RECOMMEND_SHARED_IDF_SQL = sql.statement(sql.DOCUMENTS, sql.USES, sql.weights(scope="'both'"), sql.SCORES, sql.BEST, "SELECT * FROM best")
+RECOMMEND_SHARED_IDF_SQL = sql.statement(
+    sql.DOCUMENTS, sql.USES, sql.weights(scope="'both'"), sql.SCORES, sql.BEST, "SELECT * FROM best"
+)
 
 RECOMMEND_IN_HOME_CITY_SQL = sql.statement(
     _ALL_SCORES,
-    """cities AS (
-        SELECT business_id,
-               min(translate(trim(city, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS city
-        FROM businesses WHERE trim(city, ' ') <> '' GROUP BY business_id)""",
-    f"""homes AS (
-        SELECT user_id, city FROM reviews JOIN cities USING (business_id) GROUP BY user_id, city
-        {sql.first(1, "user_id", "count(*) DESC, city")})""",
+    _homes("reviews"),
     f"""SELECT user_id, city, business_id, score
     FROM scores JOIN cities USING (business_id) JOIN homes USING (user_id, city)
     {sql.first(1, "user_id", sql.BEST_BUSINESS)}""",
 )
 
+RECOMMEND_POPULAR_NEARBY_SQL = sql.statement(_popular_nearby("reviews", 5), "SELECT * FROM nearby")
+
 RESTAURANT_AUDIENCE_SQL = sql.statement(
     _ALL_SCORES,
     f"""SELECT business_id, {sql.PLACE}, user_id, score FROM {_UNVISITED}
@@ -100,14 +131,21 @@ RECOMMENDATION_CONCENTRATION_SQL = sql.statement(
     GROUP BY business_id""",
 )
 
-HOLDOUT_HIT_RATE_SQL = sql.statement(
+HOLDOUT_HIT_RATE_SQL = sql.statement(_HOLDOUT, _TEXT_LISTS, _hits("lists"))
+
+COMPARE_RECOMMENDERS_SQL = sql.statement(
     _HOLDOUT,
-    f"""lists AS (
-        SELECT user_id, business_id, {sql.PLACE} FROM scores ANTI JOIN history USING (user_id, business_id)
-        {sql.first(10, "user_id", sql.BEST_BUSINESS)})""",
-    f"""SELECT user_id, count(*) AS n_targets, count(place) AS n_hits, min(place) AS first_hit
-    FROM (SELECT DISTINCT user_id, business_id FROM discoveries WHERE {sql.IS_POSITIVE})
-    LEFT JOIN lists USING (user_id, business_id) GROUP BY user_id""",
+    _TEXT_LISTS,
+    _popular_nearby("history", 10),
+    f"""anywhere AS (
+        SELECT user_id, business_id, {sql.PLACE} FROM (FROM (SELECT DISTINCT user_id FROM discoveries), likes)
+        ANTI JOIN history USING (user_id, business_id) {sql.first(10, "user_id", "n_likes DESC, business_id")})""",
+    " UNION ALL ".join(
+        f"""SELECT '{method}' AS method, count(*) AS n_users, coalesce(sum(n_targets), 0)::BIGINT AS n_targets,
+               coalesce(sum(n_hits), 0)::BIGINT AS n_hits, avg(coalesce(1 / first_hit, 0)) AS reciprocal_rank
+        FROM ({_hits(lists)})"""
+        for method, lists in (("text", "lists"), ("popular_anywhere", "anywhere"), ("popular_nearby", "nearby"))
+    ),
 )
 
 SIMILARITY_BY_LATER_RATING_SQL = sql.statement(

@@ -25,7 +25,8 @@ from platewise.operators.profiles import (
 )
 from platewise.operators.ranking import take_keys
 from platewise.operators.sampling import sample_each_row, sample_per_group
-from platewise.sources.scratch import materialize, materialize_measuring, scratch_folder
+from platewise.sources.outputs import output_folder
+from platewise.sources.scratch import materialize, materialize_measuring
 from platewise.sources.tables import read_table, read_tables, sql_over_view, write_table
 
 __all__ = [
@@ -62,7 +63,9 @@ def open_restaurants(spark: SparkSession, sf_dir: str) -> DataFrame:
 def positive_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The writer, rating and text of the reviews with more than three stars."""
     positive = filter_positive(read_table(spark, sf_dir, "reviews"))
-    return positive.select("review_id", "user_id", plain_decimal("stars").alias("rating"), F.col("text").alias("reviews"))
+    return positive.select(
+        "review_id", "user_id", plain_decimal("stars").alias("rating"), F.col("text").alias("reviews")
+    )
 
 
 def busy_restaurant_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,7 +84,9 @@ def sample_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sample_reviews_per_restaurant(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Up to 100 reviews of every open restaurant, so that no profile dwarfs the others."""
     reviews, businesses = read_tables(spark, sf_dir, "reviews", "businesses")
-    drawn = sample_per_group(distinct_reviews(reviews, "business_id"), "business_id", "review_id", REVIEWS_PER_RESTAURANT)
+    drawn = sample_per_group(
+        distinct_reviews(reviews, "business_id"), "business_id", "review_id", REVIEWS_PER_RESTAURANT
+    )
     of_restaurants = drawn.join(open_restaurant_ids(businesses), "business_id")
     return of_restaurants.join(review_texts(reviews), "review_id").select("business_id", "place", "review_id", "text")
 
@@ -89,7 +94,9 @@ def sample_reviews_per_restaurant(spark: SparkSession, sf_dir: str) -> DataFrame
 def random_user_cohort(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten users drawn repeatably from those with at least 100 positive reviews."""
     liked = liked_reviews(read_table(spark, sf_dir, "reviews"))
-    eligible, size = materialize_measuring(keys_with_min_count(liked, "user_id", PROLIFIC_USER_REVIEWS), users=F.count("*"))
+    eligible, size = materialize_measuring(
+        keys_with_min_count(liked, "user_id", PROLIFIC_USER_REVIEWS), users=F.count("*")
+    )
     cohort = take_keys(eligible, "user_id", COHORT_SIZE, DEFAULT_SEED)
     return cohort.selectExpr("user_id", "place", "n AS n_positive", f"{size['users']}L AS n_eligible")
 
@@ -106,11 +113,11 @@ def threshold_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 def user_profiles_all(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every user's positive reviews as one text."""
     profiles = concat_by_key(liked_reviews(read_table(spark, sf_dir, "reviews")), "user_id")
-    return write_table(profiles, f"{scratch_folder(spark, 'profiles')}/users")
+    return write_table(profiles, f"{output_folder(spark)}/users")
 
 
 def restaurant_profile_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every open restaurant's reviews as texts of 1000 reviews each, which fit however busy it is."""
     reviews, businesses = read_tables(spark, sf_dir, "reviews", "businesses")
     pieces = concat_in_pieces(reviews, "business_id", only=open_restaurant_ids(businesses))
-    return write_table(pieces, f"{scratch_folder(spark, 'profiles')}/pieces")
+    return write_table(pieces, f"{output_folder(spark)}/pieces")

@@ -16,7 +16,9 @@ PAIRS_ACROSS_SIDES = """
 SELECT a.side AS side_a, a.id AS id_a, b.side AS side_b, b.id AS id_b, sum(a.unit_weight * b.unit_weight) AS score
 FROM units a JOIN units b USING (word) WHERE a.side > b.side OR a.side = b.side AND a.id < b.id GROUP BY ALL"""
 
-ALL_PAIRS_COSINE_SQL = sql.statement(sql.documents(min_user=100, min_business=1000), sql.USES, sql.weights(), PAIRS_ACROSS_SIDES)
+ALL_PAIRS_COSINE_SQL = sql.statement(
+    sql.documents(min_user=100, min_business=1000), sql.USES, sql.weights(), PAIRS_ACROSS_SIDES
+)
 
 USER_RESTAURANT_COSINE_SQL = sql.statement(_PROLIFIC_SCORES, "SELECT * FROM scores")
 

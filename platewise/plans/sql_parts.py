@@ -20,7 +20,8 @@ def tokens(text: str) -> str:
 
 
 def words(text: str) -> str:
-    return f"[word FOR word IN [lower(regexp_replace(token, '[^A-Za-z]', '', 'g')) FOR token IN {tokens(text)}] IF word <> '']"
+    normalized = f"[lower(regexp_replace(token, '[^A-Za-z]', '', 'g')) FOR token IN {tokens(text)}]"
+    return f"[word FOR word IN {normalized} IF word <> '']"
 
 
 def whole_number(text: str) -> str:
@@ -45,11 +46,13 @@ BEST_BUSINESS = "round(score, 9) DESC, business_id"
 STARS = r"(CASE WHEN regexp_full_match(trim(stars, ' '), '[0-9]+(\.[0-9]+)?') THEN trim(stars, ' ')::DOUBLE END)"
 IS_POSITIVE = f"coalesce({STARS} > 3, false)"
 IS_LIKED = f"({IS_POSITIVE} AND user_id IS NOT NULL)"
-IS_RESTAURANT = "business_id IN (SELECT business_id FROM businesses WHERE is_open = '1' AND contains(categories, 'Restaurant'))"
+IS_RESTAURANT = """business_id IN (
+    SELECT business_id FROM businesses WHERE is_open = '1' AND contains(categories, 'Restaurant'))"""
 STOP_WORDS = f"(SELECT unnest({words('word')}) FROM stop_words)"
 
 ONCE = "once AS (SELECT DISTINCT * FROM reviews)"
-REVIEW_WORDS = f"vocabulary AS (SELECT word, count(*) AS n FROM (SELECT unnest({words('text')}) AS word FROM reviews) GROUP BY word)"
+REVIEW_WORDS = f"""vocabulary AS (
+    SELECT word, count(*) AS n FROM (SELECT unnest({words("text")}) AS word FROM reviews) GROUP BY word)"""
 
 
 def documents(source: str = "reviews", min_user: int = 1, min_business: int = 1) -> str:
@@ -77,7 +80,9 @@ def weights(uses: str = "uses", scope: str = "side", keep: str = "true") -> str:
         SELECT scope, word, n_profiles, count(*) AS df, ln((n_profiles + 1) / (count(*) + 1)) AS idf_plain,
                if(count(*) < 2, 0, idf_plain) AS idf
         FROM counts JOIN sizes USING (scope) GROUP BY scope, word, n_profiles),
-    weights AS (SELECT side, id, word, tf, tf * idf AS weight FROM counts JOIN idf USING (scope, word) WHERE idf > 0 AND {keep}),
+    weights AS (
+        SELECT side, id, word, tf, tf * idf AS weight
+        FROM counts JOIN idf USING (scope, word) WHERE idf > 0 AND {keep}),
     units AS (SELECT *, weight / sqrt(sum(weight * weight) OVER (PARTITION BY side, id)) AS unit_weight FROM weights)"""
 
 
@@ -99,7 +104,8 @@ KNOWN = f"""known AS (
 _LETTER_SET = "list_aggregate([1 << (ascii(letter) - 97) FOR letter IN string_split(word, '')], 'bit_or') AS letters"
 
 CORRECTIONS = f"""{KNOWN},
-    typos AS MATERIALIZED (SELECT word, {_LETTER_SET} FROM vocabulary ANTI JOIN known USING (word) WHERE length(word) <= 30),
+    typos AS MATERIALIZED (
+        SELECT word, {_LETTER_SET} FROM vocabulary ANTI JOIN known USING (word) WHERE length(word) <= 30),
     targets AS MATERIALIZED (SELECT word AS target, freq, {_LETTER_SET} FROM known),
     nearby AS MATERIALIZED (
         SELECT word, target, freq FROM typos JOIN targets ON bit_count(xor(typos.letters, targets.letters)) <= 4
@@ -107,7 +113,9 @@ CORRECTIONS = f"""{KNOWN},
     mended AS (
         SELECT word, target, damerau_levenshtein(word, target) AS distance FROM nearby WHERE distance <= 2
         {first(1, "word", "distance, freq DESC, target")}),
-    corrections AS (SELECT vocabulary.*, coalesce(target, word) AS corrected, distance FROM vocabulary LEFT JOIN mended USING (word))"""
+    corrections AS (
+        SELECT vocabulary.*, coalesce(target, word) AS corrected, distance
+        FROM vocabulary LEFT JOIN mended USING (word))"""
 
 
 def _shape(text: str) -> str:
@@ -141,7 +149,8 @@ def stems(source: str, column: str) -> str:
     step = f"""(SELECT form, CASE
         WHEN NOT stripped THEN stem
         WHEN right(stem, 2) IN ('at', 'bl', 'iz') THEN stem || 'e'
-        WHEN stem[-1] = stem[-2] AND suffix({_shape("stem")}, 'c') AND stem[-1] NOT IN ('l', 's', 'z') THEN left(stem, -1)
+        WHEN stem[-1] = stem[-2] AND suffix({_shape("stem")}, 'c') AND stem[-1] NOT IN ('l', 's', 'z')
+            THEN left(stem, -1)
         WHEN {_measure("stem")} = 1 AND {_ends_short("stem")} THEN stem || 'e'
         ELSE stem END AS stem FROM {step})"""
     step = _suffix_step(step, {"y": "i"}, has_vowel)
@@ -180,10 +189,13 @@ def _rotated(value: str, bits: int) -> str:
 
 def hashes(source: str, column: str) -> str:
     """``hashes(term, hash)``: the unsigned Murmur3 of the column's distinct ASCII values, seed 42."""
-    whole = "[ascii(term[i]) + 256 * ascii(term[i + 1]) + 65536 * ascii(term[i + 2]) + 16777216 * ascii(term[i + 3]) FOR i IN range(1, length(term) - 2, 4)]"
+    block = " + ".join(f"{256**byte} * ascii(term[i + {byte}])" for byte in range(4))
+    whole = f"[{block} FOR i IN range(1, length(term) - 2, 4)]"
     tail = "[ascii(term[i]) FOR i IN range(length(term) // 4 * 4 + 1, length(term) + 1)]"
-    scrambled = f"[{_times(_rotated(_times('block', 0xCC9E2D51), 15), 0x1B873593)} FOR block IN list_concat({whole}, {tail})]"
-    mixed = f"list_reduce(list_prepend(42, {scrambled}), lambda h, k: ({_rotated('xor(h, k)', 13)} * 5 + {0xE6546B64}) % 4294967296)"
+    scrambled = _times(_rotated(_times("block", 0xCC9E2D51), 15), 0x1B873593)
+    mixed = f"""list_reduce(
+        list_prepend(42, [{scrambled} FOR block IN list_concat({whole}, {tail})]),
+        lambda h, k: ({_rotated("xor(h, k)", 13)} * 5 + {0xE6546B64}) % 4294967296)"""
     return f"""hashes AS (
         SELECT term, xor({mixed}, length(term)) AS h1, {_times("xor(h1, h1 >> 16)", 0x85EBCA6B)} AS h2,
                {_times("xor(h2, h2 >> 13)", 0xC2B2AE35)} AS h3, xor(h3, h3 >> 16) AS hash
@@ -216,6 +228,7 @@ BUSINESS_LINES = rf"""
         SELECT file_id, received_at, unnest(list) AS record, generate_subscripts(list, 1) AS line_no
         FROM (SELECT *, string_split_regex(content, '\r?\n') AS list FROM business_files)),
     business_lines AS (
-        SELECT file_id, received_at, line_no, good, g[1] AS business_id, g[2] AS name, g[3] AS city, g[4] AS is_open, g[5] AS categories
+        SELECT file_id, received_at, line_no, good, g[1] AS business_id, g[2] AS name, g[3] AS city,
+               g[4] AS is_open, g[5] AS categories
         FROM (SELECT *, {_VALUES} AS f, coalesce(len(f) = 5 AND f[1] IS NOT NULL, false) AS good, if(good, f, NULL) AS g
               FROM business_pieces WHERE line_no > 1 AND record <> ''))"""

@@ -6,7 +6,9 @@ STREAM_WORD_COUNT_SQL = """
 SELECT word, count(*) AS n, min(received_at) AS first_seen
 FROM (SELECT unnest(regexp_extract_all(text, '[A-Za-z0-9_]+')) AS word, received_at FROM reviews) GROUP BY word"""
 
-STREAM_REVIEW_FILE_UPSERT_SQL = sql.statement(sql.REVIEW_RECORDS, "SELECT review_id, file_id, user_id, business_id, stars, text FROM latest")
+STREAM_REVIEW_FILE_UPSERT_SQL = sql.statement(
+    sql.REVIEW_RECORDS, "SELECT review_id, file_id, user_id, business_id, stars, text FROM latest"
+)
 
 STREAM_CLEAN_REVIEWS_SQL = sql.statement(
     sql.ONCE,

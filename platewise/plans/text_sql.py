@@ -14,7 +14,9 @@ SELECT line_id, regexp_replace(line, '[^A-Za-z0-9_ \t\n\v\f\r]', '', 'g') AS str
        length(line) - length(stripped) AS n_removed
 FROM corpus_lines"""
 
-SPELLING_CORRECTIONS_SQL = sql.statement(sql.REVIEW_WORDS, sql.CORRECTIONS, "SELECT * FROM corrections ANTI JOIN known USING (word)")
+SPELLING_CORRECTIONS_SQL = sql.statement(
+    sql.REVIEW_WORDS, sql.CORRECTIONS, "SELECT * FROM corrections ANTI JOIN known USING (word)"
+)
 
 STEM_VOCABULARY_SQL = sql.statement(
     sql.REVIEW_WORDS,
@@ -56,3 +58,9 @@ WORDS_BY_SENTIMENT_SQL = sql.statement(
     """SELECT *, ((n_positive + 1) / sum(n_positive + 1) OVER ()) / ((n_other + 1) / sum(n_other + 1) OVER ()) AS lift
     FROM counts""",
 )
+
+WORD_COUNT_WITH_EMPTY_WORD_SQL = r"""
+SELECT word, count(*) AS n FROM (
+    SELECT unnest(regexp_extract_all(line, '\w+')) AS word FROM corpus_lines
+    UNION ALL SELECT '' FROM corpus_lines WHERE line = '' OR regexp_matches(line, '^\W+\w'))
+GROUP BY word"""

@@ -1,7 +1,6 @@
 """From profiles to term counts, TF-IDF weights and the numbered matrix of them."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +12,8 @@ from platewise.operators.features import BUSINESS, USER, stack_vectors, term_fre
 from platewise.operators.ranking import highest_per_group
 from platewise.operators.recommend import document_vectors, side_vectors
 from platewise.plans.text import review_vocabulary
-from platewise.session import concurrently
-from platewise.sources.scratch import scratch_folder
+from platewise.session import concurrently, for_each
+from platewise.sources.outputs import output_folder
 from platewise.sources.tables import read_tables, write_table
 
 __all__ = [
@@ -37,7 +36,7 @@ def profile_documents(spark: SparkSession, sf_dir: str) -> tuple[Documents, Docu
 
 
 def _both_sides(spark: SparkSession, sf_dir: str, build: Callable[[Documents], DataFrame]) -> DataFrame:
-    return stack_vectors(*concurrently(spark, *(partial(build, docs) for docs in profile_documents(spark, sf_dir))))
+    return stack_vectors(*for_each(spark, build, profile_documents(spark, sf_dir)))
 
 
 def hashed_term_frequency(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -58,9 +57,11 @@ def fit_idf(spark: SparkSession, sf_dir: str) -> DataFrame:
         tf = term_frequency(docs)
         plain = features.inverse_frequency(tf.n_documents, min_doc_freq=0)
         size = F.lit(tf.n_documents).cast("bigint")
-        return features.fit_idf(tf).select(F.col("term").alias("word"), size.alias("n_profiles"), "df", plain.alias("idf_plain"), "idf")
+        return features.fit_idf(tf).select(
+            F.col("term").alias("word"), size.alias("n_profiles"), "df", plain.alias("idf_plain"), "idf"
+        )
 
-    return write_table(_both_sides(spark, sf_dir, model), f"{scratch_folder(spark, 'idf')}/models")
+    return write_table(_both_sides(spark, sf_dir, model), f"{output_folder(spark)}/models")
 
 
 def tfidf_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,7 +79,9 @@ def transpose_term_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One sparse row per word: the numbers of the profiles that use it, and its weight in each."""
     docs = profile_documents(spark, sf_dir)
     index, (users, restaurants) = concurrently(spark, lambda: matrix.index_profiles(*docs), lambda: side_vectors(*docs))
-    numbered = matrix.number_vectors(users, index, USER).unionByName(matrix.number_vectors(restaurants, index, BUSINESS))
+    numbered = matrix.number_vectors(users, index, USER).unionByName(
+        matrix.number_vectors(restaurants, index, BUSINESS)
+    )
     by_word = matrix.transpose(numbered.selectExpr("id AS row", "term AS col", "weight AS value"))
     rows = matrix.whole_rows(matrix.row_segments(by_word))
     return rows.selectExpr("row AS word", "bigint(size(positions)) AS n", "positions", "values AS weights")

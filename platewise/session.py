@@ -1,8 +1,9 @@
 """Starting a Spark session, asking it about sizes, and overlapping independent jobs."""
 
 import contextvars
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -59,3 +60,8 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
         inheriting = [inheritable_thread_target(spark)(step) for step in steps]
         running = [pool.submit(contextvars.copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]
+
+
+def for_each(spark: SparkSession, step: Callable[[Any], Any], items: Iterable) -> list:
+    """Apply one step to a few items ``concurrently``."""
+    return concurrently(spark, *(partial(step, item) for item in items))

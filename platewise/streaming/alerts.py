@@ -32,7 +32,9 @@ class ThresholdAlerts(StreamJob):
         self._businesses = businesses
         self._user_reviews, self._business_reviews = user_reviews, business_reviews
         self._counts = KeyedTable(spark, f"{folder}/counts", "side string, id string, n bigint", _KEY, add_up)
-        self._alerts = AppendTable(spark, f"{folder}/alerts", "side string, id string, review_id bigint, received_at timestamp_ntz")
+        self._alerts = AppendTable(
+            spark, f"{folder}/alerts", "side string, id string, review_id bigint, received_at timestamp_ntz"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_deliveries(stream, "user_id", "business_id", "stars", "received_at")
@@ -45,7 +47,9 @@ class ThresholdAlerts(StreamJob):
         added = materialize(arrivals.groupBy(_KEY).agg(F.count("*").alias("n")))
         earlier = self._counts.read(before=number, only=lambda rows: rows.join(added, _KEY, "left_semi"))
         # No review further into a batch than the threshold can be the one that reaches it.
-        leading = top_per_group(arrivals, _KEY, ["received_at", "review_id"], max(self._user_reviews, self._business_reviews))
+        leading = top_per_group(
+            arrivals, _KEY, ["received_at", "review_id"], max(self._user_reviews, self._business_reviews)
+        )
         threshold = F.when(F.col("side") == USER, self._user_reviews).otherwise(self._business_reviews)
         reached = leading.join(earlier, _KEY, "left").where(F.zeroifnull("n") + F.col("place") == threshold)
         self._alerts.write(reached, number)

@@ -22,7 +22,9 @@ class WordCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._counts = KeyedTable(spark, f"{folder}/counts", "word string, n bigint, first_seen timestamp_ntz", ["word"])
+        self._counts = KeyedTable(
+            spark, f"{folder}/counts", "word string, n bigint, first_seen timestamp_ntz", ["word"]
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         occurrences = stream.select(F.explode(word_runs("text")).alias("word"), "received_at")
@@ -74,7 +76,11 @@ class DocumentFrequencies(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         held = F.array_append(F.array_distinct(words("text")), self._ANY_REVIEW)
-        return stream.where(F.isnotnull("business_id")).select("business_id", F.explode(held).alias("word")).dropDuplicates()
+        return (
+            stream.where(F.isnotnull("business_id"))
+            .select("business_id", F.explode(held).alias("word"))
+            .dropDuplicates()
+        )
 
     def store(self, batch: DataFrame, number: int) -> None:
         first_uses = keep_keys(batch, self._restaurants, "business_id")
@@ -127,7 +133,9 @@ class MostActiveUsers(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame, k: int = 10):
         super().__init__(spark, folder)
         self._users, self._k = users, k
-        self._leaders = AppendTable(spark, f"{folder}/leaders", "place bigint, user_id string, name string, n_reviews bigint")
+        self._leaders = AppendTable(
+            spark, f"{folder}/leaders", "place bigint, user_id string, name string, n_reviews bigint"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         signed = first_deliveries(stream.where(F.isnotnull("user_id")), "user_id")

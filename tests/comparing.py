@@ -40,7 +40,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order, floats to nine digits."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    order = [(field.name, "ascending") for field in actual.schema if not _holds_floats(field.type) and not pa.types.is_list(field.type)]
+    order = [
+        (field.name, "ascending")
+        for field in actual.schema
+        if not _holds_floats(field.type) and not pa.types.is_list(field.type)
+    ]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         got, wanted = actual[name].combine_chunks(), expected[name].combine_chunks()

@@ -18,8 +18,41 @@ CUISINES = (
 )
 _FILLER = "the the a and was we ordered waiting running happily generalizations It's don't hot/cold".split()
 _TYPOS = "teh piza tcao slasa noodel runing gigner zzzzqq café 123 !!! ＯＫ 😋 a\u00a0b x\x0by back\\slash".split(" ")
-_ODD_STARS = (None, "", " 5", "4 ", "\t5", "5\n", "4.0", "3.0", "3.5", "10", "0", "-1", "NaN", "4,5", "5.", ".5", "1e1", "04")
-_ODD_TEXTS = (None, "", " ", "!!! 42", '"', '""', "\\", 'a "b", c\r\nd\re\n', " padded ", "null", "review_id", "q" * 300, "K İ")
+_ODD_STARS = (
+    None,
+    "",
+    " 5",
+    "4 ",
+    "\t5",
+    "5\n",
+    "4.0",
+    "3.0",
+    "3.5",
+    "10",
+    "0",
+    "-1",
+    "NaN",
+    "4,5",
+    "5.",
+    ".5",
+    "1e1",
+    "04",
+)
+_ODD_TEXTS = (
+    None,
+    "",
+    " ",
+    "!!! 42",
+    '"',
+    '""',
+    "\\",
+    'a "b", c\r\nd\re\n',
+    " padded ",
+    "null",
+    "review_id",
+    "q" * 300,
+    "K İ",
+)
 
 REVIEW_HEADER = "review_id,user_id,business_id,stars,text,posted_at"
 BUSINESS_HEADER = "business_id,name,city,is_open,categories"
@@ -49,7 +82,9 @@ def _reviews(rng: random.Random) -> list[tuple]:
         posted = datetime(2021, 1, 1) + timedelta(days=rng.randrange(4 * 365))
         received = posted + timedelta(hours=rng.choice((0, 1, 24, 25, 2000)))
         subject = None if business is None else f"b{business}"
-        rows.extend([(len(rows) * 7 + 1, user, subject, stars, text, posted if len(rows) % 50 else None, received)] * copies)
+        rows.extend(
+            [(len(rows) * 7 + 1, user, subject, stars, text, posted if len(rows) % 50 else None, received)] * copies
+        )
 
     for user, liked in enumerate((100, 100, 100, 100, 100, 101, 99, 140)):
         for _ in range(liked):
@@ -76,7 +111,10 @@ def _reviews(rng: random.Random) -> list[tuple]:
 
 def _businesses() -> list[tuple]:
     cities = ("Avon", " avon ", "BRAY", "Élan", "élan", None, " ")
-    rows = [(f"b{number}", f'Café "No. {number % 9}", Ltd', cities[number % 7], "1", "Food;Restaurants") for number in range(80)]
+    rows = [
+        (f"b{number}", f'Café "No. {number % 9}", Ltd', cities[number % 7], "1", "Food;Restaurants")
+        for number in range(80)
+    ]
     rows[10:15] = [
         ("b10", None, "Avon", "0", "Restaurants"),
         ("b11", "", "Avon", " 1", "Restaurants"),
@@ -84,7 +122,13 @@ def _businesses() -> list[tuple]:
         ("b13", "Blank", "Bray", "1", None),
         ("b14", "Pots", "Bray", "1", "Restaurant Supplies"),
     ]
-    return [*rows, rows[0], ("b1", "", "Zed", "0", None), ("b2", None, None, None, None), ("b10", "Open", "", "1", "Gyms")]
+    return [
+        *rows,
+        rows[0],
+        ("b1", "", "Zed", "0", None),
+        ("b2", None, None, None, None),
+        ("b10", "Open", "", "1", "Gyms"),
+    ]
 
 
 def _deliveries(contents: list[str | None]) -> list[tuple]:
@@ -92,38 +136,36 @@ def _deliveries(contents: list[str | None]) -> list[tuple]:
 
 
 def _review_files() -> list[tuple]:
-    return _deliveries(
-        [
-            None,
-            "",
-            REVIEW_HEADER,
-            f'{REVIEW_HEADER}\n1,U0,b1,5,"two\nlines, ""quoted""",2024-01-01\n\n8,U0,b1,2,lowered,\n8,U1,b1,5,moved taco,\n',
-            f'{REVIEW_HEADER}\r\n1,U0,b2,4,"crlf\r\ninside",x\r\n\r\n"999999",new,b2,5,say "hi" \\,""\r\n015,,,,,',
-            f'{REVIEW_HEADER}\n22,U0,b1,5,"closed" late,x\nabc,u,b,5,t,x\n,u,b,5,t,x\n{"9" * 19},u,b,5,t,x\n29,u,b\n \n',
-            f'{REVIEW_HEADER}\n36,U0,b1,5,t,x,extra\n43,U0, b1 ,5,lone\rreturn,x\n50,U0,b1,5,"cut off\n57,U0,b1,5,t,x\n',
-            f"\n{REVIEW_HEADER}\n999999,new,b3,5,sent again,\n",
-        ]
-    )
+    edits = '1,U0,b1,5,"two\nlines, ""quoted""",2024-01-01\n\n8,U0,b1,2,lowered,\n8,U1,b1,5,moved taco,\n'
+    crlf = '1,U0,b2,4,"crlf\r\ninside",x\r\n\r\n"999999",new,b2,5,say "hi" \\,""\r\n015,,,,,'
+    bad = f'22,U0,b1,5,"closed" late,x\nabc,u,b,5,t,x\n,u,b,5,t,x\n{"9" * 19},u,b,5,t,x\n29,u,b\n \n'
+    cut_off = '36,U0,b1,5,t,x,extra\n43,U0, b1 ,5,lone\rreturn,x\n50,U0,b1,5,"cut off\n57,U0,b1,5,t,x\n'
+    files = [f"{REVIEW_HEADER}{body}" for body in ("", f"\n{edits}", f"\r\n{crlf}", f"\n{bad}", f"\n{cut_off}")]
+    return _deliveries([None, "", *files, f"\n{REVIEW_HEADER}\n999999,new,b3,5,sent again,\n"])
 
 
 def _business_files() -> list[tuple]:
-    return _deliveries(
-        [
-            None,
-            "",
-            f'{BUSINESS_HEADER}\nb1,"""New"", Name",Avon,0,Bars\n\nb1,Last,,1,""\nb500,O"Neil\\,Bray,1,Restaurants',
-            f'{BUSINESS_HEADER}\r\nb2,"two\nlines",Avon,1,Bars\r\n,No id,Avon,1,Bars\r\nb3,short\r\nb1,Later,Avon,1,Bars\r\n',
-            f'{BUSINESS_HEADER}\nb4,"a"b,Avon,1,Bars\n b5 ,Padded,Avon,1,Bars\nb6,a,b,c,d,e\n',
-        ]
-    )
+    edits = '\nb1,"""New"", Name",Avon,0,Bars\n\nb1,Last,,1,""\nb500,O"Neil\\,Bray,1,Restaurants'
+    crlf = '\r\nb2,"two\nlines",Avon,1,Bars\r\n,No id,Avon,1,Bars\r\nb3,short\r\nb1,Later,Avon,1,Bars\r\n'
+    bad = '\nb4,"a"b,Avon,1,Bars\n b5 ,Padded,Avon,1,Bars\nb6,a,b,c,d,e\n'
+    return _deliveries([None, "", *(BUSINESS_HEADER + body for body in (edits, crlf, bad))])
 
 
 def odd_tables() -> dict[str, list[tuple]]:
     """Tables with nulls, junk, ties, keys on both sides of each threshold, hot keys and a crowd of copies."""
     counts = (None, "", " 12 ", "007", "7.0", "1,204", "-1", "n/a", "998", "1000", "1000", "9" * 18, "9" * 19)
     names = ("Ada", None, "", " Bo ", '"Cy"', "Zoë")
-    users = [*(f"u{number}" for number in range(85)), *(f"U{number}" for number in range(1, 8)), "busy", "", "u1", "u11"]
-    lines = [None, "", "  The cat, the CAT_1; the café.", "taco taco salsa\tpizza\x0b😋", "two\nlines", "running noodle"] * 2
+    users = [
+        *(f"u{number}" for number in range(85)), *(f"U{number}" for number in range(1, 8)), "busy", "", "u1", "u11"
+    ]
+    lines = [
+        None,
+        "",
+        "  The cat, the CAT_1; the café.",
+        "taco taco salsa\tpizza\x0b😋",
+        "two\nlines",
+        "running noodle",
+    ] * 2
     listed = [None, "", "Pizza", " basil ", "ice cream", "don't", "2nd", "tacos", "pizza", *CUISINES[2], *_FILLER]
     return {
         "reviews": _reviews(random.Random(7)),

@@ -147,7 +147,9 @@ def test_taste_groups_are_settled(result, unit_matrix):
     cosines = vectors.values @ centres.values.T / np.linalg.norm(centres, axis=1)
     assert len(result) == len(vectors) and len(centres) == 10
     assert (result.groupby("cluster_id").user_id.min() == centres.index).all()
-    np.testing.assert_allclose(members.score, cosines[np.arange(len(members)), centres.index.get_indexer(members.cluster_id)])
+    np.testing.assert_allclose(
+        members.score, cosines[np.arange(len(members)), centres.index.get_indexer(members.cluster_id)]
+    )
     assert (cosines.max(axis=1) <= members.score + 0.001).mean() >= 0.98
 
 
@@ -167,8 +169,9 @@ def test_review_classifier_ranks_as_well_as_naive_bayes(result, ask):
 @checks("classify_uncategorized_businesses", "sample")
 def test_business_classifier_ranks_as_well_as_naive_bayes(result, ask):
     businesses = ask(
-        f"""SELECT * FROM (SELECT business_id, bool_or(contains(categories, 'Restaurant')) AS label FROM businesses GROUP BY 1)
-        JOIN (SELECT business_id, flatten(list({sql.words("text")})) AS word FROM reviews GROUP BY 1) USING (business_id)"""
+        "labels AS (SELECT business_id, bool_or(categories LIKE '%Restaurant%') AS label FROM businesses GROUP BY 1)",
+        f"texts AS (SELECT business_id, flatten(list({sql.words('text')})) AS word FROM reviews GROUP BY 1)",
+        "SELECT * FROM labels JOIN texts USING (business_id)",
     ).set_index("business_id")
     held_out = businesses.index.map(lambda key: hashlib.md5(key.encode()).hexdigest()[0] in "0123").to_numpy(bool)
     labelled = businesses.label.notna()

@@ -22,7 +22,9 @@ and more tcaos"
 15,u4,b1,1,2020-01-01,Cold
 """,
     "businesses.csv": "business_id,name,is_open,categories\n"
-    + "".join(f"b{number},{name},1,Restaurants\n" for number, name in enumerate(["Cantina", '"""Taco Town"""', "", "Deli"], 1)),
+    + "".join(
+        f"b{number},{name},1,Restaurants\n" for number, name in enumerate(["Cantina", '"""Taco Town"""', "", "Deli"], 1)
+    ),
     "users.csv": "user_id,name,review_count\nu1,Ada,998\nu2,Bo,1000\nu3,Cy,n/a\n",
     "training.txt": "The tacos, the pizza.\n",
     "words.txt": "salsa\npasta\npizzas\ntaco\nand\nmore\ncold\n",
@@ -101,7 +103,9 @@ def test_a_stopped_workflow_keeps_finished_stages_and_redoes_a_half_written_one(
     # What a run that died while writing might leave behind.
     (stages / "cleaned_users/part-0.csv").write_text('user_id,reviews\nu1,"cut of')
     with pytest.raises(Exception, match="missing.csv"):
-        recommend.recommend_from_reviews(spark, *inputs[:2], "missing.csv", *inputs[3:], str(stages), **SMALL_THRESHOLDS)
+        recommend.recommend_from_reviews(
+            spark, *inputs[:2], "missing.csv", *inputs[3:], str(stages), **SMALL_THRESHOLDS
+        )
     finished = sorted(stages.glob("*/part-*"))
 
     recommend.recommend_from_reviews(spark, "unread", *inputs[1:3], "unread", "unread", str(stages), **SMALL_THRESHOLDS)
@@ -122,7 +126,10 @@ def test_business_files_are_merged_from_a_folder(run, spark, odd_folder, tmp_pat
     (tmp_path / "inbox/1.csv").write_text(f"{BUSINESS_HEADER}\nb1,Renamed,Avon,0,\nb900,Opened,Bray,1,Bars\nbroken\n")
     run(f"merge-business-files {odd_folder} @inbox @store")
     store = merges.business_store(spark, str(tmp_path / "store"))
-    assert rows(store.read().where("origin != 'kept'"), "name", "origin") == [("Opened", "inserted"), ("Renamed", "updated")]
+    assert rows(store.read().where("origin != 'kept'"), "name", "origin") == [
+        ("Opened", "inserted"),
+        ("Renamed", "updated"),
+    ]
     assert rows(store.quarantine.read(), "record") == [("broken",)]
 
 

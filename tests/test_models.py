@@ -31,13 +31,23 @@ def entries(spark, **texts: str):
 
 def test_area_under_curve_counts_ties_as_half(huge, tmp_path):
     scored = table(huge, "score int, label boolean", (1, False), (2, False), (2, True), (3, True), (0, None))
-    measures = {"both": metrics.area_under_curve(scored, "score"), "one": metrics.area_under_curve(scored.where("label"), "score")}
+    measures = {
+        "both": metrics.area_under_curve(scored, "score"),
+        "one": metrics.area_under_curve(scored.where("label"), "score"),
+    }
     metrics.report(huge, str(tmp_path / "report"), **measures)
     assert [json.loads(line) for line in lines_in(tmp_path / "report")] == [{"both": 0.875, "one": None}]
 
 
 def test_naive_bayes_by_hand_after_saving(spark, tmp_path):
-    docs = table(spark, "id int, text string, label boolean", (1, "good", True), (1, "good", True), (2, "bad", False), (3, None, False))
+    docs = table(
+        spark,
+        "id int, text string, label boolean",
+        (1, "good", True),
+        (1, "good", True),
+        (2, "bad", False),
+        (3, None, False),
+    )
     NaiveBayes.fit(docs).save(str(tmp_path / "model"))
     unseen = table(spark, "id int, text string", (1, "GOOD unheard"), (2, None))
     found = rows(NaiveBayes.load(spark, str(tmp_path / "model")).log_odds(unseen))
@@ -45,8 +55,18 @@ def test_naive_bayes_by_hand_after_saving(spark, tmp_path):
 
 
 def test_a_saved_projection_is_linear_and_serves_later_profiles(spark, tmp_path):
-    RandomProjection(table(spark, "term string, idf double", ("a", 1.0), ("b", 2.0), ("c", 0.0))).save(str(tmp_path / "map"))
-    counts = table(spark, "id int, term string, tf int", (1, "a", 1), (2, "b", 1), (3, "a", 2), (3, "b", 1), (3, "new", 1), (4, "c", 1))
+    idf = table(spark, "term string, idf double", ("a", 1.0), ("b", 2.0), ("c", 0.0))
+    RandomProjection(idf).save(str(tmp_path / "map"))
+    counts = table(
+        spark,
+        "id int, term string, tf int",
+        (1, "a", 1),
+        (2, "b", 1),
+        (3, "a", 2),
+        (3, "b", 1),
+        (3, "new", 1),
+        (4, "c", 1),
+    )
     (_, a), (_, b), (_, both) = rows(RandomProjection.load(spark, str(tmp_path / "map")).transform(counts))
     np.testing.assert_allclose(both, 2 * np.array(a) + b, atol=1e-12)
     assert np.linalg.norm(b) == pytest.approx(2)
@@ -99,10 +119,13 @@ def test_blend_beats_text_alone_on_later_visits_and_ranks_exactly(spark, tmp_pat
     for review_id in range(1500):
         user, good = rng.randrange(300), rng.random() < 0.75
         business = user % 3 + 3 * (rng.randrange(6) if good else rng.randrange(6, 25))
-        text, posted = " ".join(rng.choices(CUISINES[user % 3], k=30)), datetime(rng.choice((2022, 2022, 2023, 2024)), 6, 1)
-        made_up.append((review_id, f"u{user}", f"b{business}", rng.choice("455" if good else "1224"), text, posted, posted))
+        text, stars = " ".join(rng.choices(CUISINES[user % 3], k=30)), rng.choice("455" if good else "1224")
+        posted = datetime(rng.choice((2022, 2022, 2023, 2024)), 6, 1)
+        made_up.append((review_id, f"u{user}", f"b{business}", stars, text, posted, posted))
     listed = [(f"b{number}", None, None, "1", "Restaurants") for number in range(75)]
-    reviews, businesses = read_tables(spark, write_tables(tmp_path, reviews=made_up, businesses=listed), "reviews", "businesses")
+    reviews, businesses = read_tables(
+        spark, write_tables(tmp_path, reviews=made_up, businesses=listed), "reviews", "businesses"
+    )
 
     holdout = Holdout.split(reviews, businesses)
     blend = Blend.fit(holdout.history, businesses, start="2023-01-01")
@@ -120,6 +143,8 @@ def test_blend_beats_text_alone_on_later_visits_and_ranks_exactly(spark, tmp_pat
     scores = {}
     for row in ratings.affinity(unvisited).collect():
         text_part = blend.similarity * cosines.get((row.user_id, row.business_id), 0)
-        scores.setdefault(row.user_id, []).append(text_part + blend.affinity * row.affinity + blend.popularity * row.popularity + blend.intercept)
+        scores.setdefault(row.user_id, []).append(
+            text_part + blend.affinity * row.affinity + blend.popularity * row.popularity + blend.intercept
+        )
     for user, place, score in rows(lists, "user_id", "place", "score"):
         assert score == pytest.approx(sorted(scores[user])[-place], abs=1e-8)

@@ -87,7 +87,15 @@ def test_a_seed_picks_other_keys_than_the_lowest(spark):
 
 
 def test_best_match_keeps_to_its_range_and_ignores_rounding_noise(spark):
-    scores = table(spark, "left_id int, right_id int, score double", (0, 1, 0.9), (0, 11, 0.5 + 1e-13), (0, 10, 0.5), (0, 12, 0.7), (1, 10, 0.0))
+    scores = table(
+        spark,
+        "left_id int, right_id int, score double",
+        (0, 1, 0.9),
+        (0, 11, 0.5 + 1e-13),
+        (0, 10, 0.5),
+        (0, 12, 0.7),
+        (1, 10, 0.0),
+    )
     assert rows(best_match(scores, 10, 11)) == [(0, 10, 0.5)]
 
 
@@ -99,7 +107,9 @@ def test_groups_are_cut_before_the_shuffle(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join_and_never_gathers_a_hot_key(huge, how):
     huge.conf.set("spark.sql.shuffle.partitions", 12)
-    facts = huge.range(3000, numPartitions=12).selectExpr("id AS row", "CASE id % 3 WHEN 0 THEN 6 WHEN 1 THEN id END AS key")
+    facts = huge.range(3000, numPartitions=12).selectExpr(
+        "id AS row", "CASE id % 3 WHEN 0 THEN 6 WHEN 1 THEN id END AS key"
+    )
     dimension = huge.range(0, 3000, 2).selectExpr("int(id) AS key", "-id AS value")
     joined = lookup(facts, dimension, "key", how)
     assert rows(joined) == rows(facts.join(dimension, "key", how))
@@ -151,7 +161,12 @@ def test_pieces_join_up_to_the_whole_profile(huge):
         ("cold", 0, 1, "a"),
         *(("hot", number, len(piece), " ".join(piece)) for number, piece in enumerate(pieces)),
     ]
-    assert rows(profiles.concat_by_key(df, "key")) == [("blank", 1, ""), ("cold", 1, "a"), ("hot", 99, " ".join(kept)), ("mute", 50, "")]
+    assert rows(profiles.concat_by_key(df, "key")) == [
+        ("blank", 1, ""),
+        ("cold", 1, "a"),
+        ("hot", 99, " ".join(kept)),
+        ("mute", 50, ""),
+    ]
 
 
 def test_a_profile_too_large_for_one_value_is_refused(huge, monkeypatch):

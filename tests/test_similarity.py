@@ -18,7 +18,13 @@ from platewise.operators.tiles import Operands
 from tests.comparing import rows, table
 
 USERS = ["taco taco salsa food", "pizza pasta food", "taco pizza pizza salsa pasta food", "sushi food"]
-BUSINESSES = ["taco salsa salsa food", "pizza pasta food", "taco taco pizza salsa food", "pizza pasta food", "sushi food"]
+BUSINESSES = [
+    "taco salsa salsa food",
+    "pizza pasta food",
+    "taco taco pizza salsa food",
+    "pizza pasta food",
+    "sushi food",
+]
 
 Vectors = dict[int, dict[int, float]]
 
@@ -34,7 +40,9 @@ def random_vectors(seed: int, n: int) -> Vectors:
     for key in range(2, n):
         fresh = {int(rng.paretovariate(0.5)) % 300: rng.randint(1, 4) / 2 for _ in range(rng.randint(1, 12))}
         earlier = vectors[rng.randrange(1, key)]
-        vectors[key] = rng.choice([fresh, fresh, {term: 3 * weight for term, weight in earlier.items()}, earlier | {key: 1.0}])
+        vectors[key] = rng.choice(
+            [fresh, fresh, {term: 3 * weight for term, weight in earlier.items()}, earlier | {key: 1.0}]
+        )
     return vectors
 
 
@@ -96,11 +104,18 @@ def test_idf_agrees_with_mllib_and_counts_wordless_documents(spark, floor):
     split = docs.texts.withColumn("terms", space_separated("text"))
     counter = CountVectorizer(inputCol="terms", outputCol="counts").fit(split)
     expected = IDF(inputCol="counts", minDocFreq=floor).fit(counter.transform(split)).idf
-    assert dict(rows(fit_idf(term_frequency(docs), floor), "term", "idf")) == pytest.approx(dict(zip(counter.vocabulary, expected)))
+    assert dict(rows(fit_idf(term_frequency(docs), floor), "term", "idf")) == pytest.approx(
+        dict(zip(counter.vocabulary, expected))
+    )
 
 
 def test_colliding_terms_add_up(spark):
-    assert rows(term_frequency(documents(spark, USERS), num_features=1).rows) == [(1, 0, 4), (2, 0, 3), (3, 0, 6), (4, 0, 2)]
+    assert rows(term_frequency(documents(spark, USERS), num_features=1).rows) == [
+        (1, 0, 4),
+        (2, 0, 3),
+        (3, 0, 6),
+        (4, 0, 2),
+    ]
 
 
 def test_cross_cosine(tiled):
@@ -114,7 +129,9 @@ def test_top_matches_within_cells_and_with_exclusions(tiled):
     left, right = random_vectors(3, 60), random_vectors(4, 45)
     scores = cosines(left, right)
     excluded = set(random.Random(5).sample(sorted(scores), 300))
-    allowed = {(a, b): score for (a, b), score in scores.items() if (a, b) not in excluded and (a % 4 == 1) == (b % 4 == 1)}
+    allowed = {
+        (a, b): score for (a, b), score in scores.items() if (a, b) not in excluded and (a % 4 == 1) == (b % 4 == 1)
+    }
     exclude = table(tiled, "left_id bigint, right_id bigint", *excluded, *excluded, (None, 1), (99, 99))
     matches = similarity.top_matches(
         *(as_table(tiled, side).withColumn("cell", F.expr("id % 4 = 1")) for side in (left, right)),
@@ -134,14 +151,18 @@ def test_neighbours_leave_out_the_vector_itself(tiled):
 
 def test_the_grid_grows_with_the_data_so_that_blocks_do_not(spark):
     spark.conf.set(settings.TILE_ENTRIES.name, 100)
-    left, right = (spark.range(n).selectExpr("id % 10 AS term", "id div 10 AS id", "1D AS weight") for n in (5000, 1200))
+    left, right = (
+        spark.range(n).selectExpr("id % 10 AS term", "id div 10 AS id", "1D AS weight") for n in (5000, 1200)
+    )
     assert Operands.pack(left, right).grid() == [50, 12]
 
 
 def test_given_pairs_are_scored(either):
     left, right = random_vectors(7, 30), random_vectors(8, 30)
     pairs = [(a, b) for a in left for b in right if (a + b) % 3 == 0]
-    found = similarity.score_pairs(table(either, "left_id bigint, right_id bigint", *pairs), as_table(either, left), as_table(either, right))
+    found = similarity.score_pairs(
+        table(either, "left_id bigint, right_id bigint", *pairs), as_table(either, left), as_table(either, right)
+    )
     assert_scores(found, {pair: score for pair, score in cosines(left, right).items() if pair in pairs})
 
 
@@ -150,12 +171,16 @@ def test_prefix_filter_misses_no_pair(spark, threshold, candidates_per_entry):
     spark.conf.set(settings.CANDIDATE_BLOCK.name, 5)
     spark.conf.set(settings.CANDIDATES_PER_ENTRY.name, candidates_per_entry)
     vectors = random_vectors(9, 150) | {200: {1000: 4.0, 1001: 3.0}, 201: {1000: 1.0}}
-    expected = {(a, b): score for (a, b), score in cosines(vectors, vectors).items() if a < b and round(score, 9) >= threshold}
+    expected = {
+        (a, b): score for (a, b), score in cosines(vectors, vectors).items() if a < b and round(score, 9) >= threshold
+    }
     assert_scores(near_pairs.similar_pairs(as_table(spark, vectors), threshold), expected)
 
 
 def test_hashing_finds_pairs_at_the_threshold_whose_weights_differ_most(spark):
-    vectors = {2 * pair + flip: {2 * pair + flip: 2.0, 2 * pair + 1 - flip: 1.0} for pair in range(500) for flip in (0, 1)}
+    vectors = {
+        2 * pair + flip: {2 * pair + flip: 2.0, 2 * pair + 1 - flip: 1.0} for pair in range(500) for flip in (0, 1)
+    }
     assert near_pairs.approximate_similar_pairs(as_table(spark, vectors)).count() >= 450
 
 
@@ -190,4 +215,6 @@ def test_transposed_rows_hold_every_entry_once_and_in_order(huge):
     segments = matrix.row_segments(matrix.transpose(entries))
     assert max(len(row.positions) for row in segments.collect()) <= settings.SEGMENT_POSITIONS.of(huge)
     for term, positions, values in rows(matrix.whole_rows(segments)):
-        assert list(zip(positions, values)) == [(key, vector[term]) for key, vector in vectors.items() if term in vector]
+        assert list(zip(positions, values)) == [
+            (key, vector[term]) for key, vector in vectors.items() if term in vector
+        ]

@@ -22,7 +22,7 @@ from tests.comparing import lines_in, rows, table
 from tests.made_up import REVIEW_HEADER
 
 QUOTING = 'id,name\n1,"""Taco Town"""\n2,"line one\nline two"\n3,"say ""hi"", ok"\n4,\n5,""\n'
-AWKWARD = st.none() | st.text(st.sampled_from(list('a ,"\\\r\n\t#\'\x00﻿ é😋')), max_size=6)
+AWKWARD = st.none() | st.text(st.sampled_from(list('a ,"\\\r\n\t#\'\x00\ufeff\u00a0é😋')), max_size=6)
 
 
 def test_multiline_csv_keeps_quoted_line_breaks_and_plain_csv_does_not(spark, tmp_path):
@@ -138,4 +138,7 @@ def test_keyed_tables_merge_the_same_before_and_after_compaction(spark, tmp_path
     assert rows(newest.read()) == [("a", 8), ("b", 1), ("c", 16)]
     assert rows(totals.read()) == [("a", 11), ("b", 1), ("c", 20)]
     assert rows(totals.read(before=2, only=lambda stored: stored.where("key = 'a'"))) == [("a", 3)]
-    assert {Path(file).parent.name for file in totals.read().inputFiles()} == {"batch-0000000002-whole", "batch-0000000003"}
+    assert {Path(file).parent.name for file in totals.read().inputFiles()} == {
+        "batch-0000000002-whole",
+        "batch-0000000003",
+    }
