@@ -3,10 +3,12 @@
 from platewise.plans import sql_parts as sql
 
 
-def _pairs_within(side: str) -> str:
+def _pairs_within(side: str, min_reviews: int = 1) -> str:
     return f"""pairs AS (
         SELECT a.id, b.id AS other_id, sum(a.unit_weight * b.unit_weight) AS score
-        FROM units a JOIN units b USING (side, word) WHERE side = '{side}' AND a.id <> b.id GROUP BY ALL)"""
+        FROM (FROM units SEMI JOIN (SELECT side, id FROM docs GROUP BY ALL HAVING count(*) >= {min_reviews})
+              USING (side, id)) a
+        JOIN units b USING (side, word) WHERE side = '{side}' AND a.id <> b.id GROUP BY ALL)"""
 
 
 _PROLIFIC_SCORES = f"{sql.documents(min_user=100)}, {sql.USES}, {sql.weights()}, {sql.SCORES}"
@@ -41,9 +43,8 @@ SIMILAR_RESTAURANTS_SQL = sql.statement(
 
 SIMILAR_USERS_SQL = sql.statement(
     sql.VECTORS,
-    _pairs_within("user"),
-    f"""SELECT id AS user_id, {sql.PLACE}, other_id, score FROM pairs
-    WHERE id IN (SELECT id FROM docs WHERE side = 'user' GROUP BY id HAVING count(*) >= 100) {_NEIGHBOURS}""",
+    _pairs_within("user", min_reviews=100),
+    f"SELECT id AS user_id, {sql.PLACE}, other_id, score FROM pairs {_NEIGHBOURS}",
 )
 
 SIMILAR_RESTAURANT_PAIRS_SQL = sql.statement(

@@ -28,8 +28,8 @@ FAN_OUT_ROWS = Limit("spark.platewise.fanOut.rows", 100_000)
 TILE_ENTRIES = Limit("spark.platewise.tile.entries", 4_000_000)
 TILE_VECTORS = Limit("spark.platewise.tile.vectors", 30_000)
 
-# Candidate pairs per non-zero weight that a similarity join may shuffle before tiles take over.
-CANDIDATES_PER_ENTRY = Limit("spark.platewise.candidates.perEntry", 16)
+# Candidate pairs per non-zero weight that a similarity join may always shuffle.
+CANDIDATES_PER_ENTRY = Limit("spark.platewise.candidates.perEntry", 2)
 
 # Members of one candidate bucket that meet in the same task.
 CANDIDATE_BLOCK = Limit("spark.platewise.candidates.block", 1_000)

@@ -9,8 +9,9 @@ from platewise.operators.features import inverse_frequency
 from platewise.operators.filters import liked_reviews, open_restaurant_ids
 from platewise.operators.joins import keep_keys, least_names
 from platewise.operators.ranking import top_k
+from platewise.session import fits_broadcast
 from platewise.sources.stored import AppendTable, KeyedTable, add_up
-from platewise.streaming.job import StreamJob, first_deliveries
+from platewise.streaming.job import StreamJob, first_deliveries, first_occurrences
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
@@ -75,12 +76,11 @@ class DocumentFrequencies(StreamJob):
         self._frequencies = KeyedTable(spark, f"{folder}/frequencies", "word string, df bigint", ["word"], add_up)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        # Other businesses are dropped here if that takes no shuffle, and otherwise when a batch is stored.
+        if fits_broadcast(self._restaurants):
+            stream = stream.join(F.broadcast(self._restaurants), "business_id", "left_semi")
         held = F.array_append(F.array_distinct(words("text")), self._ANY_REVIEW)
-        return (
-            stream.where(F.isnotnull("business_id"))
-            .select("business_id", F.explode(held).alias("word"))
-            .dropDuplicates()
-        )
+        return first_occurrences(stream.select("business_id", F.explode(held).alias("word")), "business_id", "word")
 
     def store(self, batch: DataFrame, number: int) -> None:
         first_uses = keep_keys(batch, self._restaurants, "business_id")

@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,9 +30,25 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(_STATE_STORE)
 
 
+def first_occurrences(stream: DataFrame, *key: str) -> DataFrame:
+    """Pass on only the first row of each key. A copy may come months late, so there is no watermark.
+
+    Spark shuffles a stream's rows before it looks for duplicates, so copies that lie near each other
+    are dropped beforehand. A key with a third of all rows then reaches its task as a trickle.
+    """
+
+    def without_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("row", [np.arange(len(batch))])
+            firsts = numbered.group_by(list(key), use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return stream.mapInArrow(without_near_copies, stream.schema).dropDuplicates(list(key))
+
+
 def first_deliveries(reviews: DataFrame, *columns: str) -> DataFrame:
-    """Pass each review on once. A copy may come months late, so ids are remembered without a watermark."""
-    return reviews.select("review_id", *columns).dropDuplicates(["review_id"])
+    """The ``review_id`` and these columns of each review, once."""
+    return first_occurrences(reviews.select("review_id", *columns), "review_id")
 
 
 class StreamJob(ABC):
