@@ -165,11 +165,7 @@ def recommend_in_home_city(reviews: DataFrame, businesses: DataFrame) -> DataFra
         lambda: materialize(home_cities(reviews, cities)),
         lambda: profile_vectors(reviews, businesses),
     )
-    matches = top_matches(
-        lookup(users, homes.withColumnRenamed("user_id", "id"), "id"),
-        lookup(restaurants, cities.withColumnRenamed("business_id", "id"), "id"),
-        within="city",
-    )
+    matches = top_matches(users, restaurants, within=(homes.toDF("id", "cell"), cities.toDF("id", "cell")))
     return as_recommendations(matches).join(homes, "user_id").select("user_id", "city", "business_id", "score")
 
 

@@ -12,114 +12,125 @@ from pyspark.sql import functions as F
 from platewise import settings
 from platewise.functions.numbers import SCORE_SCALE, reaches
 from platewise.operators import tile_math
-from platewise.operators.counting import keys_with_min_count
 from platewise.operators.features import unit_vectors, vector_length
 from platewise.operators.joins import keep_keys, lookup
 from platewise.operators.ranking import highest_per_group
 from platewise.operators.tile_math import LEFT, RIGHT
-from platewise.operators.tiles import Operands, both_sides, multiply_in_tiles
+from platewise.operators.tiles import Packed, multiply_in_tiles
+from platewise.session import for_each
 from platewise.sources.scratch import materialize
 
+# Vectors that take part in several searches may be packed once beforehand.
+Vectors = DataFrame | Packed
+
+# For the left and the right side, rows of ``id`` and ``cell``. A right vector is in at most one cell.
+Cells = tuple[DataFrame, DataFrame]
+
 _SCORE = {"score": "double"}
 
 
-def _join_on_terms(left: DataFrame, right: DataFrame, cell: list[str]) -> DataFrame:
-    products = left.selectExpr("term", *cell, "id AS left_id", "weight").join(
-        right.selectExpr("term", *cell, "id AS right_id", "weight AS other"), ["term", *cell]
-    )
-    return products.groupBy("left_id", "right_id").agg(
-        F.expr("sum(weight * other) AS score"), F.count("*").alias("n_shared")
+def _join_on_terms(left: DataFrame, right: DataFrame, within: Cells | None, unit: bool) -> DataFrame:
+    if unit:
+        left, right = unit_vectors(left), unit_vectors(right)
+    keys = ["term"]
+    if within:
+        left, right, keys = left.join(within[LEFT], "id"), right.join(within[RIGHT], "id"), ["term", "cell"]
+    return (
+        left.selectExpr(*keys, "id AS left_id", "weight")
+        .join(right.selectExpr(*keys, "id AS right_id", "weight AS other"), keys)
+        .groupBy("left_id", "right_id")
+        .agg(F.expr("sum(weight * other) AS score"), F.count("*").alias("n_shared"))
     )
 
 
-def _split_by_length(vectors: DataFrame, longest: int) -> tuple[DataFrame, DataFrame]:
-    too_long = materialize(keys_with_min_count(vectors, "id", longest + 1).select("id"))
-    return lookup(vectors, too_long, "id", "left_anti"), lookup(vectors, too_long, "id", "left_semi")
+def _split_by_length(side: Packed, longest: int) -> tuple[Packed, DataFrame]:
+    too_long = materialize(side.ids_longer_than(longest))
+    return side.only(side.ids().subtract(too_long)), keep_keys(side.entries, too_long, "id")
 
 
 def _scores(
-    left: DataFrame,
-    right: DataFrame,
+    left: Vectors,
+    right: Vectors,
     pick: Callable,
     *,
     values: dict[str, str] = _SCORE,
     exclude: DataFrame | None = None,
-    within: str | None = None,
+    within: Cells | None = None,
     unit: bool = True,
 ) -> DataFrame:
     """The scores that ``pick`` keeps, and all positive scores of any vector too long for a tile.
 
     There can only be a few of those, so they can afford a join on the term, which never gathers them.
     """
-    operands = Operands.pack(left, right, within)
-    longest = settings.TILE_ENTRIES.of(left.sparkSession)
-    if all(side.longest <= longest for side in operands.extents):
-        return multiply_in_tiles(operands, pick, values, exclude, unit)
-
-    left, right = (materialize(unit_vectors(side) if unit else side) for side in (left, right))
-    short_left, long_left = _split_by_length(left, longest)
-    short_right, long_right = _split_by_length(right, longest)
-    joined = _join_on_terms(long_left, right, operands.cell).unionByName(
-        _join_on_terms(short_left, long_right, operands.cell)
-    )
+    spark = (left.segments if isinstance(left, Packed) else left).sparkSession
+    left, right = [Packed.of(left)] * 2 if left is right else for_each(spark, Packed.of, (left, right))
+    if exclude is not None:
+        exclude = exclude.select("left_id", "right_id").dropna().distinct()
+        if within:
+            exclude = lookup(exclude, within[RIGHT].withColumnRenamed("id", "right_id"), "right_id")
+
+    def in_tiles(*sides: Packed) -> DataFrame:
+        if within:
+            sides = for_each(spark, lambda role: sides[role].placed(within[role]), (LEFT, RIGHT))
+        return multiply_in_tiles(*sides, pick, values, exclude, unit)
+
+    longest = settings.TILE_ENTRIES.of(spark)
+    if max(left.longest, right.longest) <= longest:
+        return in_tiles(left, right)
+
+    (short_left, long_left), (short_right, long_right) = (_split_by_length(side, longest) for side in (left, right))
+    tiled = in_tiles(short_left, short_right)
+    joined = _join_on_terms(long_left, right.entries, within, unit)
+    joined = joined.union(_join_on_terms(short_left.entries, long_right, within, unit))
     if exclude is not None:
-        joined = joined.join(exclude.select("left_id", "right_id").distinct(), ["left_id", "right_id"], "left_anti")
-    tiled = multiply_in_tiles(Operands.pack(short_left, short_right, within), pick, values, exclude, unit=False)
-    return tiled.unionByName(joined.where("score > 0").select(tiled.columns))
+        joined = joined.join(exclude, ["left_id", "right_id"], "left_anti")
+    return tiled.union(joined.where("score > 0").select(tiled.columns))
 
 
-def leading_scores(
-    left: DataFrame,
-    right: DataFrame,
-    k: int = 1,
-    *,
-    exclude: DataFrame | None = None,
-    within: str | None = None,
-    unit: bool = True,
-) -> DataFrame:
-    """A small set of positive scores that is sure to hold each left vector's ``k`` best."""
-    pick = partial(tile_math.best_per_row, k=k, scale=SCORE_SCALE)
-    return _scores(left, right, pick, exclude=exclude, within=within, unit=unit)
+def leading_scores(left: Vectors, right: Vectors, k: int = 1, **options) -> DataFrame:
+    """A small set of positive scores that is sure to hold what ``top_matches`` returns for these options."""
+    return _scores(left, right, partial(tile_math.best_per_row, k=k, scale=SCORE_SCALE), **options)
 
 
 def top_matches(
-    left: DataFrame,
-    right: DataFrame,
+    left: Vectors,
+    right: Vectors,
     k: int = 1,
     *,
     exclude: DataFrame | None = None,
-    within: str | None = None,
+    within: Cells | None = None,
     unit: bool = True,
 ) -> DataFrame:
     """For each ``left_id``, the ``k`` values of ``right_id`` with the highest positive ``score``, by ``place``.
 
     The lowest id wins a tie. ``exclude`` lists pairs of ``left_id`` and ``right_id`` to pass over.
-    ``within`` names a column, present in all inputs, in which partners must agree. Without ``unit``
-    the score is the plain dot product.
+    With ``within``, only vectors that share a cell are scored. Without ``unit``, the score is the
+    plain dot product.
     """
     scores = leading_scores(left, right, k, exclude=exclude, within=within, unit=unit)
     return highest_per_group(scores, "left_id", "score", "right_id", k)
 
 
-def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """Like ``top_matches`` where the queries are among the vectors and must not match themselves."""
-    others = leading_scores(queries, vectors, k + 1).where("left_id != right_id")
+def nearest_neighbours(vectors: Vectors, k: int, of: DataFrame | None = None) -> DataFrame:
+    """Like ``top_matches`` among the other vectors, for every vector or for the ids in the table ``of``."""
+    packed = Packed.of(vectors)
+    others = leading_scores(packed if of is None else packed.only(of), packed, k + 1).where("left_id != right_id")
     return highest_per_group(others, "left_id", "score", "right_id", k)
 
 
-def cross_cosine(left: DataFrame, right: DataFrame, min_score: float = 0.0) -> DataFrame:
+def cross_cosine(left: Vectors, right: Vectors, min_score: float = 0.0) -> DataFrame:
     """``score`` and the number of common terms ``n_shared`` for each left and right vector that have one."""
     pick = partial(tile_math.with_shared_terms, min_score=min_score, scale=SCORE_SCALE)
     return _scores(left, right, pick, values={**_SCORE, "n_shared": "bigint"}).where(reaches("score", min_score))
 
 
-def all_pairs_cosine(vectors: DataFrame, min_score: float = 0.0) -> DataFrame:
+def all_pairs_cosine(vectors: Vectors, min_score: float = 0.0) -> DataFrame:
     """The ``score`` of each two vectors with a common term, once, the lower id as ``left_id``."""
     pick = partial(tile_math.at_least, min_score=min_score, scale=SCORE_SCALE)
     return _scores(vectors, vectors, pick).where("left_id < right_id").where(reaches("score", min_score))
 
 
-def connecting_pairs(vectors: DataFrame, min_score: float) -> DataFrame:
+def connecting_pairs(vectors: Vectors, min_score: float) -> DataFrame:
     """Pairs reaching ``min_score`` that link the same groups as all of them would, but far fewer."""
     pick = partial(tile_math.spanning_links, min_score=min_score, scale=SCORE_SCALE)
     return _scores(vectors, vectors, pick).where("left_id != right_id").where(reaches("score", min_score))
@@ -145,9 +156,11 @@ def term_contributions(pairs: DataFrame, left: DataFrame, right: DataFrame) -> D
     A pair's contributions add up to its cosine. Only its shorter vector is spelled out, so a huge
     profile costs no more than its partners do.
     """
-    left = keep_keys(left, pairs.selectExpr("left_id AS id"), "id")
-    right = keep_keys(right, pairs.selectExpr("right_id AS id"), "id")
-    entries = materialize(both_sides(left, right, "id", "term", "weight"))
+    sides = [
+        keep_keys(side, pairs.selectExpr(f"{end} AS id"), "id").selectExpr(f"{role} AS role", "id", "term", "weight")
+        for role, end, side in ((LEFT, "left_id", left), (RIGHT, "right_id", right))
+    ]
+    entries = materialize(sides[LEFT].union(sides[RIGHT]))
     probes = entries.join(materialize(_shorter_ends(pairs, entries)), ["role", "id"]).selectExpr(
         f"{LEFT + RIGHT} - role AS role", "partner AS id", "id AS partner", "term", "weight / lengths AS factor"
     )

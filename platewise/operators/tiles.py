@@ -9,15 +9,14 @@ key, so common words cause no skew, and nothing is broadcast.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise import settings
 from platewise.functions.hashing import block_of
-from platewise.operators.joins import lookup
+from platewise.operators.joins import keep_keys, lookup
 from platewise.operators.tile_math import EXCLUDED, LEFT, RIGHT, Tile
 from platewise.session import task_slots, tasks_for
 from platewise.sources.scratch import materialize
@@ -26,105 +25,106 @@ from platewise.sources.scratch import materialize
 _SMALLEST_BLOCK_ENTRIES = 50_000
 
 
-class Extent(NamedTuple):
-    """The size of one side: its vectors, their segments and entries, and the entries of the longest."""
+def _gather_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lists = pa.table(batch).group_by("id", use_threads=False).aggregate([("term", "list"), ("weight", "list")])
+        yield from lists.rename_columns(["id", "terms", "weights"]).to_batches()
 
-    vectors: int = 0
-    segments: int = 0
-    entries: int = 0
-    longest: int = 0
 
+def _keys(segments: DataFrame) -> list[str]:
+    return ["cell", "id"] if "cell" in segments.columns else ["id"]
 
-def both_sides(left: DataFrame, right: DataFrame, *columns: str) -> DataFrame:
-    """The columns of both sides in one table, told apart by ``role``."""
-    return left.selectExpr(f"{LEFT} AS role", *columns).unionByName(right.selectExpr(f"{RIGHT} AS role", *columns))
 
-
-def _segments(vectors: DataFrame, keys: list[str]) -> DataFrame:
-    """Gather the entries that lie together anyway into arrays of ``terms`` and ``weights``, without a shuffle."""
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(keys, use_threads=False)
-            lists = groups.aggregate([("term", "list"), ("weight", "list")])
-            yield from lists.rename_columns([*keys, "terms", "weights"]).to_batches()
-
-    schema = vectors.selectExpr(*keys, "array(term, NULL) AS terms", "array(0D, NULL) AS weights").schema
-    entries = vectors.selectExpr(*keys, "term", "double(weight)")
-    return entries.mapInArrow(gather, schema).withColumn("n", F.size("terms"))
+def _lengths(segments: DataFrame) -> DataFrame:
+    return segments.groupBy(_keys(segments)).agg(F.count("*").alias("segments"), F.sum("n").alias("n"))
 
 
 @dataclass(frozen=True)
-class Operands:
-    """The vectors of both sides as stored ``segments``, and each side's extent.
+class Packed:
+    """Vectors both as their ``entries`` and as stored ``segments``, with their measured sizes.
 
-    ``cell`` is empty, or names the one column in which vectors must agree in order to meet.
+    A segment holds ``n`` of a vector's entries as arrays of ``terms`` and ``weights``.
     """
 
+    entries: DataFrame
     segments: DataFrame
-    extents: tuple[Extent, Extent]
-    cell: list[str]
+    n_vectors: int
+    n_segments: int
+    n_entries: int
+    longest: int
 
     @classmethod
-    def pack(cls, left: DataFrame, right: DataFrame, within: str | None = None) -> "Operands":
-        cell = [within] if within else []
-        if left is right:
-            segments = materialize(_segments(left, [*cell, "id"])).withColumn("role", F.explode(F.lit([LEFT, RIGHT])))
-        else:
-            entries = both_sides(left, right, *cell, "id", "term", "weight")
-            segments = materialize(_segments(entries, ["role", *cell, "id"]))
-        sides = _vector_sizes(segments).groupBy("role").agg(F.count("*"), F.sum("segments"), F.sum("n"), F.max("n"))
-        extents = {role: Extent(*sizes) for role, *sizes in sides.collect()}
-        return cls(segments, (extents.get(LEFT, Extent()), extents.get(RIGHT, Extent())), cell)
-
-    def vector_sizes(self) -> DataFrame:
-        """Per ``role`` and ``id``, the number of entries as ``n``."""
-        return _vector_sizes(self.segments, *self.cell)
-
-    def grid(self) -> list[int]:
-        """Blocks per side: as few as fit a task's memory, then more while task slots would stand idle."""
-        spark = self.segments.sparkSession
-        most_entries, most_vectors = settings.TILE_ENTRIES.of(spark), settings.TILE_VECTORS.of(spark)
-        blocks = [math.ceil(max(1, side.entries / most_entries, side.vectors / most_vectors)) for side in self.extents]
-        slots = task_slots(spark)
-        while True:
-            roomy = [role for role in (LEFT, RIGHT) if math.prod(blocks) + blocks[1 - role] <= slots]
-            entries, role = max(((self.extents[role].entries / blocks[role], role) for role in roomy), default=(0, 0))
-            if entries < _SMALLEST_BLOCK_ENTRIES:
-                return blocks
-            blocks[role] += 1
-
-
-def _vector_sizes(segments: DataFrame, *cell: str) -> DataFrame:
-    return segments.groupBy("role", *cell, "id").agg(F.count("*").alias("segments"), F.sum("n").alias("n"))
-
-
-def _compact_rows(operands: Operands) -> DataFrame:
+    def of(cls, vectors: "DataFrame | Packed") -> "Packed":
+        """Gather the entries that lie together anyway. That takes no shuffle and works at any length."""
+        if isinstance(vectors, Packed):
+            return vectors
+        schema = vectors.selectExpr("id", "array(term, NULL) AS terms", "array(0D, NULL) AS weights").schema
+        segments = vectors.selectExpr("id", "term", "double(weight)").mapInArrow(_gather_segments, schema)
+        return cls._measured(vectors, materialize(segments.withColumn("n", F.size("terms"))))
+
+    @classmethod
+    def _measured(cls, entries: DataFrame, segments: DataFrame) -> "Packed":
+        sizes = _lengths(segments).agg(F.count("*"), F.sum("segments"), F.sum("n"), F.max("n")).first()
+        return cls(entries, segments, *(size or 0 for size in sizes))
+
+    def ids(self) -> DataFrame:
+        return self.segments.select("id").distinct()
+
+    def ids_longer_than(self, n: int) -> DataFrame:
+        return _lengths(self.segments).where(F.col("n") > n).select("id")
+
+    def only(self, ids: DataFrame) -> "Packed":
+        return self._measured(keep_keys(self.entries, ids, "id"), keep_keys(self.segments, ids, "id"))
+
+    def placed(self, cells: DataFrame) -> "Packed":
+        """A copy of each vector for every row of ``id`` and ``cell``. Tiles are then made cell by cell."""
+        return self._measured(self.entries.join(cells, "id"), self.segments.join(cells, "id"))
+
+
+def grid_shape(left: Packed, right: Packed) -> list[int]:
+    """Blocks per side: as few as fit a task's memory, then more while task slots would stand idle."""
+    spark, sides = left.segments.sparkSession, (left, right)
+    most_entries, most_vectors = settings.TILE_ENTRIES.of(spark), settings.TILE_VECTORS.of(spark)
+    blocks = [math.ceil(max(1, side.n_entries / most_entries, side.n_vectors / most_vectors)) for side in sides]
+    slots = task_slots(spark)
+    while True:
+        roomy = [role for role in (LEFT, RIGHT) if math.prod(blocks) + blocks[1 - role] <= slots]
+        entries, role = max(((sides[role].n_entries / blocks[role], role) for role in roomy), default=(0, LEFT))
+        if entries < _SMALLEST_BLOCK_ENTRIES:
+            return blocks
+        blocks[role] += 1
+
+
+def _rows_to_copy(side: Packed, role: int) -> DataFrame:
     """Vectors in many small segments are put together first, as each row is about to be copied often."""
-    keys = ["role", *operands.cell, "id"]
-    if sum(side.segments - 2 * side.vectors for side in operands.extents) <= 0:
-        return operands.segments.drop("n")
-    parts = operands.segments.groupBy(keys).agg(F.collect_list(F.struct("terms", "weights")).alias("parts"))
-    return parts.selectExpr(*keys, "flatten(parts.terms) AS terms", "flatten(parts.weights) AS weights")
+    rows, keys = side.segments.drop("n"), _keys(side.segments)
+    if side.n_segments > 2 * side.n_vectors:
+        parts = rows.groupBy(keys).agg(F.collect_list(F.struct("terms", "weights")).alias("parts"))
+        rows = parts.selectExpr(*keys, "flatten(parts.terms) AS terms", "flatten(parts.weights) AS weights")
+    return rows.selectExpr("*", f"{role} AS role", "id AS other")
 
 
-def _with_grids(rows: DataFrame, operands: Operands, blocks: list[int]) -> DataFrame:
-    """Add the grid's ``height`` and ``width``. A cell's grid has blocks no larger than the whole matrix's."""
-    if not operands.cell:
-        return rows.selectExpr("*", f"{blocks[LEFT]}L AS height", f"{blocks[RIGHT]}L AS width")
+def _blocks_per_cell(side: Packed, blocks: int, name: str) -> DataFrame:
+    """Each cell's share of a side's blocks, so that a large cell is split like the whole matrix."""
+    share = F.greatest(F.sum("n") / max(side.n_entries, 1), F.count("*") / max(side.n_vectors, 1))
+    return _lengths(side.segments).groupBy("cell").agg(F.ceil(share * blocks).alias(name))
 
-    def share(role: int) -> Column:
-        whole = operands.extents[role]
-        of_entries = F.sum(F.when(F.col("role") == role, F.col("n"))) / max(whole.entries, 1)
-        of_vectors = F.count_if(F.col("role") == role) / max(whole.vectors, 1)
-        return F.ceil(F.greatest(of_entries, of_vectors) * blocks[role])
 
-    grids = operands.vector_sizes().groupBy(operands.cell).agg(share(LEFT).alias("height"), share(RIGHT).alias("width"))
-    return lookup(rows, grids.where("height > 0 AND width > 0"), *operands.cell)
+def _deal_to_tiles(rows: DataFrame) -> DataFrame:
+    """Tiles are numbered row by row. A left vector goes to one row of them, a right vector to one column."""
+    role, height, width = F.col("role"), F.col("height"), F.col("width")
+    row_start = block_of("id", height) * width
+    tiles = (
+        F.when(role == LEFT, F.sequence(row_start, row_start + width - 1))
+        .when(role == RIGHT, F.sequence(block_of("id", width), height * width - 1, width))
+        .otherwise(F.array(row_start + block_of("other", width)))
+    )
+    return rows.withColumn("tile", F.explode(tiles)).drop("height", "width")
 
 
 def multiply_in_tiles(
-    operands: Operands,
+    left: Packed,
+    right: Packed,
     pick: Callable[[Tile], Iterator[tuple]],
     values: dict[str, str],
     exclude: DataFrame | None = None,
@@ -132,25 +132,18 @@ def multiply_in_tiles(
 ) -> DataFrame:
     """``left_id``, ``right_id`` and the ``values``, given by name and type, that ``pick`` keeps of each tile.
 
-    Vectors are scaled to length 1 if ``unit``, and the pairs in ``exclude`` score 0.
+    Vectors are scaled to length 1 if ``unit``, and the distinct pairs in ``exclude`` score 0.
     """
-    spark, cell, blocks = operands.segments.sparkSession, operands.cell, operands.grid()
-    rows = _compact_rows(operands).withColumn("other", F.col("id"))
+    height, width = grid_shape(left, right)
+    rows = _rows_to_copy(left, LEFT).unionByName(_rows_to_copy(right, RIGHT))
     if exclude is not None:
-        pairs = exclude.selectExpr(f"{EXCLUDED} AS role", *cell, "left_id AS id", "right_id AS other")
-        rows = rows.unionByName(pairs.dropna().distinct(), allowMissingColumns=True)
-
-    # Tiles are numbered row by row. A left vector goes to one row of them, a right vector to one column.
-    role, height, width = F.col("role"), F.col("height"), F.col("width")
-    row_start = block_of("id", height) * width
-    tiles = (
-        F.when(role == LEFT, F.sequence(row_start, row_start + width - 1))
-        .when(role == RIGHT, F.sequence(block_of("id", width), height * width - 1, width))
-        .otherwise(F.array(row_start + block_of("other", width)))
-    )
-    partitions = tasks_for(spark, math.prod(blocks))
-    task = F.pmod(F.col("tile") + (F.hash(*cell) if cell else 0), F.lit(partitions)).cast("int")
-    placed = _with_grids(rows, operands, blocks).withColumn("tile", F.explode(tiles)).withColumn("task", task)
+        pairs = exclude.withColumnsRenamed({"left_id": "id", "right_id": "other"})
+        rows = rows.unionByName(pairs.withColumn("role", F.lit(EXCLUDED)), allowMissingColumns=True)
+    if "cell" in rows.columns:
+        grids = _blocks_per_cell(left, height, "height").join(_blocks_per_cell(right, width, "width"), "cell")
+        rows = lookup(rows, grids, "cell")
+    else:
+        rows = rows.selectExpr("*", "0 AS cell", f"{height}L AS height", f"{width}L AS width")
 
     id_type = rows.schema["id"].dataType.simpleString()
     columns = {"left_id": id_type, "right_id": id_type, **values}
@@ -160,5 +153,7 @@ def multiply_in_tiles(
         for row, col, *picked in pick(tile):
             yield pa.record_batch([tile.left.ids.take(row), tile.right.ids.take(col), *picked], names=list(columns))
 
-    by_tile = placed.drop("height", "width").repartitionById(partitions, "task").groupBy("task", *cell, "tile")
+    tasks = tasks_for(rows.sparkSession, height * width)
+    dealt = _deal_to_tiles(rows).withColumn("task", F.expr(f"int(pmod(hash(cell) + tile, {tasks}))"))
+    by_tile = dealt.repartitionById(tasks, "task").groupBy("task", "cell", "tile")
     return by_tile.applyInArrow(score_tile, ", ".join(f"{name} {kind}" for name, kind in columns.items()))

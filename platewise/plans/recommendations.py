@@ -7,7 +7,7 @@ from platewise.operators import evaluation, recommend
 from platewise.operators.documents import restaurant_documents
 from platewise.operators.popularity import popular_nearby
 from platewise.operators.recommend import as_recommendations, best_restaurants, profile_vectors
-from platewise.operators.shortlist import approximate_best_match
+from platewise.operators.routing import approximate_best_match
 from platewise.operators.similarity import top_matches
 from platewise.plans.vectors import profile_documents
 from platewise.session import concurrently

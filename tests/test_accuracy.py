@@ -72,7 +72,7 @@ def test_hashing_finds_nine_in_ten_similar_pairs_and_no_others(result, ask):
 
 
 @checks("approx_best_match")
-def test_shortlists_come_near_the_best_match_for_nine_in_ten_users(result, ask):
+def test_routing_comes_near_the_best_match_for_nine_in_ten_users(result, ask):
     truth = ask(sql.VECTORS, sql.SCORES, "SELECT *, max(score) OVER (PARTITION BY user_id) AS best FROM scores")
     found = result.merge(truth, on=PAIR)
     assert result.user_id.is_unique and len(found) == len(result)

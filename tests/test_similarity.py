@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from platewise import settings
 from platewise.functions.text import space_separated
-from platewise.operators import matrix, near_pairs, shortlist, similarity
+from platewise.operators import matrix, near_pairs, routing, similarity
 from platewise.operators.components import connected_components
 from platewise.operators.documents import Documents
 from platewise.operators.features import fit_idf, term_frequency, weigh
-from platewise.operators.tiles import Operands
+from platewise.operators.tiles import Packed, grid_shape
 from tests.comparing import rows, table
 
 USERS = ["taco taco salsa food", "pizza pasta food", "taco pizza pizza salsa pasta food", "sushi food"]
@@ -129,15 +129,15 @@ def test_top_matches_within_cells_and_with_exclusions(tiled):
     left, right = random_vectors(3, 60), random_vectors(4, 45)
     scores = cosines(left, right)
     excluded = set(random.Random(5).sample(sorted(scores), 300))
-    allowed = {
-        (a, b): score for (a, b), score in scores.items() if (a, b) not in excluded and (a % 4 == 1) == (b % 4 == 1)
-    }
-    exclude = table(tiled, "left_id bigint, right_id bigint", *excluded, *excluded, (None, 1), (99, 99))
+    left_cells = {(a, cell) for a in left for cell in range(3) if (a + cell) % 4 < 2}
+    right_cells = {b: min(b % 5, 1) for b in right if b != 7}
+    allowed = {(a, b): scores[a, b] for a, b in scores.keys() - excluded if (a, right_cells.get(b)) in left_cells}
     matches = similarity.top_matches(
-        *(as_table(tiled, side).withColumn("cell", F.expr("id % 4 = 1")) for side in (left, right)),
+        as_table(tiled, left),
+        as_table(tiled, right),
         k=3,
-        exclude=exclude.withColumn("cell", F.expr("left_id % 4 = 1")),
-        within="cell",
+        exclude=table(tiled, "left_id bigint, right_id bigint", *excluded, *excluded, (None, 1), (99, 99)),
+        within=[table(tiled, "id bigint, cell int", *cells) for cells in (left_cells, right_cells.items())],
     )
     assert rows(matches, "left_id", "place", "right_id") == best_places(allowed, 3)
 
@@ -146,7 +146,7 @@ def test_neighbours_leave_out_the_vector_itself(tiled):
     vectors = random_vectors(6, 50)
     others = {(a, b): score for (a, b), score in cosines(vectors, vectors).items() if a != b}
     df = as_table(tiled, vectors)
-    assert rows(similarity.nearest_neighbours(df, df, 2), "left_id", "place", "right_id") == best_places(others, 2)
+    assert rows(similarity.nearest_neighbours(df, 2), "left_id", "place", "right_id") == best_places(others, 2)
 
 
 def test_the_grid_grows_with_the_data_so_that_blocks_do_not(spark):
@@ -154,7 +154,7 @@ def test_the_grid_grows_with_the_data_so_that_blocks_do_not(spark):
     left, right = (
         spark.range(n).selectExpr("id % 10 AS term", "id div 10 AS id", "1D AS weight") for n in (5000, 1200)
     )
-    assert Operands.pack(left, right).grid() == [50, 12]
+    assert grid_shape(Packed.of(left), Packed.of(right)) == [50, 12]
 
 
 def test_given_pairs_are_scored(either):
@@ -201,10 +201,20 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     assert rows(found) == lowest_linked(nodes, links)
 
 
-def test_shortlists_give_way_to_the_exact_search_when_they_fail_their_audit(spark, monkeypatch):
-    monkeypatch.setattr(shortlist, "EFFORTS", [shortlist.Effort(1, 1, 1)])
+def test_routing_keeps_its_promise_for_vectors_outside_the_audit(spark, monkeypatch):
+    monkeypatch.setattr(routing, "AUDITED_VECTORS", 200)
+    left, right = random_vectors(15, 1000), random_vectors(16, 400)
+    scores = cosines(left, right)
+    best = {a: scores[a, b] for a, _, b in best_places(scores, 1)}
+    found = rows(routing.approximate_best_match(as_table(spark, left), as_table(spark, right)))
+    assert all(score == pytest.approx(scores[a, b]) for a, b, score in found)
+    assert sum(score >= 0.9 * best[a] for a, _, score in found) >= 0.9 * len(best)
+
+
+def test_routing_gives_way_to_the_exact_search_when_too_many_cells_are_needed(spark, monkeypatch):
+    monkeypatch.setattr(routing, "MOST_PROBES", 1)
     left, right = random_vectors(12, 60), random_vectors(13, 60)
-    found = shortlist.approximate_best_match(as_table(spark, left), as_table(spark, right), closeness=0.999)
+    found = routing.approximate_best_match(as_table(spark, left), as_table(spark, right), closeness=0.999)
     assert rows(found, "left_id", "right_id") == [(a, b) for a, _, b in best_places(cosines(left, right), 1)]
 
 
