@@ -33,7 +33,11 @@ def poisson_cutoffs(rate: float) -> list[int]:
 def poisson_draws(key: Column | str, rate: float, seed: int = DEFAULT_SEED) -> Column:
     """How often a sample with replacement at this rate draws the key."""
     position = F.substring(seeded_digest(key, seed), 1, 8)
-    return sum(((position >= f"{cutoff:08x}").cast("int") for cutoff in poisson_cutoffs(rate)), F.lit(0))
+    cutoffs = poisson_cutoffs(rate)
+    draws = F.when(F.lit(False), 0)
+    for count, cutoff in enumerate(cutoffs):
+        draws = draws.when(position < f"{cutoff:08x}", count)
+    return draws.otherwise(len(cutoffs))
 
 
 def feature_bucket(term: Column | str, num_features: Column | int = DEFAULT_FEATURES) -> Column:

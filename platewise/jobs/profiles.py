@@ -94,7 +94,7 @@ def fit_spelling_model(spark: SparkSession, training: str, dictionary: str, outp
 
 def _clean_profiles(spark: SparkSession, key: str, profiles: str, training: str, dictionary: str, output: str) -> None:
     require_absent(spark, output)
-    model = materialize(learn_spelling(spark, training, dictionary))
+    model = learn_spelling(spark, training, dictionary)
     write_profiles(clean_text(read_profiles(spark, profiles, key), model), output, key)
 
 

@@ -99,9 +99,11 @@ def pruned_vectors(
 
 def cleaned_vectors(user_docs: Documents, restaurant_docs: Documents, spelling: DataFrame) -> list[DataFrame]:
     """Both sides' vectors over corrected stems. Counts are cleaned, so no text is ever rewritten."""
-    users, restaurants = side_counts(user_docs, restaurant_docs)
+    spelling, (users, restaurants) = concurrently(
+        user_docs.spark, lambda: materialize(spelling), lambda: side_counts(user_docs, restaurant_docs)
+    )
     vocabulary = materialize(users.rows.unionByName(restaurants.rows).selectExpr("term AS word").distinct())
-    stems = materialize(cleaning_lexicon(vocabulary, spelling).selectExpr("word AS term", "stem AS replacement"))
+    stems = cleaning_lexicon(vocabulary, spelling).selectExpr("word AS term", "stem AS replacement")
     return for_each(user_docs.spark, lambda tf: weigh(tf.mapped(stems)), [users, restaurants])
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.functions.text import count_spaced
 from platewise.jobs import profiles, recommend, reports
 from platewise.jobs.exports import REVIEW_CSV_SCHEMA, export_files
-from platewise.operators.cleaning import clean_text
+from platewise.operators.cleaning import clean_together
 from platewise.operators.filters import liked_reviews
 from platewise.operators.profiles import business_profiles, concat_by_key
-from platewise.plans.text import spelling_model
+from platewise.operators.spelling import fit_spelling
 from platewise.session import concurrently
 from platewise.sources.files import read_counts_text, read_csv_multiline
 from platewise.sources.outputs import output_folder
@@ -108,19 +108,17 @@ def clean_business_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 def recommend_from_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each listed user's most similar busy restaurant, matched from cleaned profile files."""
     folder = output_folder(spark)
-    model = spelling_model(spark, sf_dir)
-
-    def write_cleaned(grouped: DataFrame, key: str) -> str:
-        profiles.write_profiles(clean_text(grouped, model), f"{folder}/by_{key}", key)
-        return f"{folder}/by_{key}"
-
-    *cleaned, names = concurrently(
+    *grouped, names = concurrently(
         spark,
-        lambda: write_cleaned(_every_user_profile(spark, sf_dir), "user_id"),
-        lambda: write_cleaned(_busy_restaurant_profiles(spark, sf_dir), "business_id"),
+        lambda: _every_user_profile(spark, sf_dir),
+        lambda: _busy_restaurant_profiles(spark, sf_dir),
         lambda: _raw_files(spark, sf_dir, "businesses", "reviewers"),
     )
-    return recommend.recommend_from_profiles(spark, *cleaned, *names, f"{folder}/recommendations")
+    users, restaurants = clean_together(grouped, fit_spelling(*read_tables(spark, sf_dir, "corpus_lines", "word_list")))
+    profiles.write_profiles(users, f"{folder}/users", "user_id")
+    profiles.write_profiles(restaurants, f"{folder}/businesses", "business_id")
+    inputs = (f"{folder}/users", f"{folder}/businesses", *names)
+    return recommend.recommend_from_profiles(spark, *inputs, f"{folder}/recommendations")
 
 
 def recommend_from_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:

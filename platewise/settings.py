@@ -19,7 +19,7 @@ class Limit(NamedTuple):
 
 
 # A key with no more rows than this is never treated as hot.
-HOT_KEY_ROWS = Limit("spark.platewise.hotKey.rows", 20_000)
+HOT_KEY_ROWS = Limit("spark.platewise.hotKey.rows", 2_000)
 
 # Rows that one task may make out of a single input row.
 FAN_OUT_ROWS = Limit("spark.platewise.fanOut.rows", 100_000)
