@@ -149,3 +149,12 @@ def test_refreshed_counts_equal_a_recount_even_after_a_stop_and_a_rerun(spark, o
         SELECT user_id, unnest({sql.words("text")}) AS word FROM ({MERGE_REVIEW_FILES_SQL}) WHERE {sql.IS_LIKED})
     GROUP BY ALL"""
     assert_matches_sql(counts.read(), odd_folder, recount)
+
+
+def test_a_query_keeps_its_side_outputs_when_asked(run, spark, odd_folder, tmp_path):
+    run(f"query validate_reviews {odd_folder} @problems --keep @kept")
+    accepted, quarantined = (spark.read.parquet(str(path)) for path in sorted(tmp_path.glob("kept/reviews/status=*")))
+    (reviews,) = read_tables(spark, odd_folder, "reviews")
+    unusable = spark.read.parquet(str(tmp_path / "problems")).where("problem != 'repeated'")
+    assert rows(quarantined, "review_id") == rows(unusable.select("review_id").distinct())
+    assert rows(accepted.union(quarantined), *reviews.columns) == rows(reviews.distinct())

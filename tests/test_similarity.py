@@ -14,6 +14,8 @@ from platewise.operators import matrix, near_pairs, routing, similarity
 from platewise.operators.components import connected_components
 from platewise.operators.documents import Documents
 from platewise.operators.features import fit_idf, term_frequency, weigh
+from platewise.operators.recommend import CANDIDATE_SEED, recommend
+from platewise.operators.sampling import sample_with_replacement
 from platewise.operators.tiles import Packed, grid_shape
 from tests.comparing import rows, table
 
@@ -109,6 +111,20 @@ def test_idf_agrees_with_mllib_and_counts_wordless_documents(spark, floor):
     )
 
 
+def test_a_profile_drawn_twice_counts_twice_in_the_idf(spark):
+    def named(key: str, n: int):
+        return table(spark, f"{key} int, name string", *((number, str(number)) for number in range(1, n + 1)))
+
+    users = documents(spark, USERS).texts.toDF("user_id", "reviews")
+    businesses = documents(spark, BUSINESSES * 3).texts.toDF("business_id", "reviews")
+    drawn = rows(sample_with_replacement(businesses, "business_id", 0.8, CANDIDATE_SEED))
+    copies = documents(spark, [text for _, text, _ in drawn]).texts.toDF("business_id", "reviews")
+    sampled = rows(recommend(users, businesses, named("business_id", 99), named("user_id", 4), fraction=0.8))
+    spelled_out = rows(recommend(users, copies, named("business_id", 99), named("user_id", 4)))
+    assert any(draw == 2 for _, _, draw in drawn) and len(sampled) == 3
+    assert [row[-1] for row in sampled] == pytest.approx([row[-1] for row in spelled_out])
+
+
 def test_colliding_terms_add_up(spark):
     assert rows(term_frequency(documents(spark, USERS), num_features=1).rows) == [
         (1, 0, 4),
