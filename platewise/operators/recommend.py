@@ -18,6 +18,7 @@ from platewise.operators.ranking import highest_per_group
 from platewise.operators.sampling import DEFAULT_FRACTION, sample_with_replacement
 from platewise.operators.similarity import term_contributions, top_matches
 from platewise.operators.text import listed_words
+from platewise.operators.tiles import Packed
 from platewise.session import concurrently, for_each
 from platewise.sources.scratch import materialize, materialize_measuring
 
@@ -173,6 +174,7 @@ def recommend_in_home_city(reviews: DataFrame, businesses: DataFrame) -> DataFra
 
 def explain_matches(users: DataFrame, restaurants: DataFrame, n_words: int) -> DataFrame:
     """The words that add most to each user's best match, by ``place``, with their ``contribution``."""
+    users, restaurants = for_each(users.sparkSession, Packed.of, (users, restaurants))
     contributions = term_contributions(materialize(top_matches(users, restaurants)), users, restaurants)
     leading = as_recommendations(highest_per_group(contributions, "left_id", "contribution", "term", n_words))
     return leading.selectExpr("user_id", "place", "business_id", "term AS word", "contribution")

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise import settings
+from platewise.functions.hashing import block_of
 from platewise.functions.numbers import SCORE_SCALE, reaches
 from platewise.operators import tile_math
-from platewise.operators.features import unit_vectors, vector_length
+from platewise.operators.features import unit_vectors
 from platewise.operators.joins import keep_keys, lookup
 from platewise.operators.ranking import highest_per_group
 from platewise.operators.tile_math import LEFT, RIGHT
-from platewise.operators.tiles import Packed, multiply_in_tiles
+from platewise.operators.tiles import Packed, fitting_blocks, multiply_in_tiles
 from platewise.session import for_each
 from platewise.sources.scratch import materialize
 
@@ -26,10 +27,12 @@ Vectors = DataFrame | Packed
 # For the left and the right side, rows of ``id`` and ``cell``. A right vector is in at most one cell.
 Cells = tuple[DataFrame, DataFrame]
 
+_PAIR = ["left_id", "right_id"]
 _SCORE = {"score": "double"}
 
 
 def _join_on_terms(left: DataFrame, right: DataFrame, within: Cells | None, unit: bool) -> DataFrame:
+    """The ``product`` of the weights for every ``term`` that a ``left_id`` and a ``right_id`` share."""
     if unit:
         left, right = unit_vectors(left), unit_vectors(right)
     keys = ["term"]
@@ -38,11 +41,15 @@ def _join_on_terms(left: DataFrame, right: DataFrame, within: Cells | None, unit
     return (
         left.selectExpr(*keys, "id AS left_id", "weight")
         .join(right.selectExpr(*keys, "id AS right_id", "weight AS other"), keys)
-        .groupBy("left_id", "right_id")
-        .agg(F.expr("sum(weight * other) AS score"), F.count("*").alias("n_shared"))
+        .selectExpr(*_PAIR, "term", "weight * other AS product")
     )
 
 
+def _pack_both(left: Vectors, right: Vectors) -> list[Packed]:
+    spark = (left.segments if isinstance(left, Packed) else left).sparkSession
+    return [Packed.of(left)] * 2 if left is right else for_each(spark, Packed.of, (left, right))
+
+
 def _split_by_length(side: Packed, longest: int) -> tuple[Packed, DataFrame]:
     too_long = materialize(side.ids_longer_than(longest))
     return side.only(side.ids().subtract(too_long)), keep_keys(side.entries, too_long, "id")
@@ -55,24 +62,25 @@ def _scores(
     *,
     values: dict[str, str] = _SCORE,
     exclude: DataFrame | None = None,
+    only: DataFrame | None = None,
     within: Cells | None = None,
     unit: bool = True,
 ) -> DataFrame:
     """The scores that ``pick`` keeps, and all positive scores of any vector too long for a tile.
 
     There can only be a few of those, so they can afford a join on the term, which never gathers them.
+    Pairs may be listed either to ``exclude`` them or to score ``only`` them, as ``pick`` expects.
     """
-    spark = (left.segments if isinstance(left, Packed) else left).sparkSession
-    left, right = [Packed.of(left)] * 2 if left is right else for_each(spark, Packed.of, (left, right))
-    if exclude is not None:
-        exclude = exclude.select("left_id", "right_id").dropna().distinct()
-        if within:
-            exclude = lookup(exclude, within[RIGHT].withColumnRenamed("id", "right_id"), "right_id")
+    left, right = _pack_both(left, right)
+    spark = left.segments.sparkSession
+    listed = only if exclude is None else exclude.select(_PAIR).dropna().distinct()
+    if within and listed is not None:
+        listed = lookup(listed, within[RIGHT].withColumnRenamed("id", "right_id"), "right_id")
 
     def in_tiles(*sides: Packed) -> DataFrame:
         if within:
             sides = for_each(spark, lambda role: sides[role].placed(within[role]), (LEFT, RIGHT))
-        return multiply_in_tiles(*sides, pick, values, exclude, unit)
+        return multiply_in_tiles(*sides, pick, values, listed, unit)
 
     longest = settings.TILE_ENTRIES.of(spark)
     if max(left.longest, right.longest) <= longest:
@@ -80,10 +88,13 @@ def _scores(
 
     (short_left, long_left), (short_right, long_right) = (_split_by_length(side, longest) for side in (left, right))
     tiled = in_tiles(short_left, short_right)
-    joined = _join_on_terms(long_left, right.entries, within, unit)
-    joined = joined.union(_join_on_terms(short_left.entries, long_right, within, unit))
-    if exclude is not None:
-        joined = joined.join(exclude, ["left_id", "right_id"], "left_anti")
+    products = _join_on_terms(long_left, right.entries, within, unit)
+    products = products.union(_join_on_terms(short_left.entries, long_right, within, unit))
+    joined = products.groupBy([name for name in products.columns if name in tiled.columns]).agg(
+        F.sum("product").alias("score"), F.count("*").alias("n_shared")
+    )
+    if listed is not None:
+        joined = joined.join(listed, _PAIR, "left_anti" if only is None else "left_semi")
     return tiled.union(joined.where("score > 0").select(tiled.columns))
 
 
@@ -136,44 +147,23 @@ def connecting_pairs(vectors: Vectors, min_score: float) -> DataFrame:
     return _scores(vectors, vectors, pick).where("left_id != right_id").where(reaches("score", min_score))
 
 
-def _shorter_ends(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each pair as the ``role`` and ``id`` of its shorter vector, its ``partner``, and their multiplied ``lengths``."""
-    sizes = materialize(entries.groupBy("role", "id").agg(F.count("*").alias("n"), vector_length().alias("length")))
-    for role, end in ((LEFT, "left"), (RIGHT, "right")):
-        own = sizes.where(F.col("role") == role).drop("role").toDF(f"{end}_id", f"{end}_n", f"{end}_length")
-        pairs = lookup(pairs, own, f"{end}_id")
-    return pairs.selectExpr(
-        f"if(left_n <= right_n, {LEFT}, {RIGHT}) AS role",
-        "if(left_n <= right_n, left_id, right_id) AS id",
-        "if(left_n <= right_n, right_id, left_id) AS partner",
-        "left_length * right_length AS lengths",
-    )
-
+def _of_pairs(pairs: DataFrame, left: Vectors, right: Vectors, pick: Callable, values: dict[str, str]) -> DataFrame:
+    """Send a left vector only to the right blocks that hold its partners, so the work follows the pairs."""
+    left, right = _pack_both(left, right)
+    blocks = fitting_blocks(right)
+    within = None
+    if blocks > 1:
+        cell = block_of("right_id", blocks).alias("cell")
+        within = tuple(materialize(pairs.select(F.col(end).alias("id"), cell).distinct()) for end in _PAIR)
+    return _scores(left, right, pick, values=values, only=pairs.select(_PAIR), within=within)
 
-def term_contributions(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """For distinct, stored pairs of ``left_id`` and ``right_id``, each common ``term`` and its ``contribution``.
 
-    A pair's contributions add up to its cosine. Only its shorter vector is spelled out, so a huge
-    profile costs no more than its partners do.
-    """
-    sides = [
-        keep_keys(side, pairs.selectExpr(f"{end} AS id"), "id").selectExpr(f"{role} AS role", "id", "term", "weight")
-        for role, end, side in ((LEFT, "left_id", left), (RIGHT, "right_id", right))
-    ]
-    entries = materialize(sides[LEFT].union(sides[RIGHT]))
-    probes = entries.join(materialize(_shorter_ends(pairs, entries)), ["role", "id"]).selectExpr(
-        f"{LEFT + RIGHT} - role AS role", "partner AS id", "id AS partner", "term", "weight / lengths AS factor"
-    )
-    # Entries compress so well that millions of them could pass for a table fit to broadcast.
-    return probes.join(entries.hint("merge"), ["id", "term", "role"]).selectExpr(
-        f"if(role = {LEFT}, id, partner) AS left_id",
-        f"if(role = {LEFT}, partner, id) AS right_id",
-        "term",
-        "weight * factor AS contribution",
-    )
+def score_pairs(pairs: DataFrame, left: Vectors, right: Vectors) -> DataFrame:
+    """The ``score`` of distinct, stored pairs of ``left_id`` and ``right_id``, where it is positive."""
+    return _of_pairs(pairs, left, right, tile_math.listed_scores, _SCORE)
 
 
-def score_pairs(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """The cosine of distinct, stored pairs as ``score``. A pair without a common term has no row."""
-    contributions = term_contributions(pairs, left, right)
-    return contributions.groupBy("left_id", "right_id").agg(F.sum("contribution").alias("score"))
+def term_contributions(pairs: DataFrame, left: Packed, right: Packed) -> DataFrame:
+    """Like ``score_pairs``, broken down into the ``contribution`` of each common ``term``."""
+    values = {**_SCORE, "term": left.entries.schema["term"].dataType.simpleString()}
+    return _of_pairs(pairs, left, right, tile_math.listed_terms, values).withColumnRenamed("score", "contribution")

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-LEFT, RIGHT, EXCLUDED = 0, 1, 2
+# What a row of a tile holds: a segment of a left or right vector, or one left id's listed partners.
+LEFT, RIGHT, LISTED = 0, 1, 2
 
 # How many products of a dense multiplication cost as much as one scattered sparse product.
 _DENSE_SPEEDUP = 400
@@ -17,6 +18,11 @@ _STRIP_CELLS = 2**19
 Picks = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Many ranges of whole numbers, end to end."""
+    return np.repeat(starts - lengths.cumsum() + lengths, lengths) + np.arange(lengths.sum())
+
+
 class Block:
     """One side's vectors in id order, as parallel arrays of entries."""
 
@@ -49,8 +55,9 @@ class Tile:
 
         encoded = pc.dictionary_encode(pa.concat_arrays([left.term, right.term]))
         left_code, right_code = np.split(encoded.indices.to_numpy(), [len(left.term)])
-        self._postings = np.bincount(right_code, minlength=len(encoded.dictionary))
-        products = np.bincount(left_code, minlength=len(encoded.dictionary)) * self._postings
+        self.terms = encoded.dictionary
+        self._postings = np.bincount(right_code, minlength=len(self.terms))
+        products = np.bincount(left_code, minlength=len(self.terms)) * self._postings
         left.keep(products[left_code] > 0, left_code)
         right.keep(products[right_code] > 0, right_code)
 
@@ -61,14 +68,17 @@ class Tile:
         self._dense_slot[common] = np.arange(len(common))
         self._postings[common] = 0
 
-        excluded = rows.filter(pc.equal(rows["role"], EXCLUDED))
-        cells = pa.table(
-            {"row": pc.index_in(excluded["id"], left.ids), "col": pc.index_in(excluded["other"], right.ids)}
-        )
-        self._excluded = [column.to_numpy() for column in cells.drop_null().sort_by("row").columns]
+        listed = rows.filter(pc.equal(rows["role"], LISTED))
+        partners = listed["partners"].combine_chunks()
+        row = pc.index_in(listed["id"], left.ids).take(pc.list_parent_indices(partners))
+        present = pa.table({"row": row, "col": pc.index_in(partners.flatten(), right.ids)}).drop_null()
+        self.listed_row, self.listed_col = (column.to_numpy() for column in present.sort_by("row").columns)
 
     def strips(self, count_terms: bool = False) -> Iterator[tuple[int, np.ndarray]]:
-        """The dot products, or the numbers of shared terms, a few rows at a time, with the first row's position."""
+        """The first row's position and the dot products, or the numbers of shared terms, of a few rows at a time.
+
+        Listed pairs get 0.
+        """
         left, right = self.left, self.right
         left_weight, right_weight = (np.ones_like(b.weight) if count_terms else b.weight for b in (left, right))
         is_dense = self._dense_slot[right.term] >= 0
@@ -87,13 +97,12 @@ class Tile:
             scores = dense_left @ dense_right
 
             lengths = self._postings[term]
-            posting = np.repeat(posting_start[term] - lengths.cumsum() + lengths, lengths) + np.arange(lengths.sum())
+            posting = _ranges(posting_start[term], lengths)
             cell = np.repeat(row * self.width, lengths) + posting_row[posting]
             np.add.at(scores.reshape(-1), cell, np.repeat(weight, lengths) * posting_weight[posting])
 
-            excluded_row, excluded_col = self._excluded
-            here = slice(*np.searchsorted(excluded_row, [top, bottom]))
-            scores[excluded_row[here] - top, excluded_col[here]] = 0
+            here = slice(*np.searchsorted(self.listed_row, [top, bottom]))
+            scores[self.listed_row[here] - top, self.listed_col[here]] = 0
             yield top, scores
 
     def _strip_bounds(self) -> Iterator[tuple[int, int]]:
@@ -139,3 +148,49 @@ def spanning_links(tile: Tile, min_score: float, scale: float) -> Iterator[Picks
             while (group[group] != group).any():
                 group = group[group]
             yield row[link], col[link], score[link]
+
+
+def _listed_products(tile: Tile) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each term that a listed pair shares: the pair's number, the term's code and the weights' product.
+
+    The shorter vector of a pair is looked up in the longer one, of which a few at a time are made dense.
+    """
+    sides = [
+        (block, positions, np.searchsorted(block.row, np.arange(len(block.ids) + 1)))
+        for block, positions in ((tile.left, tile.listed_row), (tile.right, tile.listed_col))
+    ]
+    left_length, right_length = (np.diff(starts)[positions] for _, positions, starts in sides)
+    n_terms = max(len(tile.terms), 1)
+    # A dense vector takes a cell per term, and at most a whole block is looked up in it.
+    at_once = max(_DENSE_CELLS // max(n_terms, len(tile.left.row) + len(tile.right.row)), 1)
+    dense = np.zeros((at_once, n_terms))
+    for chosen in (left_length > right_length, left_length <= right_length):
+        (longer, in_longer, longer_starts), (shorter, in_shorter, shorter_starts) = sides
+        pairs = np.flatnonzero(chosen)[np.argsort(in_longer[chosen], kind="stable")]
+        strips, firsts = np.unique(in_longer[pairs] // at_once, return_index=True)
+        for top, here in zip(strips * at_once, np.split(pairs, firsts[1:])):
+            entries = slice(longer_starts[top], longer_starts[min(top + at_once, len(longer.ids))])
+            cells = longer.row[entries] - top, longer.term[entries]
+            dense[cells] = longer.weight[entries]
+            lengths = np.minimum(left_length[here], right_length[here])
+            probes = _ranges(shorter_starts[in_shorter[here]], lengths)
+            found = dense.ravel()[np.repeat((in_longer[here] - top) * n_terms, lengths) + shorter.term[probes]]
+            dense[cells] = 0
+            shared = np.flatnonzero(found)
+            probes = probes[shared]
+            yield np.repeat(here, lengths)[shared], shorter.term[probes], found[shared] * shorter.weight[probes]
+        sides.reverse()
+
+
+def listed_scores(tile: Tile) -> Iterator[Picks]:
+    """The positive scores of just the listed pairs."""
+    scores = np.zeros(len(tile.listed_row))
+    for pair, _, product in _listed_products(tile):
+        np.add.at(scores, pair, product)
+    yield tile.listed_row[scores > 0], tile.listed_col[scores > 0], scores[scores > 0]
+
+
+def listed_terms(tile: Tile) -> Iterator[tuple]:
+    """The scores of the listed pairs term by term, each followed by its term."""
+    for pair, term, product in _listed_products(tile):
+        yield tile.listed_row[pair], tile.listed_col[pair], product, tile.terms.take(term)

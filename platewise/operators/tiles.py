@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from platewise import settings
 from platewise.functions.hashing import block_of
 from platewise.operators.joins import keep_keys, lookup
-from platewise.operators.tile_math import EXCLUDED, LEFT, RIGHT, Tile
+from platewise.operators.tile_math import LEFT, LISTED, RIGHT, Tile
 from platewise.session import task_slots, tasks_for
 from platewise.sources.scratch import materialize
 
@@ -81,12 +81,17 @@ class Packed:
         return self._measured(self.entries.join(cells, "id"), self.segments.join(cells, "id"))
 
 
-def grid_shape(left: Packed, right: Packed) -> list[int]:
-    """Blocks per side: as few as fit a task's memory, then more while task slots would stand idle."""
-    spark, sides = left.segments.sparkSession, (left, right)
-    most_entries, most_vectors = settings.TILE_ENTRIES.of(spark), settings.TILE_VECTORS.of(spark)
-    blocks = [math.ceil(max(1, side.n_entries / most_entries, side.n_vectors / most_vectors)) for side in sides]
-    slots = task_slots(spark)
+def fitting_blocks(side: Packed) -> int:
+    """The fewest blocks that each fit a task's memory."""
+    spark = side.segments.sparkSession
+    by_entries = side.n_entries / settings.TILE_ENTRIES.of(spark)
+    return math.ceil(max(1, by_entries, side.n_vectors / settings.TILE_VECTORS.of(spark)))
+
+
+def grid_shape(*sides: Packed) -> list[int]:
+    """Blocks on the left and the right: as few as fit, then more while task slots would stand idle."""
+    blocks = [fitting_blocks(side) for side in sides]
+    slots = task_slots(sides[LEFT].segments.sparkSession)
     while True:
         roomy = [role for role in (LEFT, RIGHT) if math.prod(blocks) + blocks[1 - role] <= slots]
         entries, role = max(((sides[role].n_entries / blocks[role], role) for role in roomy), default=(0, LEFT))
@@ -101,7 +106,7 @@ def _rows_to_copy(side: Packed, role: int) -> DataFrame:
     if side.n_segments > 2 * side.n_vectors:
         parts = rows.groupBy(keys).agg(F.collect_list(F.struct("terms", "weights")).alias("parts"))
         rows = parts.selectExpr(*keys, "flatten(parts.terms) AS terms", "flatten(parts.weights) AS weights")
-    return rows.selectExpr("*", f"{role} AS role", "id AS other")
+    return rows.selectExpr("*", f"{role} AS role", "slice(array(id), 1, 0) AS partners")
 
 
 def _blocks_per_cell(side: Packed, blocks: int, name: str) -> DataFrame:
@@ -110,16 +115,37 @@ def _blocks_per_cell(side: Packed, blocks: int, name: str) -> DataFrame:
     return _lengths(side.segments).groupBy("cell").agg(F.ceil(share * blocks).alias(name))
 
 
-def _deal_to_tiles(rows: DataFrame) -> DataFrame:
+def _dealt_to_tiles(left: Packed, right: Packed, listed: DataFrame | None) -> DataFrame:
     """Tiles are numbered row by row. A left vector goes to one row of them, a right vector to one column."""
-    role, height, width = F.col("role"), F.col("height"), F.col("width")
+    shape = grid_shape(left, right)
+    tasks = tasks_for(left.segments.sparkSession, math.prod(shape))
+    grids = None
+    if "cell" in left.segments.columns:
+        heights, widths = _blocks_per_cell(left, shape[LEFT], "height"), _blocks_per_cell(right, shape[RIGHT], "width")
+        # Cells start at different tasks, so that equal ones together fill all tasks evenly.
+        turn = F.expr(f"monotonically_increasing_id() % {tasks} * height * width")
+        grids = materialize(heights.join(widths, "cell").withColumn("turn", turn))
+
+    def with_grid(rows: DataFrame) -> DataFrame:
+        if grids is None:
+            return rows.selectExpr(
+                "*", "0 AS cell", "0 AS turn", f"{shape[LEFT]}L AS height", f"{shape[RIGHT]}L AS width"
+            )
+        return lookup(rows, grids, "cell")
+
+    height, width = F.col("height"), F.col("width")
     row_start = block_of("id", height) * width
-    tiles = (
-        F.when(role == LEFT, F.sequence(row_start, row_start + width - 1))
-        .when(role == RIGHT, F.sequence(block_of("id", width), height * width - 1, width))
-        .otherwise(F.array(row_start + block_of("other", width)))
-    )
-    return rows.withColumn("tile", F.explode(tiles)).drop("height", "width")
+    row_of_tiles = F.sequence(row_start, row_start + width - 1)
+    column_of_tiles = F.sequence(block_of("id", width), height * width - 1, width)
+    rows = with_grid(_rows_to_copy(left, LEFT)).withColumn("tile", F.explode(row_of_tiles))
+    rows = rows.unionByName(with_grid(_rows_to_copy(right, RIGHT)).withColumn("tile", F.explode(column_of_tiles)))
+    if listed is not None:
+        pairs = with_grid(listed.withColumnRenamed("left_id", "id"))
+        by_tile = pairs.groupBy("cell", "turn", "id", (row_start + block_of("right_id", width)).alias("tile"))
+        partners = by_tile.agg(F.lit(LISTED).alias("role"), F.collect_list("right_id").alias("partners"))
+        rows = rows.unionByName(partners, allowMissingColumns=True)
+    assigned = rows.withColumn("task", F.expr(f"int((turn + tile) % {tasks})"))
+    return assigned.drop("height", "width", "turn").repartitionById(tasks, "task")
 
 
 def multiply_in_tiles(
@@ -127,24 +153,14 @@ def multiply_in_tiles(
     right: Packed,
     pick: Callable[[Tile], Iterator[tuple]],
     values: dict[str, str],
-    exclude: DataFrame | None = None,
+    listed: DataFrame | None = None,
     unit: bool = True,
 ) -> DataFrame:
     """``left_id``, ``right_id`` and the ``values``, given by name and type, that ``pick`` keeps of each tile.
 
-    Vectors are scaled to length 1 if ``unit``, and the distinct pairs in ``exclude`` score 0.
+    Vectors are scaled to length 1 if ``unit``. Each of the distinct ``listed`` pairs goes to its tile.
     """
-    height, width = grid_shape(left, right)
-    rows = _rows_to_copy(left, LEFT).unionByName(_rows_to_copy(right, RIGHT))
-    if exclude is not None:
-        pairs = exclude.withColumnsRenamed({"left_id": "id", "right_id": "other"})
-        rows = rows.unionByName(pairs.withColumn("role", F.lit(EXCLUDED)), allowMissingColumns=True)
-    if "cell" in rows.columns:
-        grids = _blocks_per_cell(left, height, "height").join(_blocks_per_cell(right, width, "width"), "cell")
-        rows = lookup(rows, grids, "cell")
-    else:
-        rows = rows.selectExpr("*", "0 AS cell", f"{height}L AS height", f"{width}L AS width")
-
+    rows = _dealt_to_tiles(left, right, listed)
     id_type = rows.schema["id"].dataType.simpleString()
     columns = {"left_id": id_type, "right_id": id_type, **values}
 
@@ -153,7 +169,5 @@ def multiply_in_tiles(
         for row, col, *picked in pick(tile):
             yield pa.record_batch([tile.left.ids.take(row), tile.right.ids.take(col), *picked], names=list(columns))
 
-    tasks = tasks_for(rows.sparkSession, height * width)
-    dealt = _deal_to_tiles(rows).withColumn("task", F.expr(f"int(pmod(hash(cell) + tile, {tasks}))"))
-    by_tile = dealt.repartitionById(tasks, "task").groupBy("task", "cell", "tile")
-    return by_tile.applyInArrow(score_tile, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    return rows.groupBy("task", "cell", "tile").applyInArrow(score_tile, schema)

@@ -173,13 +173,17 @@ def test_the_grid_grows_with_the_data_so_that_blocks_do_not(spark):
     assert grid_shape(Packed.of(left), Packed.of(right)) == [50, 12]
 
 
-def test_given_pairs_are_scored(either):
+def test_given_pairs_are_scored_whole_and_term_by_term(tiled):
     left, right = random_vectors(7, 30), random_vectors(8, 30)
-    pairs = [(a, b) for a in left for b in right if (a + b) % 3 == 0]
-    found = similarity.score_pairs(
-        table(either, "left_id bigint, right_id bigint", *pairs), as_table(either, left), as_table(either, right)
-    )
-    assert_scores(found, {pair: score for pair, score in cosines(left, right).items() if pair in pairs})
+    pairs = [(a, b) for a in [*left, 99] for b in right if (a + b) % 3 == 0]
+    listed = table(tiled, "left_id bigint, right_id bigint", *pairs)
+    sides = [Packed.of(as_table(tiled, side)) for side in (left, right)]
+    expected = {pair: score for pair, score in cosines(left, right).items() if pair in pairs}
+    assert_scores(similarity.score_pairs(listed, *sides), expected)
+    terms = similarity.term_contributions(listed, *sides).toPandas()
+    by_pair = terms.groupby(["left_id", "right_id"])
+    assert by_pair.term.agg(sorted).to_dict() == {(a, b): sorted(left[a].keys() & right[b]) for a, b in expected}
+    assert by_pair.contribution.sum().to_dict() == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("threshold, candidates_per_entry", [(0.3, 1000), (0.8, 1000), (1.0, 1000), (0.8, 0)])
