@@ -28,7 +28,7 @@ _STANDARD_ERRORS = 3.5
 
 
 def _cells_and_bounds(right: DataFrame) -> tuple[DataFrame, Packed]:
-    """Equal cells of vectors with the same heaviest term, and each cell's highest weights as a vector."""
+    """Cells of equal size, filled in order of the vectors' heaviest terms, and each cell's highest weights."""
     heaviest = F.min_by("term", F.struct(-comparable("weight"), "term")).alias("heaviest")
     vectors, size = materialize_measuring(
         right.groupBy("id").agg(heaviest, vector_length().alias("length")), vectors=F.count("*")

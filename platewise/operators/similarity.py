@@ -149,7 +149,11 @@ def connecting_pairs(vectors: Vectors, min_score: float) -> DataFrame:
 
 def _of_pairs(pairs: DataFrame, left: Vectors, right: Vectors, pick: Callable, values: dict[str, str]) -> DataFrame:
     """Send a left vector only to the right blocks that hold its partners, so the work follows the pairs."""
-    left, right = _pack_both(left, right)
+
+    def needed(side: Vectors, end: str) -> Vectors:
+        return side if isinstance(side, Packed) else keep_keys(side, pairs.select(F.col(end).alias("id")), "id")
+
+    left, right = _pack_both(needed(left, "left_id"), needed(right, "right_id"))
     blocks = fitting_blocks(right)
     within = None
     if blocks > 1:

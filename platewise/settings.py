@@ -1,4 +1,4 @@
-"""Size limits that decide how work is split. They change plans, never results.
+"""Size limits that decide how work is split. They change plans, never an exact result.
 
 Each one is a Spark setting, such as ``--conf spark.platewise.tile.entries=2000000``.
 """
