@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.operators.skew import hot_keys
+from platewise.operators.skew import census, hot_keys
 from platewise.session import fits_broadcast
 from platewise.sources.scratch import materialize
 
@@ -13,19 +13,22 @@ def sized(df: DataFrame) -> DataFrame:
     return df if fits_broadcast(df) else materialize(df)
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, on: str, how: str = "inner", *, costly: bool = False) -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, on: str, how: str = "inner", *, costly: bool = False, rows: str = ""
+) -> DataFrame:
     """Join ``facts`` to ``dimension``, which must have at most one row per key.
 
     A dimension within the broadcast threshold is broadcast. Otherwise only its rows for the few hot
     keys are, so their facts stay where they lie, and the remaining keys meet in an even shuffle.
     That reads ``facts`` more than once: pass ``costly`` to have them stored first in that case.
+    If the dimension has a column with each key's number of facts, naming it as ``rows`` saves counting them.
     """
     dimension = sized(dimension)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
     if costly:
         facts = materialize(facts)
-    hot = hot_keys(facts, on)
+    hot = census(dimension.select(on, F.col(rows).alias("n")), on).hot if rows else hot_keys(facts, on)
     if hot is None:
         return facts.join(dimension, on, how)
     in_place = facts.where(hot).join(F.broadcast(dimension.where(hot)), on, how)
