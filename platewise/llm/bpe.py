@@ -7,7 +7,7 @@ and looked up from then on. The rare rest are folded where they stand, so no tex
 
 import base64
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,7 @@ LEXICON_WORDS = 2**18
 _LEXICON_WORD_BYTES = 32
 _ID_BITS = 24
 _NO_MERGE = 2**_ID_BITS - 1
+_UNMERGEABLE = _NO_MERGE << _ID_BITS
 _STRIDE = 7919
 
 # A word beyond this length applies its best merge everywhere at once, rather than copying itself for each place.
@@ -99,20 +100,28 @@ class _Merger:
 
         return self._cells(F.array_compact(F.zip_with(cells, fates, survivor)))
 
-    def _step(self, state: Column, _: Column) -> Column:
-        cells, best = state["cells"], state["best"]
-        merged = F.when(F.size(cells) > _LONG_WORD_BYTES, self._merge_all(cells, best))
-        advanced = self._state(merged.otherwise(self._merge_first(cells, best)))
-        return F.when(best < _NO_MERGE << _ID_BITS, advanced).otherwise(state)
+    @staticmethod
+    def _repeat(state: Column, turns: Column, advance: Callable[[Column, Column], Column]) -> Column:
+        """Advance the state once for each turn, as long as a merge is left."""
+        return F.aggregate(
+            turns, state, lambda now, turn: F.when(now["best"] < _UNMERGEABLE, advance(now, turn)).otherwise(now)
+        )
+
+    def _merged(self, state: Column, steps: Column, merge: Callable[[Column, Column], Column]) -> Column:
+        turns = F.array_repeat(F.lit(0), steps)
+        return self._repeat(state, turns, lambda now, _: self._state(merge(now["cells"], now["best"])))
 
     def fold(self, word: Column) -> Column:
         """The ids of one word."""
-        as_bytes = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+        as_bytes, n_bytes = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), ""), F.octet_length(word)
         edge = F.array(F.lit(self._edge_id).cast("bigint"))
         ids = F.concat(edge, F.transform(as_bytes, lambda byte: self._byte_ids[F.ascii(byte)]), edge)
-        steps = F.array_repeat(F.lit(0), F.octet_length(word) - 1)
-        cells = F.aggregate(steps, self._state(self._cells(ids)), self._step)["cells"]
-        return F.filter(F.transform(cells, lambda cell: self._id(cell).cast("int")), lambda one: one != self._edge_id)
+        start = self._state(self._cells(ids))
+        # Even an idle step copies the word, so a long one takes its steps in doubling bursts until it is done.
+        bursts = F.lit([2**power for power in range(_ID_BITS)])
+        long = self._repeat(start, bursts, lambda now, steps: self._merged(now, steps, self._merge_all))
+        done = F.when(n_bytes > _LONG_WORD_BYTES, long).otherwise(self._merged(start, n_bytes - 1, self._merge_first))
+        return F.array_remove(F.transform(done["cells"], lambda cell: self._id(cell).cast("int")), self._edge_id)
 
 
 def _encode_words(words: Column, ranks: Mapping[bytes, int], lexicon: Column | None = None) -> Column:
