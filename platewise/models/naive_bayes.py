@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from platewise.functions.text import words
 from platewise.models.storage import StoredModel
-from platewise.operators.joins import lookup
+from platewise.operators.joins import lookup, sized
 from platewise.operators.text import contrast_words
+from platewise.session import fits_broadcast
+from platewise.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -33,10 +35,13 @@ class NaiveBayes(StoredModel):
 
     def log_odds(self, docs: DataFrame) -> DataFrame:
         """Replace ``text`` by ``log_odds``, over all rows that agree in the other columns."""
-        keys = docs.drop("text").columns
-        occurrences = docs.select(*keys, F.explode_outer(words("text")).alias("word"))
-        weighed = lookup(occurrences, self.words, "word", "left")
-        return weighed.groupBy(*keys).agg((F.zeroifnull(F.sum("evidence")) + self.prior).alias("log_odds"))
+        keys, known = docs.drop("text").columns, sized(self.words)
+        uses = docs.select(*keys, F.explode_outer(words("text")).alias("word"), F.lit(1).alias("_n"))
+        if not fits_broadcast(known):
+            # The join will shuffle its input and read it more than once, so it gets stored counts.
+            uses = materialize(uses.groupBy(*keys, "word").agg(F.count("*").alias("_n")))
+        evidence = F.zeroifnull(F.sum(F.col("_n") * F.col("evidence")))
+        return lookup(uses, known, "word", "left").groupBy(*keys).agg((evidence + self.prior).alias("log_odds"))
 
 
 def tempered_probability(log_odds: Column | str) -> Column:

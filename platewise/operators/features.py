@@ -89,8 +89,11 @@ def fit_idf(tf: TermCounts, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
 
 
 def tfidf(counts: DataFrame, idf: DataFrame) -> DataFrame:
-    """Add ``weight`` to stored term counts, keeping the rows where it is not zero."""
-    weighed = lookup(counts, idf.where("idf > 0").select("term", "idf"), "term")
+    """Add ``weight`` to stored term counts, keeping the rows where it is not zero.
+
+    If the model has its ``df``, that tells which terms are hot, and the counts need no census.
+    """
+    weighed = lookup(counts, idf.where("idf > 0"), "term", rows="df" if "df" in idf.columns else "")
     return weighed.select(*counts.columns, (F.col("tf") * F.col("idf")).alias("weight"))
 
 
@@ -107,8 +110,9 @@ def vector_length() -> Column:
 
 def unit_vectors(vectors: DataFrame, output: str = "weight") -> DataFrame:
     """Scale every vector to length 1."""
-    lengths = vectors.groupBy("id").agg(vector_length().alias("_length"))
-    return lookup(vectors, lengths, "id").withColumn(output, F.expr("weight / _length")).drop("_length")
+    lengths = vectors.groupBy("id").agg(vector_length().alias("_length"), F.count("*").alias("_n"))
+    measured = lookup(vectors, lengths, "id", costly=True, rows="_n")
+    return measured.withColumn(output, F.expr("weight / _length")).drop("_length", "_n")
 
 
 def stack_vectors(users: DataFrame, businesses: DataFrame) -> DataFrame:

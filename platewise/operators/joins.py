@@ -26,9 +26,11 @@ def lookup(
     dimension = sized(dimension)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
-    if costly:
+    hot = census(dimension.select(on, F.col(rows).alias("n")), on).hot if rows else None
+    if costly and (hot is not None or not rows):
         facts = materialize(facts)
-    hot = census(dimension.select(on, F.col(rows).alias("n")), on).hot if rows else hot_keys(facts, on)
+    if not rows:
+        hot = hot_keys(facts, on)
     if hot is None:
         return facts.join(dimension, on, how)
     in_place = facts.where(hot).join(F.broadcast(dimension.where(hot)), on, how)

@@ -8,6 +8,10 @@ from platewise.operators.documents import Documents
 from platewise.operators.features import stack_vectors
 from platewise.operators.joins import lookup
 from platewise.operators.ranking import assign_index
+from platewise.sources.scratch import materialize
+
+# An entry takes 16 bytes, and no row of a table can exceed 2 GB.
+MAX_ROW_ENTRIES = 130_000_000
 
 
 def index_profiles(users: Documents, businesses: Documents) -> DataFrame:
@@ -46,7 +50,13 @@ def row_segments(matrix: DataFrame) -> DataFrame:
 
 
 def whole_rows(segments: DataFrame) -> DataFrame:
-    """Put each row's sorted segments end to end, for readers that need a row as one value."""
+    """Put each row's sorted segments end to end, for readers that need a row as one value.
+
+    A row that cannot fit one is refused rather than cut short.
+    """
+    segments = materialize(segments.withColumn("n", F.size("positions")))
+    if oversized := segments.groupBy("row").agg(F.sum("n").alias("n")).where(F.col("n") > MAX_ROW_ENTRIES).first():
+        raise ValueError(f"row {oversized['row']!r} has {oversized['n']} entries; keep it in segments")
     parts = F.sort_array(F.collect_list(F.struct("segment", "positions", "values"))).alias("parts")
     return (
         segments.groupBy("row")

@@ -8,14 +8,16 @@ straight from the reviews.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise import settings
 from platewise.functions.hashing import DEFAULT_SEED
 from platewise.operators.counting import keys_with_count, keys_with_min_count
 from platewise.operators.filters import liked_reviews, open_restaurant_ids
-from platewise.operators.joins import keep_keys
+from platewise.operators.joins import keep_keys, lookup, sized
 from platewise.operators.ranking import assign_index, take_keys
 from platewise.operators.sampling import DEFAULT_FRACTION, sample_with_replacement
-from platewise.operators.skew import fan_out, hot_keys
-from platewise.sources.scratch import materialize
+from platewise.operators.skew import fan_out
+from platewise.session import shuffle_partitions
+from platewise.sources.scratch import materialize, materialize_measuring
 
 PROLIFIC_USER_REVIEWS = 100
 BUSY_RESTAURANT_REVIEWS = 1000
@@ -29,6 +31,12 @@ def _joined(text: str, order_by: str) -> Column:
     return F.expr(f"coalesce(listagg(`{text}`, ' ') WITHIN GROUP (ORDER BY `{order_by}`), '')").alias("reviews")
 
 
+def _in_runs(df: DataFrame, key: str, text: str, order_by: str) -> DataFrame:
+    """The key, ``_text`` and the ``_run`` that orders it. A digest breaks ties, so only true copies share a run."""
+    run = F.struct(F.col(order_by).alias("order"), F.unhex(F.md5(text)).alias("digest"))
+    return df.where(F.isnotnull(key)).select(key, run.alias("_run"), F.col(text).alias("_text"))
+
+
 def concat_in_pieces(
     df: DataFrame,
     key: str,
@@ -39,23 +47,23 @@ def concat_in_pieces(
 ) -> DataFrame:
     """Join the non-null texts of each key, or of ``only`` those in that table, ``piece_rows`` at a time.
 
-    Returns the key, ``piece`` from 0, ``n_reviews`` and ``reviews``. Rows that agree in the key and
-    ``order_by`` must be copies. They are counted rather than shuffled, and numbering moves no text.
+    Returns the key, ``piece`` from 0, ``n_reviews`` and ``reviews``. Texts that tie in ``order_by``
+    follow their MD5. Copies are counted rather than shuffled, and numbering moves no text.
     """
-    rows = df.select(key, F.col(order_by).alias("_order"), F.col(text).alias("_text")).dropna(subset=[key, "_text"])
-    copies = rows.groupBy(key, "_order").agg(F.count("*").alias("copies"))
+    rows = _in_runs(df, key, text, order_by).dropna(subset="_text")
+    copies = rows.groupBy(key, "_run").agg(F.count("*").alias("copies"))
     if only is not None:
         copies = keep_keys(copies, only, key)
-    runs = assign_index(copies, ["_order"], within=[key], width="copies").selectExpr(
+    runs = assign_index(copies, ["_run"], within=[key], width="copies").selectExpr(
         "*", f"idx div {piece_rows} AS first_piece", f"(idx + copies - 1) div {piece_rows} - first_piece + 1 AS pieces"
     )
     shares = fan_out(runs, "pieces", "step").selectExpr(
         f"`{key}`",
-        "struct(_order) AS _run",
+        "_run",
         "first_piece + step AS piece",
         f"cast(least(idx + copies, (piece + 1) * {piece_rows}) - greatest(idx, piece * {piece_rows}) AS int) AS copies",
     )
-    texts = rows.groupBy(key, F.struct("_order").alias("_run")).agg(F.min("_text").alias("_text"))
+    texts = rows.groupBy(key, "_run").agg(F.min("_text").alias("_text"))
     return (
         shares.join(texts, [key, "_run"])
         .withColumn("_text", F.array_join(F.array_repeat("_text", "copies"), " "))
@@ -67,25 +75,34 @@ def concat_in_pieces(
 def concat_by_key(df: DataFrame, key: str, text: str = "text", order_by: str = "review_id") -> DataFrame:
     """Join each non-null key's non-null texts in order, as ``reviews``. ``n_reviews`` counts all its rows.
 
-    Hot keys are sorted and joined in pieces across the cluster, leaving only the pieces to be put
-    end to end. One that cannot fit a value is refused rather than cut short.
+    Texts that tie in ``order_by`` follow their MD5. Keys with many bytes, or with over half a partition's
+    rows, are sorted and joined in pieces across the cluster, leaving only the pieces to be put end to
+    end. One that cannot fit a value is refused rather than cut short.
     """
 
     def in_one_step(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(key).agg(F.count("*").alias("n_reviews"), _joined(text, order_by))
-
-    keyed = df.where(F.isnotnull(key))
-    hot = hot_keys(keyed, key)
-    if hot is None:
+        runs = _in_runs(rows, key, text, order_by)
+        return runs.groupBy(key).agg(F.count("*").alias("n_reviews"), _joined("_text", "_run"))
+
+    spark, keyed = df.sparkSession, df.where(F.isnotnull(key))
+    sizes, found = materialize_measuring(
+        keyed.groupBy(key).agg(F.count("*").alias("n_reviews"), F.sum(F.octet_length(text) + 1).alias("bytes")),
+        rows=F.sum("n_reviews"),
+        most_rows=F.max("n_reviews"),
+        most_bytes=F.max("bytes"),
+    )
+    if found["most_bytes"] > MAX_PROFILE_BYTES:
+        oversized = sizes.orderBy(F.desc("bytes")).first()
+        raise ValueError(f"the profile of {oversized[key]!r} needs {oversized['bytes']} bytes; build it in pieces")
+    row_limit = max(settings.HOT_KEY_ROWS.of(spark), found["rows"] // (2 * shuffle_partitions(spark)))
+    byte_limit = settings.HOT_KEY_BYTES.of(spark)
+    if found["most_rows"] <= row_limit and found["most_bytes"] <= byte_limit:
         return in_one_step(keyed)
 
-    size = F.sum(F.octet_length(text) + 1).alias("bytes")
-    totals = materialize(keyed.where(hot).groupBy(key).agg(F.count("*").alias("n_reviews"), size))
-    if oversized := totals.where(F.col("bytes") > MAX_PROFILE_BYTES).first():
-        raise ValueError(f"the profile of {oversized[key]!r} needs {oversized['bytes']} bytes; build it in pieces")
-    joined = concat_in_pieces(keyed.where(hot), key, text, order_by).groupBy(key).agg(_joined("reviews", "piece"))
-    large = totals.join(joined, key, "left").drop("bytes").fillna("", ["reviews"])
-    return in_one_step(keyed.where(~hot)).unionByName(large)
+    hot = sized(sizes.where((F.col("n_reviews") > row_limit) | (F.col("bytes") > byte_limit)).drop("bytes"))
+    pieces = concat_in_pieces(lookup(keyed, hot, key, "left_semi", rows="n_reviews"), key, text, order_by)
+    large = hot.join(pieces.groupBy(key).agg(_joined("reviews", "piece")), key, "left").fillna("", ["reviews"])
+    return in_one_step(lookup(keyed, hot, key, "left_anti", rows="n_reviews")).unionByName(large)
 
 
 def busy_restaurants(
@@ -96,22 +113,29 @@ def busy_restaurants(
     return busy.join(open_restaurant_ids(businesses), "business_id", "left_semi")
 
 
+def cohort_reviews(
+    reviews: DataFrame, n_reviews: int, n_users: int | None, at_least: bool = False, seed: int | None = None
+) -> DataFrame:
+    """The positive reviews of a cohort of users who have exactly, or ``at_least``, ``n_reviews`` of them.
+
+    The cohort is the lowest ``n_users`` ids, a random choice if there is a seed, or all if that number is None.
+    """
+    liked = liked_reviews(reviews)
+    qualified = (keys_with_min_count if at_least else keys_with_count)(liked, "user_id", n_reviews)
+    cohort = materialize(qualified if n_users is None else take_keys(qualified, "user_id", n_users, seed))
+    return keep_keys(liked, cohort, "user_id")
+
+
 def user_profiles(
     reviews: DataFrame,
     n_reviews: int = PROLIFIC_USER_REVIEWS,
-    n_users: int = COHORT_SIZE,
+    n_users: int | None = COHORT_SIZE,
     at_least: bool = False,
     seed: int | None = None,
     order_by: str = "review_id",
 ) -> DataFrame:
-    """Profiles for a cohort of users with exactly, or ``at_least``, ``n_reviews`` positive reviews.
-
-    The cohort is the lowest ``n_users`` ids, or a random choice if there is a seed.
-    """
-    liked = liked_reviews(reviews)
-    qualified = (keys_with_min_count if at_least else keys_with_count)(liked, "user_id", n_reviews)
-    cohort = materialize(take_keys(qualified, "user_id", n_users, seed))
-    return concat_by_key(keep_keys(liked, cohort, "user_id"), "user_id", order_by=order_by)
+    """One profile for each user of the ``cohort_reviews``."""
+    return concat_by_key(cohort_reviews(reviews, n_reviews, n_users, at_least, seed), "user_id", order_by=order_by)
 
 
 def business_profiles(

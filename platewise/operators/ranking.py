@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.functions.hashing import seeded_digest
+from platewise.functions.hashing import block_of, seeded_digest
 from platewise.functions.numbers import comparable, whole_number
+from platewise.session import shuffle_partitions
 from platewise.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -37,10 +38,17 @@ def top_per_group(df: DataFrame, group: str | list[str], order: Order, k: int) -
     """Each group's first ``k`` rows, with their ``place`` from 1.
 
     Up to ``spark.sql.optimizer.windowGroupLimitThreshold``, Spark cuts every task's share of a group
-    to ``k`` rows before the shuffle, so a hot group never comes together.
+    to ``k`` rows before the shuffle, so a hot group never comes together. Beyond it, salted shares are cut first.
     """
-    placed = df.withColumn("place", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
-    return placed.where(F.col("place") <= k).withColumn("place", F.col("place").cast("bigint"))
+    spark, group = df.sparkSession, [group] if isinstance(group, str) else group
+
+    def leading(rows: DataFrame, *salt: Column) -> DataFrame:
+        placed = rows.withColumn("place", F.row_number().over(Window.partitionBy(*group, *salt).orderBy(*order)))
+        return placed.where(F.col("place") <= k)
+
+    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        df = leading(df, block_of(F.struct(*df.columns), shuffle_partitions(spark)))
+    return leading(df).withColumn("place", F.col("place").cast("bigint"))
 
 
 def highest_per_group(df: DataFrame, group: str, score: str, tie_breaker: str, k: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from platewise import settings
@@ -28,13 +28,14 @@ def census(sizes: DataFrame, key: str) -> KeyCensus:
     """
     spark = sizes.sparkSession
     fingerprint = f"xxhash64(cast(`{key}` AS string))"
-    n_keys, n_rows, largest = sizes.agg(F.count("*"), F.sum("n"), F.max("n")).first()
-    shares = min(2 * shuffle_partitions(spark), MAX_HOT_KEYS)
-    limit = max(settings.HOT_KEY_ROWS.of(spark), (n_rows or 0) // shares)
-    if (largest or 0) <= limit:
-        return KeyCensus(n_keys, None)
-    hot = sizes.where(F.col("n") > limit).selectExpr(fingerprint).collect()
-    return KeyCensus(n_keys, F.expr(f"{fingerprint} IN ({', '.join(f'{row[0]}L' for row in hot)})"))
+    shares, fewest = min(2 * shuffle_partitions(spark), MAX_HOT_KEYS), settings.HOT_KEY_ROWS.of(spark)
+    # The totals are taken in passing, so that the sizes are computed only once.
+    totals = Observation()
+    measured = sizes.observe(totals, F.count("*").alias("keys"), F.sum("n").alias("rows"))
+    largest = measured.where(F.col("n") > fewest).selectExpr(fingerprint, "n").orderBy(F.desc("n")).take(shares)
+    total = totals.get
+    hot = [f"{key_hash}L" for key_hash, n in largest if n > total["rows"] // shares]
+    return KeyCensus(total["keys"], F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None)
 
 
 def hot_keys(df: DataFrame, key: str) -> Column | None:

@@ -21,6 +21,9 @@ class Limit(NamedTuple):
 # A key with no more rows than this is never treated as hot.
 HOT_KEY_ROWS = Limit("spark.platewise.hotKey.rows", 2_000)
 
+# A profile with more bytes of text than this is put together in pieces.
+HOT_KEY_BYTES = Limit("spark.platewise.hotKey.bytes", 32 * 2**20)
+
 # Rows that one task may make out of a single input row.
 FAN_OUT_ROWS = Limit("spark.platewise.fanOut.rows", 100_000)
 
@@ -43,3 +46,6 @@ SEGMENT_POSITIONS = Limit("spark.platewise.segment.positions", 100_000)
 
 # Words of a list that may be written into a query as literals.
 INLINE_WORDS = Limit("spark.platewise.inline.words", 2_000)
+
+# Keys that may be written into the scan of a stored table, which then skips the pages without them.
+INLINE_KEYS = Limit("spark.platewise.inline.keys", 500)

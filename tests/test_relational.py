@@ -1,11 +1,13 @@
 """Joins, numbering, sampling and grouping, also with hot keys."""
 
+import hashlib
 import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from platewise import settings
 from platewise.operators import profiles
 from platewise.operators.counting import keys_with_count, keys_with_min_count
 from platewise.operators.filters import filter_positive, open_restaurant_ids
@@ -169,7 +171,24 @@ def test_pieces_join_up_to_the_whole_profile(huge):
     ]
 
 
-def test_a_profile_too_large_for_one_value_is_refused(huge, monkeypatch):
+@pytest.mark.parametrize("n_rows, most_bytes, in_pieces", [(2000, 10**6, False), (2001, 10**6, True), (2000, 99, True)])
+def test_texts_that_tie_in_order_are_all_kept_and_in_the_same_order_on_every_path(spark, n_rows, most_bytes, in_pieces):
+    spark.conf.set(settings.HOT_KEY_BYTES.name, most_bytes)
+    reviews = [("key", number % 7 or None, f"t{number % 1400}") for number in range(n_rows)]
+    ordered = sorted(reviews, key=lambda review: (review[1] or 0, hashlib.md5(review[2].encode()).digest()))
+    joined = profiles.concat_by_key(table(spark, "key string, review_id int, text string", *reviews), "key")
+    assert rows(joined) == [("key", n_rows, " ".join(text for *_, text in ordered))]
+    assert ("piece" in physical_plan(joined)) == in_pieces
+
+
+def test_a_profile_too_large_for_one_value_is_refused_however_few_its_rows(either, monkeypatch):
     monkeypatch.setattr(profiles, "MAX_PROFILE_BYTES", 100)
     with pytest.raises(ValueError, match="in pieces"):
-        profiles.concat_by_key(huge.range(50).selectExpr("'hot' AS key", "id AS review_id", "'taco' AS text"), "key")
+        profiles.concat_by_key(either.range(50).selectExpr("'hot' AS key", "id AS review_id", "'taco' AS text"), "key")
+
+
+def test_a_long_top_list_is_cut_in_salted_shares_first(huge):
+    huge.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", 10)
+    leading = top_per_group(huge.range(900).selectExpr("id % 2 AS key", "id"), "key", ["id"], 20)
+    assert rows(leading, "id", "place") == [(number, number // 2 + 1) for number in range(40)]
+    assert physical_plan(leading).count("Window [") == 2
