@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from platewise.functions.hashing import block_of
 from platewise.llm.batches import Texts, binary_array, offsets_of, sliced
 from platewise.llm.minhash import Resemblance, odd_bits, shingle_sets
-from platewise.llm.rows import attach, store, unused_name, whole_text
+from platewise.llm.rows import attach, store, store_outcome, unused_name, whole_text
 from platewise.operators.components import connected_components
 from platewise.operators.joins import lookup
 from platewise.session import shuffle_partitions
@@ -238,8 +238,8 @@ def near_duplicate_groups(
     has no other id. The two sizes bound what a task holds and change no result.
     """
     salt = block_of("doc_id", shuffle_partitions(docs.sparkSession))
-    texts = _grouped_texts(docs, rule, salt, block_shingles, links_per_task)
-    results = store(texts.selectExpr("digest", "explode(salts) AS salt", "n_shingles", "component_id"))
+    texts = store_outcome(docs.sparkSession, lambda: _grouped_texts(docs, rule, salt, block_shingles, links_per_task))
+    results = texts.selectExpr("digest", "explode(salts) AS salt", "n_shingles", "component_id")
     return (
         attach(docs, results, digest=_digest(), salt=salt)
         .withColumn("component_id", F.expr("if(n_shingles = 0, bigint(doc_id), component_id)"))
@@ -249,9 +249,10 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, one with the least ``doc_id``."""
-    texts = _grouped_texts(docs, rule, F.lit(0).cast("bigint"), BLOCK_SHINGLES, LINKS_PER_TASK)
+    salt = F.lit(0).cast("bigint")
+    texts = store_outcome(docs.sparkSession, lambda: _grouped_texts(docs, rule, salt, BLOCK_SHINGLES, LINKS_PER_TASK))
     digest, doc_id, first = (unused_name(docs, name) for name in ("_digest", "_id", "_first"))
-    firsts = store(texts.where("first").select("digest", "doc_id", F.col("first").alias(first)).fillna({"doc_id": 0}))
+    firsts = texts.where("first").select("digest", "doc_id", F.col("first").alias(first)).fillna({"doc_id": 0})
     keyed = docs.withColumns({digest: _digest(), doc_id: F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0))})
     marked = attach(keyed, firsts, digest=F.col(digest), doc_id=F.col(doc_id))
     staying = marked.where(F.col(first) | ~whole_text().rlike(r"[^ \t-\r]"))

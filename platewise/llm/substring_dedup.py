@@ -31,7 +31,7 @@ from platewise.llm.batches import (
     sliced,
     window_hashes,
 )
-from platewise.llm.rows import attach, store, unused_name, with_fields
+from platewise.llm.rows import attach, store, store_outcome, unused_name, with_fields
 
 WINDOW_WORDS = 50
 SHORTEST_WORDS = 13
@@ -153,6 +153,16 @@ def _advance(texts: DataFrame, level: _Level) -> DataFrame:
     return store(texts.drop("starts").join(store(_survivors(texts, level)), _DOCUMENT))
 
 
+def _later_windows(docs: DataFrame, window: int, shortest: int) -> DataFrame:
+    """Per document, the ``starts`` of the wanted windows that an earlier one has. Longer ones would add nothing."""
+    texts, level = _texts(docs), _Level.first(window, shortest)
+    while level.length < window:
+        texts, level = _advance(texts, level), level.doubled()
+        if texts.isEmpty():
+            break
+    return _survivors(texts, level, later_only=True)
+
+
 def _cut(texts: pa.Array, starts: pa.ListArray, window: int) -> pa.StructArray:
     """Take the windows at the ascending ``starts`` out of their texts, each run with the white space after it."""
     batch = Texts.of(texts)
@@ -188,13 +198,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, shorte
     Repeats within one document, or among rows with one ``doc_id``, stay. A null text stays null and has
     no words. A row with a null ``doc_id`` is neither earlier nor later than another, and stays whole.
     """
-    texts, level = _texts(docs), _Level.first(window, shortest)
-    while level.length < window:
-        texts, level = _advance(texts, level), level.doubled()
-        if texts.isEmpty():
-            break
     starts = unused_name(docs, "_starts")
-    later = store(_survivors(texts, level, later_only=True)).withColumnRenamed("starts", starts)
+    later = store_outcome(docs.sparkSession, lambda: _later_windows(docs, window, shortest).toDF(*_DOCUMENT, starts))
 
     @F.arrow_udf("text string, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>")
     def cut(whole: pa.Array, found: pa.Array) -> pa.Array:
