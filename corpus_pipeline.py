@@ -42,8 +42,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each piece of each document with its token ids and its place in a sequence of 2048 tokens."""
-    return pack(cut_pieces(docs, vocabulary_file(TOKENIZER_FILE), special_as_text=True))
+    """Return each piece of each document with its token ids, their checksum and its place in a sequence."""
+    pieces = cut_pieces(docs, vocabulary_file(TOKENIZER_FILE), special_as_text=True)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
