@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Classes list every character: Java turns that into a table lookup, five times faster than ranges.
 LETTERS = string.ascii_letters
+UNICODE_LETTERS = r"\p{L}"
 WORD_CHARACTERS = string.ascii_letters + string.digits + "_"
 LINE_SPACE = r"\t\n\r\f"
 
@@ -26,9 +27,9 @@ def tokens(text: Column | str) -> Column:
     return _split(F.regexp_replace(text, f"[{LINE_SPACE}]", " "), " ")
 
 
-def normalized(token: Column | str) -> Column:
-    """A token's ASCII letters in lower case, which may be none."""
-    return F.lower(F.regexp_replace(token, f"[^{LETTERS}]", ""))
+def normalized(token: Column | str, letters: str = LETTERS) -> Column:
+    """A token's letters in lower case, which may be none. ``letters`` is the inside of a character class."""
+    return F.lower(F.regexp_replace(token, f"[^{letters}]", ""))
 
 
 def words(text: Column | str) -> Column:

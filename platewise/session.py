@@ -18,7 +18,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # A job has more stages than the default cache holds, and evicted code has to be compiled anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Only ASCII is ever lowercased, and loading the Unicode case tables takes seconds per JVM.
+    # Java's own case tables do, and loading those of ICU takes seconds per JVM.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every expression quadruples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.jobs.merges import review_store
 from platewise.operators.cleaning import clean_text
 from platewise.operators.filters import filter_positive
-from platewise.operators.spelling import MODEL_SCHEMA, fit_spelling
+from platewise.operators.spelling import fit_spelling, with_forms
 from platewise.sources.deliveries import review_records
+from platewise.sources.scratch import materialize
 from platewise.sources.stages import write_once
 from platewise.sources.stored import AppendTable
 from platewise.streaming.job import StreamJob, first_deliveries
@@ -34,8 +35,11 @@ class CleanedReviews(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, training: DataFrame, dictionary: DataFrame):
         super().__init__(spark, folder)
-        spelling = write_once(spark, f"{folder}/spelling", fit_spelling(training, dictionary).write.parquet)
-        self._model = spark.read.schema(MODEL_SCHEMA).parquet(spelling)
+
+        def fit(path: str) -> None:
+            with_forms(materialize(fit_spelling(training, dictionary))).write.parquet(path)
+
+        self._model = spark.read.parquet(write_once(spark, f"{folder}/spelling", fit))
         self._cleaned = AppendTable(spark, f"{folder}/cleaned", "review_id bigint, user_id string, cleaned string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
