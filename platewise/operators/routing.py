@@ -21,7 +21,9 @@ from platewise.session import concurrently
 from platewise.sources.scratch import materialize, materialize_measuring
 
 AUDITED_VECTORS = 1000
-MOST_PROBES = 256
+
+# The audit first looks this far down each vector's list of cells, and further until it has seen enough.
+FIRST_AUDIT_DEPTH = 256
 
 _AUDITED_MATCHES = 20
 _STANDARD_ERRORS = 3.5
@@ -41,16 +43,24 @@ def _cells_and_bounds(right: DataFrame) -> tuple[DataFrame, Packed]:
     return cells.drop("length"), Packed.of(bounds.toDF("id", "term", "weight"))
 
 
-def _probes_needed(sample: Packed, right: Packed, cells: DataFrame, bounds: Packed, closeness: float) -> list[float]:
-    """For each sampled vector, how many cells it must visit to come within ``closeness`` of its best, ascending."""
+def _probes_needed(
+    sample: Packed, right: Packed, cells: DataFrame, bounds: Packed, closeness: float, share: float
+) -> int:
+    """How many cells safely more than a ``share`` of the sample must visit to come within ``closeness`` of its best."""
     matches = top_matches(sample, right, _AUDITED_MATCHES)
     near_best = matches.withColumn("best", F.max("score").over(Window.partitionBy("left_id"))).where(
         F.col("score") >= closeness * F.col("best")
     )
     good_cells = near_best.join(cells.withColumnRenamed("id", "right_id"), "right_id").select("left_id", "cell")
-    routes = top_matches(sample, bounds, MOST_PROBES, unit=False).withColumnRenamed("right_id", "cell")
-    places = good_cells.join(routes, ["left_id", "cell"], "left").groupBy("left_id").agg(F.min("place"))
-    return sorted(place or math.inf for _, place in places.collect())
+    depth, probes = FIRST_AUDIT_DEPTH, math.inf
+    while probes == math.inf:
+        routes = top_matches(sample, bounds, depth, unit=False).withColumnRenamed("right_id", "cell")
+        places = good_cells.join(routes, ["left_id", "cell"], "left").groupBy("left_id").agg(F.min("place"))
+        unseen = math.inf if depth < bounds.n_vectors else depth
+        needed = sorted(place or unseen for _, place in places.collect())
+        enough = len(needed) * share + _STANDARD_ERRORS * math.sqrt(len(needed) * share * (1 - share))
+        depth, probes = 4 * depth, max(needed[: math.ceil(enough)], default=1)
+    return probes
 
 
 def approximate_best_match(
@@ -59,16 +69,12 @@ def approximate_best_match(
     """One match per left vector with its true score, a ``share`` of them within ``closeness`` of their best.
 
     An exact search for a sample of the left vectors sets the number of cells to visit, with a margin
-    for sampling error. If even ``MOST_PROBES`` cells would not do, all are searched exactly.
+    for sampling error. There is no ceiling on that number.
     """
     queries, targets, (cells, bounds) = concurrently(
         left.sparkSession, lambda: Packed.of(left), lambda: Packed.of(right), lambda: _cells_and_bounds(right)
     )
     sample = queries.only(materialize(take_keys(queries.ids(), "id", AUDITED_VECTORS, seed)))
-    needed = _probes_needed(sample, targets, cells, bounds, closeness)
-    enough = len(needed) * share + _STANDARD_ERRORS * math.sqrt(len(needed) * share * (1 - share))
-    probes = max(needed[: math.ceil(enough)], default=1)
-    if probes > MOST_PROBES:
-        return top_matches(queries, targets).drop("place")
+    probes = _probes_needed(sample, targets, cells, bounds, closeness, share)
     routes = materialize(top_matches(queries, bounds, probes, unit=False).selectExpr("left_id id", "right_id cell"))
     return top_matches(queries, targets, within=(routes, cells)).drop("place")

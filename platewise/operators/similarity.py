@@ -17,7 +17,7 @@ from platewise.operators.features import unit_vectors
 from platewise.operators.joins import keep_keys, lookup
 from platewise.operators.ranking import highest_per_group
 from platewise.operators.tile_math import LEFT, RIGHT
-from platewise.operators.tiles import Packed, fitting_blocks, multiply_in_tiles
+from platewise.operators.tiles import Packed, fitting_blocks, multiply_in_tiles, multiply_in_triangle
 from platewise.session import for_each
 from platewise.sources.scratch import materialize
 
@@ -65,11 +65,13 @@ def _scores(
     only: DataFrame | None = None,
     within: Cells | None = None,
     unit: bool = True,
+    triangle: bool = False,
 ) -> DataFrame:
     """The scores that ``pick`` keeps, and all positive scores of any vector too long for a tile.
 
     There can only be a few of those, so they can afford a join on the term, which never gathers them.
     Pairs may be listed either to ``exclude`` them or to score ``only`` them, as ``pick`` expects.
+    With ``triangle``, both sides are the same and only pairs whose lower id is on the left are sure to come.
     """
     left, right = _pack_both(left, right)
     spark = left.segments.sparkSession
@@ -78,6 +80,8 @@ def _scores(
         listed = lookup(listed, within[RIGHT].withColumnRenamed("id", "right_id"), "right_id")
 
     def in_tiles(*sides: Packed) -> DataFrame:
+        if triangle:
+            return multiply_in_triangle(sides[LEFT], pick, values)
         if within:
             sides = for_each(spark, lambda role: sides[role].placed(within[role]), (LEFT, RIGHT))
         return multiply_in_tiles(*sides, pick, values, listed, unit)
@@ -138,7 +142,7 @@ def cross_cosine(left: Vectors, right: Vectors, min_score: float = 0.0) -> DataF
 def all_pairs_cosine(vectors: Vectors, min_score: float = 0.0) -> DataFrame:
     """The ``score`` of each two vectors with a common term, once, the lower id as ``left_id``."""
     pick = partial(tile_math.at_least, min_score=min_score, scale=SCORE_SCALE)
-    return _scores(vectors, vectors, pick).where("left_id < right_id").where(reaches("score", min_score))
+    return _scores(vectors, vectors, pick, triangle=True).where("left_id < right_id").where(reaches("score", min_score))
 
 
 def connecting_pairs(vectors: Vectors, min_score: float) -> DataFrame:
@@ -147,7 +151,7 @@ def connecting_pairs(vectors: Vectors, min_score: float) -> DataFrame:
     return _scores(vectors, vectors, pick).where("left_id != right_id").where(reaches("score", min_score))
 
 
-def _of_pairs(pairs: DataFrame, left: Vectors, right: Vectors, pick: Callable, values: dict[str, str]) -> DataFrame:
+def _of_pairs(pairs: DataFrame, left: Vectors, right: Vectors, pick: Callable, **options) -> DataFrame:
     """Send a left vector only to the right blocks that hold its partners, so the work follows the pairs."""
 
     def needed(side: Vectors, end: str) -> Vectors:
@@ -159,15 +163,16 @@ def _of_pairs(pairs: DataFrame, left: Vectors, right: Vectors, pick: Callable, v
     if blocks > 1:
         cell = block_of("right_id", blocks).alias("cell")
         within = tuple(materialize(pairs.select(F.col(end).alias("id"), cell).distinct()) for end in _PAIR)
-    return _scores(left, right, pick, values=values, only=pairs.select(_PAIR), within=within)
+    return _scores(left, right, pick, only=pairs.select(_PAIR), within=within, **options)
 
 
-def score_pairs(pairs: DataFrame, left: Vectors, right: Vectors) -> DataFrame:
+def score_pairs(pairs: DataFrame, left: Vectors, right: Vectors, unit: bool = True) -> DataFrame:
     """The ``score`` of distinct, stored pairs of ``left_id`` and ``right_id``, where it is positive."""
-    return _of_pairs(pairs, left, right, tile_math.listed_scores, _SCORE)
+    return _of_pairs(pairs, left, right, tile_math.listed_scores, unit=unit)
 
 
 def term_contributions(pairs: DataFrame, left: Packed, right: Packed) -> DataFrame:
     """Like ``score_pairs``, broken down into the ``contribution`` of each common ``term``."""
     values = {**_SCORE, "term": left.entries.schema["term"].dataType.simpleString()}
-    return _of_pairs(pairs, left, right, tile_math.listed_terms, values).withColumnRenamed("score", "contribution")
+    terms = _of_pairs(pairs, left, right, tile_math.listed_terms, values=values)
+    return terms.withColumnRenamed("score", "contribution")

@@ -148,6 +148,33 @@ def _dealt_to_tiles(left: Packed, right: Packed, listed: DataFrame | None) -> Da
     return assigned.drop("height", "width", "turn").repartitionById(tasks, "task")
 
 
+def _dealt_to_triangle(vectors: Packed, blocks: int) -> DataFrame:
+    """Each two blocks meet in one tile, the lower one on the left, and each block meets itself."""
+    tasks = tasks_for(vectors.segments.sparkSession, blocks * (blocks + 1) // 2)
+
+    def copies(role: int, others: str) -> DataFrame:
+        placed = _rows_to_copy(vectors, role).withColumn("own", block_of("id", blocks))
+        return placed.withColumn("other", F.expr(f"explode(sequence({others}))"))
+
+    rows = copies(LEFT, f"own, {blocks - 1}").unionByName(copies(RIGHT, "0, own"))
+    tile = "greatest(own, other) * (greatest(own, other) + 1) div 2 + least(own, other)"
+    assigned = rows.selectExpr("*", "0 AS cell", f"{tile} AS tile", f"int(tile % {tasks}) AS task")
+    return assigned.drop("own", "other").repartitionById(tasks, "task")
+
+
+def _picked(rows: DataFrame, pick: Callable[[Tile], Iterator[tuple]], values: dict[str, str], unit: bool) -> DataFrame:
+    id_type = rows.schema["id"].dataType.simpleString()
+    columns = {"left_id": id_type, "right_id": id_type, **values}
+
+    def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = Tile(pa.Table.from_batches(list(batches)), unit)
+        for row, col, *picked in pick(tile):
+            yield pa.record_batch([tile.left.ids.take(row), tile.right.ids.take(col), *picked], names=list(columns))
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    return rows.groupBy("task", "cell", "tile").applyInArrow(score_tile, schema)
+
+
 def multiply_in_tiles(
     left: Packed,
     right: Packed,
@@ -160,14 +187,12 @@ def multiply_in_tiles(
 
     Vectors are scaled to length 1 if ``unit``. Each of the distinct ``listed`` pairs goes to its tile.
     """
-    rows = _dealt_to_tiles(left, right, listed)
-    id_type = rows.schema["id"].dataType.simpleString()
-    columns = {"left_id": id_type, "right_id": id_type, **values}
+    return _picked(_dealt_to_tiles(left, right, listed), pick, values, unit)
 
-    def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = Tile(pa.Table.from_batches(list(batches)), unit)
-        for row, col, *picked in pick(tile):
-            yield pa.record_batch([tile.left.ids.take(row), tile.right.ids.take(col), *picked], names=list(columns))
 
-    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    return rows.groupBy("task", "cell", "tile").applyInArrow(score_tile, schema)
+def multiply_in_triangle(vectors: Packed, pick: Callable[[Tile], Iterator[tuple]], values: dict[str, str]) -> DataFrame:
+    """Like ``multiply_in_tiles`` of vectors with themselves, from half the tiles: a pair once, the lower id left."""
+    blocks = max(grid_shape(vectors, vectors))
+    pairs = _picked(_dealt_to_triangle(vectors, blocks), pick, values, unit=True)
+    once = pairs.where(F.expr("left_id < right_id") | (block_of("left_id", blocks) != block_of("right_id", blocks)))
+    return once.withColumns({"left_id": F.least("left_id", "right_id"), "right_id": F.greatest("left_id", "right_id")})

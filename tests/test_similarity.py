@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from platewise import settings
 from platewise.functions.text import space_separated
-from platewise.operators import matrix, near_pairs, routing, similarity
+from platewise.operators import matrix, near_pairs, routing, similarity, tiles
 from platewise.operators.components import connected_components
 from platewise.operators.documents import Documents
-from platewise.operators.features import fit_idf, term_frequency, weigh
+from platewise.operators.features import fit_idf, term_frequency, tfidf, weigh
 from platewise.operators.recommend import CANDIDATE_SEED, recommend
 from platewise.operators.sampling import sample_with_replacement
 from platewise.operators.tiles import Packed, grid_shape
@@ -134,6 +134,22 @@ def test_colliding_terms_add_up(spark):
     ]
 
 
+def test_weighting_takes_hot_terms_from_the_model_instead_of_a_census(huge, monkeypatch):
+    counts = term_frequency(documents(huge, BUSINESSES * 3)).stored()
+    monkeypatch.delattr("platewise.operators.joins.hot_keys")
+    assert tfidf(counts.rows, fit_idf(counts)).count() == 30
+
+
+def test_all_pairs_come_once_from_a_triangle_of_tiles(tiled):
+    vectors = random_vectors(17, 50)
+    packed = Packed.of(as_table(tiled, vectors))
+    expected = {(a, b): score for (a, b), score in cosines(vectors, vectors).items() if a < b}
+    assert_scores(similarity.all_pairs_cosine(packed), expected)
+    copies = tiles._dealt_to_triangle(packed, 4)
+    assert copies.select("tile").distinct().count() == 10
+    assert copies.select("id", "tile", "role").distinct().count() == 5 * len(vectors)
+
+
 def test_cross_cosine(tiled):
     left, right = random_vectors(1, 50), random_vectors(2, 30)
     scores = similarity.cross_cosine(as_table(tiled, left).repartition(5), as_table(tiled, right))
@@ -197,13 +213,23 @@ def test_prefix_filter_misses_no_pair(spark, threshold, candidates_per_entry):
     assert_scores(near_pairs.similar_pairs(as_table(spark, vectors), threshold), expected)
 
 
-def test_hashing_finds_pairs_at_the_threshold_whose_weights_differ_most(spark):
+@pytest.mark.parametrize("served, shape", [(50_000, (48, 3)), (20, (308, 5))])
+def test_hashing_finds_pairs_at_the_threshold_whose_weights_differ_most(spark, monkeypatch, served, shape):
+    monkeypatch.setattr(near_pairs, "_VECTORS_AT_THREE_ROWS", served)
+    assert near_pairs.band_shape(1000) == shape
     vectors = {
         2 * pair + flip: {2 * pair + flip: 2.0, 2 * pair + 1 - flip: 1.0} for pair in range(500) for flip in (0, 1)
     }
     assert near_pairs.approximate_similar_pairs(as_table(spark, vectors)).count() >= 450
 
 
+def test_a_crowd_of_copies_adds_only_its_own_pairs_to_the_candidates(spark):
+    loners, crowd = {key: {key: 1.0} for key in range(300)}, {key: {-1: 1.0, -2: 2.0} for key in range(300, 400)}
+    vectors = loners | crowd | {400: {-1: 1.0, -2: 2.0, -3: 0.7}}
+    candidates = near_pairs.minhash_candidates(Packed.of(as_table(spark, vectors)))
+    assert rows(candidates) == [(a, b) for a in range(300, 401) for b in range(a + 1, 401)]
+
+
 def test_a_crowd_of_copies_is_connected_by_few_links(spark):
     spark.conf.set(settings.TILE_VECTORS.name, 200)
     vectors = random_vectors(10, 100) | {key: {500: 1.0, 501: 2.0} for key in range(100, 400)}
@@ -231,11 +257,13 @@ def test_routing_keeps_its_promise_for_vectors_outside_the_audit(spark, monkeypa
     assert sum(score >= 0.9 * best[a] for a, _, score in found) >= 0.9 * len(best)
 
 
-def test_routing_gives_way_to_the_exact_search_when_too_many_cells_are_needed(spark, monkeypatch):
-    monkeypatch.setattr(routing, "MOST_PROBES", 1)
+def test_routing_visits_more_cells_when_a_first_audit_falls_short(spark, monkeypatch):
+    monkeypatch.setattr(routing, "FIRST_AUDIT_DEPTH", 1)
     left, right = random_vectors(12, 60), random_vectors(13, 60)
-    found = routing.approximate_best_match(as_table(spark, left), as_table(spark, right), closeness=0.999)
-    assert rows(found, "left_id", "right_id") == [(a, b) for a, _, b in best_places(cosines(left, right), 1)]
+    found = routing.approximate_best_match(as_table(spark, left), as_table(spark, right), closeness=1 - 1e-9)
+    scores = cosines(left, right)
+    best = {a: scores[a, b] for a, _, b in best_places(scores, 1)}
+    assert dict(rows(found, "left_id", "score")) == pytest.approx(best)
 
 
 def test_transposed_rows_hold_every_entry_once_and_in_order(huge):
@@ -248,3 +276,9 @@ def test_transposed_rows_hold_every_entry_once_and_in_order(huge):
         assert list(zip(positions, values)) == [
             (key, vector[term]) for key, vector in vectors.items() if term in vector
         ]
+
+
+def test_a_row_too_long_for_one_value_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(matrix, "MAX_ROW_ENTRIES", 9)
+    with pytest.raises(ValueError, match="has 10 entries"):
+        matrix.whole_rows(matrix.row_segments(spark.range(10).selectExpr("'the' AS row", "id AS col", "1D AS value")))
