@@ -14,7 +14,7 @@ from platewise.functions.hashing import DEFAULT_SEED
 from platewise.models.algebra import hashed_features, multiply
 from platewise.operators.features import unit_vectors
 from platewise.operators.ranking import top_k
-from platewise.sources.scratch import materialize, materialize_measuring
+from platewise.sources.scratch import materialize, materialize_measuring, rolling_scratch
 
 _HASHED_SLOTS = 2**16
 _HASHED_STEPS = 30
@@ -77,22 +77,24 @@ def cluster_vectors(vectors: DataFrame, k: int = 10, seed: int = DEFAULT_SEED) -
     """Group vectors by direction into ``k`` non-empty clusters, or fewer if there are fewer directions."""
     unit = materialize(unit_vectors(vectors.select("id", "term", "weight")))
     members = _rough_clusters(unit, k, seed)
-    while True:
-        sums, compared = _compare_with_centres(unit, materialize(members), k)
-        compared, counts = materialize_measuring(
-            compared,
-            vectors=F.count("*"),
-            restless=F.count_if(F.col("best") > F.col("score") + _MARGIN),
-            misfits=F.count_if(F.col("score") < _SAME_DIRECTION),
-            **{f"size{cluster}": F.expr(f"count_if(cluster = {cluster})") for cluster in range(k)},
-        )
-        empty = [cluster for cluster in range(k) if not counts[f"size{cluster}"]]
-        if empty and counts["misfits"]:
-            members = _refill(compared, empty)
-        elif counts["restless"] > _RESTLESS_SHARE * counts["vectors"]:
-            members = compared.selectExpr("id", "if(best > score, nearest, cluster) AS cluster")
-        else:
-            break
+    with rolling_scratch(vectors.sparkSession) as next_turn:
+        while True:
+            next_turn()
+            sums, compared = _compare_with_centres(unit, materialize(members), k)
+            compared, counts = materialize_measuring(
+                compared,
+                vectors=F.count("*"),
+                restless=F.count_if(F.col("best") > F.col("score") + _MARGIN),
+                misfits=F.count_if(F.col("score") < _SAME_DIRECTION),
+                **{f"size{cluster}": F.expr(f"count_if(cluster = {cluster})") for cluster in range(k)},
+            )
+            empty = [cluster for cluster in range(k) if not counts[f"size{cluster}"]]
+            if empty and counts["misfits"]:
+                members = _refill(compared, empty)
+            elif counts["restless"] > _RESTLESS_SHARE * counts["vectors"]:
+                members = compared.selectExpr("id", "if(best > score, nearest, cluster) AS cluster")
+            else:
+                break
     names = F.broadcast(compared.groupBy("cluster").agg(F.min("id").alias("cluster_id"), F.count("*").alias("size")))
     totals = sums.select("term", F.posexplode("vector").alias("cluster", "total")).where("total != 0")
     return Clustering(

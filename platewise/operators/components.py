@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.operators.joins import lookup
-from platewise.sources.scratch import materialize
+from platewise.sources.scratch import materialize, rolling_scratch
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -33,7 +33,9 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Give each distinct ``id`` the lowest id that ``left_id``-``right_id`` links lead to, as ``group_id``."""
     ordered = links.selectExpr("greatest(left_id, right_id) AS high", "least(left_id, right_id) AS low")
     edges = materialize(ordered.where("high > low").distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+    with rolling_scratch(links.sparkSession) as next_turn:
+        while not _only_stars(edges):
+            next_turn()
+            edges = materialize(_small_star(materialize(_large_star(edges))))
     labelled = nodes.join(edges.withColumnRenamed("high", "id"), "id", "left")
     return labelled.selectExpr("id", "coalesce(low, id) AS group_id")

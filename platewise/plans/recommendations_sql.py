@@ -1,18 +1,24 @@
 """DuckDB SQL for the exact results of ``recommendations``."""
 
 from platewise.plans import sql_parts as sql
+from platewise.plans.intake_sql import MERGE_BUSINESS_FILES_SQL, MERGE_REVIEW_FILES_SQL
 
 _ALL_SCORES = f"{sql.VECTORS}, {sql.SCORES}"
 _UNVISITED = "scores ANTI JOIN reviews USING (user_id, business_id)"
 
-_HOLDOUT = f"""
+
+def _holdout(uses: str = sql.USES) -> str:
+    return f"""
     history AS (SELECT * FROM reviews WHERE posted_at < '2024-01-01'),
-    {sql.documents("history")}, {sql.USES}, {sql.weights()}, {sql.SCORES}, {sql.ONCE},
+    {sql.documents("history")}, {uses}, {sql.weights()}, {sql.SCORES}, {sql.ONCE},
     discoveries AS (
         SELECT * FROM once ANTI JOIN history USING (user_id, business_id) WHERE posted_at >= '2024-01-01'
         AND user_id IN (SELECT id FROM docs WHERE side = 'user')
         AND business_id IN (SELECT id FROM docs WHERE side = 'business'))"""
 
+
+_HOLDOUT = _holdout()
+
 _TEXT_LISTS = f"""lists AS (
     SELECT user_id, business_id, {sql.PLACE} FROM scores ANTI JOIN history USING (user_id, business_id)
     {sql.first(10, "user_id", sql.BEST_BUSINESS)})"""
@@ -46,6 +52,18 @@ def _hits(lists: str) -> str:
     LEFT JOIN {lists} USING (user_id, business_id) GROUP BY user_id"""
 
 
+def holdout_summary(uses: str) -> str:
+    """The held-out measures of the recommender when ``uses`` defines the profiles' terms."""
+    return sql.statement(
+        _holdout(uses),
+        _TEXT_LISTS,
+        f"""SELECT (SELECT count(*) FROM idf WHERE scope = 'business') AS n_terms,
+               coalesce(sum(n_targets), 0)::BIGINT AS n_targets, coalesce(sum(n_hits), 0)::BIGINT AS n_hits,
+               avg(coalesce(1 / first_hit, 0)) AS mrr
+        FROM ({_hits("lists")})""",
+    )
+
+
 RECOMMEND_EVERYONE_SQL = sql.statement(
     sql.DOCUMENTS,
     sql.USES,
@@ -153,3 +171,42 @@ SIMILARITY_BY_LATER_RATING_SQL = sql.statement(
     f"""SELECT floor({sql.STARS})::BIGINT AS rating, count(*) AS n_reviews, avg(coalesce(score, 0)) AS mean_score
     FROM discoveries LEFT JOIN scores USING (user_id, business_id) WHERE {sql.STARS} BETWEEN 1 AND 5 GROUP BY ALL""",
 )
+
+
+def _matches_in(reviews: str, businesses: str) -> str:
+    """The best matches in one state of the tables, under the ``fitted`` weighting."""
+    return sql.statement(
+        sql.documents(reviews, businesses=businesses),
+        sql.USES,
+        """units AS (
+            SELECT *, weight / sqrt(sum(weight * weight) OVER (PARTITION BY side, id)) AS unit_weight FROM (
+                SELECT side, id, word, count(*) * idf AS weight FROM uses JOIN fitted USING (side, word)
+                GROUP BY side, id, word, idf))""",
+        sql.SCORES,
+        sql.BEST,
+        "SELECT * FROM best",
+    )
+
+
+_STARTING_IDF = sql.statement(
+    sql.documents("once", businesses="listed"),
+    sql.USES,
+    sql.weights(),
+    "SELECT scope AS side, word, idf FROM idf WHERE idf > 0",
+)
+
+REFRESH_RECOMMENDATIONS_SQL = sql.statement(
+    sql.ONCE,
+    f"listed AS (SELECT * FROM businesses {sql.first(1, 'business_id', 'name, city, is_open, categories')})",
+    f"new_reviews AS MATERIALIZED ({MERGE_REVIEW_FILES_SQL})",
+    f"new_businesses AS MATERIALIZED ({MERGE_BUSINESS_FILES_SQL})",
+    f"fitted AS MATERIALIZED ({_STARTING_IDF})",
+    f"earlier AS (SELECT user_id, business_id AS old_business_id FROM ({_matches_in('once', 'listed')}))",
+    f"later AS ({_matches_in('new_reviews', 'new_businesses')})",
+    f"""SELECT user_id, old_business_id, business_id, score, CASE
+        WHEN old_business_id IS NULL THEN 'added' WHEN business_id IS NULL THEN 'removed'
+        WHEN business_id = old_business_id THEN 'kept'
+        WHEN old_business_id IN (SELECT business_id FROM new_reviews WHERE {sql.is_restaurant("new_businesses")})
+        THEN 'changed' ELSE 'withdrawn' END AS status
+    FROM earlier FULL JOIN later USING (user_id)""",
+)

@@ -40,14 +40,18 @@ def first(n: int, per: str, order: str) -> str:
     return f"WINDOW ranking AS (PARTITION BY {per} ORDER BY {order}) QUALIFY row_number() OVER ranking <= {n}"
 
 
+def is_restaurant(businesses: str) -> str:
+    return f"""business_id IN (
+        SELECT business_id FROM {businesses} WHERE is_open = '1' AND contains(categories, 'Restaurant'))"""
+
+
 PLACE = "row_number() OVER ranking AS place"
 BEST_BUSINESS = "round(score, 9) DESC, business_id"
 
 STARS = r"(CASE WHEN regexp_full_match(trim(stars, ' '), '[0-9]+(\.[0-9]+)?') THEN trim(stars, ' ')::DOUBLE END)"
 IS_POSITIVE = f"coalesce({STARS} > 3, false)"
 IS_LIKED = f"({IS_POSITIVE} AND user_id IS NOT NULL)"
-IS_RESTAURANT = """business_id IN (
-    SELECT business_id FROM businesses WHERE is_open = '1' AND contains(categories, 'Restaurant'))"""
+IS_RESTAURANT = is_restaurant("businesses")
 STOP_WORDS = f"(SELECT unnest({words('word')}) FROM stop_words)"
 
 ONCE = "once AS (SELECT DISTINCT * FROM reviews)"
@@ -55,13 +59,13 @@ REVIEW_WORDS = f"""vocabulary AS (
     SELECT word, count(*) AS n FROM (SELECT unnest({words("text")}) AS word FROM reviews) GROUP BY word)"""
 
 
-def documents(source: str = "reviews", min_user: int = 1, min_business: int = 1) -> str:
+def documents(source: str = "reviews", min_user: int = 1, min_business: int = 1, businesses: str = "businesses") -> str:
     """``docs(side, id, text)``: the reviews of every profile that has enough of them."""
     return f"""docs AS (
         SELECT 'user' AS side, user_id AS id, text FROM {source} WHERE {IS_LIKED}
         QUALIFY count(*) OVER (PARTITION BY user_id) >= {min_user}
         UNION ALL
-        SELECT 'business', business_id, text FROM {source} WHERE {IS_RESTAURANT}
+        SELECT 'business', business_id, text FROM {source} WHERE {is_restaurant(businesses)}
         QUALIFY count(*) OVER (PARTITION BY business_id) >= {min_business})"""
 
 

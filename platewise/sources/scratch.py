@@ -6,7 +6,7 @@ optimizer its true size. Only folders created here are ever removed.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -31,6 +31,12 @@ def _unique(parent: str, name: str) -> str:
     return f"{parent}/platewise-{name}-{uuid.uuid4().hex}"
 
 
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``_unique`` named in this run."""
+    system, location = locate(spark, folder)
+    system.delete(location, True)
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder that lasts until the application or the enclosing scope ends."""
     scope = _scope.get()
@@ -51,8 +57,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(entered)
-        system, location = locate(spark, folder)
-        system.delete(location, True)
+        _remove_own(spark, folder)
+
+
+@contextmanager
+def rolling_scratch(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """Gives a loop a function to call as each turn begins. Only that turn's tables and the last one's are kept."""
+    parent, turns = scratch_folder(spark, "loop"), []
+
+    def next_turn() -> None:
+        turns.append(_unique(parent, "turn"))
+        _scope.set(turns[-1])
+        if len(turns) > 2:
+            _remove_own(spark, turns.pop(0))
+
+    entered = _scope.set(parent)
+    try:
+        yield next_turn
+    finally:
+        _scope.reset(entered)
 
 
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:

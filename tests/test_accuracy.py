@@ -219,3 +219,11 @@ def test_word_vectors_recommend_restaurants_that_read_alike(result, ask):
 def test_blend_gives_every_user_five_new_restaurants(result, ask):
     assert_lists_of_unvisited_restaurants(result, ask)
     assert set(result.user_id) == set(ask(f"SELECT user_id FROM reviews WHERE {sql.IS_LIKED}").user_id)
+
+
+@checks("compare_learned_recommenders", "sample")
+def test_learned_recommenders_hold_up_on_held_out_likes(result):
+    hits = result.set_index("method").n_hits
+    assert result.n_targets.nunique() == 1 and hits.text > 0
+    assert hits.word_vectors >= 0.8 * hits.text
+    assert hits.blended >= hits.text

@@ -12,9 +12,11 @@ from platewise.models import metrics
 from platewise.models.algebra import as_entries
 from platewise.models.blend import Blend, popularity
 from platewise.models.clusters import cluster_vectors
+from platewise.models.fitting import NotSettledError
 from platewise.models.latent import LatentSpace, RandomProjection
 from platewise.models.naive_bayes import NaiveBayes
 from platewise.models.ratings import RatingModel, rated_reviews
+from platewise.models.topics import TopicModel
 from platewise.operators.evaluation import Holdout, hit_counts, holdout_hits
 from platewise.operators.recommend import as_recommendations
 from platewise.operators.similarity import cross_cosine, top_matches
@@ -77,6 +79,27 @@ def test_latent_space_stops_at_the_rank(spark):
     assert space.singular_values == pytest.approx([2, 1])
 
 
+def test_a_fit_that_misses_its_tolerance_fails(spark):
+    cells = spark.range(400).selectExpr("id % 20 AS a", "id div 20 AS b", "1D + pmod(hash(id), 5) AS c")
+    with pytest.raises(NotSettledError, match="after 1 passes"):
+        LatentSpace.fit(cells.toDF("id", "term", "weight"), 3, spare=0, max_passes=1)
+    with pytest.raises(NotSettledError, match="after 2 passes"):
+        RatingModel.fit(cells.toDF("user_id", "business_id", "rating"), tolerance=1e-12, max_sweeps=2)
+
+
+def test_topics_are_learned_from_every_word_of_every_document(huge, tmp_path):
+    rng = random.Random(2)
+    texts = [["food", *rng.sample(CUISINES[doc % 3], 5)] for doc in range(600)]
+    uses = [(doc, word, rng.randint(1, 3)) for doc, text in enumerate(texts) for word in text]
+    counts = table(huge, "id int, term string, tf bigint", *uses, (0, "rare", 1))
+    TopicModel.fit(counts, k=3).save(str(tmp_path / "model"))
+    model = TopicModel.load(huge, str(tmp_path / "model"))
+    learned = {term: sum(vector) for term, vector in rows(model.terms)}
+    assert learned == pytest.approx(dict(counts.groupBy("term").sum("tf").collect()), abs=0.05)
+    assert sorted(sorted(words.split()) for _, words in rows(model.descriptions(7))) == sorted(map(sorted, CUISINES))
+    assert len({(doc % 3, np.argmax(vector)) for doc, vector in rows(model.words_by_topic(counts))}) == 3
+
+
 def test_saved_word_vectors_match_profiles_that_share_no_word(spark, tmp_path):
     corpus = entries(spark, a="taco burrito", b="taco burrito salsa", c="sushi ramen", d="sushi ramen miso")
     LatentSpace.fit(corpus, 2).save(str(tmp_path / "space"))
