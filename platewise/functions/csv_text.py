@@ -8,6 +8,9 @@ which keeps matching linear and off the call stack for fields of any length.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What precedes a quote inside a quoted field: another quote, or in Spark's default dialect a backslash.
+DOUBLED_QUOTES, BACKSLASH = '"', "\\"
+
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
 _SOUND_FIELD = rf'(?:{_OPEN_QUOTE}"|(?!")[^,]*+)'
 _ANY_FIELD = rf'(?:{_OPEN_QUOTE}"?+)?+[^,\n]*+'
@@ -40,3 +43,24 @@ def unquoted(field: Column) -> Column:
     """A field's value. Empty fields are null, quoted or not."""
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
+
+
+def _escaped_character(escape: str) -> str:
+    """A pattern for a quote or an escape that is escaped, with that character as its group."""
+    literal = rf"\x{{{ord(escape):x}}}"
+    return f'{literal}(["{literal}])'
+
+
+def leaves_quote_open(line: Column | str, escape: str) -> Column:
+    """Whether a line has an odd number of unescaped quotes, so that it opens or closes a value that spans lines."""
+    bare = line if escape == DOUBLED_QUOTES else F.regexp_replace(line, _escaped_character(escape), "")
+    return (F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit('"')))) % 2 == 1
+
+
+def quoted_values(line: Column | str, escape: str) -> Column:
+    """The values of a line whose fields are all quoted or empty, or else null. Empty fields are null."""
+    escaped = _escaped_character(escape)
+    field = rf'(?:"((?:[^"\x{{{ord(escape):x}}}]++|{escaped})*+)")?+'
+    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{field},"), 1)
+    values = F.transform(raw, lambda value: F.when(value != "", F.regexp_replace(value, escaped, "$1")))
+    return F.when(F.regexp_like(line, F.lit(rf"\A{field}(?:,{field})*+\z")), values)

@@ -1,9 +1,15 @@
-"""Building text profiles from CSV reviews, and cleaning them."""
+"""Building text profiles from CSV reviews, and cleaning them.
 
+A job's ``escape`` and ``line_per_record`` describe its CSV inputs, as ``read_checked_csv`` explains.
+"""
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.functions.csv_text import DOUBLED_QUOTES
 from platewise.functions.hashing import DEFAULT_SEED
+from platewise.models.cleaner import apply_cleaner
 from platewise.operators.cleaning import clean_text
 from platewise.operators.profiles import (
     BUSY_RESTAURANT_REVIEWS,
@@ -13,22 +19,23 @@ from platewise.operators.profiles import (
     user_profiles,
 )
 from platewise.operators.sampling import DEFAULT_FRACTION
-from platewise.operators.spelling import fit_spelling
-from platewise.sources.files import read_csv_multiline, read_lines, write_csv
-from platewise.sources.filesystem import require_absent
+from platewise.operators.spelling import MODEL_SCHEMA, fit_spelling
+from platewise.session import concurrently
+from platewise.sources.files import read_checked_csv, read_lines, write_csv
+from platewise.sources.filesystem import exists, require_absent
 from platewise.sources.scratch import materialize
 from platewise.sources.tables import write_table
 
 REVIEW_ORDER = "position"
 
 
-def load_reviews(spark: SparkSession, path: str) -> DataFrame:
+def load_reviews(spark: SparkSession, path: str, **dialect) -> DataFrame:
     """Parse CSV reviews once into a stored table, since counting and grouping each read them.
 
     ``position`` orders numeric ids as numbers and others as text. A file without a ``review_id``
     column gets ids from the content of its rows.
     """
-    raw = read_csv_multiline(spark, path)
+    raw = read_checked_csv(spark, path, **dialect)
     if "review_id" not in raw.columns:
         raw = raw.withColumn("review_id", F.md5(F.to_json(F.struct("*"))))
     used = [name for name in ("review_id", "user_id", "business_id", "stars", "text") if name in raw.columns]
@@ -37,9 +44,9 @@ def load_reviews(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_profiles(spark: SparkSession, path: str, key: str) -> DataFrame:
+def read_profiles(spark: SparkSession, path: str, key: str, **dialect) -> DataFrame:
     """Read a CSV folder of the key and ``reviews``. A profile without text is the empty string."""
-    return read_csv_multiline(spark, path, f"{key} string, reviews string").fillna("", ["reviews"])
+    return read_checked_csv(spark, path, f"{key} string, reviews string", **dialect).fillna("", ["reviews"])
 
 
 def write_profiles(profiles: DataFrame, path: str, key: str) -> None:
@@ -56,14 +63,16 @@ def group_user_reviews(
     output: str,
     *,
     n_reviews: int = PROLIFIC_USER_REVIEWS,
-    n_users: int = COHORT_SIZE,
+    n_users: int | None = COHORT_SIZE,
     at_least: bool = False,
     seed: int | None = None,
+    escape: str = DOUBLED_QUOTES,
+    line_per_record: bool = False,
 ) -> None:
     """Write one profile of positive reviews for each user of a small cohort."""
     require_absent(spark, output)
-    profiles = user_profiles(load_reviews(spark, reviews), n_reviews, n_users, at_least, seed, REVIEW_ORDER)
-    write_profiles(profiles, output, "user_id")
+    parsed = load_reviews(spark, reviews, escape=escape, line_per_record=line_per_record)
+    write_profiles(user_profiles(parsed, n_reviews, n_users, at_least, seed, REVIEW_ORDER), output, "user_id")
 
 
 def group_business_reviews(
@@ -75,13 +84,16 @@ def group_business_reviews(
     min_reviews: int = BUSY_RESTAURANT_REVIEWS,
     fraction: float | None = DEFAULT_FRACTION,
     seed: int = DEFAULT_SEED,
+    escape: str = DOUBLED_QUOTES,
+    line_per_record: bool = False,
 ) -> DataFrame:
     """Write one profile for each busy open restaurant, from a sample of its reviews."""
     require_absent(spark, output)
-    listed = read_csv_multiline(spark, businesses)
-    profiles = materialize(
-        business_profiles(listed, load_reviews(spark, reviews), min_reviews, fraction, seed, REVIEW_ORDER)
+    dialect = {"escape": escape, "line_per_record": line_per_record}
+    listed, parsed = concurrently(
+        spark, lambda: read_checked_csv(spark, businesses, **dialect), lambda: load_reviews(spark, reviews, **dialect)
     )
+    profiles = materialize(business_profiles(listed, parsed, min_reviews, fraction, seed, REVIEW_ORDER))
     write_profiles(profiles, output, "business_id")
     return profiles
 
@@ -92,17 +104,53 @@ def fit_spelling_model(spark: SparkSession, training: str, dictionary: str, outp
     return write_table(learn_spelling(spark, training, dictionary), output)
 
 
-def _clean_profiles(spark: SparkSession, key: str, profiles: str, training: str, dictionary: str, output: str) -> None:
+def clean_user_profiles(
+    spark: SparkSession,
+    profiles: str,
+    training: str,
+    dictionary: str,
+    output: str,
+    *,
+    escape: str = DOUBLED_QUOTES,
+    line_per_record: bool = False,
+) -> None:
+    """Tokenize, normalize, spell-correct and stem user profiles."""
     require_absent(spark, output)
-    model = learn_spelling(spark, training, dictionary)
-    write_profiles(clean_text(read_profiles(spark, profiles, key), model), output, key)
+    raw = read_profiles(spark, profiles, "user_id", escape=escape, line_per_record=line_per_record)
+    write_profiles(clean_text(raw, learn_spelling(spark, training, dictionary)), output, "user_id")
 
 
-def clean_user_profiles(spark: SparkSession, profiles: str, training: str, dictionary: str, output: str) -> None:
-    """Tokenize, normalize, spell-correct and stem user profiles."""
-    _clean_profiles(spark, "user_id", profiles, training, dictionary, output)
+def clean_business_profiles(
+    spark: SparkSession,
+    profiles: str,
+    training: str,
+    dictionary: str,
+    output: str,
+    *,
+    escape: str = DOUBLED_QUOTES,
+    line_per_record: bool = False,
+) -> None:
+    """Tokenize, normalize, spell-correct and stem business profiles."""
+    require_absent(spark, output)
+    raw = read_profiles(spark, profiles, "business_id", escape=escape, line_per_record=line_per_record)
+    write_profiles(clean_text(raw, learn_spelling(spark, training, dictionary)), output, "business_id")
 
 
-def clean_business_profiles(spark: SparkSession, profiles: str, training: str, dictionary: str, output: str) -> None:
-    """Tokenize, normalize, spell-correct and stem business profiles."""
-    _clean_profiles(spark, "business_id", profiles, training, dictionary, output)
+def clean_with_model(
+    spark: SparkSession,
+    profiles: str,
+    model: str,
+    output: str,
+    *,
+    key: str = "user_id",
+    escape: str = DOUBLED_QUOTES,
+    line_per_record: bool = False,
+) -> None:
+    """Clean profiles without fitting, by a saved cleaning pipeline or the table of fit-spelling-model."""
+    require_absent(spark, output)
+    raw = read_profiles(spark, profiles, key, escape=escape, line_per_record=line_per_record)
+    if exists(spark, f"{model}/stages"):
+        cleaned = apply_cleaner(PipelineModel.load(model), raw, "reviews")
+    else:
+        cleaned = clean_text(raw, spark.read.schema(MODEL_SCHEMA).parquet(model))
+    write_profiles(cleaned, output, key)

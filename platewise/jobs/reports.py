@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewise.functions.csv_text import DOUBLED_QUOTES
 from platewise.operators import ranking, text
-from platewise.sources.files import read_csv_multiline, read_lines, write_counts_text, write_csv
+from platewise.sources.files import read_checked_csv, read_lines, write_counts_text, write_csv
 from platewise.sources.filesystem import require_absent
 from platewise.sources.scratch import materialize
 
@@ -14,9 +15,19 @@ def word_count(spark: SparkSession, lines: str, output: str, *, files: int = 1,
     write_counts_text(text.word_count(read_lines(spark, lines), keep_empty=keep_empty), output, files)
 
 
-def top_users(spark: SparkSession, users: str, output: str, *, k: int = 10, order: str = "numeric") -> DataFrame:
+def top_users(
+    spark: SparkSession,
+    users: str,
+    output: str,
+    *,
+    k: int = 10,
+    order: str = "numeric",
+    escape: str = DOUBLED_QUOTES,
+    line_per_record: bool = False,
+) -> DataFrame:
     """Write the users with the highest declared review count as CSV, highest first."""
     require_absent(spark, output)
-    top = materialize(ranking.top_users(read_csv_multiline(spark, users), k, order))
+    listed = read_checked_csv(spark, users, escape=escape, line_per_record=line_per_record)
+    top = materialize(ranking.top_users(listed, k, order))
     write_csv(top.coalesce(1).sortWithinPartitions("place").drop("place"), output)
     return top

@@ -3,24 +3,25 @@
 Users and restaurants are each weighted by an IDF model of their own side unless said otherwise.
 """
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.hashing import DEFAULT_FEATURES
+from platewise.functions.hashing import DEFAULT_FEATURES, feature_bucket
 from platewise.functions.text import ascii_lower, space_separated
 from platewise.operators.cleaning import cleaning_lexicon
 from platewise.operators.documents import Documents, profile_texts, restaurant_documents, user_documents
 from platewise.operators.features import TermCounts, fit_idf, term_frequency, tfidf, weigh
-from platewise.operators.joins import attach_names, lookup
+from platewise.operators.joins import attach_names, least_names, lookup
 from platewise.operators.ranking import highest_per_group
 from platewise.operators.sampling import DEFAULT_FRACTION, sample_with_replacement
-from platewise.operators.similarity import term_contributions, top_matches
+from platewise.operators.similarity import Vectors, term_contributions, top_matches
 from platewise.operators.text import listed_words
 from platewise.operators.tiles import Packed
 from platewise.session import concurrently, for_each
-from platewise.sources.scratch import materialize, materialize_measuring
+from platewise.sources.scratch import materialize
 
 # Differs from the seed that samples reviews, so that the two samples are independent.
 CANDIDATE_SEED = 43
@@ -55,7 +56,7 @@ def as_recommendations(matches: DataFrame) -> DataFrame:
     return matches.withColumnsRenamed({"left_id": "user_id", "right_id": "business_id"})
 
 
-def best_restaurants(users: DataFrame, restaurants: DataFrame) -> DataFrame:
+def best_restaurants(users: Vectors, restaurants: Vectors) -> DataFrame:
     """``user_id``, the most similar ``business_id`` and the ``score``, for users with a positive one."""
     return as_recommendations(top_matches(users, restaurants)).drop("place")
 
@@ -66,14 +67,19 @@ def unvisited_restaurants(reviews: DataFrame, users: DataFrame, restaurants: Dat
     return as_recommendations(matches).select("user_id", "place", "business_id", "score")
 
 
+def weigh_sample(counts: DataFrame, ids: DataFrame, fraction: float, seed: int = CANDIDATE_SEED) -> DataFrame:
+    """Vectors from stored counts for a sample of the ids, drawn with replacement. A copy counts again in the IDF."""
+    draws = partial(sample_with_replacement, key="id", fraction=fraction, seed=seed)
+    idf = materialize(fit_idf(TermCounts(draws(counts), draws(ids).count())))
+    return tfidf(draws(counts).where("draw = 1").drop("draw"), idf)
+
+
 def sampled_vectors(
     docs: Documents, fraction: float = DEFAULT_FRACTION, seed: int = CANDIDATE_SEED, **counting
 ) -> DataFrame:
-    """Vectors for a sample of documents drawn with replacement. A copy counts again in the IDF model."""
-    draws = partial(sample_with_replacement, key="id", fraction=fraction, seed=seed)
-    drawn, size = materialize_measuring(draws(docs.ids()), copies=F.count("*"))
-    once = term_frequency(Documents(docs.texts, drawn.where("draw = 1").select("id")), **counting).stored()
-    return tfidf(once.rows, materialize(fit_idf(TermCounts(draws(once.rows), size["copies"]))))
+    """``weigh_sample`` for documents, of which only the drawn ones are counted."""
+    drawn = materialize(sample_with_replacement(docs.ids(), "id", fraction, seed).where("draw = 1").select("id"))
+    return weigh_sample(term_frequency(Documents(docs.texts, drawn), **counting).stored().rows, drawn, fraction, seed)
 
 
 def shared_idf_vectors(user_docs: Documents, restaurant_docs: Documents) -> list[DataFrame]:
@@ -98,14 +104,20 @@ def pruned_vectors(
     return for_each(user_docs.spark, vectors, [users, restaurants])
 
 
+def cleaned_counts(
+    sides: Sequence[Documents], spelling: DataFrame, num_features: int | None = None
+) -> list[TermCounts]:
+    """Each side's counts of corrected stems, or of their hash buckets. No text is ever rewritten."""
+    spelling, counts = concurrently(spelling.sparkSession, lambda: materialize(spelling), lambda: side_counts(*sides))
+    used = reduce(DataFrame.union, (tf.rows.selectExpr("term AS word") for tf in counts))
+    replacement = F.col("stem") if num_features is None else feature_bucket("stem", num_features)
+    stems = cleaning_lexicon(materialize(used.distinct()), spelling).select("word", replacement)
+    return for_each(spelling.sparkSession, lambda tf: tf.mapped(stems.toDF("term", "replacement")), counts)
+
+
 def cleaned_vectors(user_docs: Documents, restaurant_docs: Documents, spelling: DataFrame) -> list[DataFrame]:
-    """Both sides' vectors over corrected stems. Counts are cleaned, so no text is ever rewritten."""
-    spelling, (users, restaurants) = concurrently(
-        user_docs.spark, lambda: materialize(spelling), lambda: side_counts(user_docs, restaurant_docs)
-    )
-    vocabulary = materialize(users.rows.unionByName(restaurants.rows).selectExpr("term AS word").distinct())
-    stems = cleaning_lexicon(vocabulary, spelling).selectExpr("word AS term", "stem AS replacement")
-    return for_each(user_docs.spark, lambda tf: weigh(tf.mapped(stems)), [users, restaurants])
+    """Both sides' vectors over corrected stems."""
+    return for_each(user_docs.spark, weigh, cleaned_counts([user_docs, restaurant_docs], spelling))
 
 
 def recommend(
@@ -115,10 +127,12 @@ def recommend(
     users: DataFrame,
     fraction: float | None = None,
     num_features: int | None = DEFAULT_FEATURES,
+    keep_unmatched: bool = False,
 ) -> DataFrame:
     """Match cleaned profiles over hashed terms and name both sides. Unlisted ids get no row.
 
     With a ``fraction``, only a sample of the business profiles, drawn with replacement, takes part.
+    With ``keep_unmatched``, a listed user who is left without a business gets a row of nulls for it.
     """
     counting = {"split": space_separated, "num_features": num_features}
     user_docs = profile_texts(user_profiles, "user_id")
@@ -131,6 +145,9 @@ def recommend(
 
     vectors = concurrently(users.sparkSession, lambda: weigh(term_frequency(user_docs, **counting)), business_vectors)
     named = attach_names(best_restaurants(*vectors), users, businesses)
+    if keep_unmatched:
+        listed = user_docs.ids().toDF("user_id").join(least_names(users, "user_id", "user_name"), "user_id")
+        named = listed.join(named.drop("user_name"), "user_id", "left")
     return named.select("user_name", "user_id", "business_name", "business_id", "score")
 
 

@@ -27,6 +27,7 @@ __all__ = [
     "clean_business_profiles",
     "recommend_from_profiles",
     "recommend_from_reviews",
+    "measure_sampling_loss",
     "export_reviews_csv",
 ]
 
@@ -128,6 +129,11 @@ def recommend_from_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     return recommend.recommend_from_reviews(spark, *inputs, f"{folder}/stages")
 
 
+def measure_sampling_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every user's match with no, one and both samples of the restaurant side, and its score without sampling."""
+    return recommend.measure_sampling_loss(spark, sf_dir, f"{output_folder(spark)}/runs", keep_unmatched=True)
+
+
 def export_reviews_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The reviews as they come back from a CSV export: unchanged, but for empty strings becoming null."""
     (exported,) = export_files(spark, sf_dir, output_folder(spark), "reviews")

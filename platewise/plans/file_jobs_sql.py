@@ -16,6 +16,8 @@ _BUSY_RESTAURANTS = f"""business_profiles AS (
         SELECT *, unnest(range({sql.draws("review_id", 42)})) FROM (
             SELECT * FROM csv WHERE {sql.IS_RESTAURANT} QUALIFY count(*) OVER (PARTITION BY business_id) >= 1000))
     GROUP BY business_id)"""
+_BUCKETS = """buckets AS (
+    SELECT side, id, hash % 1048576 AS word FROM uses JOIN lexicon USING (word) JOIN hashes ON term = stem)"""
 
 
 def _cleaned_profiles(profiles: str, source: str, key: str) -> str:
@@ -36,8 +38,7 @@ def _named_matches(user_profiles: str) -> str:
         sql.USES,
         sql.LEXICON,
         sql.hashes("lexicon", "stem"),
-        """buckets AS (
-            SELECT side, id, hash % 1048576 AS word FROM uses JOIN lexicon USING (word) JOIN hashes ON term = stem)""",
+        _BUCKETS,
         sql.weights("buckets"),
         sql.SCORES,
         sql.BEST,
@@ -48,6 +49,40 @@ def _named_matches(user_profiles: str) -> str:
     )
 
 
+def sampling_loss(min_reviews: int) -> str:
+    """A drawn profile's copies are told apart by a digit after the id."""
+    restaurants = {
+        "whole": "SELECT 'business', business_id || 0, text FROM busy",
+        "reviews": "SELECT 'business', business_id || 0, text FROM drawn",
+        "both": f"SELECT 'business', business_id || unnest(range({sql.draws('business_id', 43)})), text FROM drawn",
+    }
+
+    def vectors(run: str) -> str:
+        users = f"SELECT 'user' AS side, user_id AS id, text FROM csv WHERE {sql.IS_LIKED}"
+        docs = f"docs AS ({users} UNION ALL {restaurants[run]})"
+        return sql.statement(docs, sql.USES, _BUCKETS, sql.weights("buckets"), f"SELECT '{run}' AS run, * FROM units")
+
+    return sql.statement(
+        _CSV_REVIEWS,
+        f"""busy AS (
+            FROM csv WHERE {sql.IS_RESTAURANT} QUALIFY count(*) OVER (PARTITION BY business_id) >= {min_reviews})""",
+        f"drawn AS (SELECT *, unnest(range({sql.draws('review_id', 42)})) FROM busy)",
+        sql.LEXICON,
+        sql.hashes("lexicon", "stem"),
+        f"vectors AS MATERIALIZED ({' UNION ALL '.join(f'({vectors(run)})' for run in restaurants)})",
+        """scores AS MATERIALIZED (
+            SELECT run, u.id AS user_id, left(b.id, -1) AS business_id, sum(u.unit_weight * b.unit_weight) AS score
+            FROM vectors u JOIN vectors b USING (run, word) WHERE u.side = 'user' AND b.side = 'business'
+            GROUP BY run, u.id, b.id)""",
+        f"best AS (FROM scores {sql.first(1, 'run, user_id', sql.BEST_BUSINESS)})",
+        f"""SELECT run, user_id, business_id, score, if(score > 0, coalesce(whole, 0), NULL) AS whole_score
+        FROM (SELECT DISTINCT unnest({list(restaurants)}) AS run, user_id FROM csv WHERE {sql.IS_LIKED})
+        LEFT JOIN best USING (run, user_id)
+        LEFT JOIN (SELECT user_id, business_id, score AS whole FROM scores WHERE run = 'whole')
+        USING (user_id, business_id)""",
+    )
+
+
 WORD_COUNT_SQL = """
 SELECT word, count(*) AS n FROM (SELECT unnest(regexp_extract_all(line, '[A-Za-z0-9_]+')) AS word FROM corpus_lines)
 GROUP BY word"""
@@ -72,4 +107,6 @@ RECOMMEND_FROM_PROFILES_SQL = _named_matches(_ALL_USERS)
 
 RECOMMEND_FROM_REVIEWS_SQL = _named_matches(_COHORT)
 
+MEASURE_SAMPLING_LOSS_SQL = sampling_loss(1000)
+
 EXPORT_REVIEWS_CSV_SQL = sql.statement(_CSV_REVIEWS, "SELECT * FROM csv")

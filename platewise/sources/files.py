@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Quotes inside a field are doubled. Pass a backslash instead for files in Spark's default dialect.
-DOUBLED_QUOTES = '"'
+from platewise.functions.csv_text import DOUBLED_QUOTES, leaves_quote_open
 
 
 def read_csv(
@@ -20,10 +19,12 @@ def read_csv(
     """Read header CSV at one record per line, which lets Spark split large files.
 
     Without a schema the header names the columns and all are strings. With one, each file's header
-    must agree with it. Empty fields are null.
+    must agree with it. Empty fields are null. A stray quote or a wrong number of fields fails the read.
     """
     # Left at its default, the character that escapes an escape is NUL, and those would vanish from texts.
     reader = spark.read.options(escape=escape, charToEscapeQuoteEscaping=escape)
+    # Only a reader that parses every column can count a record's fields.
+    reader = reader.options(mode="FAILFAST", unescapedQuoteHandling="RAISE_ERROR", columnPruning=False)
     return reader.csv(path, schema=schema, header=True, multiLine=multiline, enforceSchema=False)
 
 
@@ -34,6 +35,29 @@ def read_csv_multiline(
     return read_csv(spark, path, schema, multiline=True, escape=escape)
 
 
+def read_checked_csv(
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    *,
+    escape: str = DOUBLED_QUOTES,
+    line_per_record: bool = False,
+) -> DataFrame:
+    """Read header CSV as the jobs do: split among tasks unless records span lines, and never shortened.
+
+    A first pass over the lines counts quotes. It refuses a file that ends inside a value, which
+    Spark would take for whole, and with ``line_per_record`` also one whose records span lines.
+    """
+    lines = spark.read.text(path).where(leaves_quote_open("value", escape))
+    by_file = lines.groupBy(F.col("_metadata.file_path").alias("file")).count()
+    spanning, cut_off = by_file.selectExpr("min(file)", "min(file) FILTER (WHERE count % 2 = 1)").first()
+    if cut_off:
+        raise ValueError(f"{cut_off} leaves a quote open; it is cut off, or its escape character is not {escape}")
+    if spanning and line_per_record:
+        raise ValueError(f"{spanning} has records that span lines")
+    return read_csv(spark, path, schema, multiline=spanning is not None, escape=escape)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a header CSV folder from which ``read_csv_multiline`` gets every character back."""
     df.write.csv(
