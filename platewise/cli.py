@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from platewise.jobs import exports, merges, profiles, recommend, reports
+from platewise.jobs import exports, imports, merges, profiles, recommend, refresh, reports
 from platewise.plans.catalog import QUERIES
 from platewise.session import start_session
 from platewise.sources.filesystem import require_absent
@@ -33,12 +33,17 @@ JOBS = (
     profiles.fit_spelling_model,
     profiles.clean_user_profiles,
     profiles.clean_business_profiles,
+    profiles.clean_with_model,
     recommend.recommend_from_profiles,
     recommend.recommend_from_reviews,
     recommend.recommend_everyone,
+    recommend.measure_sampling_loss,
     merges.merge_review_files,
     merges.merge_business_files,
     merges.refresh_user_term_counts,
+    refresh.refresh_recommendations,
+    imports.import_profiles,
+    imports.load_name_directory,
     exports.export_tables,
     query,
 )

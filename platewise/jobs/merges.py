@@ -1,10 +1,11 @@
 """Applying delivered files to stored tables.
 
 Every stored row remembers the record it came from, and the latest record of a key always wins. So
-files may be applied in any order or more than once, and a stopped merge is simply run again.
+files may be applied in any order or more than once, and a stopped merge is simply run again. Files
+that were applied are remembered, and neither parsed nor written a second time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from platewise.operators.joins import keep_keys
 from platewise.operators.ranking import top_per_group
 from platewise.sources.deliveries import business_records, read_delivery_folder, review_records
 from platewise.sources.scratch import materialize
-from platewise.sources.stored import KeyedTable, keep_newest
+from platewise.sources.stored import BATCH, AppendTable, KeyedTable, keep_newest, newest_where
 from platewise.sources.tables import read_table
 
 # Starting rows have no version, and nulls sort first, so any delivered record replaces them.
@@ -33,8 +34,17 @@ def _latest_version(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 class DeliveredTable:
     """A stored table kept current by deliveries, with a quarantine for their bad records."""
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, key_type: str, fields: Sequence[str]):
-        self.key, self.fields = key, list(fields)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: str,
+        key_type: str,
+        fields: Sequence[str],
+        parse: Callable[[DataFrame], DataFrame],
+    ):
+        self.key, self.fields, self._parse = key, list(fields), parse
+        self._applied = AppendTable(spark, f"{folder}/files", "file_id bigint, received_at timestamp_ntz")
         schema = ", ".join(
             [f"{key} {key_type}", *(f"{name} string" for name in fields), _VERSION_SCHEMA, "at_start boolean"]
         )
@@ -60,10 +70,21 @@ class DeliveredTable:
         self.quarantine.write(records.where("problem IS NOT NULL"), number)
         self.table.write(self._winners(records), number)
 
+    def merge(self, files: DataFrame, beforehand: Callable[[DataFrame], None] | None = None) -> None:
+        """Apply the files that are new, if any. ``beforehand`` gets their records while the table is unchanged."""
+        new = files.join(self._applied.read(), self._applied.columns, "left_anti")
+        if new.isEmpty():
+            return
+        records = materialize(self._parse(new))
+        if beforehand:
+            beforehand(records)
+        self.apply(records)
+        self._applied.write(new)
+
     def preview(self, records: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose keys the records name, as they are now and as ``apply`` would leave them."""
         winners = self._winners(records)
-        now = self.table.read(only=lambda rows: rows.join(winners, self.key, "left_semi"))
+        now = self.table.read_keys(records)
         return now, _latest_version(now.unionByName(winners), [self.key])
 
     def read(self) -> DataFrame:
@@ -71,41 +92,51 @@ class DeliveredTable:
         return self.table.read().selectExpr(self.key, *self.fields, _ORIGIN)
 
 
-def review_store(spark: SparkSession, folder: str) -> DeliveredTable:
-    return DeliveredTable(spark, folder, "review_id", "bigint", ("user_id", "business_id", "stars", "text"))
+def review_store(spark: SparkSession, folder: str, reviews: DataFrame | None = None) -> DeliveredTable:
+    """The reviews in ``folder``. Unless they exist, they start as the distinct ``reviews`` if those are given."""
+    fields = ("user_id", "business_id", "stars", "text")
+    store = DeliveredTable(spark, folder, "review_id", "bigint", fields, review_records)
+    if reviews is not None:
+        store.start_from(distinct_reviews(reviews, *fields))
+    return store
 
 
-def business_store(spark: SparkSession, folder: str) -> DeliveredTable:
-    return DeliveredTable(spark, folder, "business_id", "string", ("name", "city", "is_open", "categories"))
+def business_store(spark: SparkSession, folder: str, businesses: DataFrame | None = None) -> DeliveredTable:
+    """The businesses in ``folder``. Unless they exist, they start as each one's first row if rows are given."""
+    fields = ("name", "city", "is_open", "categories")
+    store = DeliveredTable(spark, folder, "business_id", "string", fields, business_records)
+    if businesses is not None:
+        store.start_from(top_per_group(businesses, "business_id", [F.asc_nulls_last(name) for name in fields], 1))
+    return store
 
 
 def merge_reviews(reviews: DataFrame, files: DataFrame, folder: str) -> DataFrame:
     """Apply review deliveries to the table in ``folder``, which starts as ``reviews``."""
-    store = review_store(reviews.sparkSession, folder)
-    store.start_from(distinct_reviews(reviews, *store.fields))
-    store.apply(materialize(review_records(files)))
+    store = review_store(reviews.sparkSession, folder, reviews)
+    store.merge(files)
     return store.read()
 
 
 def merge_businesses(businesses: DataFrame, files: DataFrame, folder: str) -> DataFrame:
     """Apply business deliveries to the table in ``folder``, which starts as each business's first row."""
-    store = business_store(businesses.sparkSession, folder)
-    store.start_from(top_per_group(businesses, "business_id", [F.asc_nulls_last(name) for name in store.fields], 1))
-    store.apply(materialize(business_records(files)))
+    store = business_store(businesses.sparkSession, folder, businesses)
+    store.merge(files)
     return store.read()
 
 
+def _first_to_last(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    return keep_newest(changes, key, n_before=F.min_by("n_before", BATCH))
+
+
 class UserTermCounts:
-    """Stored reviews together with each user's word counts over their positive reviews."""
+    """Stored reviews together with each user's word counts over their positive reviews, and how those changed."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._reviews = review_store(spark, f"{folder}/reviews")
-        self._counts = KeyedTable(
-            spark,
-            f"{folder}/counts",
-            "user_id string, word string, n bigint",
-            ["user_id", "word"],
-            merge=lambda rows, key: keep_newest(rows, key).where("n > 0"),
+        key, schema = ["user_id", "word"], "user_id string, word string"
+        self._counts = KeyedTable(spark, f"{folder}/counts", f"{schema}, n bigint", key, newest_where("n > 0"))
+        self._changes = KeyedTable(
+            spark, f"{folder}/changes", f"{schema}, n_before bigint, n_after bigint", key, _first_to_last
         )
 
     @staticmethod
@@ -121,20 +152,27 @@ class UserTermCounts:
     def refresh(self, files: DataFrame) -> DataFrame:
         """Apply deliveries, recounting only the old and new writers of the reviews that they name.
 
-        Returns the counts that changed. Counts are stored before reviews: if the run stops between
-        the two, the next one still finds the old writers.
+        Returns every count that differs from the start, as ``n_before`` and ``n_after``. Changes are
+        stored first, then counts, then reviews, so a run that follows a stop returns the same.
         """
-        records = materialize(review_records(files))
+        self._apply_stored_changes()
+        self._reviews.merge(files, beforehand=self._recount)
+        return self._changes.read().where("n_before != n_after")
+
+    def _recount(self, records: DataFrame) -> None:
         old, new = map(materialize, self._reviews.preview(records))
-        writers = old.select("user_id").union(new.select("user_id"))
+        # A stopped run may have counted a record that has since been overruled, so every named writer is recounted.
+        writers = old.select("user_id").union(records.select("user_id"))
         untouched = keep_keys(self._reviews.table.read(), writers, "user_id").join(new, "review_id", "left_anti")
-        stored = self._counts.read(only=lambda rows: keep_keys(rows, writers, "user_id"))
-        before = stored.withColumnRenamed("n", "n_before")
+        before = self._counts.read_keys(writers).withColumnRenamed("n", "n_before")
         after = self._count(untouched.unionByName(new)).withColumnRenamed("n", "n_after")
-        changed = materialize(before.join(after, ["user_id", "word"], "full").fillna(0).where("n_before != n_after"))
-        self._counts.write(changed.withColumnRenamed("n_after", "n"))
-        self._reviews.apply(records)
-        return changed
+        changed = before.join(after, self._counts.key, "full").fillna(0).where("n_before != n_after")
+        self._changes.write(changed, self._counts.next_number())
+        self._apply_stored_changes()
+
+    def _apply_stored_changes(self) -> None:
+        if self._changes.next_number() > self._counts.next_number():
+            self._counts.write(self._changes.read_last().withColumnRenamed("n_after", "n"))
 
     def read(self) -> DataFrame:
         """``user_id``, ``word`` and ``n``. Counts that have fallen to zero are gone."""

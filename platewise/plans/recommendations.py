@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.jobs import recommend as jobs
+from platewise.jobs.refresh import StoredRecommendations
 from platewise.operators import evaluation, recommend
 from platewise.operators.documents import restaurant_documents
 from platewise.operators.popularity import popular_nearby
@@ -29,6 +30,7 @@ __all__ = [
     "holdout_hit_rate",
     "compare_recommenders",
     "similarity_by_later_rating",
+    "refresh_recommendations",
 ]
 
 LIST_LENGTH = 5
@@ -121,3 +123,10 @@ def compare_recommenders(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similarity_by_later_rating(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether users rate a new restaurant higher when its earlier reviews read like their own."""
     return evaluation.similarity_by_rating(evaluation.Holdout.split(*reviews_and_businesses(spark, sf_dir)))
+
+
+def refresh_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each user's best restaurant before and after the delivered files, with no refitting, and why it differs."""
+    stored = StoredRecommendations(output_folder(spark), *reviews_and_businesses(spark, sf_dir))
+    stored.refresh(*read_tables(spark, sf_dir, "review_files", "business_files"))
+    return stored.read()

@@ -11,7 +11,7 @@ from platewise.sources.scratch import materialize
 from platewise.sources.stored import AppendTable, KeyedTable, add_up
 from platewise.streaming.job import StreamJob, first_deliveries
 
-_KEY = ["side", "id"]
+_KEY = ["id", "side"]
 
 
 class ThresholdAlerts(StreamJob):
@@ -45,7 +45,7 @@ class ThresholdAlerts(StreamJob):
             restaurant_reviews(batch, self._businesses).selectExpr("business_id AS id", "review_id", "received_at"),
         )
         added = materialize(arrivals.groupBy(_KEY).agg(F.count("*").alias("n")))
-        earlier = self._counts.read(before=number, only=lambda rows: rows.join(added, _KEY, "left_semi"))
+        earlier = self._counts.read_keys(added, before=number)
         # No review further into a batch than the threshold can be the one that reaches it.
         leading = top_per_group(
             arrivals, _KEY, ["received_at", "review_id"], max(self._user_reviews, self._business_reviews)

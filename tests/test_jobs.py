@@ -1,11 +1,16 @@
 """The path-to-path jobs, through the command line, on made-up raw files."""
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from platewise.cli import main
 from platewise.jobs import merges, recommend
+from platewise.jobs.refresh import StoredRecommendations
+from platewise.models.cleaner import Normalizer, Tokenizer
 from platewise.plans import sql_parts as sql
-from platewise.plans.intake_sql import MERGE_REVIEW_FILES_SQL
+from platewise.plans.file_jobs_sql import sampling_loss
+from platewise.plans.intake_sql import MERGE_REVIEW_FILES_SQL, REFRESH_USER_TERM_COUNTS_SQL
+from platewise.plans.recommendations_sql import REFRESH_RECOMMENDATIONS_SQL
 from platewise.sources.tables import read_tables
 from tests.comparing import assert_matches_sql, lines_in, rows
 from tests.made_up import BUSINESS_HEADER
@@ -61,6 +66,10 @@ def test_reports(run, tmp_path):
         "clean-business-profiles in in in",
         "recommend-from-profiles in in in in",
         "recommend-everyone in",
+        "clean-with-model in in",
+        "measure-sampling-loss in",
+        "import-profiles in in",
+        "load-name-directory in in",
         "export-tables in",
         "query word_count in",
     ],
@@ -89,6 +98,52 @@ def test_jobs_chained_by_hand(run, tmp_path):
     assert lines_in(tmp_path / "out") == RECOMMENDED
 
 
+def test_profiles_are_cleaned_by_a_saved_model_or_pipeline(run, tmp_path):
+    (tmp_path / "profiles.csv").write_text('user_id,reviews\nu1,"Tcaos, \\"CAFÉ\\""\n')
+    PipelineModel([Tokenizer(), Normalizer(letters=r"\p{L}")]).save(str(tmp_path / "pipeline"))
+    run("fit-spelling-model @training.txt @words.txt @table")
+    for model, cleaned in {"table": "taco caf", "pipeline": "tcaos café"}.items():
+        run(f"clean-with-model @profiles.csv @{model} @by-{model} --escape \\ --line-per-record")
+        assert f'"u1","{cleaned}"' in lines_in(tmp_path / f"by-{model}")
+
+
+@pytest.mark.parametrize("n_reviews", [2000, 2001])
+def test_reviews_with_blank_ids_all_reach_the_profile(run, tmp_path, n_reviews):
+    texts = [f"t{number}" for number in range(n_reviews)]
+    (tmp_path / "blank.csv").write_text("review_id,user_id,stars,text\n" + "".join(f",u,5,{text}\n" for text in texts))
+    run("group-user-reviews @blank.csv @users --at-least")
+    assert sorted(lines_in(tmp_path / "users")[0].split('"')[3].split()) == sorted(texts)
+
+
+def test_the_whole_chain_takes_every_user_and_keeps_the_unmatched(run, tmp_path):
+    inputs = " ".join(f"@{name}" for name in RAW_FILES)
+    options = "--n-reviews 1 --at-least --n-users none --min-reviews 1 --fraction none --profile-fraction 0"
+    run(f"recommend-from-reviews {inputs} @stages {options} --keep-unmatched")
+    expected = ["[Ada,u1,null,null]", "[Bo,u2,null,null]", "[Cy,u3,null,null]"]
+    assert lines_in(tmp_path / "stages/recommendations") == expected
+
+
+def test_torn_records_are_quarantined_and_harm_no_other(run, spark, tmp_path):
+    # The second user is torn and the last one malformed on purpose.
+    bad = ['"u2","first', "u9,middle,3", 'last","2"', '"u3","Cy"']
+    good = ['"u1"," \\"Ada\\", \\\\","1"', '"u1","",', ',"Nobody",']
+    (tmp_path / "u.csv").write_text("\n".join(["user_id,name,review_count", good[0], *bad, *good[1:]]))
+    (tmp_path / "b.csv").write_text(f'{BUSINESS_HEADER}\n"b1",,,,\n')
+    run("load-name-directory @u.csv @b.csv @names")
+    directory, quarantine = (spark.read.parquet(f"{tmp_path}/names/{name}") for name in ("directory", "quarantine"))
+    assert rows(directory) == [("business", "b1", None, 1), ("user", "u1", ' "Ada", \\', 2)]
+    assert rows(quarantine) == [("user", line) for line in sorted(bad)]
+    with pytest.raises(ValueError, match="lacks the header"):
+        run("load-name-directory @b.csv @u.csv @swapped")
+
+
+def test_sampling_loss_when_enough_restaurants_survive_both_samples(spark, runs, tmp_path):
+    tables = runs.folders["sample"]
+    found = recommend.measure_sampling_loss(spark, tables, str(tmp_path / "runs"), min_reviews=1, keep_unmatched=True)
+    assert_matches_sql(found, tables, sampling_loss(1))
+    assert not found.where("run = 'both' AND score != whole_score").isEmpty()
+
+
 def test_reviews_need_no_id_column(run, tmp_path):
     (tmp_path / "bare.csv").write_text("user_id,stars,text\nu1,5,same\nu1,5,same\n")
     run("group-user-reviews @bare.csv @users --n-reviews 1 --at-least")
@@ -119,6 +174,9 @@ def test_merges_ignore_the_order_and_repetition_of_files(spark, odd_folder, tmp_
         merged = merges.merge_reviews(reviews, files.where(chosen), str(tmp_path))
     assert_matches_sql(merged, odd_folder, MERGE_REVIEW_FILES_SQL)
     assert merges.review_store(spark, str(tmp_path)).quarantine.read().count() == 8
+    written = sorted(tmp_path.rglob("*"))
+    merges.merge_reviews(reviews, files, str(tmp_path))
+    assert sorted(tmp_path.rglob("*")) == written
 
 
 def test_business_files_are_merged_from_a_folder(run, spark, odd_folder, tmp_path):
@@ -133,24 +191,40 @@ def test_business_files_are_merged_from_a_folder(run, spark, odd_folder, tmp_pat
     assert rows(store.quarantine.read(), "record") == [("broken",)]
 
 
-def test_refreshed_counts_equal_a_recount_even_after_a_stop_and_a_rerun(spark, odd_folder, tmp_path):
+@pytest.mark.parametrize("table, step", [("_counts", "write"), ("_reviews", "apply")])
+def test_refreshed_counts_and_their_changes_survive_a_stop_and_a_rerun(spark, odd_folder, tmp_path, table, step):
     reviews, files = read_tables(spark, odd_folder, "reviews", "review_files")
     stopped = merges.UserTermCounts(spark, str(tmp_path))
     stopped.start_from(reviews)
-    stopped._reviews.apply = None
+    setattr(getattr(stopped, table), step, None)
     with pytest.raises(TypeError):
         stopped.refresh(files)
 
     counts = merges.UserTermCounts(spark, str(tmp_path))
     for _ in range(2):
         counts.start_from(reviews)
-        assert counts.refresh(files).isEmpty()
+        assert_matches_sql(counts.refresh(files), odd_folder, REFRESH_USER_TERM_COUNTS_SQL)
     recount = f"""SELECT user_id, word, count(*) AS n FROM (
         SELECT user_id, unnest({sql.words("text")}) AS word FROM ({MERGE_REVIEW_FILES_SQL}) WHERE {sql.IS_LIKED})
     GROUP BY ALL"""
     assert_matches_sql(counts.read(), odd_folder, recount)
 
 
+def test_stored_recommendations_survive_files_in_any_order_a_stop_and_a_rerun(spark, odd_folder, tmp_path):
+    start = read_tables(spark, odd_folder, "reviews", "businesses")
+    files = read_tables(spark, odd_folder, "review_files", "business_files")
+    stopped = StoredRecommendations(str(tmp_path), *start)
+    stopped._matches.write = None
+    with pytest.raises(TypeError):
+        stopped.refresh(*(some.where("day(received_at) > 1") for some in files))
+    StoredRecommendations(str(tmp_path), *start).refresh(*files)
+    written = sorted(tmp_path.rglob("*"))
+    again = StoredRecommendations(str(tmp_path), *start)
+    again.refresh(*files)
+    assert sorted(tmp_path.rglob("*")) == written
+    assert_matches_sql(again.read(), odd_folder, REFRESH_RECOMMENDATIONS_SQL)
+
+
 def test_a_query_keeps_its_side_outputs_when_asked(run, spark, odd_folder, tmp_path):
     run(f"query validate_reviews {odd_folder} @problems --keep @kept")
     accepted, quarantined = (spark.read.parquet(str(path)) for path in sorted(tmp_path.glob("kept/reviews/status=*")))

@@ -1,6 +1,8 @@
 """Files, scratch tables, stages and stored tables."""
 
+import itertools
 import os
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,13 +14,14 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from platewise import settings
 from platewise.sources import files
 from platewise.sources.deliveries import read_delivery_folder, review_records
-from platewise.sources.scratch import materialize, materialize_measuring, scratch_scope, shared_folder
+from platewise.sources.scratch import materialize, materialize_measuring, rolling_scratch, scratch_scope, shared_folder
 from platewise.sources.stages import write_once
 from platewise.sources.stored import AppendTable, KeyedTable, add_up
 from platewise.sources.tables import write_with_quarantine
-from tests.comparing import lines_in, rows, table
+from tests.comparing import lines_in, physical_plan, rows, table
 from tests.made_up import REVIEW_HEADER
 
 QUOTING = 'id,name\n1,"""Taco Town"""\n2,"line one\nline two"\n3,"say ""hi"", ok"\n4,\n5,""\n'
@@ -34,8 +37,43 @@ def test_multiline_csv_keeps_quoted_line_breaks_and_plain_csv_does_not(spark, tm
         ("4", None),
         ("5", None),
     ]
-    assert files.read_csv(spark, str(tmp_path)).count() == 6
-    assert files.read_csv(spark, str(tmp_path), escape="\\").first().name == '"""Taco Town"""'
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        files.read_csv(spark, str(tmp_path)).collect()
+    with pytest.raises(ValueError, match="span lines"):
+        files.read_checked_csv(spark, str(tmp_path), line_per_record=True)
+
+
+def test_one_large_file_without_line_breaks_in_values_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("id,name\n" + "".join(f'{n},"a ""{n}"", b"\n' for n in range(5000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    df = files.read_checked_csv(spark, str(tmp_path), "id int, name string", line_per_record=True)
+    assert rows(df) == [(n, f'a "{n}", b') for n in range(5000)]
+    assert df.select(F.spark_partition_id()).distinct().count() >= 5
+
+
+def test_a_file_in_sparks_default_dialect_comes_back_whole_or_is_refused(spark, tmp_path):
+    df, path = table(spark, "id string, text string", ("1", 'said "great", then left happy')), str(tmp_path / "out")
+    df.write.csv(path, header=True)
+    assert rows(files.read_checked_csv(spark, path, escape="\\")) == rows(df)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        files.read_checked_csv(spark, path).select("id").collect()
+
+
+def test_every_short_value_survives_backslash_escapes(spark, tmp_path):
+    values = ["".join(chars) for n in range(1, 6) for chars in itertools.product('a ,"\\\r\n', repeat=n)]
+    for name, chosen in {"spanning": values, "plain": [value for value in values if value.isprintable()]}.items():
+        quoted = ['"' + re.sub(r'(["\\])', r"\\\1", value) + '"' for value in chosen]
+        (tmp_path / name).write_bytes("".join(["a,b\n", *(f"{field},{field}\n" for field in quoted)]).encode())
+        found = files.read_checked_csv(spark, str(tmp_path / name), "a string, b string", escape="\\")
+        assert rows(found) == sorted(zip(chosen, chosen))
+
+
+# These records are broken on purpose.
+@pytest.mark.parametrize("record", ['2,"cut of', '2,"cut\noff\n', "2", "2,b,c", '2,"a"b"c"'])
+def test_a_malformed_record_is_refused(spark, tmp_path, record):
+    (tmp_path / "broken.csv").write_text(f"id,text\n1,a\n{record}")
+    with pytest.raises(Exception, match="quote open|FAILED_READ_FILE"):
+        files.read_checked_csv(spark, str(tmp_path)).select("id").collect()
 
 
 @given(st.lists(st.tuples(AWKWARD, AWKWARD), min_size=150, max_size=150), st.integers(1, 3))
@@ -89,6 +127,15 @@ def test_intermediate_tables_go_to_the_checkpoint_folder_and_a_scope_removes_onl
     assert os.path.exists(outside) and not os.path.exists(inside)
 
 
+def test_a_loop_keeps_only_the_tables_of_its_last_two_turns(spark):
+    written = []
+    with rolling_scratch(spark) as next_turn:
+        for _ in range(4):
+            next_turn()
+            written.append(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+    assert list(map(os.path.exists, written)) == [False, False, True, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -142,3 +189,14 @@ def test_keyed_tables_merge_the_same_before_and_after_compaction(spark, tmp_path
         "batch-0000000002-whole",
         "batch-0000000003",
     }
+
+
+def test_a_few_keys_are_pushed_into_the_scan_of_files_sorted_by_key(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"])
+    stored.write(spark.range(1000, numPartitions=1).selectExpr("id * 7 % 1000 AS id", "1 AS n"))
+    stored.write(spark.range(2).selectExpr("id", "2 AS n"))
+    found = stored.read_keys(spark.range(3))
+    assert "PushedFilters: [In(id" in physical_plan(found)
+    assert [row.id for row in stored.read(before=1).collect()] == list(range(1000))
+    spark.conf.set(settings.INLINE_KEYS.name, 2)
+    assert rows(found) == rows(stored.read_keys(spark.range(3))) == [(0, 2), (1, 2), (2, 1)]
