@@ -63,3 +63,15 @@ RESTAURANT_SIMILARITY_GROUPS_SQL = sql.statement(
     """SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size
     FROM (SELECT id AS business_id, min(via) AS group_id FROM reached GROUP BY id)""",
 )
+
+ALSO_LIKED_RESTAURANTS_SQL = sql.statement(
+    f"""fans AS (
+        SELECT *, count(*) OVER (PARTITION BY business_id) AS n
+        FROM (SELECT DISTINCT business_id, user_id FROM reviews WHERE {sql.IS_LIKED} AND {sql.IS_RESTAURANT}))""",
+    """overlap AS (
+        SELECT a.business_id, b.business_id AS other_id, count(*) AS n_shared, count(*) / sqrt(a.n * b.n) AS score
+        FROM fans a JOIN fans b USING (user_id) WHERE a.business_id <> b.business_id
+        GROUP BY a.business_id, b.business_id, a.n, b.n)""",
+    f"""SELECT business_id, {sql.PLACE}, other_id, n_shared, score FROM overlap
+    {sql.first(5, "business_id", "round(score, 9) DESC, other_id")}""",
+)
