@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, Phase
 from hypothesis import settings as hypothesis_settings
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from platewise import settings
 from platewise.plans.catalog import QUERIES
@@ -37,6 +37,7 @@ AS_IF_HUGE = {
     settings.CHUNK_BYTES.name: 40,
     settings.SEGMENT_POSITIONS.name: 16,
     settings.INLINE_WORDS.name: 1,
+    settings.INLINE_KEYS.name: 1,
 }
 
 
@@ -86,17 +87,25 @@ class Runs:
 
     def __init__(self, spark: SparkSession, folders: dict[str, str], pool: ThreadPoolExecutor):
         self.folders = folders
-        self._sessions = {
-            "sample": spark,
-            "odd": derive(spark, FEW_ROWS | AS_IF_HUGE | {"spark.sql.session.timeZone": "America/Los_Angeles"}),
-            "empty": derive(spark, FEW_ROWS),
-        }
+        self._spark = spark
+        self._empty_session = derive(spark, FEW_ROWS)
         self._pool = pool
         self._started: dict[tuple[str, str], Future] = {}
+        self._written_plans: dict[SparkSession, list[str]] = {}
+
+    def noting_writer(self, df: DataFrame) -> DataFrameWriter:
+        """Stands in for ``DataFrame.write`` to see the plans of a query's stored steps."""
+        if df.sparkSession in self._written_plans:
+            self._written_plans[df.sparkSession].append(physical_plan(df))
+        return DataFrameWriter(df)
 
     def _run(self, tables: str, name: str) -> tuple[pa.Table, str]:
-        df = QUERIES[name](self._sessions[tables], self.folders[tables])
-        return df.toArrow(), physical_plan(df)
+        session, written = self._spark if tables == "sample" else self._empty_session, []
+        if tables == "odd":
+            session = derive(self._spark, FEW_ROWS | AS_IF_HUGE | {"spark.sql.session.timeZone": "America/Los_Angeles"})
+            self._written_plans[session] = written
+        df = QUERIES[name](session, self.folders[tables])
+        return df.toArrow(), "".join([*written, physical_plan(df)])
 
     def start(self, tables: str, name: str) -> Future:
         if (tables, name) not in self._started:
@@ -106,7 +115,7 @@ class Runs:
     def result(self, tables: str, name: str) -> pa.Table:
         return self.start(tables, name).result()[0]
 
-    def plan(self, tables: str, name: str) -> str:
+    def plans(self, tables: str, name: str) -> str:
         return self.start(tables, name).result()[1]
 
 
@@ -123,8 +132,11 @@ def runs(base_session, odd_folder, tmp_path_factory):
         "empty": made_up.write_tables(tmp_path_factory.mktemp("empty")),
     }
     pool = ThreadPoolExecutor(5)
-    yield Runs(base_session, folders, pool)
-    pool.shutdown(cancel_futures=True)
+    started = Runs(base_session, folders, pool)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(base_session.range(0)), "write", property(started.noting_writer))
+        yield started
+        pool.shutdown(cancel_futures=True)
 
 
 def _wanted_run(item: pytest.Item) -> tuple[str, str] | None:

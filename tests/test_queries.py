@@ -25,6 +25,7 @@ def test_estimates_and_models_cope_with_empty_tables(runs, tables, name):
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["odd"])
-def test_final_plan_has_no_cross_join_and_no_python_call_per_row(runs, tables, name):
-    plan = runs.plan(tables, name)
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+def test_no_stored_or_final_step_has_a_cross_join_or_a_python_call_per_row(runs, tables, name):
+    plans = runs.plans(tables, name)
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plans]
+    assert name != "recommend_everyone" or "FlatMapGroupsInArrow" in plans
