@@ -133,9 +133,11 @@ class _Level:
 
 def _texts(docs: DataFrame) -> DataFrame:
     """The input of the first level, where every window is still a candidate."""
-    return docs.where("doc_id IS NOT NULL AND text IS NOT NULL").selectExpr(
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").selectExpr(
         "bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text", "cast(array() AS array<int>) AS starts"
     )
+    # Where a window is sent depends on its batch, so a task that is run again must form the same batches.
+    return texts.sortWithinPartitions(*_DOCUMENT)
 
 
 def _survivors(texts: DataFrame, level: _Level, later_only: bool = False) -> DataFrame:
