@@ -1,8 +1,8 @@
 """Language identification by cross-parsing (Ziv and Merhav 1993).
 
-Each language has a reference text, held as a suffix automaton. A document is parsed greedily into
-the longest phrases that occur in the reference. Its own language needs the fewest, once the counts
-are normalised for the sizes of the references. Prediction is one pass with no shuffle.
+Each language has a specimen text, held as a suffix automaton. A document is parsed greedily into
+the longest phrases that occur in the specimen. Its own language needs the fewest, once the counts
+are normalised for the sizes of the specimens. Prediction is one pass with no shuffle.
 """
 
 import math
@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 # Texts are parsed in stretches of this many bytes, side by side. Each stretch begins a new phrase.
 STRETCH_BYTES = 256
 
-# A phrase costs its position in the reference and this many bits for its length or its one new byte.
+# A phrase costs its position in the specimen and this many bits for its length or its one new byte.
 PHRASE_BITS = 8
 
 _LETTER = r"\p{L}"
@@ -35,7 +35,7 @@ _PARSING_BYTES = 8 * 2**20
 
 
 class Automaton(NamedTuple):
-    """The suffix automaton of a language's reference of ``n_bytes``. State 0 is the empty match."""
+    """The suffix automaton of a language's specimen of ``n_bytes``. State 0 is the empty match."""
 
     lang: str
     n_bytes: int
@@ -54,10 +54,10 @@ def _letters(texts: pa.Array) -> Texts:
     return Texts(data[kept], offsets - np.searchsorted(np.flatnonzero(~kept), offsets))
 
 
-def suffix_automaton(lang: str, reference: bytes) -> Automaton:
+def suffix_automaton(lang: str, specimen: bytes) -> Automaton:
     """Build the automaton online (Blumer et al. 1985). It has at most two states and three edges per byte."""
     moves, link, depth, last = [{}], [-1], [0], 0
-    for byte in reference:
+    for byte in specimen:
         state, last = last, len(moves)
         moves.append({})
         link.append(0)
@@ -77,17 +77,17 @@ def suffix_automaton(lang: str, reference: bytes) -> Automaton:
                 moves[state][byte] = clone
                 state = link[state]
     edges = [(state, byte, target) for state, out in enumerate(moves) for byte, target in out.items()]
-    return Automaton(lang, len(reference), len(moves), np.array(edges, _EDGE).tobytes())
+    return Automaton(lang, len(specimen), len(moves), np.array(edges, _EDGE).tobytes())
 
 
 def fit_languages(
-    labelled: DataFrame, sample_docs: int = 1_000, reference_bytes: int = 2**16, max_languages: int = 128
+    labelled: DataFrame, sample_docs: int = 1_000, specimen_bytes: int = 2**16, max_languages: int = 128
 ) -> list[Automaton]:
     """Learn an automaton per ``lang`` from a bounded sample of the rows that have a label and a letter.
 
-    A language's reference is up to ``reference_bytes`` of distinct lines, drawn by their hashes from
+    A language's specimen is up to ``specimen_bytes`` of distinct lines, drawn by their hashes from
     ``sample_docs`` of its distinct texts. So copies and boilerplate count once, and neither ids nor
-    row order matter. The model takes at most 27 times ``reference_bytes`` per language, and more
+    row order matter. The model takes at most 27 times ``specimen_bytes`` per language, and more
     than ``max_languages`` labels are refused. Without usable rows the model is empty.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
@@ -107,11 +107,11 @@ def fit_languages(
     placed = lines.withColumn("at", F.coalesce(F.sum(F.octet_length("line") + 1).over(earlier), F.lit(0)))
 
     def build(chosen: pa.Table) -> pa.Table:
-        reference = _letters(pa.array([" ".join(chosen.sort_by("at")["line"].to_pylist())])).data[:reference_bytes]
-        return pa.Table.from_pylist([suffix_automaton(chosen["lang"][0].as_py(), reference.tobytes())._asdict()])
+        specimen = _letters(pa.array([" ".join(chosen.sort_by("at")["line"].to_pylist())])).data[:specimen_bytes]
+        return pa.Table.from_pylist([suffix_automaton(chosen["lang"][0].as_py(), specimen.tobytes())._asdict()])
 
     automata = (
-        placed.where(F.col("at") < reference_bytes)
+        placed.where(F.col("at") < specimen_bytes)
         .groupBy("lang")
         .applyInArrow(build, "lang string, n_bytes bigint, n_states bigint, edges binary")
     )
@@ -122,7 +122,7 @@ def _count_phrases(automaton: Automaton, stretches: np.ndarray) -> np.ndarray:
     """The number of greedy longest matches in each column of bytes, where 0 is padding.
 
     A table entry is twice the offset of the next state's row, plus 1 if a phrase begins. An extra
-    state without moves follows a byte that the reference lacks, which is a phrase by itself.
+    state without moves follows a byte that the specimen lacks, which is a phrase by itself.
     """
     edges = np.frombuffer(automaton.edges, _EDGE)
     first = edges[edges["state"] == 0]

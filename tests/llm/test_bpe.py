@@ -26,7 +26,7 @@ def library(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-@pytest.mark.parametrize(("name", "lexicon_words"), [(RANKS_FILE, 50), ("byte_bpe_multi_50k.tiktoken", 0)])
+@pytest.mark.parametrize(("name", "lexicon_words"), [(RANKS_FILE, 300), ("byte_bpe_multi_50k.tiktoken", 0)])
 def test_ids_equal_the_library_and_decode_to_the_text(spark, name, lexicon_words):
     ranks, rng = bpe.read_ranks(vocabulary_file(name)), random.Random(5)
     texts = [
@@ -34,7 +34,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, name, lexicon_words
         *(prose(1, 3_000, lang) for lang in SYLLABLES),
         *("".join(rng.choices("aaeln't 01.-\n ²Ⅷé中😋", k=80)) for _ in range(60)),
         *(unit * times for unit in ("a", "ab", "0", " ", "=", "😋") for times in (2, 3, 7, 1_501)),
-        "".join(rng.choices("etaoin", k=3_000)),
+        "".join(rng.choices("etaoin", k=1_100)),
         "x" * 100_000,
     ]
     encoded = bpe.encode(with_clashing_columns(documents(spark, texts)), ranks, lexicon_words=lexicon_words)
@@ -59,5 +59,6 @@ def test_query_on_the_sample(spark, sample_folder, ranks):
     encoding, expected = library(ranks), []
     for doc in pq.read_table(f"{sample_folder}/documents.parquet").to_pylist():
         ids = np.array(encoding.encode_ordinary(doc["text"]), "<u4")
-        expected.append((doc["doc_id"], len(ids), *(hashlib.sha256(x).hexdigest() for x in (ids, doc["text"].encode()))))
+        digests = (hashlib.sha256(content).hexdigest() for content in (ids, doc["text"].encode()))
+        expected.append((doc["doc_id"], len(ids), *digests))
     assert rows(encode_and_decode(spark, sample_folder)) == sorted(expected)

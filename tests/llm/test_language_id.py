@@ -20,11 +20,11 @@ def labelled(spark, pairs):
     return table(spark, "text string, lang string", *pairs)
 
 
-def greedy_phrases(text: bytes, reference: bytes) -> int:
+def greedy_phrases(text: bytes, specimen: bytes) -> int:
     phrases = start = 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and text[start : end + 1] in reference:
+        while end < len(text) and text[start : end + 1] in specimen:
             end += 1
         phrases, start = phrases + 1, end
     return phrases
@@ -32,18 +32,19 @@ def greedy_phrases(text: bytes, reference: bytes) -> int:
 
 def test_the_automaton_parses_like_a_plain_search():
     rng = random.Random(3)
-    reference = "".join(rng.choices("aab ", k=700)).encode()
+    specimen = "".join(rng.choices("aab ", k=700)).encode()
     texts = ["".join(rng.choices("aAbbc, é", k=length)) for length in (1, 2, 40, 255, 256, 257, 900, 3000)]
     expected, stretch = [], language_id.STRETCH_BYTES
     for text in texts:
         data = re.sub("[, ]+", " ", text.lower()).lstrip().encode()
-        phrases = sum(greedy_phrases(data[at : at + stretch], reference) for at in range(0, len(data), stretch))
-        expected.append(phrases * (math.log2(len(reference)) + language_id.PHRASE_BITS) / max(len(data), 1))
-    assert cross_entropies([suffix_automaton("x", reference)], pa.array(texts))[:, 0] == pytest.approx(expected)
+        phrases = sum(greedy_phrases(data[at : at + stretch], specimen) for at in range(0, len(data), stretch))
+        expected.append(phrases * (math.log2(len(specimen)) + language_id.PHRASE_BITS) / max(len(data), 1))
+    assert cross_entropies([suffix_automaton("x", specimen)], pa.array(texts))[:, 0] == pytest.approx(expected)
 
 
 def test_unseen_texts_of_any_length(spark):
-    model = fit_languages(with_clashing_columns(labelled(spark, [*LABELLED, ("ok", "tiny"), (None, "en"), ("a", None)])))
+    training = labelled(spark, [*LABELLED, ("ok", "tiny"), (None, "en"), ("a", None)])
+    model = fit_languages(with_clashing_columns(training))
     cases = [(lang, n_words) for lang in SYLLABLES for n_words in (8, 200, 20_000)]
     texts = [prose(99, n_words, lang).upper().replace("SS", "ß") for lang, n_words in cases]
     late_majority = f"{prose(1, 300, 'en')} {prose(99, 2_000, 'de')}"
@@ -62,7 +63,7 @@ def test_texts_in_no_language_are_rejected(spark):
 
 def test_the_model_is_bounded_and_ignores_copies_and_order(spark):
     def fit(pairs):
-        return fit_languages(labelled(spark, pairs), sample_docs=3, reference_bytes=1_000)
+        return fit_languages(labelled(spark, pairs), sample_docs=3, specimen_bytes=1_000)
 
     model = fit(LABELLED)
     assert model == fit(LABELLED[::-1] + LABELLED[:2] * 30)

@@ -61,7 +61,7 @@ def test_only_long_documents_are_cut_and_sequences_hold_every_token(either, toke
     pieces = cut_pieces(with_clashing_columns(documents(either, texts)), tokenizer_path, 64)
     packed = pack(with_clashing_columns(pieces), 64, pool_pieces=300)
     placed = sorted(packed.collect(), key=lambda piece: (piece.doc_id, piece.piece))
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    sequences = {number: np.frombuffer(ids, "<u4").tolist() for number, ids, *_ in rows(assemble_sequences(packed))}
     assert count_sequences(placed, 64) == len(sequences)
     restored = defaultdict(list)
     for piece in placed:

@@ -43,7 +43,8 @@ def test_a_token_across_two_fields_follows_the_rule(spark, tokenizer_path):
     records = table(spark, "doc_id bigint, title string, body string", (1, "Hello", "world again"), (2, None, None))
 
     def counts(rule: str) -> list[tuple]:
-        return rows(count_by_field(records, ["title", "body"], tokenizer_path, " ", rule), "doc_id", "section", "n_tokens")
+        counted = count_by_field(records, ["title", "body"], tokenizer_path, " ", rule)
+        return rows(counted, "doc_id", "section", "n_tokens")
 
     assert counts("majority") == [(1, "body", 2), (1, "title", 1), (2, "body", 0), (2, "title", 1)]
     assert counts("first")[:2] == [(1, "body", 1), (1, "title", 2)]
