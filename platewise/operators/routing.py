@@ -2,10 +2,12 @@
 
 Right vectors are grouped into small cells. A cell's highest weight for each term bounds what any
 member can score (Ding and Suel 2011), so a left vector is sent only to the cells with the highest
-bounds and scored exactly there. How many cells that takes is measured, not guessed.
+bounds and scored exactly there. The heavy terms alone rank cells nearly as well, at a small part of
+the cost. How many cells that takes is measured, not guessed.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,42 +27,58 @@ AUDITED_VECTORS = 1000
 # The audit first looks this far down each vector's list of cells, and further until it has seen enough.
 FIRST_AUDIT_DEPTH = 256
 
+# A term is heavy if it weighs this much in a vector of length 1, which at most 100 of its terms can.
+HEAVY_WEIGHT = 0.1
+
 _AUDITED_MATCHES = 20
 _STANDARD_ERRORS = 3.5
 
 
-def _cells_and_bounds(right: DataFrame) -> tuple[DataFrame, Packed]:
-    """Cells of equal size, filled in order of the vectors' heaviest terms, and each cell's highest weights."""
+def _cells_and_bounds(right: DataFrame) -> tuple[DataFrame, Callable[[float], Packed]]:
+    """Cells of equal size, filled in order of the vectors' heaviest terms, and a way to their bounds.
+
+    Given a least weight, that is each cell's highest weight of the terms that reach it.
+    """
     heaviest = F.min_by("term", F.struct(-comparable("weight"), "term")).alias("heaviest")
     vectors, size = materialize_measuring(
-        right.groupBy("id").agg(heaviest, vector_length().alias("length")), vectors=F.count("*")
+        right.groupBy("id").agg(heaviest, vector_length().alias("length"), F.count("*").alias("n")),
+        vectors=F.count("*"),
     )
     members = math.isqrt(size["vectors"]) // 2 + 1
     ordered = assign_index(vectors, ["heaviest", "id"])
     # A cell goes by the id of one of its members, so that cells have ids of the same type as vectors.
-    cells = materialize(ordered.selectExpr("id", "length", f"min(id) OVER (PARTITION BY idx div {members}) AS cell"))
-    bounds = lookup(right, cells, "id").groupBy("cell", "term").agg(F.expr("max(weight / length)"))
-    return cells.drop("length"), Packed.of(bounds.toDF("id", "term", "weight"))
+    cells = materialize(ordered.selectExpr("*", f"min(id) OVER (PARTITION BY idx div {members}) AS cell"))
+
+    def bounds(least: float) -> Packed:
+        scaled = lookup(right, cells, "id", rows="n").selectExpr("cell AS id", "term", "weight / length AS weight")
+        heavy = scaled.where(F.col("weight") >= least)
+        return Packed.of(heavy.groupBy("id", "term").agg(F.max("weight").alias("weight")))
 
+    return cells.select("id", "cell"), bounds
 
-def _probes_needed(
-    sample: Packed, right: Packed, cells: DataFrame, bounds: Packed, closeness: float, share: float
-) -> int:
-    """How many cells safely more than a ``share`` of the sample must visit to come within ``closeness`` of its best."""
+
+def _good_cells(sample: Packed, right: Packed, cells: DataFrame, closeness: float) -> DataFrame:
+    """For each sampled ``left_id``, the cells in which it comes within ``closeness`` of its best score."""
     matches = top_matches(sample, right, _AUDITED_MATCHES)
     near_best = matches.withColumn("best", F.max("score").over(Window.partitionBy("left_id"))).where(
         F.col("score") >= closeness * F.col("best")
     )
-    good_cells = near_best.join(cells.withColumnRenamed("id", "right_id"), "right_id").select("left_id", "cell")
-    depth, probes = FIRST_AUDIT_DEPTH, math.inf
-    while probes == math.inf:
+    return near_best.join(cells.withColumnRenamed("id", "right_id"), "right_id").select("left_id", "cell")
+
+
+def _probes_needed(sample: Packed, good_cells: DataFrame, bounds: Packed, share: float) -> int | None:
+    """How many cells safely more than a ``share`` of the sample must visit to reach a good one, if any number does."""
+    depth = FIRST_AUDIT_DEPTH
+    while True:
         routes = top_matches(sample, bounds, depth, unit=False).withColumnRenamed("right_id", "cell")
         places = good_cells.join(routes, ["left_id", "cell"], "left").groupBy("left_id").agg(F.min("place"))
-        unseen = math.inf if depth < bounds.n_vectors else depth
-        needed = sorted(place or unseen for _, place in places.collect())
+        needed = sorted(place or math.inf for _, place in places.collect())
         enough = len(needed) * share + _STANDARD_ERRORS * math.sqrt(len(needed) * share * (1 - share))
-        depth, probes = 4 * depth, max(needed[: math.ceil(enough)], default=1)
-    return probes
+        if (probes := max(needed[: math.ceil(enough)], default=1)) <= depth:
+            return probes
+        if depth >= bounds.n_vectors:
+            return None
+        depth *= 4
 
 
 def approximate_best_match(
@@ -69,12 +87,19 @@ def approximate_best_match(
     """One match per left vector with its true score, a ``share`` of them within ``closeness`` of their best.
 
     An exact search for a sample of the left vectors sets the number of cells to visit, with a margin
-    for sampling error. There is no ceiling on that number.
+    for sampling error. There is no ceiling on that number, and light terms are
+    added to the bounds if the heavy ones lead too few vectors to a good cell.
     """
-    queries, targets, (cells, bounds) = concurrently(
+    queries, targets, (cells, bounds_from) = concurrently(
         left.sparkSession, lambda: Packed.of(left), lambda: Packed.of(right), lambda: _cells_and_bounds(right)
     )
     sample = queries.only(materialize(take_keys(queries.ids(), "id", AUDITED_VECTORS, seed)))
-    probes = _probes_needed(sample, targets, cells, bounds, closeness, share)
+    good_cells, bounds = concurrently(
+        left.sparkSession, lambda: _good_cells(sample, targets, cells, closeness), lambda: bounds_from(HEAVY_WEIGHT)
+    )
+    probes = _probes_needed(sample, good_cells, bounds, share)
+    if probes is None:
+        bounds = bounds_from(0)
+        probes = _probes_needed(sample, good_cells, bounds, share) or bounds.n_vectors
     routes = materialize(top_matches(queries, bounds, probes, unit=False).selectExpr("left_id id", "right_id cell"))
     return top_matches(queries, targets, within=(routes, cells)).drop("place")

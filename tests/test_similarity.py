@@ -257,7 +257,8 @@ def test_routing_keeps_its_promise_for_vectors_outside_the_audit(spark, monkeypa
     assert sum(score >= 0.9 * best[a] for a, _, score in found) >= 0.9 * len(best)
 
 
-def test_routing_visits_more_cells_when_a_first_audit_falls_short(spark, monkeypatch):
+def test_routing_takes_more_cells_and_terms_when_a_first_audit_falls_short(spark, monkeypatch):
+    monkeypatch.setattr(routing, "HEAVY_WEIGHT", 0.99)
     monkeypatch.setattr(routing, "FIRST_AUDIT_DEPTH", 1)
     left, right = random_vectors(12, 60), random_vectors(13, 60)
     found = routing.approximate_best_match(as_table(spark, left), as_table(spark, right), closeness=1 - 1e-9)
