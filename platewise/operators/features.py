@@ -91,9 +91,9 @@ def fit_idf(tf: TermCounts, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
 def tfidf(counts: DataFrame, idf: DataFrame) -> DataFrame:
     """Add ``weight`` to stored term counts, keeping the rows where it is not zero.
 
-    If the model has its ``df``, that tells which terms are hot, and the counts need no census.
+    If the model has its ``df``, that tells which terms to join in place, and the counts need no census.
     """
-    weighed = lookup(counts, idf.where("idf > 0"), "term", rows="df" if "df" in idf.columns else "")
+    weighed = lookup(counts, idf.where("idf > 0"), "term", rows="df" if "df" in idf.columns else "", generous=True)
     return weighed.select(*counts.columns, (F.col("tf") * F.col("idf")).alias("weight"))
 
 

@@ -14,7 +14,14 @@ def sized(df: DataFrame) -> DataFrame:
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: str, how: str = "inner", *, costly: bool = False, rows: str = ""
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str,
+    how: str = "inner",
+    *,
+    costly: bool = False,
+    rows: str = "",
+    generous: bool = False,
 ) -> DataFrame:
     """Join ``facts`` to ``dimension``, which must have at most one row per key.
 
@@ -22,11 +29,12 @@ def lookup(
     keys are, so their facts stay where they lie, and the remaining keys meet in an even shuffle.
     That reads ``facts`` more than once: pass ``costly`` to have them stored first in that case.
     If the dimension has a column with each key's number of facts, naming it as ``rows`` saves counting them.
+    Where a few thousand keys have most facts, as words do, a ``generous`` census leaves only the tail to shuffle.
     """
     dimension = sized(dimension)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
-    hot = census(dimension.select(on, F.col(rows).alias("n")), on).hot if rows else None
+    hot = census(dimension.select(on, F.col(rows).alias("n")), on, generous).hot if rows else None
     if costly and (hot is not None or not rows):
         facts = materialize(facts)
     if not rows:

@@ -20,21 +20,23 @@ class KeyCensus(NamedTuple):
     hot: Column | None
 
 
-def census(sizes: DataFrame, key: str) -> KeyCensus:
+def census(sizes: DataFrame, key: str, generous: bool = False) -> KeyCensus:
     """From each key's number of rows ``n``, find those that would fill over half a shuffle partition.
 
     By definition there are at most ``MAX_HOT_KEYS`` such keys, whatever the size of the table. The
-    condition works on any table with that key column, and null is a key too.
+    condition works on any table with that key column, and null is a key too. A ``generous`` census
+    takes that many of the largest keys, however small their share.
     """
     spark = sizes.sparkSession
     fingerprint = f"xxhash64(cast(`{key}` AS string))"
-    shares, fewest = min(2 * shuffle_partitions(spark), MAX_HOT_KEYS), settings.HOT_KEY_ROWS.of(spark)
+    shares = MAX_HOT_KEYS if generous else min(2 * shuffle_partitions(spark), MAX_HOT_KEYS)
+    fewest = settings.HOT_KEY_ROWS.of(spark)
     # The totals are taken in passing, so that the sizes are computed only once.
     totals = Observation()
     measured = sizes.observe(totals, F.count("*").alias("keys"), F.sum("n").alias("rows"))
     largest = measured.where(F.col("n") > fewest).selectExpr(fingerprint, "n").orderBy(F.desc("n")).take(shares)
     total = totals.get
-    hot = [f"{key_hash}L" for key_hash, n in largest if n > total["rows"] // shares]
+    hot = [f"{key_hash}L" for key_hash, n in largest if generous or n > total["rows"] // shares]
     return KeyCensus(total["keys"], F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None)
 
 
