@@ -40,7 +40,7 @@ def sampling_loss(
     min_reviews: int = BUSY_RESTAURANT_REVIEWS,
     keep_unmatched: bool = False,
 ) -> DataFrame:
-    """Per ``run`` and user, the best busy restaurant, its ``score``, and that pair's ``whole_score`` without samples."""
+    """Per ``run`` and user, the best busy restaurant, its ``score``, and that pair's unsampled ``whole_score``."""
     spark, user_docs = reviews.sparkSession, user_documents(user_reviews)
     busy = materialize(busy_restaurants(reviews, businesses, min_reviews).selectExpr("business_id AS id"))
 

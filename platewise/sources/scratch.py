@@ -31,10 +31,16 @@ def _unique(parent: str, name: str) -> str:
     return f"{parent}/platewise-{name}-{uuid.uuid4().hex}"
 
 
-def _remove_own(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that ``_unique`` named in this run."""
-    system, location = locate(spark, folder)
-    system.delete(location, True)
+class _PassingFolder:
+    """A folder under a fresh name, which can be removed because nothing else knows of it."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = _unique(parent, "scope")
+        self._system, self._location = locate(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
@@ -51,13 +57,13 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables made inside the block when it ends, as endless streams must."""
-    folder = _unique(shared_folder(spark), "scope")
-    entered = _scope.set(folder)
+    folder = _PassingFolder(spark, shared_folder(spark))
+    entered = _scope.set(folder.path)
     try:
         yield
     finally:
         _scope.reset(entered)
-        _remove_own(spark, folder)
+        folder.remove()
 
 
 @contextmanager
@@ -66,10 +72,10 @@ def rolling_scratch(spark: SparkSession) -> Iterator[Callable[[], None]]:
     parent, turns = scratch_folder(spark, "loop"), []
 
     def next_turn() -> None:
-        turns.append(_unique(parent, "turn"))
-        _scope.set(turns[-1])
+        turns.append(_PassingFolder(spark, parent))
+        _scope.set(turns[-1].path)
         if len(turns) > 2:
-            _remove_own(spark, turns.pop(0))
+            turns.pop(0).remove()
 
     entered = _scope.set(parent)
     try:
