@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise import settings
@@ -31,13 +31,13 @@ def census(sizes: DataFrame, key: str, generous: bool = False) -> KeyCensus:
     fingerprint = f"xxhash64(cast(`{key}` AS string))"
     shares = MAX_HOT_KEYS if generous else min(2 * shuffle_partitions(spark), MAX_HOT_KEYS)
     fewest = settings.HOT_KEY_ROWS.of(spark)
-    # The totals are taken in passing, so that the sizes are computed only once.
-    totals = Observation()
-    measured = sizes.observe(totals, F.count("*").alias("keys"), F.sum("n").alias("rows"))
-    largest = measured.where(F.col("n") > fewest).selectExpr(fingerprint, "n").orderBy(F.desc("n")).take(shares)
-    total = totals.get
-    hot = [f"{key_hash}L" for key_hash, n in largest if generous or n > total["rows"] // shares]
-    return KeyCensus(total["keys"], F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None)
+    # A rollup gives the totals and the largest keys together, so that the sizes are computed only once.
+    marked = sizes.selectExpr(f"if(n > {fewest}, {fingerprint}, NULL) AS large", "n")
+    summed = marked.rollup("large").agg(F.count("*").alias("keys"), F.sum("n").alias("rows"))
+    leading = summed.orderBy(F.desc("rows"), F.desc("keys")).take(shares + 2)
+    _, n_keys, n_rows = leading[0] if leading else (None, 0, 0)
+    hot = [f"{large}L" for large, _, n in leading if large is not None and (generous or n > n_rows // shares)]
+    return KeyCensus(n_keys, F.expr(f"{fingerprint} IN ({', '.join(hot[:shares])})") if hot else None)
 
 
 def hot_keys(df: DataFrame, key: str) -> Column | None:
