@@ -61,9 +61,11 @@ def best_restaurants(users: Vectors, restaurants: Vectors) -> DataFrame:
     return as_recommendations(top_matches(users, restaurants)).drop("place")
 
 
-def unvisited_restaurants(reviews: DataFrame, users: DataFrame, restaurants: DataFrame, k: int) -> DataFrame:
+def unvisited_restaurants(
+    reviews: DataFrame, users: DataFrame, restaurants: DataFrame, k: int, unit: bool = True
+) -> DataFrame:
     """Each user's ``k`` most similar restaurants that none of their reviews names, by ``place``."""
-    matches = top_matches(users, restaurants, k, exclude=visits(reviews))
+    matches = top_matches(users, restaurants, k, exclude=visits(reviews), unit=unit)
     return as_recommendations(matches).select("user_id", "place", "business_id", "score")
 
 

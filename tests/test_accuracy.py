@@ -225,5 +225,4 @@ def test_blend_gives_every_user_five_new_restaurants(result, ask):
 def test_learned_recommenders_hold_up_on_held_out_likes(result):
     hits = result.set_index("method").n_hits
     assert result.n_targets.nunique() == 1 and hits.text > 0
-    assert hits.word_vectors >= 0.8 * hits.text
-    assert hits.blended >= hits.text
+    assert hits.word_vectors >= 0.8 * hits.text and hits.blended >= hits.text, hits.to_dict()

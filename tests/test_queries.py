@@ -19,8 +19,12 @@ def test_query_matches_its_sql(runs, tables, name):
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT])
 @pytest.mark.parametrize("tables", ["empty"])
 def test_estimates_and_models_cope_with_empty_tables(runs, tables, name):
-    overall = {"scope": "all", "business_id": "", "n_words": 0, "n_distinct": 0}
-    assert runs.result(tables, name).to_pylist() == ([overall] if name == "approx_vocabulary_size" else [])
+    no_hits = {"n_users": 0, "n_targets": 0, "n_hits": 0, "reciprocal_rank": None}
+    summaries = {
+        "approx_vocabulary_size": [{"scope": "all", "business_id": "", "n_words": 0, "n_distinct": 0}],
+        "compare_learned_recommenders": [{"method": each, **no_hits} for each in ("text", "word_vectors", "blended")],
+    }
+    assert runs.result(tables, name).to_pylist() == summaries.get(name, [])
 
 
 @pytest.mark.parametrize("name", QUERIES)
