@@ -19,14 +19,21 @@ from platewise.operators.ranking import assign_index
 from platewise.session import task_slots
 
 # How byte-level vocabularies of the GPT-2 family split a text into words; (?U) makes \s mean Unicode white space.
-SPLIT_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SPLIT_PATTERN = r"(?U)'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-LEXICON_WORDS = 2**18
+LEXICON_WORDS = 2**20
+
+# The very commonest words of the lexicon become a literal, which is the fastest to read.
+_LITERAL_SHARE = 1 / 64
+
+# The others are packed into text, marked by two bytes that UTF-8 never uses.
+_BEFORE_WORD, _BEFORE_IDS = "string(X'FF')", "string(X'FE')"
+_WORDS_PER_BUCKET = 3
 
 _LEXICON_WORD_BYTES = 32
 _ID_BITS = 24
 _NO_MERGE = 2**_ID_BITS - 1
-_UNMERGEABLE = _NO_MERGE << _ID_BITS
+_NONE_LEFT = _NO_MERGE << _ID_BITS
 _STRIDE = 7919
 
 # A word beyond this length applies its best merge everywhere at once, rather than copying itself for each place.
@@ -75,10 +82,6 @@ class _Merger:
     def _id(cell: Column) -> Column:
         return cell.bitwiseAND(_NO_MERGE)
 
-    @staticmethod
-    def _state(cells: Column) -> Column:
-        return let(cells, lambda made: F.struct(made.alias("cells"), F.array_min(made).alias("best")))
-
     def _cells(self, ids: Column) -> Column:
         return let(ids, lambda row: F.transform(row, lambda left, at: self._cell(left, F.get(row, at + 1))))
 
@@ -87,7 +90,7 @@ class _Merger:
 
         def spliced(at: Column) -> Column:
             new = F.array(self._cell(self._id(cells[at - 2]), merged), self._cell(merged, self._id(cells[at + 1])))
-            return F.concat(F.slice(cells, 1, at - 2), new, F.slice(cells, at + 2, F.size(cells) - at - 1))
+            return F.flatten(F.array(F.slice(cells, 1, at - 2), new, F.slice(cells, at + 2, _LONG_WORD_BYTES)))
 
         return let(F.array_position(cells, best).cast("int"), spliced)
 
@@ -101,59 +104,74 @@ class _Merger:
         return self._cells(F.array_compact(F.zip_with(cells, fates, survivor)))
 
     @staticmethod
-    def _repeat(state: Column, turns: Column, advance: Callable[[Column, Column], Column]) -> Column:
-        """Advance the state once for each turn, as long as a merge is left."""
-        return F.aggregate(
-            turns, state, lambda now, turn: F.when(now["best"] < _UNMERGEABLE, advance(now, turn)).otherwise(now)
-        )
+    def _repeat(cells: Column, turns: Column, advance: Callable[[Column, Column, Column], Column]) -> Column:
+        """Call ``advance`` with the cells, the least of them and the turn, as long as a merge is left."""
 
-    def _merged(self, state: Column, steps: Column, merge: Callable[[Column, Column], Column]) -> Column:
-        turns = F.array_repeat(F.lit(0), steps)
-        return self._repeat(state, turns, lambda now, _: self._state(merge(now["cells"], now["best"])))
+        def step(now: Column, turn: Column) -> Column:
+            least = F.array_min(now)
+            return let(least, lambda best: F.when(best < _NONE_LEFT, advance(now, best, turn)).otherwise(now))
+
+        return F.aggregate(turns, cells, step)
+
+    def _merged(self, cells: Column, steps: Column, merge: Callable[[Column, Column], Column]) -> Column:
+        return self._repeat(cells, F.array_repeat(F.lit(0), steps), lambda now, best, _: merge(now, best))
 
     def fold(self, word: Column) -> Column:
         """The ids of one word."""
         as_bytes, n_bytes = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), ""), F.octet_length(word)
         edge = F.array(F.lit(self._edge_id).cast("bigint"))
-        ids = F.concat(edge, F.transform(as_bytes, lambda byte: self._byte_ids[F.ascii(byte)]), edge)
-        start = self._state(self._cells(ids))
+        start = self._cells(F.flatten(F.array(edge, F.transform(as_bytes, lambda b: self._byte_ids[F.ascii(b)]), edge)))
         # Even an idle step copies the word, so a long one takes its steps in doubling bursts until it is done.
         bursts = F.lit([2**power for power in range(_ID_BITS)])
-        long = self._repeat(start, bursts, lambda now, steps: self._merged(now, steps, self._merge_all))
+        long = self._repeat(start, bursts, lambda now, _, steps: self._merged(now, steps, self._merge_all))
         done = F.when(n_bytes > _LONG_WORD_BYTES, long).otherwise(self._merged(start, n_bytes - 1, self._merge_first))
-        return F.array_remove(F.transform(done["cells"], lambda cell: self._id(cell).cast("int")), self._edge_id)
+        return F.array_remove(F.transform(done, lambda cell: self._id(cell).cast("int")), self._edge_id)
 
 
-def _encode_words(words: Column, ranks: Mapping[bytes, int], lexicon: Column | None = None) -> Column:
-    """The ids of an array of words. ``lexicon`` has hash buckets of words whose ids are known."""
+def _with_fold(ranks: Mapping[bytes, int], body: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """Give ``body`` the function from a word to its ids. However often it is used, the plan holds one rank map."""
     edge_id = max(ranks.values()) + 1
     byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
+    return let(_rank_map(ranks, edge_id + 1), lambda rank_map: body(_Merger(rank_map, byte_ids, edge_id).fold))
 
-    def with_ranks(rank_map: Column) -> Column:
-        fold = _Merger(rank_map, byte_ids, edge_id).fold
 
-        def with_lexicon(known: Column) -> Column:
-            return F.transform(words, lambda w: F.coalesce(known[F.pmod(F.hash(w), F.size(known))][w], fold(w)))
+def _bucket(word: Column | str, buckets: int) -> Column:
+    return F.pmod(F.hash(word), F.lit(buckets))
 
-        return F.flatten(F.transform(words, fold) if lexicon is None else let(lexicon, with_lexicon))
 
-    return let(_rank_map(ranks, edge_id + 1), with_ranks)
+class _Lexicon:
+    """The ids of the commonest distinct words, in hash buckets: literal maps for a few, packed text for the rest."""
 
+    def __init__(self, occurrences: DataFrame, ranks: Mapping[bytes, int], most: int):
+        spark = occurrences.sparkSession
+        short = occurrences.where(F.octet_length("word") <= _LEXICON_WORD_BYTES)
+        counts = store(short.groupBy("word").count().where("count > 1"))
+        commonest = assign_index(counts, [F.desc("count"), "word"]).where(F.col("idx") < most)
+        ids = _with_fold(ranks, lambda fold: fold(F.col("word")))
+        entries = store(commonest.repartition(task_slots(spark)).select("idx", "word", ids.alias("ids")))
 
-def _lexicon(docs: DataFrame, words: Column, ranks: Mapping[bytes, int], size: int) -> DataFrame:
-    """One value: hash buckets that map the ``size`` commonest short words to their ids."""
-    spark = docs.sparkSession
-    short = docs.select(F.explode_outer(words).alias("word")).where(F.octet_length("word") <= _LEXICON_WORD_BYTES)
-    counts = store(short.groupBy("word").count().where("count > 1"))
-    buckets = min(counts.count(), size) // 3 + 1
-    commonest = assign_index(counts, [F.desc("count"), "word"]).where(F.col("idx") < size)
-    entries = commonest.repartition(task_slots(spark)).select(
-        F.pmod(F.hash("word"), F.lit(buckets)).alias("id"), "word", _encode_words(F.array("word"), ranks).alias("ids")
-    )
-    filled = store(entries).groupBy("id").agg(F.collect_list(F.struct("word", "ids")).alias("entries"))
-    every_bucket = spark.range(buckets).join(filled, "id", "left")
-    in_order = F.sort_array(F.collect_list(F.struct("id", "entries")))["entries"]
-    return every_bucket.agg(F.transform(in_order, lambda bucket: F.map_from_entries(bucket)))
+        self._maps = [{} for _ in range(int(most * _LITERAL_SHARE) + 1)]
+        literal = F.col("idx") < len(self._maps)
+        for row in sorted(entries.where(literal).withColumn("bucket", _bucket("word", len(self._maps))).collect()):
+            self._maps[row.bucket][row.word] = row.ids
+
+        self._buckets = min(counts.count(), most) // _WORDS_PER_BUCKET + 1
+        entry = F.concat(self._key(F.col("word")), F.concat_ws(",", F.col("ids").cast("array<string>")))
+        filled = entries.where(~literal).groupBy(_bucket("word", self._buckets).alias("id"))
+        texts = spark.range(self._buckets).join(filled.agg(F.listagg(entry).alias("text")), "id", "left").fillna("")
+        self.packed = texts.agg(F.sort_array(F.collect_list(F.struct("id", "text")))["text"]).scalar()
+
+    @staticmethod
+    def _key(word: Column) -> Column:
+        return F.concat(F.expr(_BEFORE_WORD), word, F.expr(_BEFORE_IDS))
+
+    def ids(self, word: Column, packed: Column) -> Column:
+        """A word's ids, or null if it is not listed. ``packed`` holds the value of that attribute."""
+        maps = _literal([bucket or None for bucket in self._maps], "array<map<string, array<int>>>")
+        rest = F.call_function("substring_index", packed[_bucket(word, self._buckets)], self._key(word), F.lit(-1))
+        listed = F.call_function("substring_index", rest, F.expr(_BEFORE_WORD), F.lit(1))
+        unpacked = let(listed, lambda text: F.when(text != "", F.split(text, ",").cast("array<int>")))
+        return F.coalesce(maps[_bucket(word, len(self._maps))][word], unpacked)
 
 
 def encode(
@@ -162,25 +180,32 @@ def encode(
     """Add ``ids``: the tokens of the whole ``text``, each match of ``pattern`` encoded by itself.
 
     There are no special tokens. A null or empty text has no ids, and repeated rows are encoded each.
-    Every task holds the lexicon, about 100 bytes for each of ``lexicon_words``; it changes no result.
+    Every task holds the lexicon, about 35 bytes for each of ``lexicon_words``; it changes no result.
     """
     words = F.regexp_extract_all(whole_text(), F.lit(pattern), 0)
+    lexicon = _Lexicon(docs.select(F.explode_outer(words).alias("word")), ranks, lexicon_words)
     # The lexicon's column has one use, so the optimizer inlines it and no row ever carries a copy.
-    lexicon = unused_name(docs, "_lexicon")
-    equipped = docs.withColumn(lexicon, _lexicon(docs, words, ranks, lexicon_words).scalar())
-    return equipped.withColumn("ids", _encode_words(words, ranks, F.col(lexicon))).drop(lexicon)
+    holder = unused_name(docs, "_lexicon")
+
+    def by_word(fold: Callable[[Column], Column]) -> Column:
+        def with_lexicon(packed: Column) -> Column:
+            return F.transform(words, lambda word: F.coalesce(lexicon.ids(word, packed), fold(word)))
+
+        return let(F.col(holder), with_lexicon)
+
+    return docs.withColumn(holder, lexicon.packed).withColumn("ids", F.flatten(_with_fold(ranks, by_word))).drop(holder)
 
 
-def _concatenated(ids: Column, pieces: list[bytes | None]) -> Column:
-    """The pieces of the ids end to end. Bytes pass as Latin-1 text, since Spark joins only arrays of text."""
-    table = _literal([piece and piece.decode("latin-1") for piece in pieces], "array<string>")
-    return F.encode(F.array_join(F.transform(ids, lambda one: F.get(table, one)), ""), "ISO-8859-1")
+def _concatenated(ids: Column, pieces: list[bytes]) -> Column:
+    """The pieces of the ids end to end. Spark joins only arrays of text, but casts and joins them bytewise."""
+    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
+    return F.array_join(F.transform(ids, lambda one: F.get(table, one)), "").cast("binary")
 
 
 def decode(ids: Column, ranks: Mapping[bytes, int]) -> Column:
     """The bytes that the ids stand for. Null stays null, and a null or unknown id stands for nothing."""
     tokens = {rank: token for token, rank in ranks.items()}
-    return _concatenated(ids, [tokens.get(rank) for rank in range(max(tokens) + 1)])
+    return _concatenated(ids, [tokens.get(rank, b"") for rank in range(max(tokens) + 1)])
 
 
 def as_uint32(ids: Column, ranks: Mapping[bytes, int]) -> Column:

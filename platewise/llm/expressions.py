@@ -13,7 +13,7 @@ _SCAN_BLOCK = 128
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for all its uses in ``body``. Spark shares no subexpression inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda unchanged, _: unchanged, lambda bound: body(bound))
 
 
 def total(numbers: Column) -> Column:
