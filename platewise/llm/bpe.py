@@ -198,8 +198,8 @@ def encode(
 
 def _concatenated(ids: Column, pieces: list[bytes]) -> Column:
     """The pieces of the ids end to end. Spark joins only arrays of text, but casts and joins them bytewise."""
-    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda one: F.get(table, one)), "").cast("binary")
+    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
+    return F.array_join(F.transform(ids, lambda one: F.get(table, one)).cast("array<string>"), "").cast("binary")
 
 
 def decode(ids: Column, ranks: Mapping[bytes, int]) -> Column:
