@@ -24,8 +24,11 @@ def row_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> list[slice]:
 
 
 def sliced(batches: Iterable[pa.RecordBatch], most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches cut into the ``row_slices`` of their ``text`` column."""
-    return (batch[rows] for batch in batches for rows in row_slices(batch["text"], most_bytes))
+    """The batches cut into the ``row_slices`` of their ``text`` column. Freed memory is handed back at the end."""
+    for batch in batches:
+        yield from (batch[rows] for rows in row_slices(batch["text"], most_bytes))
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

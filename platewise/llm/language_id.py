@@ -31,7 +31,7 @@ _LETTER = r"\p{L}"
 _SPACE = ord(" ")
 _FOLDED = np.array([byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8)
 _EDGE = np.dtype([("state", "<i4"), ("byte", "u1"), ("target", "<i4")])
-_PARSING_BYTES = 8 * 2**20
+_PARSING_BYTES = 4 * 2**20
 
 
 class Automaton(NamedTuple):

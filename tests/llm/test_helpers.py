@@ -11,12 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from platewise.llm.batches import Texts, row_slices, window_hashes
+from platewise.llm.batches import SLICE_BYTES, Texts, row_slices, window_hashes
 from platewise.llm.expressions import count_at_most, located_matches, running_totals
 from platewise.llm.tables import vocabulary_file
 from platewise.llm.tokenizing import BatchEncoder, read_tokenizer
 from tests.comparing import table
-from tests.llm.corpus import ODD_TEXTS, by_id, documents
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 TRICKY = st.lists(st.none() | st.text("ab's1. \n\t\x00  é中😋", max_size=30), max_size=8)
 
@@ -75,6 +75,14 @@ def test_encoding_distinct_words_equals_encoding_whole_texts(encoder, tokenizer,
     assert [ids[first:end].tolist() for first, end in zip(offsets, offsets[1:])] == expected
 
 
+def test_a_batch_of_several_slices_shares_one_dictionary(encoder, tokenizer):
+    texts = [*ODD_TEXTS, prose(1, 5_000), prose(2, 5_000, "el")]
+    repeats = 2 * SLICE_BYTES // sum(len(text or "") for text in texts)
+    expected = [tokenizer.encode(text or "").ids for text in texts] * repeats + [tokenizer.encode("last").ids]
+    ids, offsets = encoder.encode(pa.array(texts * repeats + ["last"]))
+    assert [ids[first:end].tolist() for first, end in zip(offsets, offsets[1:])] == expected
+
+
 def test_a_tokenizer_that_changes_the_text_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         read_tokenizer(vocabulary_file("word_bpe_49k.json"))
