@@ -1,4 +1,4 @@
-"""Byte-level byte-pair encoding and decoding in Spark expressions, with no Python on the executors.
+"""Byte-level byte-pair encoding and decoding by Spark's higher-order functions.
 
 A word is encoded by a fold over its bytes, each step of which applies the best-ranked merge. The
 corpus's distinct words are counted first, and a bounded lexicon of the commonest is folded once
@@ -14,23 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.expressions import let
-from platewise.llm.rows import store, unused_name, whole_text
-from platewise.operators.ranking import assign_index
+from platewise.llm.lexicon import commonest_words, lexicon_reader
+from platewise.llm.rows import store_outcome, unused_name
 from platewise.session import task_slots
 
-# How byte-level vocabularies of the GPT-2 family split a text into words; (?U) makes \s mean Unicode white space.
-SPLIT_PATTERN = r"(?U)'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level vocabularies of the GPT-2 family split a text into words.
+SPLIT_PATTERN = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 LEXICON_WORDS = 2**20
 
-# The very commonest words of the lexicon become a literal, which is the fastest to read.
-_LITERAL_SHARE = 1 / 64
-
-# The others are packed into text, marked by two bytes that UTF-8 never uses.
-_BEFORE_WORD, _BEFORE_IDS = "string(X'FF')", "string(X'FE')"
-_WORDS_PER_BUCKET = 3
-
-_LEXICON_WORD_BYTES = 32
 _ID_BITS = 24
 _NO_MERGE = 2**_ID_BITS - 1
 _NONE_LEFT = _NO_MERGE << _ID_BITS
@@ -135,65 +127,27 @@ def _with_fold(ranks: Mapping[bytes, int], body: Callable[[Callable[[Column], Co
     return let(_rank_map(ranks, edge_id + 1), lambda rank_map: body(_Merger(rank_map, byte_ids, edge_id).fold))
 
 
-def _bucket(word: Column | str, buckets: int) -> Column:
-    return F.pmod(F.hash(word), F.lit(buckets))
-
-
-class _Lexicon:
-    """The ids of the commonest distinct words, in hash buckets: literal maps for a few, packed text for the rest."""
-
-    def __init__(self, occurrences: DataFrame, ranks: Mapping[bytes, int], most: int):
-        spark = occurrences.sparkSession
-        short = occurrences.where(F.octet_length("word") <= _LEXICON_WORD_BYTES)
-        counts = store(short.groupBy("word").count().where("count > 1"))
-        commonest = assign_index(counts, [F.desc("count"), "word"]).where(F.col("idx") < most)
-        ids = _with_fold(ranks, lambda fold: fold(F.col("word")))
-        entries = store(commonest.repartition(task_slots(spark)).select("idx", "word", ids.alias("ids")))
-
-        self._maps = [{} for _ in range(int(most * _LITERAL_SHARE) + 1)]
-        literal = F.col("idx") < len(self._maps)
-        for row in sorted(entries.where(literal).withColumn("bucket", _bucket("word", len(self._maps))).collect()):
-            self._maps[row.bucket][row.word] = row.ids
-
-        self._buckets = min(counts.count(), most) // _WORDS_PER_BUCKET + 1
-        entry = F.concat(self._key(F.col("word")), F.concat_ws(",", F.col("ids").cast("array<string>")))
-        filled = entries.where(~literal).groupBy(_bucket("word", self._buckets).alias("id"))
-        texts = spark.range(self._buckets).join(filled.agg(F.listagg(entry).alias("text")), "id", "left").fillna("")
-        self.packed = texts.agg(F.sort_array(F.collect_list(F.struct("id", "text")))["text"]).scalar()
-
-    @staticmethod
-    def _key(word: Column) -> Column:
-        return F.concat(F.expr(_BEFORE_WORD), word, F.expr(_BEFORE_IDS))
-
-    def ids(self, word: Column, packed: Column) -> Column:
-        """A word's ids, or null if it is not listed. ``packed`` holds the value of that attribute."""
-        maps = _literal([bucket or None for bucket in self._maps], "array<map<string, array<int>>>")
-        rest = F.call_function("substring_index", packed[_bucket(word, self._buckets)], self._key(word), F.lit(-1))
-        listed = F.call_function("substring_index", rest, F.expr(_BEFORE_WORD), F.lit(1))
-        unpacked = let(listed, lambda text: F.when(text != "", F.split(text, ",").cast("array<int>")))
-        return F.coalesce(maps[_bucket(word, len(self._maps))][word], unpacked)
-
-
 def encode(
     docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, lexicon_words: int = LEXICON_WORDS
 ) -> DataFrame:
     """Add ``ids``: the tokens of the whole ``text``, each match of ``pattern`` encoded by itself.
 
     There are no special tokens. A null or empty text has no ids, and repeated rows are encoded each.
-    Every task holds the lexicon, about 35 bytes for each of ``lexicon_words``; it changes no result.
+    Every task holds the lexicon, about 30 bytes and at most 170 for each of ``lexicon_words``; it changes
+    no result. Like the usual ones, ``pattern`` must begin a match at any space before a visible character.
     """
-    words = F.regexp_extract_all(whole_text(), F.lit(pattern), 0)
-    lexicon = _Lexicon(docs.select(F.explode_outer(words).alias("word")), ranks, lexicon_words)
-    # The lexicon's column has one use, so the optimizer inlines it and no row ever carries a copy.
-    holder = unused_name(docs, "_lexicon")
+    spark = docs.sparkSession
+    listed = store_outcome(spark, lambda: commonest_words(docs, pattern, lexicon_words).repartition(task_slots(spark)))
+    read = lexicon_reader(listed.withColumn("ids", _with_fold(ranks, lambda fold: fold(F.col("word")))), pattern)
+    holder = unused_name(docs, "_looked_up")
 
-    def by_word(fold: Callable[[Column], Column]) -> Column:
-        def with_lexicon(packed: Column) -> Column:
-            return F.transform(words, lambda word: F.coalesce(lexicon.ids(word, packed), fold(word)))
+    def filled(fold: Callable[[Column], Column]) -> Column:
+        def continued(run: Column, word: Column) -> Column:
+            return F.when(word.isNull(), run).otherwise(F.concat(run, fold(word)))
 
-        return let(F.col(holder), with_lexicon)
+        return F.flatten(F.zip_with(F.col(holder)["runs"], F.col(holder)["unlisted"], continued))
 
-    return docs.withColumn(holder, lexicon.packed).withColumn("ids", F.flatten(_with_fold(ranks, by_word))).drop(holder)
+    return docs.withColumn(holder, read(F.col("text"))).withColumn("ids", _with_fold(ranks, filled)).drop(holder)
 
 
 def _concatenated(ids: Column, pieces: list[bytes]) -> Column:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from platewise.functions.hashing import block_of
 from platewise.llm.batches import binary_array, offsets_of, owners, ranges, sliced
+from platewise.llm.coded_words import ENCODING_BYTES
 from platewise.llm.rows import attach, store, unused_name
-from platewise.llm.tokenizing import ENCODING_BYTES, BatchEncoder, read_tokenizer
+from platewise.llm.tokenizing import BatchEncoder, read_tokenizer
 
 SEQUENCE_TOKENS = 2048
 

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.batches import offsets_of, sliced
+from platewise.llm.coded_words import ENCODING_BYTES
 from platewise.llm.expressions import PARAGRAPH, let, running_totals
 from platewise.llm.rows import whole_text
-from platewise.llm.tokenizing import ENCODING_BYTES, BatchEncoder, read_tokenizer
+from platewise.llm.tokenizing import BatchEncoder, read_tokenizer
 
 # The share of a boundary-crossing token that goes to the earlier side, given its characters on each side.
 RULES = {

@@ -7,16 +7,10 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from platewise.llm.batches import Texts, binary_array, offsets_of, row_slices, run_sums
-
-# Larger slices of text repeat more of their words.
-ENCODING_BYTES = 16 * 2**20
-
-# The first UTF-8 byte of every white-space character.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+from platewise.llm.batches import Texts, binary_array, offsets_of
+from platewise.llm.coded_words import CodedWords
 
 _WORDS_PER_CALL = 64
-_WORDS_PER_COPY = 2**17
 
 
 def read_tokenizer(path: str) -> str:
@@ -42,17 +36,6 @@ def _byte_of_symbol() -> dict[int, int]:
     return {256 + number: byte for number, byte in enumerate(hidden)}
 
 
-def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of the texts, each with the space before it, and how many each text has."""
-    data, offsets = Texts.of(texts)
-    cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == 32)
-    cut[spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]] = True
-    cut[offsets] = True
-    cuts = np.flatnonzero(cut)
-    return binary_array(data, cuts), np.diff(np.searchsorted(cuts, offsets))
-
-
 class BatchEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
@@ -74,21 +57,9 @@ class BatchEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids as unsigned 32-bit integers, and the offsets of each text's run of them."""
-        parts, counts = zip(*(_cut_words(texts[rows]) for rows in row_slices(texts) or [slice(0)]))
-        words = pa.chunked_array(parts).dictionary_encode().combine_chunks()
-        codes, first_words = words.indices.to_numpy(), offsets_of(np.concatenate(counts))
-        del parts
-        # Arrow would otherwise keep the hash table's memory, also after the worker has moved on to other jobs.
-        pa.default_memory_pool().release_unused()
-        by_word = self._encode_words(words.dictionary, codes[first_words[first_words < len(codes)]])
-        lengths = by_word.value_lengths().to_numpy().astype(np.int32)
-        offsets = offsets_of(run_sums(lengths[codes], first_words, np.int32))
-        ids, done = np.empty(offsets[-1], "<u4"), 0
-        for first in range(0, len(codes), _WORDS_PER_COPY):
-            some = by_word.take(codes[first : first + _WORDS_PER_COPY]).flatten().to_numpy()
-            ids[done : done + len(some)] = some
-            done += len(some)
-        return ids, offsets
+        words = CodedWords.of(texts)
+        openers = words.codes[words.offsets[words.offsets < len(words.codes)]]
+        return words.replaced(self._encode_words(words.distinct, openers))
 
     def _encode_words(self, words: pa.Array, openers: np.ndarray) -> pa.LargeListArray:
         """Each word's ids. Words share a call, but one that opens a text may lack its space and must come first."""

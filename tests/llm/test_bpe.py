@@ -36,6 +36,9 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, name, lexicon_words
         *(unit * times for unit in ("a", "ab", "0", " ", "=", "😋") for times in (2, 3, 7, 1_501)),
         "".join(rng.choices("etaoin", k=1_100)),
         "x" * 100_000,
+        # Every kind of white space and control character, then letters and a digit that Unicode added lately.
+        *(f"a{odd}'s {odd} {odd}{odd}b  {odd}" for odd in map(chr, [*range(0xA1), *range(0x2000, 0x2030), 0x3000])),
+        "a\u0870's \U00011f04's 1\U00016ac0's",
     ]
     encoded = bpe.encode(with_clashing_columns(documents(spark, texts)), ranks, lexicon_words=lexicon_words)
     result = sorted(encoded.select("doc_id", "ids", bpe.decode(F.col("ids"), ranks).alias("decoded")).collect())
@@ -43,10 +46,10 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, name, lexicon_words
     assert [row.decoded for row in result] == [(text or "").encode() for text in texts]
 
 
-def test_repeated_rows_are_encoded_in_place_without_python(spark, ranks):
+def test_repeated_rows_are_encoded_in_place_with_one_lookup(spark, ranks):
     encoded = bpe.encode(documents(spark, ["a cat"] * 3, [None, 1, 1]), ranks)
     assert rows(encoded, "doc_id", "ids") == [(one, library(ranks).encode_ordinary("a cat")) for one in (None, 1, 1)]
-    assert not re.search("Python|Pandas|Arrow| AS _lexicon", physical_plan(encoded))
+    assert re.findall(r"\w*Python|\w*Exchange", physical_plan(encoded)) == ["ArrowEvalPython"]
 
 
 def test_empty_table_and_unknown_ids(spark, ranks):
