@@ -27,11 +27,9 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int | None = 2**40) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int = 2**40) -> DataFrame:
     """Read a table's files as they arrive, at most ``batch_bytes`` of them in one batch."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A stream's path must be a folder or a pattern, and a pattern also matches a one-file table.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 

@@ -7,11 +7,12 @@ from platewise.operators.features import USER, stack_vectors
 from platewise.operators.filters import liked_reviews, restaurant_reviews
 from platewise.operators.profiles import BUSY_RESTAURANT_REVIEWS, PROLIFIC_USER_REVIEWS
 from platewise.operators.ranking import top_per_group
-from platewise.sources.scratch import materialize
+from platewise.sources.scratch import materialize, scratch_scope
 from platewise.sources.stored import AppendTable, KeyedTable, add_up
 from platewise.streaming.job import StreamJob, first_deliveries
 
 _KEY = ["id", "side"]
+_ARRIVAL = "side string, id string, review_id bigint, received_at timestamp_ntz"
 
 
 class ThresholdAlerts(StreamJob):
@@ -32,28 +33,55 @@ class ThresholdAlerts(StreamJob):
         self._businesses = businesses
         self._user_reviews, self._business_reviews = user_reviews, business_reviews
         self._counts = KeyedTable(spark, f"{folder}/counts", "side string, id string, n bigint", _KEY, add_up)
-        self._alerts = AppendTable(
-            spark, f"{folder}/alerts", "side string, id string, review_id bigint, received_at timestamp_ntz"
-        )
+        self._alerts = AppendTable(spark, f"{folder}/alerts", _ARRIVAL)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_deliveries(stream, "user_id", "business_id", "stars", "received_at")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        arrivals = stack_vectors(
+        self._announce(self._arrivals(batch), number)
+
+    def result(self) -> DataFrame:
+        return self._alerts.read()
+
+    def _arrivals(self, batch: DataFrame) -> DataFrame:
+        return stack_vectors(
             liked_reviews(batch).selectExpr("user_id AS id", "review_id", "received_at"),
             restaurant_reviews(batch, self._businesses).selectExpr("business_id AS id", "review_id", "received_at"),
         )
+
+    def _leading(self, arrivals: DataFrame) -> DataFrame:
+        """No review further into a batch than the threshold can be the one that reaches it."""
+        most = max(self._user_reviews, self._business_reviews)
+        return top_per_group(arrivals, _KEY, ["received_at", "review_id"], most)
+
+    def _announce(self, arrivals: DataFrame, number: int) -> None:
         added = materialize(arrivals.groupBy(_KEY).agg(F.count("*").alias("n")))
-        earlier = self._counts.read_keys(added, before=number)
-        # No review further into a batch than the threshold can be the one that reaches it.
-        leading = top_per_group(
-            arrivals, _KEY, ["received_at", "review_id"], max(self._user_reviews, self._business_reviews)
-        )
+        counted = self._leading(arrivals).join(self._counts.read_keys(added, before=number), _KEY, "left")
         threshold = F.when(F.col("side") == USER, self._user_reviews).otherwise(self._business_reviews)
-        reached = leading.join(earlier, _KEY, "left").where(F.zeroifnull("n") + F.col("place") == threshold)
-        self._alerts.write(reached, number)
+        self._alerts.write(counted.where(F.zeroifnull("n") + F.col("place") == threshold), number)
         self._counts.write(added, number)
 
-    def result(self) -> DataFrame:
-        return self._alerts.read()
+
+class BacklogAlerts(ThresholdAlerts):
+    """The same alerts from a backlog whose files are in any order, for use with ``catch_up``.
+
+    A batch only sets its leading reviews aside, since a later one may hold earlier reviews. Alerts
+    follow once the backlog is read, so its size decides neither the result nor what a stop loses.
+    """
+
+    @property
+    def _waiting(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/waiting", _ARRIVAL)
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        self._waiting.write(self._leading(self._arrivals(batch)), number)
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        super().catch_up(stream)
+        # A run that stopped between its alerts and its counts is completed first, or they would be sent again.
+        for end in (self._alerts.next_number(), self._waiting.next_number()):
+            if (first := self._counts.next_number()) < end:
+                with scratch_scope(self.spark):
+                    self._announce(self._waiting.read_since(first, before=end), end - 1)
+        return self.result()
