@@ -3,6 +3,9 @@
 Equal roots mean equal texts. Where roots differ, only the sections whose hashes differ are opened,
 and their differing paragraphs locate the edits. A section ends at a blank line or at a paragraph
 whose own hash says so. An insertion therefore disturbs one section and shifts no other.
+
+Many texts are mostly one paragraph, so a paragraph also lists short hashes of its sentences. They
+narrow an edit down, and take no part in the root.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,16 +17,34 @@ from platewise.llm.rows import attach, whole_text
 # A paragraph whose hexadecimal hash sorts before this ends its section, which is one in eight.
 _SECTION_END = "2"
 
+# A sentence with the white space after it, or 256 characters of a longer one. Sentences add up to their paragraph.
+_SENTENCE = r"[^.!?]{1,256}+[.!?]*+\s*+|[.!?]++\s*+"
+
 
 def _hash(level: str, content: Column) -> Column:
     """Naming the level keeps a paragraph from posing as a section or as a root."""
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
 
 
+def _sentences(paragraph: Column, start: Column) -> Column:
+    def span(sentence: Column, through: Column) -> Column:
+        end = start + through
+        return F.struct(F.xxhash64(sentence).alias("hash"), (end - F.length(sentence)).alias("start"), end.alias("end"))
+
+    def located(sentences: Column) -> Column:
+        return F.zip_with(sentences, running_totals(F.transform(sentences, lambda one: F.length(one))), span)
+
+    return let(F.regexp_extract_all(paragraph, F.lit(_SENTENCE), 0), located)
+
+
 def _sections(paragraphs: Column) -> Column:
     def leaf(paragraph: Column, end: Column) -> Column:
-        start = end - F.length(paragraph)
-        return F.struct(_hash("paragraph", paragraph).alias("hash"), start.alias("start"), end.alias("end"))
+        def placed(start: Column) -> Column:
+            span = start.alias("start"), end.alias("end")
+            sentences = _sentences(paragraph, start).alias("sentences")
+            return F.struct(_hash("paragraph", paragraph).alias("hash"), *span, sentences)
+
+        return let(end - F.length(paragraph), placed)
 
     def section(leaves: Column) -> Column:
         return F.struct(_hash("section", F.array_join(leaves["hash"], "")).alias("hash"), leaves.alias("paragraphs"))
@@ -45,7 +66,8 @@ def _sections(paragraphs: Column) -> Column:
 def merkle_tree(text: Column) -> Column:
     """``(root, n_chars, sections)``, each section a ``hash`` and ``paragraphs`` of ``(hash, start, end)``.
 
-    Offsets are code points. A null text is the empty one, which has a root and no sections.
+    Each paragraph also has ``sentences`` with those three fields. Offsets are code points of the text.
+    A null text is the empty one, which has a root and no sections.
     """
     text = F.coalesce(text, F.lit(""))
 
@@ -68,8 +90,9 @@ def _unmatched(nodes: Column, others: Column) -> Column:
 def compare_trees(old: Column, new: Column) -> Column:
     """``(equal, likeness, removed, added)`` for two columns that hold trees.
 
-    ``removed`` and ``added`` are the spans of the paragraphs that only the old or only the new text has.
-    ``likeness`` is the share of both texts outside them: 1 if they are equal or merely reordered.
+    ``removed`` and ``added`` are the spans of the sentences that only the old or only the new text has
+    in the paragraphs that differ. ``likeness`` is the share of both texts outside them: 1 if they are
+    equal or merely reordered.
     """
     equal = old["root"] == new["root"]
 
@@ -83,8 +106,11 @@ def compare_trees(old: Column, new: Column) -> Column:
         fields = {"equal": equal, "likeness": likeness, "removed": removed, "added": added}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    opened = F.transform(either_way(old["sections"], new["sections"]), lambda some: F.flatten(some["paragraphs"]))
-    edits = let(opened, lambda leaves: either_way(leaves[0], leaves[1]))
+    def descend(differing: Column, children: str) -> Column:
+        opened = F.transform(differing, lambda nodes: F.flatten(nodes[children]))
+        return let(opened, lambda sides: either_way(sides[0], sides[1]))
+
+    edits = descend(descend(either_way(old["sections"], new["sections"]), "paragraphs"), "sentences")
     return let(F.when(equal, F.array(F.array(), F.array())).otherwise(edits), report)
 
 

@@ -49,6 +49,22 @@ def test_differing_branches_locate_the_edits(spark):
     assert not edits.equal and edits.likeness == pytest.approx(1 - 37 / (len(old) + len(new)))
 
 
+def test_sentences_cover_their_text_without_gaps(spark):
+    texts = [*ODD_TEXTS, "...and? So!  it ends", " \r\n.\n\n😋. é", "x" * 100_000, "No. " * 20_000]
+    for text, tree in zip(texts, by_id(fingerprint(documents(spark, texts)), "tree")):
+        spans = [one for section in tree.sections for paragraph in section.paragraphs for one in paragraph.sentences]
+        assert [0, *(span.end for span in spans)] == [*(span.start for span in spans), len(text or "")]
+
+
+def test_an_edit_inside_a_long_paragraph_is_narrowed_to_its_sentence(spark):
+    old = "Title\n" + "".join(f"😋 This is sentence {number}. " for number in range(500))
+    new = old.replace("sentence 321.", "different!")
+    (edits,) = locate_edits(documents(spark, [old]), documents(spark, [new])).collect()
+    assert [old[start:end] for start, end in edits.removed] == ["😋 This is sentence 321. "]
+    assert [new[start:end] for start, end in edits.added] == ["😋 This is different! "]
+    assert 0.99 < edits.likeness < 1
+
+
 def test_null_new_and_repeated_ids(spark):
     before = documents(spark, ["same", "same", None, "a\nb\n", "gone", "x"], [1, 1, 2, 3, 4, None])
     after = documents(spark, ["same", "same", "", "b\na\n", "other", "x", "new"], [1, 1, 2, 3, 4, None, 5])
