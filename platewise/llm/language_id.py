@@ -80,6 +80,23 @@ def suffix_automaton(lang: str, specimen: bytes) -> Automaton:
     return Automaton(lang, len(specimen), len(moves), np.array(edges, _EDGE).tobytes())
 
 
+def _lowest_draws(texts: DataFrame, count: int, max_languages: int) -> DataFrame:
+    """The ``count`` lowest distinct values of ``draw`` per ``lang``.
+
+    Each binary magnitude holds as many draws as all lower ones together. Their histogram therefore
+    leaves about twice ``count`` at most to be ranked, however much of the corpus is in one language.
+    """
+    magnitude = F.length(F.bin(F.col("draw").bitwiseXOR(-(2**63))))
+    draws = store(texts.select("lang", "draw").distinct()).withColumn("magnitude", magnitude)
+    n_lower = F.sum("count").over(Window.partitionBy("lang").orderBy("magnitude")) - F.col("count")
+    needed = draws.groupBy("lang", "magnitude").count().withColumn("needed", n_lower < count).where("needed")
+    ceilings = store(needed.groupBy("lang").agg(F.max("magnitude").alias("ceiling")))
+    if (n_languages := ceilings.count()) > max_languages:
+        raise ValueError(f"there are {n_languages} languages; raise max_languages above {max_languages} to learn them")
+    low = draws.join(F.broadcast(ceilings), "lang").where("magnitude <= ceiling")
+    return top_per_group(low.select("lang", "draw"), "lang", ["draw"], count)
+
+
 def fit_languages(
     labelled: DataFrame, sample_docs: int = 1_000, specimen_bytes: int = 2**16, max_languages: int = 128
 ) -> list[Automaton]:
@@ -92,10 +109,8 @@ def fit_languages(
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     texts = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    drawn = top_per_group(texts.select("lang", "draw").distinct(), "lang", ["draw"], sample_docs)
+    drawn = _lowest_draws(texts, sample_docs, max_languages)
     cutoffs = store(drawn.groupBy("lang").agg(F.max("draw").alias("cutoff")))
-    if (n_languages := cutoffs.count()) > max_languages:
-        raise ValueError(f"there are {n_languages} languages; raise max_languages above {max_languages} to learn them")
     lines = (
         texts.join(F.broadcast(cutoffs), "lang")
         .where("draw <= cutoff")

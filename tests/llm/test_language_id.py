@@ -73,6 +73,15 @@ def test_the_model_is_bounded_and_ignores_copies_and_order(spark):
         fit_languages(labelled(spark, LABELLED), max_languages=2)
 
 
+@pytest.mark.parametrize("count", [1, 64, 100])
+def test_the_sample_is_each_languages_lowest_draws(spark, count):
+    rng = random.Random(5)
+    draws = {"common": [rng.randrange(-(2**63), 2**63) for _ in range(5_000)], "rare": [2**63 - 1, 0, -1, -(2**63)]}
+    texts = table(spark, "lang string, draw bigint", *[(lang, draw) for lang in draws for draw in draws[lang] * 2])
+    expected = [(lang, draw) for lang in draws for draw in sorted(draws[lang])[:count]]
+    assert rows(language_id._lowest_draws(texts, count, max_languages=2), "lang", "draw") == expected
+
+
 def test_ties_repeated_rows_and_empty_tables(spark):
     docs = documents(spark, ["same words"] * 3, [None, 1, 1])
     twins = fit_languages(labelled(spark, [("same words", "b"), ("same words", "a")]))
