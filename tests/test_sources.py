@@ -19,7 +19,7 @@ from platewise.sources import files
 from platewise.sources.deliveries import read_delivery_folder, review_records
 from platewise.sources.scratch import materialize, materialize_measuring, rolling_scratch, scratch_scope, shared_folder
 from platewise.sources.stages import write_once
-from platewise.sources.stored import AppendTable, KeyedTable, add_up
+from platewise.sources.stored import AppendTable, KeyedTable, add_up, newest_where
 from platewise.sources.tables import write_with_quarantine
 from tests.comparing import lines_in, physical_plan, rows, table
 from tests.made_up import REVIEW_HEADER
@@ -200,3 +200,26 @@ def test_a_few_keys_are_pushed_into_the_scan_of_files_sorted_by_key(spark, tmp_p
     assert [row.id for row in stored.read(before=1).collect()] == list(range(1000))
     spark.conf.set(settings.INLINE_KEYS.name, 2)
     assert rows(found) == rows(stored.read_keys(spark.range(3))) == [(0, 2), (1, 2), (2, 1)]
+
+
+def test_small_batches_are_bundled_without_rewriting_a_large_table(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), "k bigint, v string", ["k"], newest_where("v IS NOT NULL"), 2)
+    stored.write(spark.range(20_000).selectExpr("id AS k", "md5(string(id)) AS v"))
+    changes = [(1, "a"), (2, None), (1, "b"), (3, "c"), (3, None), (2, "back")]
+
+    def write(number: int) -> None:
+        stored.write(table(spark, "k bigint, v string", changes[number - 1]), number)
+
+    def changed(before: int | None = None) -> list[tuple]:
+        return rows(stored.read(before).where("k BETWEEN 1 AND 3"))
+
+    for number in (1, 2, 3, 4, 4):
+        write(number)
+    assert not list(tmp_path.glob("*-whole"))
+    assert len({file.split("/")[-2] for file in stored.read().inputFiles()}) == 3
+    assert changed() == [(1, "b"), (3, "c")] and stored.next_number() == 5
+    assert changed(before=4)[0] == (1, "b") and changed(before=3)[0] == (1, "a")
+    for number in (5, 6):
+        write(number)
+    assert all("-whole/" in file for file in stored.read().inputFiles())
+    assert changed() == [(1, "b"), (2, "back")] and stored.read().count() == 19_999
