@@ -56,24 +56,42 @@ def _decoy(token: Column, alphabet: Column, prose: Column, number: Column) -> Co
     return F.right(written, F.length(token))
 
 
-def _trials(text: Column, tokens: Column) -> Column:
-    """``(stratum, decoy, surprise)`` for each token, and for its decoys if the text has prose enough."""
+def _with_decoys(text: Column, tokens: Column) -> Column:
+    """``(token, decoys)`` for each token in ``standard_form``. The decoys are null if the text has too little prose."""
 
-    def of_token(token: Column, alphabet: Column, prose: Column) -> Column:
-        def trial(number: Column) -> Column:
-            tested = F.when(number == 0, token).otherwise(_decoy(token, alphabet, prose, number))
-            surprise = let(tested, lambda chars: _surprise(chars, alphabet))
-            return F.struct(_stratum(token, alphabet), number > 0, surprise)
+    def of_token(token: Column, prose: Column) -> Column:
+        def decoys(alphabet: Column) -> Column:
+            numbers = F.sequence(F.lit(1), F.lit(_DECOYS_PER_TOKEN))
+            return F.transform(numbers, lambda number: _decoy(token, alphabet, prose, number))
 
-        decoys = F.when(F.length(prose) >= F.length(token), _DECOYS_PER_TOKEN).otherwise(0)
-        return F.transform(F.sequence(F.lit(0), decoys), trial)
+        made = F.when(F.length(prose) >= F.length(token), let(inferred_alphabet(token), decoys))
+        return F.struct(token.alias("token"), made.alias("decoys"))
 
     def of_text(prose: Column) -> Column:
-        standard = F.transform(tokens, standard_form)
-        return F.transform(standard, lambda one: let(inferred_alphabet(one), lambda chars: of_token(one, chars, prose)))
+        return F.transform(F.transform(tokens, standard_form), lambda token: of_token(token, prose))
 
     camel_case = F.replace(F.initcap(F.regexp_replace(text, f"{CANDIDATE}|[^A-Za-z]", " ")), F.lit(" "))
-    return F.when(F.size(tokens) > 0, F.flatten(let(camel_case.cast("binary"), of_text)))
+    return F.when(F.size(tokens) > 0, let(camel_case.cast("binary"), of_text))
+
+
+def _distinct_tokens(docs: DataFrame) -> DataFrame:
+    """Each ``token`` of the corpus once, with the ``decoys`` of one document, drawn by hash from those with any."""
+    tokens = F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), 0))
+    found = docs.select(F.inline_outer(let(tokens, lambda some: _with_decoys(F.col("text"), some))))
+    lot = F.when(F.col("decoys").isNotNull(), F.xxhash64("decoys"))
+    return found.where("token IS NOT NULL").groupBy("token").agg(F.min_by("decoys", lot).alias("decoys"))
+
+
+def _trials(token: Column, decoys: Column) -> Column:
+    """``(stratum, decoy, surprise)`` for a token and for each of its decoys."""
+
+    def in_alphabet(alphabet: Column) -> Column:
+        def trial(tested: Column, number: Column) -> Column:
+            return F.struct(_stratum(token, alphabet), number > 0, _surprise(tested, alphabet))
+
+        return F.transform(F.concat(F.array(token), F.coalesce(decoys, F.array())), trial)
+
+    return let(inferred_alphabet(token), in_alphabet)
 
 
 def surprise_bar(tokens: list[int], decoys: list[int], rate: float) -> int:
@@ -88,12 +106,15 @@ def surprise_bar(tokens: list[int], decoys: list[int], rate: float) -> int:
 
 
 def fit_bars(docs: DataFrame, false_discovery_rate: float = 0.05) -> dict[int, int]:
-    """The ``surprise_bar`` of each encoding and length, from all documents. Only a histogram is collected."""
-    tokens = F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), 0))
-    trials = docs.select(F.inline_outer(let(tokens, lambda found: _trials(F.col("text"), found))))
+    """The ``surprise_bar`` of each encoding and length, from all documents. Only a histogram is collected.
+
+    A token is one trial however often it occurs, since its repeats say nothing about any other token.
+    The rate is therefore a share of the distinct tokens found.
+    """
+    trials = _distinct_tokens(docs).select(F.inline_outer(_trials(F.col("token"), F.col("decoys"))))
     counted = trials.toDF("stratum", "decoy", "surprise").groupBy("stratum", "decoy", "surprise").count()
     counts = defaultdict(lambda: ([0] * (FAILED + 1), [0] * (FAILED + 1)))
-    for stratum, decoy, surprise, n in counted.where("stratum IS NOT NULL").collect():
+    for stratum, decoy, surprise, n in counted.collect():
         counts[stratum][decoy][surprise] = n
     return {stratum: surprise_bar(*both, false_discovery_rate) for stratum, both in counts.items()}
 

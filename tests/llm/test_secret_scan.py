@@ -82,6 +82,21 @@ def test_keys_of_no_known_shape_are_found_and_identifiers_are_not(spark):
     assert len(found - set(keys)) <= 0.07 * len(found)
 
 
+@pytest.mark.parametrize("name, encoding", [("addEventListener", "base62"), ("org/licenses/LICENSE-2", "base64")])
+def test_an_identifier_in_a_third_of_the_documents_hides_no_keys(spark, name, encoding):
+    keys = [random_token(seed, encoding, 24) for seed in range(100)]
+    texts = [f"{prose(seed, 30)} {token} end" for seed, token in enumerate(keys + [name] * 2000 + [""] * 3900)]
+    scanned = by_id(scan_secrets(documents(spark, texts)), "secrets")
+    found = {text[span.start : span.end] for text, spans in zip(texts, scanned) for span in spans}
+    assert found <= set(keys) and len(found) >= 97
+
+
+def test_repeating_a_document_moves_no_bar(spark):
+    keys = [f"{prose(seed, 30)} {random_token(seed, 'base62', 24)}" for seed in range(100)]
+    once, often = (documents(spark, keys + ["addEventListener"] * copies) for copies in (1, 2000))
+    assert fit_bars(once) == fit_bars(often.repartition(5))
+
+
 def test_the_bar_tightens_where_ordinary_text_passes():
     def histogram(passing: dict[int, int], failed: int) -> list[int]:
         return [passing.get(surprise, 0) for surprise in range(FAILED)] + [failed]
