@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 
 from platewise.llm.expressions import let, total
 
+# Any order suits random letters. With the commonest first, words keep to one half and so have too few runs.
+_LETTERS = "ETAOINSHRDLCUMWFGYPBVKJXQZ"
+
 # The encodings that keys are written in, the smallest first. Those in one case are read in upper case.
 ALPHABETS = {
     "hex": digits + "ABCDEF",
+    "base26": _LETTERS,
     "base32": "234567" + ascii_uppercase,
     "base36": digits + ascii_uppercase,
     "base62": digits + ascii_uppercase + ascii_lowercase,
@@ -26,6 +30,9 @@ ALPHABETS = {
 
 _CLASSES = "[0-9]", "[A-Z]", "[a-z]", "[+/]"
 
+# Letters alone would be one class, so they are parted into vowels, common consonants and the rest.
+_LETTER_CLASSES = "[AEIOU]", "[DHLNRST]", "[BCFGJKMPQV-Z]"
+
 # The scale and the coefficients of the approximation 7.1.25 to erfc in Abramowitz and Stegun.
 _ERFC_SCALE, _ERFC_TERMS = 0.47047, (0.3480242, -0.0958798, 0.7478556)
 
@@ -68,13 +75,16 @@ def _uniformity(token: Column, alphabet: Column) -> Column:
     def class_term(chars: Column) -> Column:
         return F.pow(F.regexp_count(token, chars), 2) / F.greatest(F.regexp_count(alphabet, chars), F.lit(1))
 
+    def by_classes(patterns: tuple[str, ...]) -> Column:
+        between = reduce(operator.add, (class_term(F.lit(chars)) for chars in patterns)) / n * k - n
+        classes = reduce(operator.add, (alphabet.rlike(chars).cast("int") for chars in patterns))
+        return let(
+            between,
+            lambda part: F.array(_chi_squared_tail(part, classes - 1), _chi_squared_tail(overall - part, k - classes)),
+        )
+
     overall = total(F.transform(F.split(alphabet, ""), squared_count)) / n * k - n
-    between = reduce(operator.add, (class_term(F.lit(chars)) for chars in _CLASSES)) / n * k - n
-    classes = reduce(operator.add, (alphabet.rlike(chars).cast("int") for chars in _CLASSES))
-    return let(
-        between,
-        lambda part: F.array(_chi_squared_tail(part, classes - 1), _chi_squared_tail(overall - part, k - classes)),
-    )
+    return F.when(alphabet == _LETTERS, by_classes(_LETTER_CLASSES)).otherwise(by_classes(_CLASSES))
 
 
 def _independence(token: Column, alphabet: Column) -> Column:

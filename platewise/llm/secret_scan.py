@@ -1,19 +1,22 @@
 """Finding and redacting secrets with Spark expressions alone.
 
-Three patterns find secrets of known shapes. Any other long token that is no plain word goes
+Three patterns find secrets of known shapes. Any other long token that could be a key goes
 through the tests of ``randomness``. Short tokens can pass those by chance, so the bar is set for each
 encoding and length to keep the share of false discoveries low. That share is estimated from decoys
 (Elias and Gygi 2007): tokens of the same length and encoding, made of the document's own prose.
+Those tests alone let many long words pass, so letters in one case also fail if they read like the corpus's words.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.expressions import let, located_matches
+from platewise.llm.letter_pairs import log_odds_of_pairs, reads_as_word
 from platewise.llm.randomness import ALPHABETS, inferred_alphabet, randomness, standard_form
 from platewise.llm.rows import whole_text
 
@@ -25,9 +28,14 @@ ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_NUMBER = "[0-9a-f]{24,}"
 SHORTEST_VALUE = 6
 
-# Sixteen or more characters of a key that are not just words, alone or joined by symbols.
+# Sixteen or more characters of a key with a digit or a step up in case, or else as many letters in one case.
 _KEY = "[A-Za-z0-9+/_-]"
-CANDIDATE = rf"(?<!{_KEY})(?={_KEY}{{16}})(?={_KEY}*?(?:[0-9]|[a-z][A-Z])){_KEY}++"
+_MIXED = rf"(?<!{_KEY})(?={_KEY}{{16}})(?={_KEY}*?(?:[0-9]|[a-z][A-Z])){_KEY}++"
+_ONE_CASE = "(?<![A-Za-z])(?:[A-Z]{16,}+|[a-z]{16,}+)(?![A-Za-z])"
+CANDIDATE = f"{_MIXED}|{_ONE_CASE}"
+
+# Letters that stand alone and are too few for a key.
+_WORD = f"(?<!{_KEY})[A-Za-z]{{2,15}}+(?!{_KEY})"
 
 # A token's surprise is -10 log10 of its p-value. From this value on it has failed the tests.
 FAILED = 30
@@ -35,13 +43,24 @@ FAILED = 30
 _DECOYS_PER_TOKEN = 4
 
 
-def _stratum(token: Column, alphabet: Column) -> Column:
-    """Tokens share a bar if they have the same encoding, and lengths between the same powers of two."""
-    return (F.length(alphabet) * 100 + F.length(F.bin(F.length(token)))).cast("int")
+def _stratum(written: Column, alphabet: Column) -> Column:
+    """Tokens share a bar if they have the same encoding, and lengths between the same powers of two.
+
+    Those of letters in one case are kept apart by that case, so that long words tighten no bar but their own.
+    """
+    case = F.when(written.rlike(r"\A[A-Z]+\z"), 1).when(written.rlike(r"\A[a-z]+\z"), 2).otherwise(0)
+    return (case * 10_000 + F.length(alphabet) * 100 + F.length(F.bin(F.length(written)))).cast("int")
+
 
+def _in_encoding(written: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """Apply ``body`` to a token's ``standard_form`` and its alphabet."""
+    return let(standard_form(written), lambda token: let(inferred_alphabet(token), lambda chars: body(token, chars)))
 
-def _surprise(token: Column, alphabet: Column) -> Column:
-    return F.least(-10 * F.log10(F.greatest(randomness(token, alphabet), F.lit(1e-9))), F.lit(FAILED)).cast("int")
+
+def _surprise(token: Column, alphabet: Column, pair_odds: Sequence[float]) -> Column:
+    tested = F.least(-10 * F.log10(F.greatest(randomness(token, alphabet), F.lit(1e-9))), F.lit(FAILED)).cast("int")
+    is_word = F.when(alphabet == ALPHABETS["base26"], reads_as_word(token, pair_odds))
+    return F.when(is_word, FAILED).otherwise(tested)
 
 
 def _decoy(token: Column, alphabet: Column, prose: Column, number: Column) -> Column:
@@ -57,18 +76,18 @@ def _decoy(token: Column, alphabet: Column, prose: Column, number: Column) -> Co
 
 
 def _with_decoys(text: Column, tokens: Column) -> Column:
-    """``(token, decoys)`` for each token in ``standard_form``. The decoys are null if the text has too little prose."""
+    """``(token, decoys)`` for each token. The decoys are null if the text has too little prose."""
 
-    def of_token(token: Column, prose: Column) -> Column:
-        def decoys(alphabet: Column) -> Column:
+    def of_token(written: Column, prose: Column) -> Column:
+        def decoys(token: Column, alphabet: Column) -> Column:
             numbers = F.sequence(F.lit(1), F.lit(_DECOYS_PER_TOKEN))
             return F.transform(numbers, lambda number: _decoy(token, alphabet, prose, number))
 
-        made = F.when(F.length(prose) >= F.length(token), let(inferred_alphabet(token), decoys))
-        return F.struct(token.alias("token"), made.alias("decoys"))
+        made = F.when(F.length(prose) >= F.length(written), _in_encoding(written, decoys))
+        return F.struct(written.alias("token"), made.alias("decoys"))
 
     def of_text(prose: Column) -> Column:
-        return F.transform(F.transform(tokens, standard_form), lambda token: of_token(token, prose))
+        return F.transform(tokens, lambda written: of_token(written, prose))
 
     camel_case = F.replace(F.initcap(F.regexp_replace(text, f"{CANDIDATE}|[^A-Za-z]", " ")), F.lit(" "))
     return F.when(F.size(tokens) > 0, let(camel_case.cast("binary"), of_text))
@@ -82,16 +101,16 @@ def _distinct_tokens(docs: DataFrame) -> DataFrame:
     return found.where("token IS NOT NULL").groupBy("token").agg(F.min_by("decoys", lot).alias("decoys"))
 
 
-def _trials(token: Column, decoys: Column) -> Column:
+def _trials(written: Column, decoys: Column, pair_odds: Sequence[float]) -> Column:
     """``(stratum, decoy, surprise)`` for a token and for each of its decoys."""
 
-    def in_alphabet(alphabet: Column) -> Column:
+    def of_token(token: Column, alphabet: Column) -> Column:
         def trial(tested: Column, number: Column) -> Column:
-            return F.struct(_stratum(token, alphabet), number > 0, _surprise(tested, alphabet))
+            return F.struct(_stratum(written, alphabet), number > 0, _surprise(tested, alphabet, pair_odds))
 
         return F.transform(F.concat(F.array(token), F.coalesce(decoys, F.array())), trial)
 
-    return let(inferred_alphabet(token), in_alphabet)
+    return _in_encoding(written, of_token)
 
 
 def surprise_bar(tokens: list[int], decoys: list[int], rate: float) -> int:
@@ -105,13 +124,23 @@ def surprise_bar(tokens: list[int], decoys: list[int], rate: float) -> int:
     return max((bar for bar, found, false in passing if false * ordinary_per_decoy <= rate * found), default=-1)
 
 
-def fit_bars(docs: DataFrame, false_discovery_rate: float = 0.05) -> dict[int, int]:
+def fit_pair_odds(docs: DataFrame) -> list[float]:
+    """The ``log_odds_of_pairs`` of the words of all documents."""
+    words = docs.select(F.explode_outer(F.regexp_extract_all("text", F.lit(_WORD), 0)).alias("word"))
+    counted = words.where("word IS NOT NULL").groupBy("word").count()
+    return log_odds_of_pairs(counted.withColumn("word", F.translate("word", ascii_lowercase, ascii_uppercase)))
+
+
+def fit_bars(
+    docs: DataFrame, false_discovery_rate: float = 0.05, pair_odds: Sequence[float] | None = None
+) -> dict[int, int]:
     """The ``surprise_bar`` of each encoding and length, from all documents. Only a histogram is collected.
 
     A token is one trial however often it occurs, since its repeats say nothing about any other token.
-    The rate is therefore a share of the distinct tokens found.
+    The rate is therefore a share of the distinct tokens found. ``pair_odds`` are fitted on ``docs`` unless given.
     """
-    trials = _distinct_tokens(docs).select(F.inline_outer(_trials(F.col("token"), F.col("decoys"))))
+    pair_odds = pair_odds or fit_pair_odds(docs)
+    trials = _distinct_tokens(docs).select(F.inline_outer(_trials(F.col("token"), F.col("decoys"), pair_odds)))
     counted = trials.toDF("stratum", "decoy", "surprise").groupBy("stratum", "decoy", "surprise").count()
     counts = defaultdict(lambda: ([0] * (FAILED + 1), [0] * (FAILED + 1)))
     for stratum, decoy, surprise, n in counted.collect():
@@ -119,15 +148,16 @@ def fit_bars(docs: DataFrame, false_discovery_rate: float = 0.05) -> dict[int, i
     return {stratum: surprise_bar(*both, false_discovery_rate) for stratum, both in counts.items()}
 
 
-def secret_spans(text: Column, bars: Mapping[int, int]) -> Column:
+def secret_spans(text: Column, bars: Mapping[int, int], pair_odds: Sequence[float]) -> Column:
     """A text's ``(kind, start, end)`` in code points, ordered by start and then as in ``KINDS``."""
     bar_of = F.map_from_arrays(*(F.lit(list(part)).cast("array<int>") for part in (bars, bars.values())))
 
     def is_random(found: Column) -> Column:
         def passes(token: Column, alphabet: Column) -> Column:
-            return _surprise(token, alphabet) <= F.coalesce(bar_of[_stratum(token, alphabet)], F.lit(FAILED - 1))
+            bar = F.coalesce(bar_of[_stratum(found["match"], alphabet)], F.lit(FAILED - 1))
+            return _surprise(token, alphabet, pair_odds) <= bar
 
-        return let(standard_form(found["match"]), lambda one: let(inferred_alphabet(one), lambda abc: passes(one, abc)))
+        return _in_encoding(found["match"], passes)
 
     def assigned_value(found: Column) -> Column:
         return found.withField("start", found["end"] - F.length(F.regexp_extract(found["match"], ASSIGNMENT, 2)))
@@ -154,7 +184,9 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     The span of an assignment is its value. Spans of different kinds may overlap, and those of the known
     shapes never depend on the tests. A null or empty text has none; repeated rows are scanned each.
     """
-    return docs.withColumn("secrets", secret_spans(whole_text(), fit_bars(docs, false_discovery_rate)))
+    pair_odds = fit_pair_odds(docs)
+    bars = fit_bars(docs, false_discovery_rate, pair_odds)
+    return docs.withColumn("secrets", secret_spans(whole_text(), bars, pair_odds))
 
 
 def redacted(text: Column, spans: Column, mask: str = "<SECRET>") -> Column:

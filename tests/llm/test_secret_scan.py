@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -57,7 +58,7 @@ def test_the_smallest_fitting_encoding_is_inferred(spark):
     assert by_id(inferred, "alphabet") == [ALPHABETS[name] for name in tokens.values()]
 
 
-@pytest.mark.parametrize("encoding", ["hex", "base36", "base64"])
+@pytest.mark.parametrize("encoding", ["hex", "base26", "base36", "base64"])
 def test_random_tokens_get_roughly_uniform_p_values(spark, encoding):
     tokens = documents(spark, [random_token(seed, encoding, 40) for seed in range(600)])
     p = np.array(by_id(tokens.withColumn("p", randomness(F.col("text"), F.lit(ALPHABETS[encoding]))), "p"))
@@ -97,6 +98,32 @@ def test_repeating_a_document_moves_no_bar(spark):
     assert fit_bars(once) == fit_bars(often.repartition(5))
 
 
+def long_word(seed: int) -> str:
+    return "".join(re.findall("[a-z]", prose(seed, 15)))[: 16 + seed % 6]
+
+
+@pytest.mark.parametrize("letters, length", [(ascii_uppercase, 16), (ascii_uppercase, 64), (ascii_lowercase, 24)])
+def test_keys_of_letters_in_one_case_are_found_among_long_words(spark, letters, length):
+    keys = ["".join(random.Random(seed).choices(letters, k=length)) for seed in range(100)]
+    tokens = keys + [long_word(seed) for seed in range(300)]
+    texts = [f"{prose(seed, 60)} {('', 'key_')[seed % 2]}{token} end" for seed, token in enumerate(tokens)]
+    scanned = by_id(scan_secrets(documents(spark, texts)), "secrets")
+    found = {text[span.start : span.end] for text, spans in zip(texts, scanned) for span in spans}
+    assert len(found & set(keys)) >= 0.93 * len(keys)
+    assert len(found - set(keys)) <= 0.07 * len(found)
+
+
+def test_a_lone_key_of_letters_is_masked(spark):
+    texts = [f"use {random_token(1, 'base26', 16)} here", random_token(2, "base26", 40).lower()]
+    assert by_id(redact_secrets(documents(spark, texts), "#"), "text") == ["use # here", "#"]
+
+
+def test_long_words_are_no_secrets(spark):
+    words = [*map(long_word, range(300)), "internationalization", "responsibilities", "a" * 16, "z" * 40]
+    texts = [f"{prose(seed, 60)} {word} {word.upper()}" for seed, word in enumerate(words)]
+    assert not any(by_id(scan_secrets(documents(spark, texts)), "secrets"))
+
+
 def test_the_bar_tightens_where_ordinary_text_passes():
     def histogram(passing: dict[int, int], failed: int) -> list[int]:
         return [passing.get(surprise, 0) for surprise in range(FAILED)] + [failed]
