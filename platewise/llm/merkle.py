@@ -79,20 +79,33 @@ def merkle_tree(text: Column) -> Column:
 
 
 def _unmatched(nodes: Column, others: Column) -> Column:
-    """The nodes whose hash none of the others has."""
+    """The nodes, in order, that are left when the n-th with each hash is paired with the n-th of the others."""
 
-    def lacks(hashes: Column, wanted: Column) -> Column:
-        return ~F.get(hashes, count_at_most(hashes, wanted) - 1).eqNullSafe(wanted)
+    def left_over(ranked: Column, own: Column, theirs: Column) -> Column:
+        def lacks_partner(node: Column, at: Column) -> Column:
+            occurrence = count_at_most(own, node["hash"]) - at
+            return ~F.get(theirs, count_at_most(theirs, node["hash"]) - occurrence).eqNullSafe(node["hash"])
 
-    return let(F.sort_array(others["hash"]), lambda hashes: F.filter(nodes, lambda node: lacks(hashes, node["hash"])))
+        return F.filter(ranked, lacks_partner)
+
+    def unpaired(ranked: Column) -> Column:
+        their_hashes = F.sort_array(others["hash"])
+        return let(ranked["hash"], lambda own: let(their_hashes, lambda theirs: left_over(ranked, own, theirs)))
+
+    def picked(listed: Column) -> Column:
+        # Bisection finds the end of a run of equal hashes, so the first occurrence is sorted to that end.
+        keys = F.transform(listed, lambda node, at: F.struct(node["hash"].alias("hash"), (-at).alias("back")))
+        return F.transform(F.sort_array(let(F.sort_array(keys), unpaired)["back"], False), lambda back: listed[-back])
+
+    return let(nodes, picked)
 
 
 def compare_trees(old: Column, new: Column) -> Column:
     """``(equal, likeness, removed, added)`` for two columns that hold trees.
 
     ``removed`` and ``added`` are the spans of the sentences that only the old or only the new text has
-    in the paragraphs that differ. ``likeness`` is the share of both texts outside them: 1 if they are
-    equal or merely reordered.
+    in the paragraphs that differ. Of a sentence that one text has more often there, the last copies are
+    reported. ``likeness`` is the share of both texts outside the spans: 1 if they are equal or merely reordered.
     """
     equal = old["root"] == new["root"]
 

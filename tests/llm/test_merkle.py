@@ -1,5 +1,7 @@
 import hashlib
+import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -65,6 +67,26 @@ def test_an_edit_inside_a_long_paragraph_is_narrowed_to_its_sentence(spark):
     assert 0.99 < edits.likeness < 1
 
 
+@pytest.mark.parametrize("unit", ["Buy now. ", "Buy now\n", "Title\nBuy now.\n\n"])
+def test_surplus_copies_are_located(spark, unit):
+    texts = [unit, unit * 1000]
+    grown, shrunk = locate_edits(documents(spark, texts), documents(spark, texts[::-1])).orderBy("doc_id").collect()
+    assert grown.removed == shrunk.added == [] and grown.added == shrunk.removed
+    assert [at for span in grown.added for at in range(*span)] == list(range(len(unit), 1000 * len(unit)))
+    assert grown.likeness == shrunk.likeness == pytest.approx(2 / 1001)
+
+
+def test_edits_are_the_difference_in_the_counts_of_sentences(spark):
+    rng = random.Random(1)
+    versions = [rng.choices(["A. ", "😋! ", "B.\n", "Cc?\n", "D.\n\n"], k=rng.randrange(40)) for _ in range(200)]
+    before, after = (documents(spark, list(map("".join, some))) for some in (versions[:-1], versions[1:]))
+    for edits in locate_edits(before, after).collect():
+        old, new = versions[edits.doc_id : edits.doc_id + 2]
+        for spans, own, other in ((edits.removed, old, new), (edits.added, new, old)):
+            assert spans == sorted(set(spans))
+            assert Counter("".join(own)[start:end] for start, end in spans) == Counter(own) - Counter(other)
+
+
 def test_null_new_and_repeated_ids(spark):
     before = documents(spark, ["same", "same", None, "a\nb\n", "gone", "x"], [1, 1, 2, 3, 4, None])
     after = documents(spark, ["same", "same", "", "b\na\n", "other", "x", "new"], [1, 1, 2, 3, 4, None, 5])
