@@ -148,8 +148,11 @@ def fit_bars(
     return {stratum: surprise_bar(*both, false_discovery_rate) for stratum, both in counts.items()}
 
 
-def secret_spans(text: Column, bars: Mapping[int, int], pair_odds: Sequence[float]) -> Column:
-    """A text's ``(kind, start, end)`` in code points, ordered by start and then as in ``KINDS``."""
+def secret_spans(text: Column, bars: Mapping[int, int], pair_odds: Sequence[float], with_names: bool = False) -> Column:
+    """A text's ``(kind, start, end)`` in code points, ordered by start and then as in ``KINDS``.
+
+    The span of an assignment is its value or, ``with_names``, the whole match from the name on.
+    """
     bar_of = F.map_from_arrays(*(F.lit(list(part)).cast("array<int>") for part in (bars, bars.values())))
 
     def is_random(found: Column) -> Column:
@@ -159,8 +162,11 @@ def secret_spans(text: Column, bars: Mapping[int, int], pair_odds: Sequence[floa
 
         return _in_encoding(found["match"], passes)
 
+    def value_length(found: Column) -> Column:
+        return F.length(F.regexp_extract(found["match"], ASSIGNMENT, 2))
+
     def assigned_value(found: Column) -> Column:
-        return found.withField("start", found["end"] - F.length(F.regexp_extract(found["match"], ASSIGNMENT, 2)))
+        return found.withField("start", found["end"] - value_length(found))
 
     def numbered(spans: Column, kind: int) -> Column:
         return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(kind).alias("kind"), s["end"]))
@@ -168,9 +174,9 @@ def secret_spans(text: Column, bars: Mapping[int, int], pair_odds: Sequence[floa
     def named(span: Column) -> Column:
         return F.struct(F.lit(list(KINDS))[span["kind"]].alias("kind"), span["start"], span["end"])
 
-    values = F.transform(located_matches(text, ASSIGNMENT), assigned_value)
+    assignments = F.filter(located_matches(text, ASSIGNMENT), lambda found: value_length(found) >= SHORTEST_VALUE)
     by_kind = (
-        F.filter(values, lambda value: value["end"] - value["start"] >= SHORTEST_VALUE),
+        assignments if with_names else F.transform(assignments, assigned_value),
         located_matches(text, ACCESS_KEY),
         located_matches(text, HEX_NUMBER),
         F.filter(located_matches(text, CANDIDATE), is_random),
@@ -178,15 +184,15 @@ def secret_spans(text: Column, bars: Mapping[int, int], pair_odds: Sequence[floa
     return F.transform(F.sort_array(F.concat(*(numbered(spans, kind) for kind, spans in enumerate(by_kind)))), named)
 
 
-def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, with_names: bool = False) -> DataFrame:
     """Add ``secrets``, the ``secret_spans`` of the whole text, with bars fitted on all of ``docs``.
 
-    The span of an assignment is its value. Spans of different kinds may overlap, and those of the known
-    shapes never depend on the tests. A null or empty text has none; repeated rows are scanned each.
+    Spans of different kinds may overlap, and those of the known shapes never depend on the tests.
+    A null or empty text has none; repeated rows are scanned each.
     """
     pair_odds = fit_pair_odds(docs)
     bars = fit_bars(docs, false_discovery_rate, pair_odds)
-    return docs.withColumn("secrets", secret_spans(whole_text(), bars, pair_odds))
+    return docs.withColumn("secrets", secret_spans(whole_text(), bars, pair_odds, with_names))
 
 
 def redacted(text: Column, spans: Column, mask: str = "<SECRET>") -> Column:

@@ -24,9 +24,9 @@ SHAPES = {
 }
 
 
-def known_shapes(text: str | None) -> list[tuple]:
+def known_shapes(text: str | None, with_names: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if with_names else group))
         for kind, (pattern, group, shortest) in SHAPES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -150,9 +150,16 @@ def test_empty_table(spark):
     assert rows(redact_secrets(documents(spark, []))) == []
 
 
+def test_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = [f'😋 Token = "{HEX}" password=short', None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    digests = [hashlib.sha256(listed).hexdigest() for listed in (b"assign:2:51,hex:11:51", b"")]
+    assert by_id(find_secrets(spark, str(tmp_path)), "base_sha256") == digests
+
+
 def test_query_on_the_sample(spark, sample_folder):
     docs = pq.read_table(f"{sample_folder}/documents.parquet").sort_by("doc_id")
-    spans = [known_shapes(text) for text in docs["text"].to_pylist()]
+    spans = [known_shapes(text, with_names=True) for text in docs["text"].to_pylist()]
     listed = [",".join(":".join(map(str, span)) for span in some) for some in spans]
     result = find_secrets(spark, sample_folder).toArrow().sort_by("doc_id").to_pydict()
     assert result["base_sha256"] == [hashlib.sha256(line.encode()).hexdigest() for line in listed]
