@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from platewise import settings
 from platewise.functions.text import space_separated
 from platewise.operators import matrix, near_pairs, routing, similarity, tiles
+from platewise.operators.blocks import Block
 from platewise.operators.components import connected_components
 from platewise.operators.documents import Documents
 from platewise.operators.features import fit_idf, term_frequency, tfidf, weigh
@@ -189,6 +191,30 @@ def test_the_grid_grows_with_the_data_so_that_blocks_do_not(spark):
     assert grid_shape(Packed.of(left), Packed.of(right)) == [50, 12]
 
 
+def test_ten_times_the_blocks_are_copied_no_more_often():
+    assert tiles.bundle_shape([6, 6], 4, 20) == tiles.bundle_shape([60, 60], 4, 20) == [4, 3]
+    assert tiles.bundle_shape([600, 1], 4, 20) == [30, 1]
+
+
+def test_a_block_is_compressed_without_loss_to_a_few_bytes_an_entry():
+    vectors = random_vectors(18, 20_000)
+    terms = [[f"word{term % 300}" for term in vector] for vector in vectors.values()]
+    weights = [list(vector.values()) for vector in vectors.values()]
+    pieces = Block.of(pa.table({"id": list(vectors), "terms": terms, "weights": weights})[::-1]).pieces()
+    block = Block.from_pieces(pieces[::-1])
+    assert block.ids.to_pylist() == list(vectors) and block.lengths.tolist() == list(map(len, terms))
+    assert block.terms.take(block.term).to_pylist() == [term for some in terms for term in some]
+    assert block.weight.tolist() == [weight for some in weights for weight in some]
+    assert len(pieces) > 1 and pieces.nbytes < 4 * len(block.weight)
+
+
+@pytest.mark.parametrize("k", [1, 7])
+def test_best_matches_in_a_wide_tile_with_many_ties(spark, k):
+    left, right = random_vectors(19, 40), random_vectors(20, 1300)
+    matches = similarity.top_matches(as_table(spark, left), as_table(spark, right), k)
+    assert rows(matches, "left_id", "place", "right_id") == best_places(cosines(left, right), k)
+
+
 def test_given_pairs_are_scored_whole_and_term_by_term(tiled):
     left, right = random_vectors(7, 30), random_vectors(8, 30)
     pairs = [(a, b) for a in [*left, 99] for b in right if (a + b) % 3 == 0]
