@@ -1,15 +1,11 @@
 """Adding results to rows whose other columns may have any name, and storing the steps in between."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.sources.scratch import materialize, scratch_folder, scratch_scope
-from platewise.sources.tables import write_table
-
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from platewise.sources.scratch import materialize, materialize_outcome
 
 
 def whole_text() -> Column:
@@ -41,24 +37,11 @@ def attach(df: DataFrame, table: DataFrame, **keys: Column) -> DataFrame:
     return joined.withColumns(added).drop(*own.values(), *found.values())
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def store(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder and free its shuffle files, so that a job's steps don't add up on disk."""
-    with _freeing_shuffles(df.sparkSession):
-        return materialize(df)
+    return materialize(df)
 
 
 def store_outcome(spark: SparkSession, search: Callable[[], DataFrame]) -> DataFrame:
     """``store`` what a search of several steps returns, and remove the tables that it stored on the way."""
-    path = f"{scratch_folder(spark, 'outcome')}/rows"
-    with scratch_scope(spark), _freeing_shuffles(spark):
-        return write_table(search(), path)
+    return materialize_outcome(spark, search)

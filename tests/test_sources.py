@@ -3,6 +3,7 @@
 import itertools
 import os
 import re
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,11 +12,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from platewise import settings
-from platewise.sources import files
+from platewise.sources import files, scratch
 from platewise.sources.deliveries import read_delivery_folder, review_records
 from platewise.sources.scratch import materialize, materialize_measuring, rolling_scratch, scratch_scope, shared_folder
 from platewise.sources.stages import write_once
@@ -223,3 +225,20 @@ def test_small_batches_are_bundled_without_rewriting_a_large_table(spark, tmp_pa
         write(number)
     assert all("-whole/" in file for file in stored.read().inputFiles())
     assert changed() == [(1, "b"), (2, "back")] and stored.read().count() == 19_999
+
+
+def test_stored_steps_free_their_shuffles_even_when_they_overlap(spark):
+    spark.conf.set(scratch.SHUFFLE_CLEANUP, "false")
+
+    @F.udf("string")
+    def setting(name):
+        return TaskContext.get().getLocalProperty(name)
+
+    seen = spark.range(1).select(setting(F.lit(scratch.SHUFFLE_CLEANUP)).alias("value"))
+    assert rows(materialize(seen)) == [("true",)]
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(scratch.freeing_shuffles(spark))
+        second.enter_context(scratch.freeing_shuffles(spark))
+        first.close()
+        assert spark.conf.get(scratch.SHUFFLE_CLEANUP) == "true"
+    assert spark.conf.get(scratch.SHUFFLE_CLEANUP) == "false"
