@@ -242,3 +242,15 @@ def test_stored_steps_free_their_shuffles_even_when_they_overlap(spark):
         first.close()
         assert spark.conf.get(scratch.SHUFFLE_CLEANUP) == "true"
     assert spark.conf.get(scratch.SHUFFLE_CLEANUP) == "false"
+
+
+def test_an_outcome_outlives_the_steps_that_led_to_it(spark):
+    made = []
+
+    def steps():
+        step = materialize(spark.range(5))
+        made.extend(urlparse(name).path for name in step.inputFiles())
+        return step.agg(F.sum("id").alias("total"))
+
+    assert rows(scratch.materialize_outcome(spark, steps)) == [(10,)]
+    assert made and not any(map(os.path.exists, made))
