@@ -8,6 +8,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
+from platewise import settings
 from platewise.models import metrics
 from platewise.models.algebra import as_entries
 from platewise.models.blend import Blend, popularity
@@ -16,6 +17,7 @@ from platewise.models.fitting import NotSettledError
 from platewise.models.latent import LatentSpace, RandomProjection
 from platewise.models.naive_bayes import NaiveBayes
 from platewise.models.ratings import RatingModel, rated_reviews
+from platewise.models.shards import ShardedMatrix
 from platewise.models.topics import TopicModel
 from platewise.operators.evaluation import Holdout, hit_counts, holdout_hits
 from platewise.operators.recommend import as_recommendations
@@ -171,3 +173,19 @@ def test_blend_beats_text_alone_on_later_visits_and_ranks_exactly(spark, tmp_pat
         )
     for user, place, score in rows(lists, "user_id", "place", "score"):
         assert score == pytest.approx(sorted(scores[user])[-place], abs=1e-8)
+
+
+@pytest.mark.parametrize("on, by", [("term", "id"), ("id", "term")])
+def test_sharded_products_with_a_long_vector_and_missing_rows(spark, on, by):
+    spark.conf.set(settings.SHARD_BYTES.name, 240)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rng = np.random.default_rng(1)
+    dense, tall = rng.random((40, 40)) * (rng.random((40, 40)) < 0.08), rng.random((10, 3))
+    dense[0] = 1
+    cells = [(int(row), int(col), float(dense[row, col])) for row, col in np.argwhere(dense)]
+    shards = ShardedMatrix(table(spark, "id int, term int, weight double", *cells))
+    vectors = table(spark, f"{on} int, vector array<double>", *enumerate(tall.tolist()))
+    keys, sums = zip(*rows(shards.multiply(vectors, 3, on=on, by=by)))
+    expected = (dense if on == "term" else dense.T)[:, :10] @ tall
+    assert list(keys) == np.flatnonzero(expected[:, 0]).tolist()
+    np.testing.assert_allclose(sums, expected[list(keys)])
