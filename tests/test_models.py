@@ -19,9 +19,11 @@ from platewise.models.naive_bayes import NaiveBayes
 from platewise.models.ratings import RatingModel, rated_reviews
 from platewise.models.shards import ShardedMatrix
 from platewise.models.topics import TopicModel
-from platewise.operators.evaluation import Holdout, hit_counts, holdout_hits
+from platewise.operators.evaluation import Holdout, compare_methods, hit_counts, holdout_hits
 from platewise.operators.recommend import as_recommendations
 from platewise.operators.similarity import cross_cosine, top_matches
+from platewise.sources.filesystem import exists
+from platewise.sources.scratch import materialize
 from platewise.sources.tables import read_tables
 from tests.comparing import lines_in, rows, table
 from tests.made_up import CUISINES, write_tables
@@ -189,3 +191,15 @@ def test_sharded_products_with_a_long_vector_and_missing_rows(spark, on, by):
     expected = (dense if on == "term" else dense.T)[:, :10] @ tall
     assert list(keys) == np.flatnonzero(expected[:, 0]).tolist()
     np.testing.assert_allclose(sums, expected[list(keys)])
+
+
+def test_a_compared_method_leaves_no_intermediate_tables(spark):
+    made = []
+
+    def hits():
+        stored = materialize(table(spark, "n_targets int, n_hits int, first_hit int", (3, 1, 2)))
+        made.extend(stored.inputFiles())
+        return stored
+
+    assert rows(compare_methods(spark, only=hits)) == [("only", 1, 3, 1, 0.5)]
+    assert made and not any(exists(spark, path) for path in made)
