@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from platewise import settings
-from platewise.models import metrics
+from platewise.models import metrics, topics
 from platewise.models.algebra import as_entries
 from platewise.models.blend import Blend, popularity
 from platewise.models.clusters import cluster_vectors
@@ -203,3 +203,14 @@ def test_a_compared_method_leaves_no_intermediate_tables(spark):
 
     assert rows(compare_methods(spark, only=hits)) == [("only", 1, 3, 1, 0.5)]
     assert made and not any(exists(spark, path) for path in made)
+
+
+def test_documents_settle_in_a_stack_as_they_do_alone():
+    rng = np.random.default_rng(2)
+    chances, shares = rng.random((50, 6, 4)) ** 4, rng.dirichlet(np.ones(6), 50)
+    for chance, tf, found in zip(chances, shares, topics._likeliest_mixtures(chances, shares)):
+        before, mixture = np.zeros(4), np.full(4, 0.25)
+        while abs(mixture - before).max() > topics._SHARE_TOLERANCE:
+            joint = mixture * chance
+            before, mixture = mixture, tf @ (joint / joint.sum(axis=1, keepdims=True))
+        np.testing.assert_allclose(found, mixture)
