@@ -309,3 +309,11 @@ def test_a_row_too_long_for_one_value_is_refused(spark, monkeypatch):
     monkeypatch.setattr(matrix, "MAX_ROW_ENTRIES", 9)
     with pytest.raises(ValueError, match="has 10 entries"):
         matrix.whole_rows(matrix.row_segments(spark.range(10).selectExpr("'the' AS row", "id AS col", "1D AS value")))
+
+
+def test_buckets_do_not_depend_on_how_vectors_are_cut_up(spark):
+    vectors = as_table(spark, random_vectors(21, 40))
+    whole = rows(near_pairs._minhash_buckets(Packed.of(vectors), 5, 3, 1))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    assert rows(near_pairs._minhash_buckets(Packed.of(vectors.repartition(5, "term")), 5, 3, 1)) == whole
+    assert [(key, len(buckets)) for key, buckets in whole] == [(key, 5) for key in range(40)]
