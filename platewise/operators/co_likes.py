@@ -5,13 +5,15 @@ would pair them all with each other. Those fans are multiplied in tiles instead,
 each restaurant's few best partners: no other pair can place unless an ordinary fan shares it too.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise import settings
 from platewise.operators.counting import count_by_key
 from platewise.operators.filters import liked_reviews, restaurant_reviews
-from platewise.operators.joins import lookup
+from platewise.operators.joins import keep_keys, lookup
 from platewise.operators.ranking import highest_per_group
 from platewise.operators.similarity import score_pairs, top_matches
 from platewise.operators.tiles import Packed
@@ -39,7 +41,8 @@ def also_liked(reviews: DataFrame, businesses: DataFrame, k: int = 5) -> DataFra
         scaled, plain = (Packed.of(marks.withColumn("weight", weight)) for weight in (1 / F.sqrt("n"), F.lit(1.0)))
         leading = top_matches(scaled, scaled, k + 1, unit=False).select(*_PAIR, F.lit(0).alias("n_shared"))
         candidates = materialize(shared.union(leading).groupBy(_PAIR).agg(F.sum("n_shared").alias("n_shared")))
-        with_avid = candidates.join(score_pairs(candidates, plain, plain, unit=False), _PAIR, "left")
+        marked = reduce(lambda rows, end: keep_keys(rows, plain.ids().toDF(end), end), _PAIR, candidates)
+        with_avid = candidates.join(score_pairs(materialize(marked), plain, plain, unit=False), _PAIR, "left")
         shared = with_avid.selectExpr(*_PAIR, "n_shared + bigint(coalesce(score, 0)) AS n_shared")
 
     sized = shared.where("left_id != right_id")

@@ -317,3 +317,11 @@ def test_buckets_do_not_depend_on_how_vectors_are_cut_up(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     assert rows(near_pairs._minhash_buckets(Packed.of(vectors.repartition(5, "term")), 5, 3, 1)) == whole
     assert [(key, len(buckets)) for key, buckets in whole] == [(key, 5) for key in range(40)]
+
+
+def test_many_pairs_of_few_short_vectors_are_shared_among_tasks(spark):
+    spark.conf.set(settings.TILE_ENTRIES.name, 2000)
+    vectors = Packed.of(as_table(spark, {key: {0: 1.0} for key in range(60)}))
+    pairs = spark.range(3600).selectExpr("id div 60 AS left_id", "id % 60 AS right_id")
+    by_task = dict(rows(similarity.score_pairs(pairs, vectors, vectors).groupBy(F.spark_partition_id()).count()))
+    assert sum(by_task.values()) == 3600 and max(by_task.values()) < 900
