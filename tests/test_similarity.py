@@ -325,3 +325,15 @@ def test_many_pairs_of_few_short_vectors_are_shared_among_tasks(spark):
     pairs = spark.range(3600).selectExpr("id div 60 AS left_id", "id % 60 AS right_id")
     by_task = dict(rows(similarity.score_pairs(pairs, vectors, vectors).groupBy(F.spark_partition_id()).count()))
     assert sum(by_task.values()) == 3600 and max(by_task.values()) < 900
+
+
+def test_signatures_give_the_same_candidates_in_one_task_as_in_many(spark, monkeypatch):
+    vectors = random_vectors(22, 150)
+    members, _ = near_pairs._signatures(as_table(spark, vectors), 0.79)
+    buckets = near_pairs._shared_buckets(members)
+    whole = rows(near_pairs._promising_pairs(members, *buckets, 0.79))
+    monkeypatch.setattr(near_pairs, "_MATES_AT_ONCE", 10)
+    assert rows(near_pairs._promising_pairs(members, *buckets, 0.79)) == whole
+    in_slices = near_pairs._promising_in_tile(members.withColumn("block", F.lit(0)).toArrow(), 0.79)
+    assert sorted(tuple(pair.values()) for batch in in_slices for pair in batch.to_pylist()) == whole
+    assert set(whole) >= {(a, b) for (a, b), score in cosines(vectors, vectors).items() if a < b and score >= 0.8}
