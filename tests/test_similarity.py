@@ -19,6 +19,8 @@ from platewise.operators.features import fit_idf, term_frequency, tfidf, weigh
 from platewise.operators.recommend import CANDIDATE_SEED, recommend
 from platewise.operators.sampling import sample_with_replacement
 from platewise.operators.tiles import Packed, grid_shape
+from platewise.session import estimated_bytes
+from platewise.sources.scratch import materialize
 from tests.comparing import rows, table
 
 USERS = ["taco taco salsa food", "pizza pasta food", "taco pizza pizza salsa pasta food", "sushi food"]
@@ -337,3 +339,12 @@ def test_signatures_give_the_same_candidates_in_one_task_as_in_many(spark, monke
     in_slices = near_pairs._promising_in_tile(members.withColumn("block", F.lit(0)).toArrow(), 0.79)
     assert sorted(tuple(pair.values()) for batch in in_slices for pair in batch.to_pylist()) == whole
     assert set(whole) >= {(a, b) for (a, b), score in cosines(vectors, vectors).items() if a < b and score >= 0.8}
+
+
+def test_more_text_is_counted_by_more_tasks(either):
+    texts = materialize(either.range(2000).selectExpr("id", "md5(string(id)) || ' taco' AS text"))
+    either.conf.set(settings.COUNT_BYTES.name, math.ceil(estimated_bytes(texts) / 9))
+    for only, n_documents in ((None, 2000), (either.range(500), 500)):
+        counts = term_frequency(Documents(texts, only)).rows
+        assert counts.rdd.getNumPartitions() == 9
+        assert counts.where("term = 'taco'").count() == n_documents
