@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.hashing import DEFAULT_SEED
-from platewise.models.algebra import hashed_features, multiply
+from platewise.models.algebra import hashed_features
+from platewise.models.shards import ShardedMatrix
 from platewise.operators.features import unit_vectors
 from platewise.operators.ranking import top_k
 from platewise.sources.scratch import materialize, materialize_measuring, rolling_scratch
@@ -46,15 +47,15 @@ def _rough_clusters(unit: DataFrame, k: int, seed: int) -> DataFrame:
     return kmeans.fit(features).transform(features).select("id", "cluster")
 
 
-def _compare_with_centres(unit: DataFrame, members: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+def _compare_with_centres(unit: ShardedMatrix, members: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     """The clusters' sums per term, and each member's ``score`` beside its ``best`` and ``nearest`` cluster."""
     marks = members.selectExpr("id", f"transform(sequence(0, {k - 1}), at -> double(at = cluster)) AS vector")
     sums, lengths = materialize_measuring(
-        multiply(unit, marks, k, on="id", by="term"),
+        unit.multiply(marks, k, on="id", by="term"),
         **{f"length{cluster}": F.expr(f"sqrt(sum(pow(vector[{cluster}], 2)))") for cluster in range(k)},
     )
     cosines = ", ".join(f"vector[{cluster}] / {lengths[f'length{cluster}'] or 1}D" for cluster in range(k))
-    compared = members.join(multiply(unit, sums, k, on="term", by="id"), "id").selectExpr(
+    compared = members.join(unit.multiply(sums, k, on="term", by="id"), "id").selectExpr(
         "id", "cluster", f"array({cosines}) AS cosines"
     )
     return sums, compared.selectExpr(
@@ -76,11 +77,11 @@ def _refill(compared: DataFrame, empty: list[int]) -> DataFrame:
 def cluster_vectors(vectors: DataFrame, k: int = 10, seed: int = DEFAULT_SEED) -> Clustering:
     """Group vectors by direction into ``k`` non-empty clusters, or fewer if there are fewer directions."""
     unit = materialize(unit_vectors(vectors.select("id", "term", "weight")))
-    members = _rough_clusters(unit, k, seed)
+    members, shards = _rough_clusters(unit, k, seed), ShardedMatrix(unit)
     with rolling_scratch(vectors.sparkSession) as next_turn:
         while True:
             next_turn()
-            sums, compared = _compare_with_centres(unit, materialize(members), k)
+            sums, compared = _compare_with_centres(shards, materialize(members), k)
             compared, counts = materialize_measuring(
                 compared,
                 vectors=F.count("*"),
