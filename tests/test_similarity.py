@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from platewise import settings
 from platewise.functions.text import space_separated
-from platewise.operators import matrix, near_pairs, routing, similarity, tiles
+from platewise.operators import matrix, near_pairs, routing, similarity, tile_math, tiles
 from platewise.operators.blocks import Block
 from platewise.operators.components import connected_components
 from platewise.operators.documents import Documents
@@ -348,3 +348,51 @@ def test_more_text_is_counted_by_more_tasks(either):
         counts = term_frequency(Documents(texts, only)).rows
         assert counts.rdd.getNumPartitions() == 9
         assert counts.where("term = 'taco'").count() == n_documents
+
+
+def as_block(vectors: Vectors) -> Block:
+    terms, weights = ([list(part(vector)) for vector in vectors.values()] for part in (dict.keys, dict.values))
+    return Block.of(pa.table({"id": list(vectors), "terms": terms, "weights": weights}))
+
+
+def picked_best(left: Vectors, right: Vectors, k: int, excluded=(), **options) -> dict[tuple[int, int], float]:
+    schema = pa.schema({"id": pa.int64(), "partners": pa.list_(pa.int64())})
+    listed = pa.Table.from_pylist([{"id": a, "partners": [b]} for a, b in excluded], schema)
+    tile = tile_math.Tile(as_block(left).at_unit_length(), as_block(right).at_unit_length(), listed, **options)
+    row, col, score = map(np.concatenate, zip(*tile_math.best_per_row(tile, k, 1e9)))
+    return dict(zip(zip(tile.left.ids.take(row).to_pylist(), tile.right.ids.take(col).to_pylist()), score))
+
+
+def scattered_vectors(seed: int, ids: range, length: int, lowest: float = 0) -> Vectors:
+    rng = random.Random(seed)
+    return {key: {term: rng.uniform(lowest, 1) for term in rng.sample(range(60), length)} for key in ids}
+
+
+@pytest.mark.parametrize("left_length, lowest", [(3, 0), (30, 0), (3, -1), (30, -1)])
+def test_a_rough_first_pass_keeps_matches_that_only_double_precision_tells_apart(monkeypatch, left_length, lowest):
+    monkeypatch.setattr(tile_math, "_PANEL_VECTORS", 700)
+    monkeypatch.delattr(tile_math.Tile, "strips")
+    rng, originals = random.Random(23), scattered_vectors(24, range(500), 6, lowest)
+    left = scattered_vectors(25, range(30), left_length, lowest)
+    right = {b: {term: x + rng.random() * 3e-8 for term, x in originals[b % 500].items()} for b in range(2000)}
+    scores = cosines(left, right)
+    excluded = {(a, b) for a, _, b in best_places(scores, 1)}
+    allowed = {pair: score for pair, score in scores.items() if score > 0 and pair not in excluded}
+    found = picked_best(left, right, 2, excluded)
+    assert best_places(found, 9) == best_places(allowed, 2)
+    assert found == pytest.approx({pair: scores[pair] for pair in found}, rel=1e-13)
+
+
+def test_crowds_of_ties_and_tiny_weights_are_searched_in_double_precision():
+    assert picked_best({0: {0: 1.0}}, {b: {0: 1.0} for b in range(999)}, 2) == {(0, 0): 1.0, (0, 1): 1.0}
+    right = {b: {b + 2: 1.0} for b in range(999)} | {7: {0: 1e-30, 9: 1.0}}
+    assert list(picked_best({0: {0: 1e-30, 1: 1.0}}, right, 2)) == [(0, 7)]
+
+
+def test_a_tile_passes_over_what_earlier_tiles_have_beaten():
+    left, carried = scattered_vectors(26, range(30), 5), {}
+    blocks = [scattered_vectors(first, range(first, first + 600), 6) for first in range(0, 4800, 600)]
+    found = {pair: score for right in blocks for pair, score in picked_best(left, right, 3, carried=carried).items()}
+    everything = {b: vector for right in blocks for b, vector in right.items()}
+    assert best_places(found, 3) == best_places(cosines(left, everything), 3)
+    assert len(found) < 3 * len(left) * len(blocks) / 2
