@@ -396,3 +396,18 @@ def test_a_tile_passes_over_what_earlier_tiles_have_beaten():
     everything = {b: vector for right in blocks for b, vector in right.items()}
     assert best_places(found, 3) == best_places(cosines(left, everything), 3)
     assert len(found) < 3 * len(left) * len(blocks) / 2
+
+
+def test_segments_reach_their_blocks_in_a_few_bytes_an_entry(spark):
+    entries = spark.range(60_000).selectExpr("'word' || (id % 997) term", "ln(2 + id % 997) weight", "id % 200 id")
+    segments = Packed.of(entries).segments.withColumn("block", F.col("id") % 2)
+    parts = tiles.block_parts(segments).toArrow()
+    assert parts.nbytes < 5 * 60_000
+    block = tiles.block_from_parts(parts)
+    found = zip(block.terms.take(block.term).to_pylist(), block.weight, block.ids.take(block.rows()).to_pylist())
+    assert block.ids.to_pylist() == list(range(200)) and sorted(found) == rows(entries)
+
+
+def test_cells_of_ids_without_a_vector_are_ignored(spark):
+    cells = table(spark, "id bigint, cell int", (1, 0), (2, 0))
+    assert rows(similarity.top_matches(as_table(spark, {}), as_table(spark, {1: {0: 1.0}}), within=[cells] * 2)) == []
