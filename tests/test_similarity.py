@@ -2,6 +2,7 @@
 
 import math
 import random
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -411,3 +412,22 @@ def test_segments_reach_their_blocks_in_a_few_bytes_an_entry(spark):
 def test_cells_of_ids_without_a_vector_are_ignored(spark):
     cells = table(spark, "id bigint, cell int", (1, 0), (2, 0))
     assert rows(similarity.top_matches(as_table(spark, {}), as_table(spark, {1: {0: 1.0}}), within=[cells] * 2)) == []
+
+
+def test_a_task_reads_its_left_blocks_one_at_a_time():
+    left, right, read = random_vectors(27, 20), random_vectors(28, 20), []
+
+    def batches():
+        for turn in range(-1, 10):
+            read.append(turn)
+            role, vectors = (tile_math.RIGHT, right) if turn < 0 else (tile_math.LEFT, left)
+            own = tiles._compress((pa.scalar(max(turn, 0)),), pa.table({"part": [as_block(vectors).to_bytes()]}))
+            for name, value in {"role": role, "turn": turn, "other": 0, "id": 0, "partners": [0]}.items():
+                own = own.append_column(name, pa.repeat(value, len(own)))
+            yield from own.to_batches()
+
+    scoring = tiles.Scoring(partial(tile_math.at_least, min_score=0, scale=1e9), {"score": "double"})
+    scored = scoring.of_bundles(batches(), triangle=False)
+    first = next(scored)
+    assert read == [-1, 0, 1]
+    assert len(first) + sum(map(len, scored)) == 10 * len(cosines(left, right))
