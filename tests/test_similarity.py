@@ -431,3 +431,11 @@ def test_a_task_reads_its_left_blocks_one_at_a_time():
     first = next(scored)
     assert read == [-1, 0, 1]
     assert len(first) + sum(map(len, scored)) == 10 * len(cosines(left, right))
+
+
+def test_the_scores_of_a_full_tile_leave_in_small_batches():
+    vector = {"terms": [0], "weights": [1.0], "partners": [0]}
+    own = pa.Table.from_pylist([{"id": key, "role": role, **vector} for key in range(1500) for role in (0, 1)])
+    scoring = tiles.Scoring(partial(tile_math.at_least, min_score=0, scale=1e9), {"score": "double"})
+    sizes = list(map(len, scoring.of_tile(iter(own.to_batches()))))
+    assert sum(sizes) == 1500**2 and max(sizes) < 400_000
