@@ -21,8 +21,8 @@ from platewise.operators.recommend import CANDIDATE_SEED, recommend
 from platewise.operators.sampling import sample_with_replacement
 from platewise.operators.tiles import Packed, grid_shape
 from platewise.session import estimated_bytes
-from platewise.sources.scratch import materialize
-from tests.comparing import rows, table
+from platewise.sources.scratch import materialize, scratch_scope
+from tests.comparing import physical_plan, rows, table
 
 USERS = ["taco taco salsa food", "pizza pasta food", "taco pizza pizza salsa pasta food", "sushi food"]
 BUSINESSES = [
@@ -439,3 +439,23 @@ def test_the_scores_of_a_full_tile_leave_in_small_batches():
     scoring = tiles.Scoring(partial(tile_math.at_least, min_score=0, scale=1e9), {"score": "double"})
     sizes = list(map(len, scoring.of_tile(iter(own.to_batches()))))
     assert sum(sizes) == 1500**2 and max(sizes) < 400_000
+
+
+def test_renamed_terms_are_added_up_in_one_shuffle(spark):
+    counts = term_frequency(documents(spark, ["taco tacos salsa", "tacos"])).stored()
+    stems = table(spark, "term string, replacement string", ("taco", "taco"), ("tacos", "taco"), ("salsa", "salsa"))
+    renamed = counts.mapped(materialize(stems)).rows
+    assert physical_plan(renamed).count("hashpartitioning") == 1
+    assert rows(renamed) == [(1, "salsa", 1), (1, "taco", 2), (2, "taco", 1)]
+
+
+def test_searches_share_compressed_blocks_for_as_long_as_those_are_stored(spark, monkeypatch):
+    spark.conf.set(settings.TILE_VECTORS.name, 13)
+    vectors, compressed, calls = random_vectors(29, 30), tiles._compressed, []
+    monkeypatch.setattr(tiles, "_compressed", lambda side, *rest: calls.append(side) or compressed(side, *rest))
+    packed, expected = Packed.of(as_table(spark, vectors)), best_places(cosines(vectors, vectors), 2)
+    with scratch_scope(spark):
+        for _ in range(2):
+            assert rows(similarity.top_matches(packed, packed, 2), "left_id", "place", "right_id") == expected
+    assert sum(side is packed for side in calls) == 1
+    assert rows(similarity.top_matches(packed, packed, 2), "left_id", "place", "right_id") == expected
