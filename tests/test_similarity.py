@@ -16,7 +16,7 @@ from platewise.operators import matrix, near_pairs, routing, similarity, tile_ma
 from platewise.operators.blocks import Block
 from platewise.operators.components import connected_components
 from platewise.operators.documents import Documents
-from platewise.operators.features import fit_idf, term_frequency, tfidf, weigh
+from platewise.operators.features import fit_idf, term_frequency, tfidf, unit_vectors, weigh
 from platewise.operators.recommend import CANDIDATE_SEED, recommend
 from platewise.operators.sampling import sample_with_replacement
 from platewise.operators.tiles import Packed, grid_shape
@@ -459,3 +459,10 @@ def test_searches_share_compressed_blocks_for_as_long_as_those_are_stored(spark,
             assert rows(similarity.top_matches(packed, packed, 2), "left_id", "place", "right_id") == expected
     assert sum(side is packed for side in calls) == 1
     assert rows(similarity.top_matches(packed, packed, 2), "left_id", "place", "right_id") == expected
+
+
+def test_more_weights_are_scaled_by_more_tasks(huge):
+    huge.conf.set(settings.JOIN_ROWS.name, 400)
+    scaled = unit_vectors(huge.range(4000).selectExpr("id % 4 AS term", "3D AS weight", "id div 4 AS id"))
+    assert scaled.rdd.getNumPartitions() == 10
+    assert rows(scaled.groupBy("weight").count()) == [(0.5, 4000)]
