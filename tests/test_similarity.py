@@ -466,3 +466,14 @@ def test_more_weights_are_scaled_by_more_tasks(huge):
     scaled = unit_vectors(huge.range(4000).selectExpr("id % 4 AS term", "3D AS weight", "id div 4 AS id"))
     assert scaled.rdd.getNumPartitions() == 10
     assert rows(scaled.groupBy("weight").count()) == [(0.5, 4000)]
+
+
+def test_signatures_come_from_shards_unless_a_vector_is_too_long_for_a_task(spark):
+    spark.conf.set(settings.SHARD_BYTES.name, 3000)
+    vectors = random_vectors(30, 120)
+    entries = as_table(spark, vectors)
+    joined = rows(near_pairs._signatures(entries, 0.79)[0])
+    np.testing.assert_allclose(rows(near_pairs._signatures_by_shard(Packed.of(entries), 0.79)), joined)
+    spark.conf.set(settings.TILE_ENTRIES.name, 299)
+    alike = {(a, b): score for (a, b), score in cosines(vectors, vectors).items() if a < b and round(score, 9) >= 0.8}
+    assert_scores(near_pairs.similar_pairs(entries, 0.8), alike)
