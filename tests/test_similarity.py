@@ -477,3 +477,16 @@ def test_signatures_come_from_shards_unless_a_vector_is_too_long_for_a_task(spar
     spark.conf.set(settings.TILE_ENTRIES.name, 299)
     alike = {(a, b): score for (a, b), score in cosines(vectors, vectors).items() if a < b and round(score, 9) >= 0.8}
     assert_scores(near_pairs.similar_pairs(entries, 0.8), alike)
+
+
+def test_a_mixed_score_adds_plain_products_to_a_share_of_the_cosine(tiled):
+    left, right = random_vectors(31, 20), random_vectors(32, 20)
+
+    def lengthened(vectors: Vectors):
+        extras = table(tiled, "id bigint, term string, weight double", *((key, "#", key + 1.0) for key in vectors))
+        return as_table(tiled, vectors).withColumn("term", F.col("term").cast("string")).union(extras)
+
+    text = cosines(left, right)
+    expected = {(a, b): (a + 1) * (b + 1) - 0.5 * text.get((a, b), 0) for a in left for b in right}
+    matches = similarity.top_matches(lengthened(left), lengthened(right), 20, unit=tiles.Mixed("#", -0.5))
+    assert_scores(matches, expected)
