@@ -7,7 +7,6 @@ the cost. How many cells that takes is measured, not guessed.
 """
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from platewise.operators.ranking import assign_index, take_keys
 from platewise.operators.similarity import top_matches
 from platewise.operators.tiles import Packed
 from platewise.session import concurrently
-from platewise.sources.scratch import materialize, materialize_measuring
+from platewise.sources.scratch import materialize, materialize_measuring, materialize_outcome
 
 AUDITED_VECTORS = 1000
 
@@ -33,12 +32,12 @@ HEAVY_WEIGHT = 0.1
 _AUDITED_MATCHES = 20
 _STANDARD_ERRORS = 3.5
 
+# Sums of the same squares differ a little with their order.
+_SLACK = 1e-6
 
-def _cells_and_bounds(right: DataFrame) -> tuple[DataFrame, Callable[[float], Packed]]:
-    """Cells of equal size, filled in order of the vectors' heaviest terms, and a way to their bounds.
 
-    Given a least weight, that is each cell's highest weight of the terms that reach it.
-    """
+def _cells(right: DataFrame) -> DataFrame:
+    """Each vector's ``cell``, ``length`` and ``n`` entries. Equal cells fill in order of the heaviest terms."""
     heaviest = F.min_by("term", F.struct(-comparable("weight"), "term")).alias("heaviest")
     vectors, size = materialize_measuring(
         right.groupBy("id").agg(heaviest, vector_length().alias("length"), F.count("*").alias("n")),
@@ -47,14 +46,22 @@ def _cells_and_bounds(right: DataFrame) -> tuple[DataFrame, Callable[[float], Pa
     members = math.isqrt(size["vectors"]) // 2 + 1
     ordered = assign_index(vectors, ["heaviest", "id"])
     # A cell goes by the id of one of its members, so that cells have ids of the same type as vectors.
-    cells = materialize(ordered.selectExpr("*", f"min(id) OVER (PARTITION BY idx div {members}) AS cell"))
+    return materialize(ordered.selectExpr("*", f"min(id) OVER (PARTITION BY idx div {members}) AS cell"))
+
 
-    def bounds(least: float) -> Packed:
-        scaled = lookup(right, cells, "id", rows="n").selectExpr("cell AS id", "term", "weight / length AS weight")
-        heavy = scaled.where(F.col("weight") >= least)
-        return Packed.of(heavy.groupBy("id", "term").agg(F.max("weight").alias("weight")))
+def _possibly_heavy(vectors: Packed, least: float) -> DataFrame:
+    """The entries that may weigh ``least`` in a vector of length 1, since no segment is longer than its vector."""
+    own_length = F.expr("sqrt(aggregate(weights, 0D, (total, weight) -> total + weight * weight))")
+    floors = vectors.segments.withColumn("floor", own_length * least * (1 - _SLACK))
+    entries = floors.selectExpr("id", "floor", "inline(arrays_zip(terms, weights)) AS (term, weight)")
+    return entries.where("weight >= floor").drop("floor")
 
-    return cells.select("id", "cell"), bounds
+
+def _bounds(right: Packed, cells: DataFrame, least: float) -> Packed:
+    """Each cell's highest weight of the terms that reach the ``least`` weight."""
+    placed = lookup(_possibly_heavy(right, least), cells, "id", rows="n")
+    heavy = placed.selectExpr("cell AS id", "term", "weight / length AS weight").where(F.col("weight") >= least)
+    return Packed.of(heavy.groupBy("id", "term").agg(F.max("weight").alias("weight")))
 
 
 def _good_cells(sample: Packed, right: Packed, cells: DataFrame, closeness: float) -> DataFrame:
@@ -90,16 +97,22 @@ def approximate_best_match(
     for sampling error. There is no ceiling on that number, and light terms are
     added to the bounds if the heavy ones lead too few vectors to a good cell.
     """
-    queries, targets, (cells, bounds_from) = concurrently(
-        left.sparkSession, lambda: Packed.of(left), lambda: Packed.of(right), lambda: _cells_and_bounds(right)
+    queries, targets, members = concurrently(
+        left.sparkSession, lambda: Packed.of(left), lambda: Packed.of(right), lambda: _cells(right)
     )
+    cells = members.select("id", "cell")
     sample = queries.only(materialize(take_keys(queries.ids(), "id", AUDITED_VECTORS, seed)))
     good_cells, bounds = concurrently(
-        left.sparkSession, lambda: _good_cells(sample, targets, cells, closeness), lambda: bounds_from(HEAVY_WEIGHT)
+        left.sparkSession,
+        lambda: materialize(_good_cells(sample, targets, cells, closeness)),
+        lambda: _bounds(targets, members, HEAVY_WEIGHT),
     )
     probes = _probes_needed(sample, good_cells, bounds, share)
     if probes is None:
-        bounds = bounds_from(0)
+        bounds = _bounds(targets, members, 0)
         probes = _probes_needed(sample, good_cells, bounds, share) or bounds.n_vectors
-    routes = materialize(top_matches(queries, bounds, probes, unit=False).selectExpr("left_id id", "right_id cell"))
+    routes = materialize_outcome(
+        left.sparkSession,
+        lambda: top_matches(queries, bounds, probes, unit=False).selectExpr("left_id id", "right_id cell"),
+    )
     return top_matches(queries, targets, within=(routes, cells)).drop("place")

@@ -11,6 +11,7 @@ from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import functions as F
 
 from platewise import settings
+from platewise.functions.hashing import block_of
 from platewise.functions.text import space_separated
 from platewise.operators import matrix, near_pairs, routing, similarity, tile_math, tiles
 from platewise.operators.blocks import Block
@@ -490,3 +491,24 @@ def test_a_mixed_score_adds_plain_products_to_a_share_of_the_cosine(tiled):
     expected = {(a, b): (a + 1) * (b + 1) - 0.5 * text.get((a, b), 0) for a in left for b in right}
     matches = similarity.top_matches(lengthened(left), lengthened(right), 20, unit=tiles.Mixed("#", -0.5))
     assert_scores(matches, expected)
+
+
+def test_light_terms_are_dropped_before_the_shuffle_to_the_bounds_of_cells(spark):
+    vectors = {key: {term: 0.01 for term in range(50)} | {100 + key % 7: key + 1.0} for key in range(30)}
+    entries = as_table(spark, vectors)
+    assert routing._possibly_heavy(Packed.of(entries.coalesce(1)), 0.1).count() == 30
+    cells, expected = routing._cells(entries), {}
+    for key, cell in rows(cells, "id", "cell"):
+        expected[cell, 100 + key % 7] = (key + 1) / math.hypot(*vectors[key].values())
+    bounds = routing._bounds(Packed.of(entries.repartition(5, "term")), cells, 0.1)
+    assert {(cell, term): weight for cell, term, weight in rows(bounds.entries)} == pytest.approx(expected)
+
+
+def test_vectors_reach_the_blocks_of_their_cells_compressed(spark):
+    vectors = random_vectors(33, 40)
+    segments = Packed.of(as_table(spark, vectors).repartition(3, "term")).segments
+    seats = table(spark, "id bigint, block int", *((key, key % 3) for key in range(1, 50)))
+    dealt = tiles._parts_by_seat(tiles.block_parts(segments.withColumn("block", block_of("id", 3))), 3, seats)
+    parts = [(number, Block.from_bytes(bytes(part))) for number, part in dealt.collect()]
+    found = [(key, number, n) for number, part in parts for key, n in zip(part.ids.to_pylist(), part.lengths)]
+    assert sorted(found) == [(key, key % 3, len(vectors[key])) for key in range(1, 40)]
