@@ -69,6 +69,20 @@ def table(spark: SparkSession, schema: str, *values: tuple) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in values], columns))
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """Run ``df`` and count the rows that pass through its shuffles."""
+
+    def below(step) -> int:
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        written, children = step.metrics().get("shuffleRecordsWritten"), step.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(child)) for child in range(children.size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

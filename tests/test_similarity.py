@@ -18,12 +18,12 @@ from platewise.operators.blocks import Block
 from platewise.operators.components import connected_components
 from platewise.operators.documents import Documents
 from platewise.operators.features import fit_idf, term_frequency, tfidf, unit_vectors, weigh
-from platewise.operators.recommend import CANDIDATE_SEED, recommend
+from platewise.operators.recommend import CANDIDATE_SEED, pruned_vectors, recommend
 from platewise.operators.sampling import sample_with_replacement
 from platewise.operators.tiles import Packed, grid_shape
 from platewise.session import estimated_bytes
 from platewise.sources.scratch import materialize, scratch_scope
-from tests.comparing import physical_plan, rows, table
+from tests.comparing import physical_plan, rows, shuffled_rows, table
 
 USERS = ["taco taco salsa food", "pizza pasta food", "taco pizza pizza salsa pasta food", "sushi food"]
 BUSINESSES = [
@@ -512,3 +512,10 @@ def test_vectors_reach_the_blocks_of_their_cells_compressed(spark):
     parts = [(number, Block.from_bytes(bytes(part))) for number, part in dealt.collect()]
     found = [(key, number, n) for number, part in parts for key, n in zip(part.ids.to_pylist(), part.lengths)]
     assert sorted(found) == [(key, key % 3, len(vectors[key])) for key in range(1, 40)]
+
+
+def test_the_counts_of_pruned_words_are_not_shuffled(huge):
+    docs = documents(huge, [f"the and of food good {dish}" for dish in ("taco", "pizza", "sushi") * 20])
+    users, _ = pruned_vectors(docs, docs, table(huge, "word string", ("the",), ("the",), ("sushi",)))
+    assert shuffled_rows(users) < 10
+    assert rows(users.groupBy("term").count()) == [("pizza", 20), ("taco", 20)]
