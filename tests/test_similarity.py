@@ -519,3 +519,23 @@ def test_the_counts_of_pruned_words_are_not_shuffled(huge):
     users, _ = pruned_vectors(docs, docs, table(huge, "word string", ("the",), ("the",), ("sushi",)))
     assert shuffled_rows(users) < 10
     assert rows(users.groupBy("term").count()) == [("pizza", 20), ("taco", 20)]
+
+
+@pytest.mark.parametrize("bundle_blocks, tasks", [(12, 12), (1, 25)])
+def test_tasks_read_stored_blocks_without_a_shuffle_of_copies(spark, bundle_blocks, tasks):
+    spark.conf.set(settings.TILE_VECTORS.name, 13)
+    spark.conf.set(settings.BUNDLE_BLOCKS.name, bundle_blocks)
+    left, right = scattered_vectors(34, range(60), 20), scattered_vectors(35, range(60), 20)
+    scores = similarity.cross_cosine(as_table(spark, left), as_table(spark, right))
+    assert "Exchange" not in physical_plan(scores)
+    assert scores.select(F.spark_partition_id()).distinct().count() == tasks
+    assert_scores(scores, cosines(left, right))
+
+
+def test_more_tasks_than_one_job_takes_give_every_pair_once(spark, monkeypatch):
+    spark.conf.set(settings.TILE_VECTORS.name, 13)
+    vectors = random_vectors(36, 50)
+    packed = Packed.of(as_table(spark, vectors))
+    monkeypatch.setattr(tiles, "_TASKS_PER_JOB", 4)
+    expected = {(a, b): score for (a, b), score in cosines(vectors, vectors).items() if a < b}
+    assert_scores(similarity.all_pairs_cosine(packed), expected)
