@@ -3,9 +3,12 @@
 import math
 import random
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import functions as F
@@ -21,8 +24,9 @@ from platewise.operators.features import fit_idf, term_frequency, tfidf, unit_ve
 from platewise.operators.recommend import CANDIDATE_SEED, pruned_vectors, recommend
 from platewise.operators.sampling import sample_with_replacement
 from platewise.operators.tiles import Packed, grid_shape
+from platewise.plans.recommendations import recommendation_concentration
 from platewise.session import estimated_bytes
-from platewise.sources.scratch import materialize, scratch_scope
+from platewise.sources.scratch import current_scope, materialize, scratch_scope
 from tests.comparing import physical_plan, rows, shuffled_rows, table
 
 USERS = ["taco taco salsa food", "pizza pasta food", "taco pizza pizza salsa pasta food", "sushi food"]
@@ -539,3 +543,11 @@ def test_more_tasks_than_one_job_takes_give_every_pair_once(spark, monkeypatch):
     monkeypatch.setattr(tiles, "_TASKS_PER_JOB", 4)
     expected = {(a, b): score for (a, b), score in cosines(vectors, vectors).items() if a < b}
     assert_scores(similarity.all_pairs_cosine(packed), expected)
+
+
+def test_concentration_keeps_the_matches_but_none_of_the_vectors_behind_them(spark, odd_folder):
+    with scratch_scope(spark):
+        assert recommendation_concentration(spark, odd_folder).where("n_users > 0").count() > 0
+        files = Path(urlparse(current_scope()).path).rglob("*.parquet")
+        columns = {name for file in files for name in pq.read_schema(file).names}
+    assert "score" in columns and not columns & {"term", "terms", "piece"}
