@@ -21,7 +21,7 @@ from platewise.operators.blocks import Block
 from platewise.operators.components import connected_components
 from platewise.operators.documents import Documents
 from platewise.operators.features import fit_idf, term_frequency, tfidf, unit_vectors, weigh
-from platewise.operators.recommend import CANDIDATE_SEED, pruned_vectors, recommend
+from platewise.operators.recommend import CANDIDATE_SEED, explain_matches, pruned_vectors, recommend
 from platewise.operators.sampling import sample_with_replacement
 from platewise.operators.tiles import Packed, grid_shape
 from platewise.plans.recommendations import recommendation_concentration
@@ -551,3 +551,13 @@ def test_concentration_keeps_the_matches_but_none_of_the_vectors_behind_them(spa
         files = Path(urlparse(current_scope()).path).rglob("*.parquet")
         columns = {name for file in files for name in pq.read_schema(file).names}
     assert "score" in columns and not columns & {"term", "terms", "piece"}
+
+
+def test_only_terms_that_may_explain_a_match_leave_their_tile(spark):
+    vector = {term: 1 + term / 1000 for term in range(100)} | {50: 9.0, 60: 5.0, 70: 5 + 1e-12}
+    entries = as_table(spark, {1: vector, 2: {200: 1.0}})
+    packed, pairs = Packed.of(entries), table(spark, "left_id bigint, right_id bigint", (1, 1), (1, 2), (2, 2))
+    leading = similarity.term_contributions(pairs, packed, packed, 2)
+    assert rows(leading, "left_id", "term") == [(1, 50), (1, 60), (1, 70), (2, 200)]
+    explained = explain_matches(entries, entries, 2)
+    assert rows(explained, "user_id", "place", "word") == [(1, 1, 50), (1, 2, 60), (2, 1, 200)]
