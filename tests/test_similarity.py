@@ -561,3 +561,22 @@ def test_only_terms_that_may_explain_a_match_leave_their_tile(spark):
     assert rows(leading, "left_id", "term") == [(1, 50), (1, 60), (1, 70), (2, 200)]
     explained = explain_matches(entries, entries, 2)
     assert rows(explained, "user_id", "place", "word") == [(1, 1, 50), (1, 2, 60), (2, 1, 200)]
+
+
+def test_excluded_pairs_reach_their_tasks_in_one_shuffle(spark, monkeypatch):
+    spark.conf.set(settings.TILE_VECTORS.name, 13)
+    left, right, plans = random_vectors(37, 30), random_vectors(38, 30), []
+
+    def noting(df, **options):
+        if df.sparkSession is spark and "partners" in df.columns:
+            plans.append(physical_plan(df))
+        return materialize(df, **options)
+
+    monkeypatch.setattr(tiles, "materialize", noting)
+    scores = cosines(left, right)
+    excluded = [(a, b) for a, _, b in best_places(scores, 2)]
+    twice = table(spark, "left_id bigint, right_id bigint", *excluded, *excluded)
+    matches = similarity.top_matches(as_table(spark, left), as_table(spark, right), 3, exclude=twice)
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    allowed = {pair: scores[pair] for pair in scores.keys() - excluded}
+    assert rows(matches, "left_id", "place", "right_id") == best_places(allowed, 3)
