@@ -580,3 +580,12 @@ def test_excluded_pairs_reach_their_tasks_in_one_shuffle(spark, monkeypatch):
     assert [plan.count("Exchange") for plan in plans] == [1]
     allowed = {pair: scores[pair] for pair in scores.keys() - excluded}
     assert rows(matches, "left_id", "place", "right_id") == best_places(allowed, 3)
+
+
+def test_tasks_that_scale_weights_are_not_merged_in_a_wide_session(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", 50)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set(settings.JOIN_ROWS.name, 400)
+    scaled = unit_vectors(spark.range(4000).selectExpr("id % 4 AS term", "3D AS weight", "id div 4 AS id"))
+    by_task = dict(rows(scaled.groupBy(F.spark_partition_id()).count()))
+    assert sum(by_task.values()) == 4000 and max(by_task.values()) < 600
