@@ -589,3 +589,51 @@ def test_tasks_that_scale_weights_are_not_merged_in_a_wide_session(spark):
     scaled = unit_vectors(spark.range(4000).selectExpr("id % 4 AS term", "3D AS weight", "id div 4 AS id"))
     by_task = dict(rows(scaled.groupBy(F.spark_partition_id()).count()))
     assert sum(by_task.values()) == 4000 and max(by_task.values()) < 600
+
+
+def topical_vectors(seed: int, ids: range, length: int, lowest: float = 0) -> Vectors:
+    """Vectors that draw half their terms from one of twenty topics, and the others from a long tail."""
+    rng, vectors = random.Random(seed), {}
+    for key in ids:
+        topic = 40 * rng.randrange(20)
+        terms = rng.sample(range(topic, topic + 40), length // 2)
+        terms += [800 + int(3000 * rng.random() ** 3) for _ in terms]
+        vectors[key] = {term: rng.uniform(lowest, 1) * rng.choice([1, 1, 1, 8]) for term in terms}
+    return vectors
+
+
+@pytest.fixture
+def few_folds(monkeypatch) -> None:
+    monkeypatch.setattr(tile_math, "_BOUNDED_WIDTH", 1000)
+    monkeypatch.setattr(tile_math, "_MOST_FOLDS", 256)
+
+
+@pytest.mark.parametrize("k, lowest", [(1, 0), (3, 0), (3, -1)])
+def test_upper_bounds_find_the_best_matches_without_scoring_all_pairs(few_folds, monkeypatch, k, lowest):
+    left, right = topical_vectors(39, range(40), 50, lowest), topical_vectors(40, range(2000), 50, lowest)
+    scores, of_all_pairs, scored_whole, carried = cosines(left, right), tile_math._best_of_all_pairs, [], {}
+    excluded = {(a, b) for a, _, b in best_places(scores, 1)}
+
+    def noting(tile, *options):
+        if tile.width == len(right):
+            scored_whole.append(tile.height)
+        return of_all_pairs(tile, *options)
+
+    monkeypatch.setattr(tile_math, "_best_of_all_pairs", noting)
+    found = picked_best(left, right, k, excluded, carried=carried)
+    allowed = {pair: score for pair, score in scores.items() if score > 0 and pair not in excluded}
+    assert best_places(found, 9) == best_places(allowed, k)
+    assert found == pytest.approx({pair: scores[pair] for pair in found}, rel=1e-12)
+    assert sum(scored_whole) < len(left) / 4
+
+
+@pytest.mark.parametrize("folds, copies", [(256, 60), (256, 1500), (8, 0)])
+def test_rows_that_bounds_cannot_settle_are_scored_whole(few_folds, folds, copies):
+    left = topical_vectors(41, range(30), 50) | {30: {-1: 1.0}, 31: {-2: 1.0}}
+    right = topical_vectors(42, range(6000), 50) | {4 * b: left[0] for b in range(copies)} | {5001: {-2: 1.0}}
+    scores, carried, found = cosines(left, right), {"folds": folds}, {}
+    excluded = {(a, b) for a, _, b in best_places(scores, 1) if a < 30}
+    for first in (4000, 0, 2000):
+        found |= picked_best(left, {b: right[b] for b in range(first, first + 2000)}, 3, excluded, carried=carried)
+        assert carried["folds"] >= tile_math._LEAST_FOLDS or copies
+    assert best_places(found, 3) == best_places({pair: scores[pair] for pair in scores.keys() - excluded}, 3)
