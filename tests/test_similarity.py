@@ -637,3 +637,12 @@ def test_rows_that_bounds_cannot_settle_are_scored_whole(few_folds, folds, copie
         found |= picked_best(left, {b: right[b] for b in range(first, first + 2000)}, 3, excluded, carried=carried)
         assert carried["folds"] >= tile_math._LEAST_FOLDS or copies
     assert best_places(found, 3) == best_places({pair: scores[pair] for pair in scores.keys() - excluded}, 3)
+
+
+def test_a_search_for_the_best_meets_all_right_blocks_of_a_left_one_in_the_same_task(spark):
+    spark.conf.set(settings.TILE_VECTORS.name, 13)
+    left, right = scattered_vectors(43, range(150), 20), scattered_vectors(44, range(60), 20)
+    scores = similarity.leading_scores(as_table(spark, left), as_table(spark, right), 2)
+    found = rows(scores.select("left_id", "right_id", "score", F.spark_partition_id()))
+    assert len({(a, task) for a, _, _, task in found}) == len(left)
+    assert best_places({(a, b): score for a, b, score, _ in found}, 2) == best_places(cosines(left, right), 2)
