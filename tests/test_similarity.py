@@ -2,7 +2,10 @@
 
 import math
 import random
+import tracemalloc
+from concurrent.futures import ProcessPoolExecutor
 from functools import partial
+from multiprocessing import get_context
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -646,3 +649,33 @@ def test_a_search_for_the_best_meets_all_right_blocks_of_a_left_one_in_the_same_
     found = rows(scores.select("left_id", "right_id", "score", F.spark_partition_id()))
     assert len({(a, task) for a, _, _, task in found}) == len(left)
     assert best_places({(a, b): score for a, b, score, _ in found}, 2) == best_places(cosines(left, right), 2)
+
+
+def long_segments(n_vectors: int = 4000, length: int = 1000) -> pa.Table:
+    entry, offsets = np.arange(n_vectors * length), np.arange(n_vectors + 1, dtype=np.int32) * length
+    terms, weights = (pa.ListArray.from_arrays(offsets, values) for values in (entry % 1009, 1.0 + entry % 7))
+    return pa.table({"id": np.arange(n_vectors), "terms": terms, "weights": weights})
+
+
+def traced(step, *arguments) -> tuple:
+    tracemalloc.start()
+    return step(*arguments), tracemalloc.get_traced_memory()[1]
+
+
+def with_peak_bytes(step, *arguments) -> tuple:
+    """What a step returns and the most memory that it takes, in a process where nothing else allocates."""
+    with ProcessPoolExecutor(1, get_context("spawn")) as alone:
+        return alone.submit(traced, step, *arguments).result()
+
+
+def scores_with_themselves(block: Block, ids: range) -> list[float]:
+    scoring = tiles.Scoring(tile_math.listed_scores, {"score": "double"}, listed_only=True)
+    listed = pa.table({"id": list(ids), "partners": [[key] for key in ids]})
+    return pa.Table.from_batches(scoring._of_blocks(block, block, listed, {}))["score"].to_pylist()
+
+
+def test_listed_pairs_are_scored_without_a_copy_of_their_vectors():
+    block = Block.of(long_segments()).at_unit_length()
+    scores, peak = with_peak_bytes(scores_with_themselves, block, range(3900))
+    assert scores == pytest.approx([1] * 3900)
+    assert peak < block.term.nbytes + block.weight.nbytes
