@@ -679,3 +679,13 @@ def test_listed_pairs_are_scored_without_a_copy_of_their_vectors():
     scores, peak = with_peak_bytes(scores_with_themselves, block, range(3900))
     assert scores == pytest.approx([1] * 3900)
     assert peak < block.term.nbytes + block.weight.nbytes
+
+
+def test_neighbours_found_by_bounds_have_one_score_both_ways(few_folds):
+    vectors, carried = topical_vectors(45, range(1600), 50), {}
+    found = picked_best(vectors, vectors, 3, carried=carried)
+    mutual = {(a, b): found[b, a] for a, b in found if a != b and (b, a) in found}
+    assert "folds" in carried and len(mutual) > 500
+    assert mutual == pytest.approx({pair: found[pair] for pair in mutual}, rel=1e-14)
+    some = {a: vectors[a] for a in range(30)}
+    assert best_places(found, 3)[:90] == best_places(cosines(some, vectors), 3)
