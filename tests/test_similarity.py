@@ -689,3 +689,11 @@ def test_neighbours_found_by_bounds_have_one_score_both_ways(few_folds):
     assert mutual == pytest.approx({pair: found[pair] for pair in mutual}, rel=1e-14)
     some = {a: vectors[a] for a in range(30)}
     assert best_places(found, 3)[:90] == best_places(cosines(some, vectors), 3)
+
+
+def test_a_batch_of_long_segments_is_compressed_a_bounded_part_at_a_time():
+    segments = long_segments(5000).append_column("block", pa.array(np.zeros(5000, np.int32)))
+    parts = pa.Table.from_batches(tiles._compress_parts(iter(segments.to_batches())))
+    sizes = [len(Block.from_bytes(part).weight) for part in parts["part"].to_pylist()]
+    assert max(sizes) * segments.nbytes / sum(sizes) < 1.1 * tiles._PART_BYTES
+    np.testing.assert_array_equal(tiles.block_from_parts(parts).weight, Block.of(segments).weight)
