@@ -697,3 +697,15 @@ def test_a_batch_of_long_segments_is_compressed_a_bounded_part_at_a_time():
     sizes = [len(Block.from_bytes(part).weight) for part in parts["part"].to_pylist()]
     assert max(sizes) * segments.nbytes / sum(sizes) < 1.1 * tiles._PART_BYTES
     np.testing.assert_array_equal(tiles.block_from_parts(parts).weight, Block.of(segments).weight)
+
+
+def norms_once_opened(stored: pa.Table) -> np.ndarray:
+    return tiles.Scoring(tile_math.listed_scores, {"score": "double"})._opened(stored)[0].norms()
+
+
+def test_a_stored_block_is_opened_and_scaled_in_little_more_than_its_own_memory():
+    block = Block.of(long_segments())
+    stored = tiles._compress((pa.scalar(0),), pa.table({"part": [block.to_bytes()]}))
+    norms, peak = with_peak_bytes(norms_once_opened, stored.append_column("role", pa.repeat(0, len(stored))))
+    np.testing.assert_allclose(norms, np.ones(len(block.ids)))
+    assert peak < 1.5 * (block.term.nbytes + block.weight.nbytes)
